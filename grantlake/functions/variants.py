@@ -1,0 +1,44 @@
+"""Strict reading of JSON through Spark's variant type.
+
+Variant casts convert freely, so the string ``"true"`` would pass for a boolean. These accessors
+give a value only if JSON itself has it in the type that is asked for.
+"""
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count, instead of rejecting the document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_document(text: Column) -> Column:
+    """Parse exactly one complete JSON value, or give null.
+
+    Spark ignores whatever follows the first value. Parsing ``[text, checksum]`` exposes it: the
+    checksum is the second element only if the text ended where the value did.
+    """
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    parsed = F.try_parse_json(wrapped).try_cast("array<variant>")
+
+    def first_if_alone(values: Column) -> Column:
+        return F.when(F.get(values, 1).try_cast("bigint") == checksum, F.get(values, 0))
+
+    return F.transform(F.array(parsed), first_if_alone)[0]
+
+
+def as_text(value: Column) -> Column:
+    """Give a JSON string, and null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_integer(value: Column) -> Column:
+    """Give a JSON integer that fits in 64 bits, and null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def is_true(value: Column) -> Column:
+    """Tell whether the value is JSON ``true``. An absent one gives false."""
+    return F.to_json(value).eqNullSafe("true")
