@@ -2,15 +2,15 @@
 
 A *mention* is a name as it occurs with one scholarship, institution, programme and year. Each
 mention has several *match keys*: a part of its name together with some of that context. In the
-manner of Fellegi and Sunter, a key's weight is the odds that two mentions sharing it are one person:
+manner of Fellegi and Sunter, a key's weight is the odds that mentions sharing it are one person:
 
 * rare words and rare contexts weigh more than common ones, so a rare name links by itself, while
   namesakes stay apart unless they also share, say, a scholarship;
 * every word left out costs as much as typing errors are unlikely, so a badly misspelt name links
   only where its context is strong.
 
-All frequencies and rates are estimated from the data. Mentions that share a heavy enough key are one
-person, which needs grouping only: no pair of mentions is ever formed.
+All frequencies and rates are estimated from the data. Mentions that share a heavy enough key are
+one person, which needs grouping only: no pair of mentions is ever formed.
 """
 
 import logging
@@ -38,8 +38,7 @@ CONTEXTS = (
 )
 _ATTRIBUTES = ("scholarship", "institution", "programme", "year")
 
-# Two mentions of a full name are taken for one person when estimating rates if the name is this
-# many bits rarer than one in all mentions.
+# A name is unmistakable if its words make it this many bits rarer than one in all mentions.
 _UNMISTAKABLE_BITS = 4
 
 log = logging.getLogger(__name__)
@@ -113,10 +112,15 @@ def _mentions(rows: DataFrame) -> DataFrame:
 
 
 def _weighed(mentions: DataFrame, count: int) -> DataFrame:
-    """Pair every word and context of a mention with its rarity in ``bits``."""
-    values = mentions.select(
-        "mention", F.posexplode(F.concat("contexts", "words")).alias("slot", "value")
-    )
+    """Pair every word and context of a mention with its rarity in ``bits``.
+
+    Common words go together far more often than by chance. So unless its words alone make a name
+    unmistakable, it gets a ``ceiling``: the rarity observed for the whole name.
+    """
+    hashes = F.concat("contexts", F.array(F.xxhash64(F.lit(-1), "words")), "words")
+    values = mentions.select("mention", F.posexplode(hashes).alias("slot", "value"))
+    words = F.slice("slots", len(CONTEXTS) + 2, F.size("slots"))
+    mistakable = _bits(words) <= math.log2(max(count, 1)) + _UNMISTAKABLE_BITS
     rarity = values.groupBy("value").agg(F.log2(count / F.count("*")).alias("bits"))
     slots = F.sort_array(F.collect_list(F.struct("slot", "value", "bits")))
     return materialize(
@@ -127,7 +131,8 @@ def _weighed(mentions: DataFrame, count: int) -> DataFrame:
         .select(
             "mention",
             F.slice("slots", 1, len(CONTEXTS)).alias("contexts"),
-            F.slice("slots", len(CONTEXTS) + 1, F.size("slots")).alias("words"),
+            words.alias("words"),
+            F.when(mistakable, F.col("slots")[len(CONTEXTS)]["bits"]).alias("ceiling"),
         )
     )
 
@@ -139,9 +144,9 @@ def _fit(weighed: DataFrame, count: int) -> LinkageModel:
     at most one word. Their pairs are counted from group sizes.
     """
     name = F.col("words.value")
-    rare = weighed.where(_bits(F.col("words")) > math.log2(max(count, 1)) + _UNMISTAKABLE_BITS)
     sharing = (
-        rare.select(name.alias("name"), F.inline("contexts"))
+        weighed.where(F.isnull("ceiling"))
+        .select(name.alias("name"), F.inline("contexts"))
         .dropna()
         .groupBy("slot", "name", "value")
         .count()
@@ -181,7 +186,8 @@ def _match_keys(weighed: DataFrame, model: LinkageModel, threshold: float) -> Da
     all_but_one = F.transform(words, lambda word: F.array_remove(words, word))
     just_one = F.transform(words, lambda word: F.array(word))
     kept = F.col("kept")
-    name_weight = _bits(kept) + (F.size(words) - F.size(kept)) * model.misspelling
+    left_out = F.size(words) - F.size(kept)
+    name_weight = F.least(_bits(kept), "ceiling") + left_out * model.misspelling
     context_weight = F.col("bits") + F.get(F.lit(model.agreement), "slot")
     parts = weighed.withColumn("kept", F.explode(F.concat(F.array(words), all_but_one, just_one)))
     return (

@@ -1,6 +1,6 @@
 """Estimating missing planned amounts from programme, year and institution.
 
-The logarithm of the amount is modelled as a sum of effects, each the median of what the earlier ones
+The logarithm of the amount is modelled as a sum of effects, each the median of what earlier ones
 left unexplained (Tukey's median polish). Medians ignore the hundredfold amounts that misplaced
 decimal points leave in the data, and they minimise the error that is reported.
 """

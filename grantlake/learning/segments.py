@@ -42,7 +42,8 @@ def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 2) -> Da
     points = materialize(
         VectorAssembler(inputCols=list(axes), outputCol="features").transform(standardised)
     )
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(starts))
+    kmeans = KMeans(k=segments, maxIter=50, tol=0.01)
+    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

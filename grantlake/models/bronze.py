@@ -87,7 +87,7 @@ def converted_rows(files: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def reload_outcomes(profiled: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Judge stored `profiles` against their tables' fixed schemas, in the order they were written.
+    """Check stored `profiles` against their tables' fixed schemas, in the order they were written.
 
     A file is refused for an ``unknown_column`` or a ``bad_value``, and then changes nothing.
     ``table_rows`` is the size of the table after the file.
@@ -105,11 +105,11 @@ def reload_outcomes(profiled: DataFrame, schemas: DataFrame) -> DataFrame:
         .otherwise("reloaded")
     )
     tables = schemas.select("slug", "created_by", "columns", F.col("row_count").alias("old_rows"))
-    judged = lookup(profiled, tables, ["slug"]).select(
+    checked = lookup(profiled, tables, ["slug"]).select(
         "slug", *landed.FILE_ORDER, "row_count", "old_rows", outcome.alias("outcome")
     )
     load = F.when(is_loaded(F.col("outcome")), F.struct(*landed.FILE_ORDER, "row_count"))
-    ordered = scan_in_order(judged, ["slug"], landed.FILE_ORDER, earlier=greatest_before(load))
+    ordered = scan_in_order(checked, ["slug"], landed.FILE_ORDER, earlier=greatest_before(load))
     return ordered.select(
         *landed.FILE_ORDER,
         "slug",

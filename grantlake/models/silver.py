@@ -29,12 +29,12 @@ def typed_awards(raw: DataFrame, *extra: Column | str) -> DataFrame:
 
 def with_failed_columns(raw: DataFrame) -> DataFrame:
     """Add ``failed_columns``, the names of the cells that cannot be typed."""
-    return _with_casts(raw).select(*raw.columns, _failed_columns())
+    return _naming_failures(_with_casts(raw))
 
 
 def rejected_awards(raw: DataFrame) -> DataFrame:
     """Give the rows that `typed_awards` leaves out, as written, with their ``failed_columns``."""
-    return _with_casts(raw).where(_malformed()).select(*raw.columns, _failed_columns())
+    return _naming_failures(_with_casts(raw).where(_malformed()))
 
 
 def failed_value(column_name: Column) -> Column:
@@ -83,6 +83,6 @@ def _malformed() -> Column:
     return year | amount | date
 
 
-def _failed_columns() -> Column:
+def _naming_failures(cast: DataFrame) -> DataFrame:
     names = F.array(*(F.when(_fails(name), name) for name in CASTS))
-    return F.array_compact(names).alias("failed_columns")
+    return cast.withColumn("failed_columns", F.array_compact(names)).drop(*map(_typed, CASTS))

@@ -1,6 +1,9 @@
 """Dimension lookups that spread a hot key over all tasks."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ _PROBED_SHARE = 0.02
 _MIN_SIGHTINGS = 8
 _MAX_HOT_KEYS = 1000
 
+# A hot key is cut into pieces much smaller than a partition, since several can hash to one task.
+_PIECES_PER_PARTITION = 32
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join one dimension to ``rows``. See `lookup_all`."""
@@ -20,57 +26,61 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFr
 def lookup_all(rows: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join each ``(dimension, keys)`` to ``rows``, salting the hot keys.
 
-    Rows of a hot key, null included, are dealt out over all shuffle partitions, and only that
+    Rows of a hot key, null included, get as many salts as their share calls for, and only that
     key's dimension row is repeated. Nothing is forced into a broadcast, so dimensions may be as
     large as ``rows``.
 
     ``rows`` must come straight from storage, as a table or a checkpoint. It is read twice, and the
     salt is a row's position, which splits even identical rows and must not change on a retry.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows, [keys for _, keys in dimensions], salts)
+    salt_counts = _salt_counts(rows, [keys for _, keys in dimensions])
     joined = rows
-    if any(hot_hashes):
-        position = F.xxhash64(F.monotonically_increasing_id())
-        joined = rows.withColumn("_dealt", F.pmod(position, F.lit(salts)).cast("int"))
-    for (dimension, keys), hashes in zip(dimensions, hot_hashes):
-        if hashes:
-            joined = _salted_join(joined, dimension, keys, hashes, salts)
+    if any(salt_counts):
+        joined = rows.withColumn("_position", F.hash(F.monotonically_increasing_id()))
+    for (dimension, keys), salts in zip(dimensions, salt_counts):
+        if salts:
+            joined = _salted_join(joined, dimension, keys, salts)
         else:
             joined = joined.join(dimension, list(keys), "left")
-    return joined.drop("_dealt")
+    return joined.drop("_position")
 
 
 def _salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hashes: list[int], salts: int
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Mapping[int, int]
 ) -> DataFrame:
-    hot = _key_hash(keys).isin(hashes)
-    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", F.when(hot, F.col("_dealt")).otherwise(0))
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], "left")
-        .drop("_salt")
-    )
+    by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    count = F.when(_key_hash(keys).isin(*salts), by_hash[_key_hash(keys)]).otherwise(1)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    # A null key matches nothing, so its rows can go anywhere.
+    unmatched = reduce(or_, map(F.isnull, keys))
+    salt = F.when(unmatched, F.col("_position")).otherwise(F.pmod("_position", count))
+    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _hot_key_hashes(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], partitions: int
-) -> list[list[int]]:
-    """Estimate the most frequent keys of each key set. This steers placement, never results."""
-    hashes = F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "key_hash")
-    frequent = (
+def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """Map the hash of each key that would fill half a partition to its number of salts.
+
+    The shares are estimates. They decide only where rows are joined, never which.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    # One more, constant key counts all probed rows, and so comes first.
+    hashes = F.array(F.lit(0), *map(_key_hash, key_sets))
+    commonest = (
         rows.sample(_PROBED_SHARE, seed=0)
-        .select(hashes)
+        .select(F.posexplode(hashes).alias("key_set", "key_hash"))
         .groupBy("key_set", "key_hash")
         .count()
-        .where(F.col("count") >= _MIN_SIGHTINGS)
-        .orderBy(F.desc("count"))
-        .take(len(key_sets) * min(2 * partitions, _MAX_HOT_KEYS))
+        .orderBy(F.desc("count"), "key_set")
+        .take(1 + len(key_sets) * min(2 * partitions, _MAX_HOT_KEYS))
     )
-    return [
-        [row.key_hash for row in frequent if row.key_set == index] for index in range(len(key_sets))
-    ]
+    salts = [{} for _ in key_sets]
+    for key_set, key_hash, sightings in commonest[1:]:
+        filled = partitions * sightings / commonest[0]["count"]
+        if filled >= 0.5 and sightings >= _MIN_SIGHTINGS:
+            salts[key_set - 1][key_hash] = min(sightings, math.ceil(filled * _PIECES_PER_PARTITION))
+    return salts
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
+    # Hashing the text makes both sides agree even if one has wider integers.
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

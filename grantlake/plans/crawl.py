@@ -62,7 +62,7 @@ class Crawler:
         return pages.unionByName(files, allowMissingColumns=True)
 
     def crawl_pages(self, resources: DataFrame, api_url: str) -> DataFrame:
-        """Fetch record pages until every active resource is complete or has failed in this crawl."""
+        """Fetch pages until every active resource is complete or has failed in this crawl."""
         active = resources.where("active").select("resource_id").dropna().distinct()
         progress = self._page_progress(active)
         # Earlier failures get one more try; failures of this crawl wait for the next.

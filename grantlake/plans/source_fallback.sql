@@ -1,0 +1,14 @@
+-- uses: catalog_resources, resource_slugs, paged_scan
+SELECT dataset_id, resource_no, slug,
+  CASE
+    WHEN NOT tabular THEN 'ignored'
+    WHEN active AND resource_id NOTNULL AND state IS DISTINCT FROM 'complete' THEN 'failed'
+    WHEN active AND next_offset > 0 THEN 'datastore'
+    WHEN url = '' THEN 'skipped'
+    ELSE 'file'
+  END AS route,
+  CASE route WHEN 'datastore' THEN resource_id WHEN 'file' THEN url END AS source,
+  if(route = 'datastore', next_offset, NULL) AS paged_records
+FROM catalog_resources
+JOIN resource_slugs USING (dataset_id, resource_no)
+LEFT JOIN paged_scan USING (resource_id)

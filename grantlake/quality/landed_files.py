@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import fingerprint
-from grantlake.operators.joins import lookup, lookup_all
+from grantlake.operators.joins import lookup_all
 from grantlake.operators.ordered import scan_in_order, total_before
 from grantlake.operators.ranks import expand_numbered
 from grantlake.operators.rows import with_computed
@@ -39,9 +39,9 @@ def row_changes(files: DataFrame) -> DataFrame:
             *pair, F.array_intersect("old_header", "new_header").alias("shared")
         )
     )
-    sides = pairs.select(
-        "file_id", "shared", F.posexplode(F.array("previous_file_id", "file_id")).alias("side", "id")
-    ).join(files.select(F.col("file_id").alias("id"), "content"), "id")
+    versions = F.posexplode(F.array("previous_file_id", "file_id")).alias("side", "version")
+    contents = files.select(F.col("file_id").alias("version"), "content")
+    sides = pairs.select("file_id", "shared", versions).join(contents, "version")
     picks = landed.positions(F.col("header"), F.col("shared"))
     counts = (
         landed.picked_rows(landed.with_header(sides), picks, "file_id", "side")

@@ -11,7 +11,7 @@ _WORD_BITS = 64
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """List the ids on several rows, with their ``versions`` and the columns in which these differ."""
+    """List the ids on several rows, with their ``versions`` and the columns that differ."""
     content = [name for name in AWARD_COLUMNS if name != "_id"]
     # Hashes are enough to see which columns vary, and keep the second shuffle narrow.
     varying = (F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in content)

@@ -11,8 +11,8 @@ from grantlake.models.gold import Star, read_star
 def key_failures(fact: DataFrame, foreign_key: str, dimension: DataFrame, key: str) -> DataFrame:
     """Count, in one row, all the ways in which a fact's key and its dimension disagree.
 
-    ``nulls`` and ``orphans`` count fact rows; ``fact_repeats`` and ``dimension_repeats`` count keys.
-    Both sides are counted per key before they are joined, so a hot key joins as one row.
+    ``nulls`` and ``orphans`` count fact rows; ``fact_repeats`` and ``dimension_repeats`` count
+    keys. Both sides are counted per key before they are joined, so a hot key joins as one row.
     """
 
     def counted(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -52,7 +52,7 @@ def summaries(releases: DataFrame) -> DataFrame:
 
 
 def institution_per_scholarship(silver: DataFrame) -> DataFrame:
-    """Pick each scholarship's institution as the gold dimension does, and count its ``variants``."""
+    """Pick each scholarship's institution as the gold dimension does, and count ``variants``."""
     # Scholarships repeat their institution, so only distinct spellings are title-cased.
     spellings = silver.select("id_bolsa", *INSTITUTION_COLUMNS.values()).distinct()
     variants = materialize(titled_institutions(spellings, "id_bolsa").distinct())

@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 from grantlake.storage import Folder
 
 
+class NotPublished(LookupError):
+    """An output was read before any version of it was committed."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete write: where it lies, its columns, and what its writer noted about it."""
@@ -65,7 +69,7 @@ class VersionedFolder:
         """Return the last committed version."""
         for version in self.newest_first():
             return version
-        raise LookupError(f"nothing has been published at {self._folder.path}")
+        raise NotPublished(f"nothing has been published at {self._folder.path}")
 
     def live(self) -> list[Version]:
         """List what readers need, newest first: all ``partial`` versions and the last full one."""

@@ -45,6 +45,7 @@ class Warehouse:
 
     def write_draft(self, relation: str, rows: DataFrame, run_id: str | None = None) -> Version:
         """Write a table's next version without showing it to readers."""
+        self._require_unmanaged(self.catalog_name(relation))
         draft = self._versions(relation).draft(rows.schema.toNullable(), run_id=run_id)
         rows.write.parquet(draft.location)
         return draft
@@ -119,12 +120,16 @@ class Warehouse:
         else:
             self._register_table(name, version)
 
+    def _require_unmanaged(self, name: str) -> None:
+        """Refuse to take over a managed table, since dropping it would delete its files."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is not a warehouse table; choose another prefix")
+
     def _register_table(self, name: str, version: Version) -> None:
         location = {"path": version.location}
         if self.spark.catalog.tableExists(name):
-            # Dropping an external table leaves its files alone; dropping a managed one would not.
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not a warehouse table; choose another prefix")
+            self._require_unmanaged(name)
             if self.spark.table(name).schema == version.schema:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", location)
                 return

@@ -27,8 +27,8 @@ def decoded(payloads: DataFrame) -> DataFrame:
 def with_dialects(texts: DataFrame) -> DataFrame:
     """Add the ``delimiter`` of each ``text``, the ``method`` that found it, and the ``header``.
 
-    The method is ``candidate`` if a usual delimiter splits the header, else ``sniffed`` if the first
-    line suggests another, else ``single`` for a file of one column.
+    The method is ``candidate`` if a usual delimiter splits the header, else ``sniffed`` if the
+    first line suggests another, else ``single`` for a file of one column.
     """
     text, usual = F.col("text"), F.col("candidates")
     files = with_computed(texts, candidates=csv.header_delimiters(text))

@@ -95,7 +95,7 @@ def _places(states: DataFrame, municipalities: DataFrame) -> DataFrame:
 def _join_places(templates: DataFrame, places: DataFrame, max_broadcast: int) -> DataFrame:
     if places.count() <= max_broadcast:
         return templates.join(F.broadcast(places), "scope")
-    # There are only three scopes, so a shuffled join needs a finer key to use more than three tasks.
+    # With only three scopes, a shuffled join needs a finer key to use more than three tasks.
     slices = shuffle_partitions(templates.sparkSession)
     return templates.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).join(
         places.withColumn("slice", F.pmod(F.hash("uf", "municipio"), F.lit(slices))),

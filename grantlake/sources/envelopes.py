@@ -40,7 +40,7 @@ def open_envelopes(responses: DataFrame, result_fields: str = "") -> DataFrame:
 def verdicts(catalog_responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Give every catalog and page response its verdict. A page logged twice counts once."""
 
-    def judged(responses: DataFrame, source: str, subject: str) -> DataFrame:
+    def checked(responses: DataFrame, source: str, subject: str) -> DataFrame:
         return open_envelopes(responses).select(
             F.lit(source).alias("source"),
             "response_id",
@@ -48,8 +48,8 @@ def verdicts(catalog_responses: DataFrame, pages: DataFrame) -> DataFrame:
             "verdict",
         )
 
-    return judged(catalog_responses, "catalog", "dataset_id").union(
-        judged(pages, "page", "resource_id").distinct()
+    return checked(catalog_responses, "catalog", "dataset_id").union(
+        checked(pages, "page", "resource_id").distinct()
     )
 
 

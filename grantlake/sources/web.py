@@ -109,7 +109,7 @@ class Client:
 
 
 def _page_extent(body: bytes | None) -> tuple[int, int | None]:
-    """Peek at a page's record count and total. Whether it counts is judged later, from the log."""
+    """Peek at a page's record count and total. Whether it counts is decided later."""
     try:
         document = json.loads(body or b"")
     except (ValueError, RecursionError):

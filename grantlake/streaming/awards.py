@@ -23,7 +23,7 @@ from grantlake.streaming.runner import append_to, for_each_batch, upsert_into
 def ingest_silver(
     awards: DataFrame, target: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append well-formed awards to ``<target>/silver`` and the others to ``<target>/quarantine``."""
+    """Append well-formed awards to ``<target>/silver`` and others to ``<target>/quarantine``."""
     return [
         append_to(typed_awards(awards), f"{target}/silver", interval),
         append_to(rejected_awards(awards), f"{target}/quarantine", interval),

@@ -35,6 +35,16 @@ def for_each_batch(
     return _resumable(rows, target, interval).outputMode("update").foreachBatch(handle).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's streams to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _resumable(rows: DataFrame, target: str, interval: str | None) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", f"{target}/_progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", f"{target}/_progress").trigger(**trigger)
