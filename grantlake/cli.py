@@ -37,6 +37,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    if options.handler is _jobs:
+        return _jobs()
     logging.basicConfig(format="%(asctime)s %(message)s")
     log = logging.getLogger("grantlake")
     log.setLevel(logging.INFO)
@@ -124,6 +126,13 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _show(job(spark, options.data, **target), options.output)
 
 
+def _jobs() -> int:
+    """List the jobs that the run command knows."""
+    for name, job in BATCH_JOBS.items():
+        print(f"{name:25}{inspect.getdoc(job).splitlines()[0]}")
+    return 0
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job, table = STREAMING_JOBS[options.job]
@@ -183,7 +192,7 @@ def _parser() -> ArgumentParser:
     command("sql", _sql, "--warehouse", "--output").add_argument("query")
 
     run = command("run", _run, "--data", "--output")
-    run.add_argument("job", choices=BATCH_JOBS, metavar="job", help=", ".join(BATCH_JOBS))
+    run.add_argument("job", choices=BATCH_JOBS, metavar="job", help="see the jobs command")
     run.add_argument("--warehouse", help="where the job stores tables; by default a scratch folder")
 
     stream = command("stream", _stream)
@@ -192,5 +201,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("target")
     stream.add_argument("--interval", help='keep running, with a batch every "1 minute", say')
 
+    command("jobs", _jobs)
     command("unused", _unused, "--warehouse")
     return parser

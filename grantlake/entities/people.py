@@ -180,7 +180,8 @@ def _fit(weighed: DataFrame, count: int) -> LinkageModel:
 def _match_keys(weighed: DataFrame, model: LinkageModel, threshold: float) -> DataFrame:
     """List each mention's keys whose weight reaches ``threshold``.
 
-    The part of the name in a key is all its words, all but one, or just one.
+    The part of the name in a key is all its words, all but one, or just one. A part that links by
+    itself is combined only with the scholarship, to meet longer names that need that support.
     """
     words = F.col("words")
     all_but_one = F.transform(words, lambda word: F.array_remove(words, word))
@@ -189,13 +190,15 @@ def _match_keys(weighed: DataFrame, model: LinkageModel, threshold: float) -> Da
     left_out = F.size(words) - F.size(kept)
     name_weight = F.least(_bits(kept), "ceiling") + left_out * model.misspelling
     context_weight = F.col("bits") + F.get(F.lit(model.agreement), "slot")
+    lacking = threshold - model.prior - F.col("name_weight")
+    redundant = (lacking <= model.agreement[0]) & F.col("slot").between(1, len(CONTEXTS) - 2)
     parts = weighed.withColumn("kept", F.explode(F.concat(F.array(words), all_but_one, just_one)))
     return (
         with_computed(
             parts.where(F.size(kept) > 0), part=F.xxhash64("kept.value"), name_weight=name_weight
         )
         .select("mention", "part", "name_weight", F.inline("contexts"))
-        .where(model.prior + F.col("name_weight") + context_weight >= threshold)
+        .where((context_weight >= lacking) & ~redundant)
         .select("mention", F.xxhash64("part", "value").alias("key"))
     )
 

@@ -54,7 +54,9 @@ def title_case(text: Column | str) -> Column:
     separator. That keeps the whole expression in generated code.
     """
     broken = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
+    general = F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
+    only_spaces = F.regexp_like(text, F.lit(r"\A[\p{L}\p{Nd} ]*+\z"))
+    return F.when(only_spaces, F.initcap(text)).otherwise(general)
 
 
 def dictionary_key(text: Column | str) -> Column:

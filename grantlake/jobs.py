@@ -3,7 +3,7 @@
 from grantlake.entities import people, spellings
 from grantlake.learning import amounts, forecast, programmes, segments
 from grantlake.plans import build, export, extract, load, merge, refresh, statistics
-from grantlake.quality import audit, cells, landed_files, portals, record_ids, star_keys
+from grantlake.quality import audit, cells, landed_files, portals, record_ids, repairs, star_keys
 from grantlake.reports import funding, periods, restatements, scholarships, sketches, star
 from grantlake.sources import (
     catalogs,
@@ -14,7 +14,7 @@ from grantlake.sources import (
     pages,
     payloads,
 )
-from grantlake.streaming import awards, extraction
+from grantlake.streaming import awards, backfill, extraction
 
 # Each takes a session and a data folder. Those that store something also take a warehouse.
 BATCH_JOBS = {
@@ -54,6 +54,7 @@ BATCH_JOBS = {
         endpoints.endpoint_fanout,
         endpoints.endpoint_fallback,
         star.star_report,
+        star.star_coverage,
         periods.calendar_period_totals,
         periods.monthly_release_series,
         funding.institution_ranking,
@@ -68,6 +69,7 @@ BATCH_JOBS = {
         sketches.frequent_keys,
         star_keys.model_tests,
         cells.cast_rejects,
+        repairs.quarantine_repair,
         cells.awards_column_profile,
         record_ids.repeated_record_ids,
         record_ids.record_id_gaps,
@@ -78,7 +80,9 @@ BATCH_JOBS = {
         portals.catalog_changes,
         portals.portal_health,
         portals.duplicate_payloads,
+        portals.endpoint_coverage,
         landed_files.landed_schema_drift,
+        landed_files.landed_type_drift,
         landed_files.landed_version_diff,
         landed_files.similar_landed_files,
         spellings.institution_entities,
@@ -88,6 +92,12 @@ BATCH_JOBS = {
         programmes.programme_imputation,
         segments.institution_segments,
         forecast.spend_forecast,
+        backfill.stream_silver_ingest,
+        backfill.stream_holder_dimension,
+        backfill.stream_change_upsert,
+        backfill.stream_monthly_totals,
+        backfill.stream_page_progress,
+        backfill.stream_fetch_errors,
     )
 }
 

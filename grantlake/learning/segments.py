@@ -1,5 +1,7 @@
 """Peer groups of institutions, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.models.silver import read_releases
 from grantlake.operators.rows import overall
-from grantlake.session import materialize
+from grantlake.session import materialize, side_by_side
 
 # A spread below this is only the noise of floating-point sums.
 _CONSTANT_SPREAD = 1e-9
@@ -26,7 +28,7 @@ def institution_profiles(releases: DataFrame) -> DataFrame:
     )
 
 
-def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
+def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Cluster standardised profiles, numbering the segments from fewest awards to most.
 
     K-means can settle in a poor solution, so the best of several seeded ``starts`` is kept.
@@ -42,8 +44,8 @@ def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 2) -> Da
     points = materialize(
         VectorAssembler(inputCols=list(axes), outputCol="features").transform(standardised)
     )
-    kmeans = KMeans(k=segments, maxIter=50, tol=0.01)
-    fits = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
+    attempts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(starts))
+    fits = side_by_side(points.sparkSession, [partial(one.fit, points) for one in attempts])
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -58,12 +58,16 @@ def profiles(files: DataFrame) -> DataFrame:
     )
 
 
-def inferred_columns() -> Column:
-    """Give a profiled file's columns as an array of ``name`` and ``data_type``."""
+def inferred_columns(if_empty: str | None = TYPES[0]) -> Column:
+    """Give a profiled file's columns as an array of ``name`` and ``data_type``.
+
+    Every type fits a column without values, which gets ``if_empty``.
+    """
 
     def column(name: Column, mask: Column) -> Column:
         first_fit = F.coalesce(*(F.when(_allows(mask, F.lit(kind)), kind) for kind in TYPES))
-        return F.struct(name.alias("name"), first_fit.alias("data_type"))
+        data_type = F.when(mask == _ANY_TYPE, F.lit(if_empty)).otherwise(first_fit)
+        return F.struct(name.alias("name"), data_type.alias("data_type"))
 
     return F.zip_with("header", "fits", column)
 

@@ -1,16 +1,23 @@
 """Connected components by randomised contraction.
 
-In every step each node merges into the neighbour, or itself, with the lowest hash. The graph loses
-a constant share of its nodes per step whatever its shape, so a long chain needs only
-logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component analysis").
+In every step each node merges into the node with the lowest hash that it is known to be connected
+to. The graph loses a constant share of its nodes per step whatever its shape, so a long chain needs
+only logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component
+analysis"). Each task first resolves the links that it holds, which collapses hubs at once.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import lookup, lookup_all
+from grantlake.operators.joins import lookup
 from grantlake.session import materialize
 
+_LINKS_PER_CHUNK = 1_000_000
+
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's id, shared by all connected nodes.
@@ -18,46 +25,69 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``nodes`` has one row per value of the ``node`` column. ``links`` has the columns ``a`` and
     ``b``; their direction and repeats don't matter. The result is checkpointed.
     """
-    merges = []
-    links = _simplified(links)
-    while not links.isEmpty():
-        merges.append(_merge_targets(links, step=len(merges)))
-        links = _simplified(_contracted(links, merges[-1]))
-
-    if not merges:
-        return materialize(nodes.withColumn("component", F.col(node)))
-    final = _composed(merges).select(F.col("node").alias(node), "component")
+    merges = [_merge_step(links, 0)]
+    while not (unsettled := merges[-1].where(F.size("roots") > 1)).isEmpty():
+        links = unsettled.select(F.explode("roots").alias("a"), F.col("target").alias("b"))
+        merges.append(_merge_step(links, len(merges)))
+
+    final = _composed([merge.drop("roots") for merge in merges]).toDF(node, "component")
     return materialize(
         nodes.join(final, node, "left").withColumn("component", F.coalesce("component", node))
     )
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
-
-
-def _merge_targets(links: DataFrame, step: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(step), end).alias("priority"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    )
+def _merge_step(links: DataFrame, step: int) -> DataFrame:
+    """Give each node its ``roots``, at most one per chunk of links, and the best as ``target``."""
+    hashes = (F.xxhash64(F.lit(step), end).alias(f"hash_{end}") for end in "ab")
+    node_type = dict(links.dtypes)["a"]
     return materialize(
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("choice"))
+        links.where(F.col("a") != F.col("b"))
+        .select("a", "b")
+        .distinct()
+        .select("*", *hashes)
+        .mapInArrow(_roots_by_chunk, f"node {node_type}, root {node_type}, root_hash bigint")
         .groupBy("node")
-        .agg(F.min("choice")["node"].alias("target"))
+        .agg(
+            F.min(F.struct("root_hash", "root"))["root"].alias("target"),
+            F.collect_set("root").alias("roots"),
+        )
     )
 
 
-def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
-    renamed = [(merge.toDF(end, f"merged_{end}"), [end]) for end in ("a", "b")]
-    return lookup_all(links, renamed).select("merged_a", "merged_b").toDF("a", "b")
-
-
 def _composed(merges: list[DataFrame]) -> DataFrame:
     """Follow the merges from the last and smallest one back to the original nodes."""
-    final = merges[-1].toDF("node", "component")
+    final = merges[-1]
     for merge in reversed(merges[:-1]):
         resolved = lookup(merge, final.toDF("target", "component"), ["target"])
-        final = resolved.select("node", F.coalesce("component", "target").alias("component"))
+        final = resolved.select("node", F.coalesce("component", "target"))
     return final
+
+
+def _roots_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= _LINKS_PER_CHUNK:
+            yield _roots(pa.Table.from_batches(chunk))
+            chunk = []
+    if chunk:
+        yield _roots(pa.Table.from_batches(chunk))
+
+
+def _roots(links: pa.Table) -> pa.RecordBatch:
+    """Find, for each node of some links, the connected node with the lowest hash."""
+    ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
+    by_hash = np.argsort(hashes)
+    a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+
+    parent = np.arange(len(hashes))
+    while (parent[a] != parent[b]).any():
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+
+    roots = by_hash[parent]
+    columns = [ends.dictionary.take(by_hash), ends.dictionary.take(roots), hashes[roots]]
+    return pa.record_batch(columns, names=["node", "root", "root_hash"])

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.session import shuffle_partitions
+from grantlake.session import partition_count, shuffle_partitions
 
 _PROBED_SHARE = 0.02
 _MIN_SIGHTINGS = 8
@@ -62,6 +62,9 @@ def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dic
 
     The shares are estimates. They decide only where rows are joined, never which.
     """
+    salts = [{} for _ in key_sets]
+    if partition_count(rows) <= 1:
+        return salts
     partitions = shuffle_partitions(rows.sparkSession)
     # One more, constant key counts all probed rows, and so comes first.
     hashes = F.array(F.lit(0), *map(_key_hash, key_sets))
@@ -73,7 +76,6 @@ def _salt_counts(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dic
         .orderBy(F.desc("count"), "key_set")
         .take(1 + len(key_sets) * min(2 * partitions, _MAX_HOT_KEYS))
     )
-    salts = [{} for _ in key_sets]
     for key_set, key_hash, sightings in commonest[1:]:
         filled = partitions * sightings / commonest[0]["count"]
         if filled >= 0.5 and sightings >= _MIN_SIGHTINGS:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from grantlake.session import materialize
+from grantlake.session import materialize, partition_count
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,12 @@ def scan_in_order(
     scanned = ranged.withColumns(
         {name: scan.over(scan.value, inside) for name, scan in scans.items()}
     )
-    carried = _carried_between_ranges(ranged, order, scans)
-    return scanned.join(F.broadcast(carried), ["_range", "_key"], "left").select(
+    if partition_count(ranged) > 1:
+        carried = _carried_between_ranges(ranged, order, scans)
+        scanned = scanned.join(F.broadcast(carried), ["_range", "_key"], "left")
+    else:
+        scanned = scanned.withColumns({f"_carried_{name}": F.lit(None) for name in scans})
+    return scanned.select(
         *rows.columns,
         *(
             scan.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup
+from grantlake.operators.rows import overall
 from grantlake.session import stash
 
 
@@ -19,17 +20,14 @@ def cells(record: Column, header: Column) -> Column:
 
 
 def with_headers(batches: DataFrame) -> DataFrame:
-    """Give every batch the ``header`` and estimated ``source_bytes`` of its whole source.
+    """Give every batch its source's ``header``, estimated ``source_bytes`` and ``source_share``.
 
     ``batches`` has a ``source``, a ``position`` in it, ``records`` as an array of maps, and their
     size in ``bytes``. The header is the union of the source's keys in order of first appearance.
     Only names are gathered per source, never records.
     """
-    stored = stash(
-        batches.withColumns(
-            {"names": column_names(F.col("records")), "row_count": F.array_size("records")}
-        )
-    )
+    described = {"names": column_names(F.col("records")), "row_count": F.array_size("records")}
+    stored = stash(batches.withColumns(described), bulky=True)
     headers = (
         stored.select("source", "position", F.posexplode("names").alias("index", "name"))
         .groupBy("source", "name")
@@ -46,6 +44,7 @@ def with_headers(batches: DataFrame) -> DataFrame:
             "source",
             header.alias("header"),
             (F.col("bytes") + F.col("rows") * F.size(header)).alias("source_bytes"),
+            F.try_divide("bytes", overall(stored, F.sum("bytes"))).alias("source_share"),
         )
     )
     return lookup(stored.select("source", "position", "records"), layouts, ["source"])

@@ -52,8 +52,8 @@ def build(
 ) -> None:
     """Rebuild the chosen layers, each from the stored layer below it.
 
-    The first model that fails stops the build and keeps its old table. Calling again with the same
-    ``run_id`` resumes there, without redoing the models that this run already published.
+    The first model that fails stops the build: it and all later ones keep their old tables. Calling
+    again with the same ``run_id`` resumes there, without redoing what this run already published.
     """
     if unknown := set(layers) - set(MODEL_LAYERS):
         raise ValueError(f"unknown layers {sorted(unknown)}; choose from {MODEL_LAYERS}")
@@ -65,9 +65,8 @@ def build(
         warehouse.publish_view(RAW, BRONZE, run_id)
     if due(SILVER):
         publish_silver(warehouse, warehouse.read(RAW), strict, run_id)
-    for relation, model in GOLD_MODELS.items():
-        if due(relation):
-            warehouse.publish(relation, model(warehouse.read(SILVER)), run_id)
+    tables = {name: GOLD_MODELS[name](warehouse.read(SILVER)) for name in filter(due, GOLD_MODELS)}
+    warehouse.publish_each(tables, run_id)
 
 
 def is_done(warehouse: Warehouse, relation: str, run_id: str | None) -> bool:

@@ -1,7 +1,8 @@
 """Crawling live portals into a data folder that all other jobs can read.
 
 Every answer, good or bad, is appended to the folder's tables, and what is left to do is always
-worked out from them. So a crawl that was stopped is resumed by simply running it again.
+worked out from them. So a crawl that was stopped is resumed by simply running it again. What
+is complete is never fetched twice; to get a portal's new content, crawl into a new folder.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from grantlake.functions import charsets
 from grantlake.functions.http import is_error
 from grantlake.operators.ranks import expand_numbered
-from grantlake.session import materialize
+from grantlake.session import BULKY_ROWS, materialize
 from grantlake.sources import catalogs
 from grantlake.sources.pages import scan_pages
 from grantlake.sources.payloads import classified, latest_payloads
@@ -143,7 +144,8 @@ class Crawler:
         numbered = answers.withColumns(
             {id_column: F.monotonically_increasing_id() + last_id + 1, "body": _body()}
         )
-        conform(numbered, table).write.mode("append").parquet(table_path(self.data_dir, table))
+        writer = conform(numbered, table).write.options(**BULKY_ROWS)
+        writer.mode("append").parquet(table_path(self.data_dir, table))
 
 
 def _body() -> Column:

@@ -17,7 +17,7 @@ from grantlake.functions import csv
 from grantlake.operators.joins import lookup
 from grantlake.operators.records import column_names
 from grantlake.operators.rows import with_computed
-from grantlake.session import materialize, shuffle_partitions, stash
+from grantlake.session import materialize, shuffle_partitions, side_by_side, stash
 from grantlake.sinks import landing
 from grantlake.sinks.versions import VersionedFolder
 from grantlake.sinks.warehouse import Warehouse
@@ -69,11 +69,14 @@ def extract(
     A page or download is rendered once, however many datasets list it.
     """
     spark = pages.sparkSession
-    listed = materialize(catalogs.current_listings(catalog_responses))
-    scan = scan_pages(pages)
+    listings = catalogs.current_listings(catalog_responses)
+    listed, scan = side_by_side(spark, [lambda: materialize(listings), lambda: scan_pages(pages)])
     routed = materialize(routes(catalogs.resources(listed), scan))
-    parts = stash(_page_parts(pages, scan, routed).unionByName(_file_parts(payloads, routed)))
-    outcomes = materialize(_outcomes(routed, parts))
+    paged, downloaded = side_by_side(
+        spark, [lambda: _page_parts(pages, scan, routed), lambda: _file_parts(payloads, routed)]
+    )
+    parts = downloaded.drop("file_records").unionByName(paged)
+    outcomes = materialize(_outcomes(routed, downloaded))
 
     report = outcomes.select("dataset_id", "resource_no", "slug", "outcome", "row_count", "written")
     rejected = listed.where(F.col("verdict") != ACCEPTED).drop("resources")
@@ -122,9 +125,7 @@ def _sources(routed: DataFrame, route: str, name: str) -> DataFrame:
 
 def _page_parts(pages: DataFrame, scan: PageScan, routed: DataFrame) -> DataFrame:
     batches = record_batches(pages, scan, _sources(routed, "datastore", "resource_id"))
-    return landing.csv_parts(batches).withColumns(
-        {"route": F.lit("datastore"), "file_records": F.lit(None).cast("bigint")}
-    )
+    return stash(landing.csv_parts(batches).withColumn("route", F.lit("datastore")), bulky=True)
 
 
 def _file_parts(payloads: DataFrame, routed: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ def _file_parts(payloads: DataFrame, routed: DataFrame) -> DataFrame:
         F.size("lines").cast("bigint").alias("file_records"),
         landing.csv_text(header, F.col("lines")).alias("text"),
     ]
-    return from_csv.select(part).union(from_json.select(part))
+    return stash(from_csv.select(part).union(from_json.select(part)), bulky=True)
 
 
-def _outcomes(routed: DataFrame, parts: DataFrame) -> DataFrame:
+def _outcomes(routed: DataFrame, downloaded: DataFrame) -> DataFrame:
     """Settle each dataset: a failure aborts its later resources, and a slug's last file wins."""
-    readable = parts.where(F.col("route") == "file").select(*_SOURCE, "file_records")
+    readable = downloaded.select(*_SOURCE, "file_records")
     route, number = F.col("route"), F.col("resource_no")
     failed = (route == "failed") | ((route == "file") & F.isnull("file_records"))
     # A dataset's resources all come from one response, which bounds these windows.

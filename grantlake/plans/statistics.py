@@ -21,7 +21,7 @@ def extract_endpoints(requests: DataFrame, responses: DataFrame, path: str) -> D
     A name none of whose requests succeeded gets no output.
     """
     wanted = materialize(requests.where(F.col("name") != "").select("name", "path").distinct())
-    parsed = stash(answers(responses).withColumn("row_count", F.array_size("records")))
+    parsed = stash(answers(responses).withColumn("row_count", F.array_size("records")), bulky=True)
     answered = lookup(wanted, parsed, ["path"])
 
     batches = answered.where(F.isnotnull("records")).select(

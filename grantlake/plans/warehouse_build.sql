@@ -10,6 +10,7 @@ FROM award_records
 UNION ALL SELECT 'raw', 'raw', count(*), NULL FROM award_records
 UNION ALL SELECT 'silver', 'silver', count(*), sum(amount) FROM loaded
 UNION ALL SELECT 'fato_bolsa', 'gold', count(*), sum(amount) FROM loaded
-UNION ALL SELECT 'bolsistas', 'gold', count(DISTINCT id_bolsa), NULL FROM loaded WHERE bolsista NOTNULL
+UNION ALL
+SELECT 'bolsistas', 'gold', count(DISTINCT id_bolsa), NULL FROM loaded WHERE bolsista NOTNULL
 UNION ALL SELECT 'instituicoes', 'gold', count(DISTINCT id), NULL FROM loaded
 UNION ALL SELECT 'calendario', 'gold', count(*), NULL FROM dim_calendar

@@ -6,7 +6,8 @@ WITH crawls AS (
   WHERE source = 'catalog' AND verdict = 'accepted'
   QUALIFY previous_id IS NOT NULL
 ), entries AS (
-  SELECT DISTINCT ON (response_id, id) response_id AS listed_in, id, name, url, format, encoding, active
+  SELECT DISTINCT ON (response_id, id) response_id AS listed_in,
+    id, name, url, format, encoding, active
   FROM catalog_entries
   WHERE id <> ''
   ORDER BY resource_no DESC
@@ -21,5 +22,6 @@ SELECT response_id, dataset_id, id AS resource_id,
     if(a.name <> b.name, 'name', NULL),
     if(a.url <> b.url, 'url', NULL)), '') AS changed_fields
 FROM (FROM crawls JOIN entries ON listed_in = previous_id) a
-FULL JOIN (FROM crawls JOIN entries ON listed_in = response_id) b USING (response_id, dataset_id, id)
+FULL JOIN (FROM crawls JOIN entries ON listed_in = response_id) b
+  USING (response_id, dataset_id, id)
 WHERE change_type <> 'changed' OR changed_fields IS NOT NULL

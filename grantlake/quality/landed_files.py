@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import fingerprint
+from grantlake.models import bronze
 from grantlake.operators.joins import lookup_all
 from grantlake.operators.ordered import scan_in_order, total_before
 from grantlake.operators.ranks import expand_numbered
@@ -23,7 +24,7 @@ def header_changes(files: DataFrame) -> DataFrame:
     old, new = F.col("old_no"), F.col("new_no")
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        _successive_headers(files)
+        _successive(files, landed.with_header(files), "header")
         .withColumn("column_name", F.explode(F.array_union("old_header", "new_header")))
         .withColumns({"old_no": position("old_header"), "new_no": position("new_header")})
         .where(~old.eqNullSafe(new))
@@ -31,11 +32,29 @@ def header_changes(files: DataFrame) -> DataFrame:
     )
 
 
+def type_changes(files: DataFrame) -> DataFrame:
+    """List the columns whose inferred type differs from the file before. Empty ones have none."""
+
+    def type_in(columns: str) -> Column:
+        position = F.array_position(f"{columns}.name", F.col("column_name")).cast("int")
+        return F.get(f"{columns}.data_type", position - 1)
+
+    typed = bronze.profiles(files).withColumn("columns", bronze.inferred_columns(if_empty=None))
+    shared = F.array_intersect("old_columns.name", "new_columns.name")
+    return (
+        _successive(files, typed, "columns")
+        .withColumn("column_name", F.explode(shared))
+        .withColumns({"old_type": type_in("old_columns"), "new_type": type_in("new_columns")})
+        .where(F.col("old_type") != F.col("new_type"))
+        .select("file_id", "slug", "column_name", "old_type", "new_type")
+    )
+
+
 def row_changes(files: DataFrame) -> DataFrame:
     """Count the rows that each file keeps, adds and removes, on the columns both versions have."""
     pair = ["file_id", "slug", "previous_file_id"]
     pairs = materialize(
-        _successive_headers(files).select(
+        _successive(files, landed.with_header(files), "header").select(
             *pair, F.array_intersect("old_header", "new_header").alias("shared")
         )
     )
@@ -80,10 +99,8 @@ def near_copies(files: DataFrame, threshold: float = 0.6) -> DataFrame:
         .where(F.size("members") > 0)
         .select("slug", fingerprint("members").alias("set_id"), "members")
     )
-    copies = materialize(
-        scan_in_order(sets.drop("members"), ["set_id"], ["slug"], earlier=total_before(F.lit(1)))
-        .select("set_id", (F.col("earlier") + 1).alias("copy"), "slug")
-    )
+    slugs = scan_in_order(sets.drop("members"), ["set_id"], ["slug"], before=total_before(F.lit(1)))
+    copies = materialize(slugs.select("set_id", (F.col("before") + 1).alias("copy"), "slug"))
     originals = copies.where(F.col("copy") == 1).select("slug")
     similar = similar_sets(stash(sets.join(originals, "slug", "left_semi")), threshold)
     return _slug_pairs(similar, copies)
@@ -94,6 +111,11 @@ def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_changes(read_table(spark, data_dir, "landed_files"))
 
 
+def landed_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect columns whose type changes between files, which a full refresh would pass on."""
+    return type_changes(read_table(spark, data_dir, "landed_files", spread=True))
+
+
 def landed_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each landed file adds to and removes from the one it replaces."""
     return row_changes(read_table(spark, data_dir, "landed_files"))
@@ -104,12 +126,13 @@ def similar_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_table(spark, data_dir, "landed_files"))
 
 
-def _successive_headers(files: DataFrame) -> DataFrame:
-    headers = materialize(landed.with_header(files).select("file_id", "header"))
+def _successive(files: DataFrame, parsed: DataFrame, name: str) -> DataFrame:
+    """Put one column of ``parsed`` for each file and its predecessor side by side."""
+    values = materialize(parsed.select("file_id", name))
     return (
         landed.successions(files)
-        .join(headers.toDF("previous_file_id", "old_header"), "previous_file_id")
-        .join(headers.toDF("file_id", "new_header"), "file_id")
+        .join(values.toDF("previous_file_id", f"old_{name}"), "previous_file_id")
+        .join(values.toDF("file_id", f"new_{name}"), "file_id")
     )
 
 

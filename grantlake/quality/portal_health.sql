@@ -6,7 +6,8 @@ SELECT lower(regexp_extract(url, '//([^/:?#]*)', 1)) AS host, fetched_at::DATE A
   count(*) FILTER (file_format = 'html') AS html_pages,
   coalesce(sum(octet_length(content)) FILTER (NOT rejected), 0)::BIGINT AS usable_bytes,
   count(*) FILTER (file_format = 'error' AND EXISTS (
-    FROM downloads later WHERE later.url = d.url AND NOT later.rejected AND later.fetched_at > d.fetched_at
+    FROM downloads later
+    WHERE later.url = d.url AND NOT later.rejected AND later.fetched_at > d.fetched_at
   )) AS recovered
 FROM downloads d
 WHERE url ILIKE 'http://%' OR url ILIKE 'https://%'

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.functions.http import host, is_web_url
+from grantlake.functions.http import host, is_error, is_web_url
 from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import previous, scan_in_order
+from grantlake.operators.rows import latest_per_key, with_computed
 from grantlake.session import materialize, stash
 from grantlake.sources.catalogs import ACTIVE_FIELD, TEXT_FIELDS, listings
+from grantlake.sources.endpoints import endpoint_fanout
 from grantlake.sources.envelopes import ACCEPTED
 from grantlake.sources.payloads import checksum, classified, latest_payloads
 from grantlake.sources.tables import read_table
@@ -17,12 +19,9 @@ _COMPARED_FIELDS = sorted({ACTIVE_FIELD, *TEXT_FIELDS} - {"id"})
 
 def resource_changes(responses: DataFrame) -> DataFrame:
     """Compare each accepted catalog response with its dataset's previous one, by resource id."""
-    crawls = stash(
-        listings(responses)
-        .where(F.col("verdict") == ACCEPTED)
-        .select("dataset_id", "fetched_at", "response_id", _by_id("resources").alias("entries"))
-    )
     order = ["fetched_at", "response_id"]
+    accepted = listings(responses).where(F.col("verdict") == ACCEPTED)
+    crawls = stash(_with_entries(accepted).select("dataset_id", *order, "entries"))
     successions = scan_in_order(
         crawls.drop("entries"), ["dataset_id"], order, previous_id=previous(F.col("response_id"))
     )
@@ -83,6 +82,25 @@ def identical_downloads(payloads: DataFrame) -> DataFrame:
     return grouped.select("url", "canonical_url", "copies", "size_bytes").dropna()
 
 
+def regional_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Tell for each state and network how the latest tries of its resolved paths went."""
+    latest = latest_per_key(responses, ["path"], "fetched_at", "response_id")
+    outcomes = latest.select("path", is_error(F.col("status")).alias("failed"))
+    return (
+        requests.where(~F.col("unresolved"))
+        .select("path", "uf", "rede")
+        .distinct()
+        .join(outcomes, "path", "left")
+        .groupBy("uf", "rede")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.isnull("failed")).alias("unanswered"),
+            F.count_if("failed").alias("errors"),
+            (F.count_if(~F.col("failed")) / F.count("*")).alias("coverage"),
+        )
+    )
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the resources that were added, removed or changed between crawls."""
     return resource_changes(read_table(spark, data_dir, "catalog_responses"))
@@ -98,17 +116,22 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return identical_downloads(read_table(spark, data_dir, "file_payloads"))
 
 
-def _by_id(resources: str) -> Column:
+def endpoint_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the states and school networks for which the statistics API leaves gaps."""
+    responses = read_table(spark, data_dir, "endpoint_responses")
+    return regional_coverage(endpoint_fanout(spark, data_dir), responses)
+
+
+def _with_entries(listed: DataFrame) -> DataFrame:
     """Map each id in a listing to the compared fields of its last entry, with null as empty."""
 
-    def entry(resource_id: Column) -> Column:
-        from_end = F.array_position(F.reverse(ids), resource_id).cast("int")
-        return F.element_at(resources, -from_end)
+    def keyed(resource: Column, index: Column) -> Column:
+        texts = (F.concat_ws("", resource[f].cast("string")).alias(f) for f in _COMPARED_FIELDS)
+        return F.struct(resource["id"].alias("id"), -index, F.struct(*texts).alias("fields"))
 
-    def compared(_: Column, resource: Column) -> Column:
-        fields = (F.concat_ws("", resource[f].cast("string")).alias(f) for f in _COMPARED_FIELDS)
-        return F.struct(*fields)
+    def leads_its_id(entry: Column, index: Column) -> Column:
+        return entry["id"].isNotNull() & ~entry["id"].eqNullSafe(F.get("by_id", index - 1)["id"])
 
-    ids = F.coalesce(F.col(resources)["id"], F.array())
-    known = F.array_distinct(F.array_compact(ids))
-    return F.transform_values(F.map_from_arrays(known, F.transform(known, entry)), compared)
+    ordered = with_computed(listed, by_id=F.sort_array(F.transform("resources", keyed)))
+    last = F.filter(F.coalesce("by_id", F.array()), leads_its_id)
+    return ordered.withColumn("entries", F.map_from_arrays(last["id"], last["fields"]))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.casts import to_record_number
+from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import previous, scan_in_order
 from grantlake.sources.tables import AWARD_COLUMNS, read_table
 
@@ -11,12 +12,15 @@ _WORD_BITS = 64
 
 
 def repeated_ids(raw: DataFrame) -> DataFrame:
-    """List the ids on several rows, with their ``versions`` and the columns that differ."""
+    """List stored ids on several rows, with their ``versions`` and the columns that differ."""
     content = [name for name in AWARD_COLUMNS if name != "_id"]
-    # Hashes are enough to see which columns vary, and keep the second shuffle narrow.
-    varying = (F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in content)
+    # Most ids are unique, and counting ids alone sets them aside before any content is compared.
+    repeated = raw.groupBy("_id").agg(F.count("*").alias("rows")).where(F.col("rows") > 1)
+    # Inside a struct, null takes part in the comparison like any other value.
+    varying = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in content)
     return (
-        raw.where(F.isnotnull("_id"))
+        lookup(raw, repeated, ["_id"])
+        .where(F.isnotnull("rows"))
         .groupBy(F.col("_id").alias("id"), *content)
         .count()
         .groupBy("id")
@@ -25,7 +29,6 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
             F.count("*").alias("versions"),
             F.concat_ws(",", *varying).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

@@ -37,3 +37,8 @@ def dimension_coverage(star: Star) -> DataFrame:
 def star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report awards, holders and planned amount by year, quarter and programme."""
     return quarterly_totals(read_star(spark, data_dir))
+
+
+def star_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many awards a dashboard would lose by filtering on each dimension."""
+    return dimension_coverage(read_star(spark, data_dir))

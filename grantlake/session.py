@@ -2,15 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
+# Parquet buffers at least a hundred rows before it looks at their size, too many if rows are files.
+BULKY_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,6 +44,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partition_count(stored: DataFrame) -> int:
+    """Give the number of tasks that read a table or checkpoint, without running them."""
+    return stored.rdd.getNumPartitions()
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Iterator[T]:
+    """Run independent Spark actions at once, and yield their results in the given order.
+
+    On reaching one that failed, the others are cancelled and its error is raised.
+    """
+    tag = uuid.uuid4().hex
+
+    def run(action: Callable[[], T]) -> T:
+        spark.addTag(tag)
+        return action()
+
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(run), one) for one in actions]
+        try:
+            yield from (future.result() for future in futures)
+        except BaseException:
+            spark.interruptTag(tag)
+            raise
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
@@ -61,9 +95,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so later steps can skip the bulky columns."""
+def stash(rows: DataFrame, bulky: bool = False) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later steps read only the columns they need.
+
+    Rows are ``bulky`` if they hold whole pages or files.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "stash")
-    rows.write.parquet(path)
+    rows.write.options(**(BULKY_ROWS if bulky else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

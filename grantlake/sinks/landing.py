@@ -31,10 +31,12 @@ def record_lines(records: Column, header: Column) -> Column:
 def csv_parts(batches: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Pack the result of `with_headers` into rows of ``source``, ``part`` and ``text``.
 
-    A source gets as many parts as its size calls for, so a part gathers about ``part_bytes``
-    however large the source is. Batches keep their order within a part.
+    However large a source is, a part gathers no more than about ``part_bytes``, and no more than a
+    fraction of one task's fair share. Batches keep their order within a part.
     """
-    part_count = F.floor(F.col("source_bytes") / part_bytes) + 1
+    tasks = shuffle_partitions(batches.sparkSession)
+    by_size, by_share = F.col("source_bytes") / part_bytes, F.col("source_share") * 4 * tasks
+    part_count = F.floor(F.greatest(by_size, by_share)) + 1
     rendered = batches.select(
         "source",
         F.pmod(F.xxhash64("position"), part_count).alias("part"),
@@ -45,7 +47,7 @@ def csv_parts(batches: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     lines = F.flatten(F.sort_array(F.collect_list(F.struct("position", "lines")))["lines"])
     return (
         # A fixed task count keeps many small parts from being merged into one writing task.
-        rendered.repartition(shuffle_partitions(batches.sparkSession), "source", "part")
+        rendered.repartition(tasks, "source", "part")
         .groupBy("source", "part", "header")
         .agg(lines.alias("lines"))
         .select("source", "part", csv_text(F.col("header"), F.col("lines")).alias("text"))

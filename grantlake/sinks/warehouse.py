@@ -2,11 +2,12 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.session import scratch_path
+from grantlake.session import scratch_path, side_by_side
 from grantlake.sinks.versions import Version, VersionedFolder
 from grantlake.storage import Folder
 
@@ -34,13 +35,17 @@ class Warehouse:
 
     def publish(self, relation: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace a table by ``rows`` and return it as stored."""
-        self.publish_all({relation: rows}, run_id)
+        self._commit(relation, self.write_draft(relation, rows, run_id))
         return self.read(relation)
 
     def publish_all(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
-        """Replace several tables in the given order, but only once all are written."""
-        drafts = {name: self.write_draft(name, rows, run_id) for name, rows in tables.items()}
-        for relation, draft in drafts.items():
+        """Write tables side by side, and replace them in the given order once all are written."""
+        for relation, draft in zip(tables, list(self._drafts(tables, run_id))):
+            self._commit(relation, draft)
+
+    def publish_each(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
+        """Write tables side by side, and replace them in the given order until one has failed."""
+        for relation, draft in zip(tables, self._drafts(tables, run_id), strict=True):
             self._commit(relation, draft)
 
     def write_draft(self, relation: str, rows: DataFrame, run_id: str | None = None) -> Version:
@@ -73,7 +78,7 @@ class Warehouse:
 
     def relations(self) -> list[str]:
         """List the published relations, layer by layer."""
-        return [relation for relation in self._relation_folders() if self.exists(relation)]
+        return [relation for relation in self._outputs(LAYERS) if self.exists(relation)]
 
     def attach(self) -> None:
         """Register every published relation in this session's catalog, for use in SQL."""
@@ -81,8 +86,9 @@ class Warehouse:
             self._register(relation, self._versions(relation).current())
 
     def unused_folders(self) -> list[str]:
-        """List the folders of replaced and failed builds. The warehouse never deletes them."""
-        return [path for name in self._relation_folders() for path in self._versions(name).unused()]
+        """List replaced and failed versions of tables and files. They are never deleted here."""
+        outputs = self._outputs(Folder(self.spark, self.root).names())
+        return [path for output in outputs for path in self._versions(output).unused()]
 
     def catalog_name(self, relation: str) -> str:
         """Give the name under which SQL finds a relation."""
@@ -95,9 +101,13 @@ class Warehouse:
     def _versions(self, relation: str) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path(relation))
 
-    def _relation_folders(self) -> list[str]:
-        folders = {layer: Folder(self.spark, self.path(layer)) for layer in LAYERS}
-        return [f"{layer}.{name}" for layer, folder in folders.items() for name in folder.names()]
+    def _drafts(self, tables: Mapping[str, DataFrame], run_id: str | None) -> Iterator[Version]:
+        writes = [partial(self.write_draft, name, rows, run_id) for name, rows in tables.items()]
+        return side_by_side(self.spark, writes)
+
+    def _outputs(self, areas: Sequence[str]) -> list[str]:
+        folders = {area: Folder(self.spark, self.path(area)) for area in areas}
+        return [f"{area}.{name}" for area, folder in folders.items() for name in folder.names()]
 
     def _commit(self, relation: str, version: Version) -> None:
         self._versions(relation).commit(version)

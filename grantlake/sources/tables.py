@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grantlake.session import partition_count
+
 # The columns of the published awards file that the models use.
 AWARD_COLUMNS = (
     "_id",
@@ -59,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     table = conform(spark.read.parquet(table_path(data_dir, name)), name)
     cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() < cores:
+    if spread and partition_count(table) < cores:
         return table.repartition(cores)
     return table
 

@@ -12,6 +12,9 @@ from tests.support.tables import write_tables
 BUILT = "built"
 EMPTY = "empty"
 
+# Tiny queries end before the JVM's optimising compiler would pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -39,6 +42,7 @@ def spark():
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -14,6 +14,7 @@ YEARS = ["2019", "2020", "2020", "2021", "2023", "2020.0", " +2021.00\t", "-5"]
 BAD_YEARS = ["2020.5", "NA", "2020/2021", "1234567890", "2020.", "٢٠٢٠", "2020\u00a0"]
 AMOUNTS = ["100", "100.0", "120.50", "80.25", "4.8e3", " 1E+2\n", "0", "-0", "-100", "12345678"]
 BAD_AMOUNTS = ["1.234,56", "5.0d", "NaN", "Infinity", "1e12", "1e999", ".5", "5.", "0x10"]
+BAD_AMOUNTS += ["R$ 5.0", " R$ -7,5", "R$ 1.234", "1,234"]
 DATES = ["2020-12-31", "2021-01-01T25:61:61", "\t2020-02-29 10:00:00.5 ", "2018-11-04"]
 BAD_DATES = ["2023-02-29", "2024", "05/01/2024", "2021-01-05 junk", "0999-01-01", "2021-1-5"]
 ACRONYMS = ["ET-QA", "et-qa ", "ÉT-QA", "UFX", "ufx", "A_B", *(f"I{n}" for n in range(14))]

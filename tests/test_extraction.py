@@ -42,6 +42,16 @@ def landed_parts(folder):
     return [plain_files.csv_table(part.read_bytes().decode()) for part in folder.glob("part-*")]
 
 
+def assert_landed(folder, header, rows):
+    """Every part has the header and keeps the order of its rows, and together they hold all."""
+    parts = landed_parts(folder)
+    assert {tuple(names) for names, _ in parts} == {tuple(header)}
+    assert sorted(row for _, part in parts for row in part) == sorted(rows)
+    for _, part in parts:
+        remaining = iter(rows)
+        assert all(row in remaining for row in part)
+
+
 def test_union_pages(spark, data_dir):
     expected = []
     for resource, records in plain_portal.paged_records(data_dir).items():
@@ -67,7 +77,7 @@ def test_landed_files_hold_every_cell(spark, data_dir, refreshed):
         (folder,) = files.glob(f"*/slug={slug_folder}/dataset={dataset_folder}")
         header, rows = tables[dataset, slug]
         written = [[cell or "" for cell in row or [""]] for row in rows]
-        assert landed_parts(folder) == [(header or [""], written)]
+        assert_landed(folder, header or [""], written)
 
 
 def test_unlisted_datasets_are_reported(spark, data_dir, refreshed):
@@ -98,7 +108,7 @@ def test_a_large_source_lands_in_parts_that_each_have_the_header(spark, tmp_path
     landing.write_parts(landing.csv_parts(batches, part_bytes=500), f"{tmp_path}/out", ["source"])
 
     parts = landed_parts(tmp_path / "out" / "source=big")
-    assert len(parts) == 7
+    assert len(parts) >= 7 and max(len(rows) for _, rows in parts) * 30 <= 500
     assert all(header == ["n", "a", "b"] for header, _ in parts)
     assert sorted(int(row[0]) for _, rows in parts for row in rows) == list(range(100))
 
@@ -112,7 +122,7 @@ def test_endpoint_outputs_are_replaced_on_a_rerun(spark, tmp_path):
 
     (output,) = current_folder(spark, tmp_path).glob("name=*")
     assert output.name == "name=new"
-    assert landed_parts(output) == [(["a", "b.c"], [["1.50", ""], ["", "2"]])]
+    assert_landed(output, ["a", "b.c"], [["1.50", ""], ["", "2"]])
 
 
 def test_templates_expand_alike_when_places_are_too_many_to_broadcast(spark, data_dir):

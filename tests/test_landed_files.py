@@ -125,6 +125,21 @@ def test_landed_schema_drift(spark, data_dir, versions):
     assert_rows(landed_files.landed_schema_drift(spark, data_dir), expected)
 
 
+def test_landed_type_drift(spark, data_dir, versions):
+    def types(file):
+        header, rows = csv_table(file["content"])
+        columns = {name: values(rows, at) for name, at in first_positions(header).items()}
+        return {name: inferred_type(cells) for name, cells in columns.items() if cells}
+
+    expected = []
+    for slug, files in versions.items():
+        for before, after in pairwise(files):
+            old, new = types(before), types(after)
+            changed = [name for name in old.keys() & new.keys() if old[name] != new[name]]
+            expected += [(after["file_id"], slug, name, old[name], new[name]) for name in changed]
+    assert_rows(landed_files.landed_type_drift(spark, data_dir), expected)
+
+
 def test_landed_version_diff(spark, data_dir, versions):
     expected = []
     for slug, files in versions.items():
