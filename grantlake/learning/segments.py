@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +44,8 @@ def with_segments(profiles: DataFrame, segments: int = 5, starts: int = 3) -> Da
     points = materialize(
         VectorAssembler(inputCols=list(axes), outputCol="features").transform(standardised)
     )
-    attempts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(starts))
-    fits = side_by_side(points.sparkSession, [partial(one.fit, points) for one in attempts])
+    attempts = [partial(_fit, points, segments, seed) for seed in range(starts)]
+    fits = side_by_side(points.sparkSession, attempts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
@@ -59,6 +59,11 @@ def institution_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_segments(institution_profiles(read_releases(spark, data_dir)))
 
 
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    return KMeans(k=segments, seed=seed, solver="row", maxIter=50, tol=0.01).fit(points)
+
+
 def _standardised(rows: DataFrame, value: Column) -> Column:
     mean, spread = overall(rows, F.avg(value)), overall(rows, F.stddev_pop(value))
     return F.when(spread > _CONSTANT_SPREAD, (value - mean) / spread).otherwise(0.0)

@@ -83,7 +83,9 @@ def converted_rows(files: DataFrame, schemas: DataFrame) -> DataFrame:
     picks = F.when(F.col("file_id") == F.col("created_by"), own_positions).otherwise(
         _matched_positions(F.col("header"), names)
     )
-    chosen = files.select("file_id", "content").join(schemas, "file_id")
+    contents = files.select("file_id", "content")
+    # Sorting lets Parquet's statistics skip the other slugs when one table is read.
+    chosen = contents.join(schemas, "file_id").sortWithinPartitions("slug")
     chosen = landed.with_header(chosen.withColumn("types", F.col("columns.data_type")))
     return landed.picked_rows(chosen, picks, "slug", "types").select(
         "slug", "row_no", F.zip_with("cells", "types", _converted_cell).alias("cells")

@@ -27,6 +27,14 @@ def fact(silver: DataFrame) -> DataFrame:
     return silver.select(*FACT_COLUMNS)
 
 
+def clustered_fact(silver: DataFrame) -> DataFrame:
+    """Order the fact for storage, so that filters on year or date skip most of each file.
+
+    Unlike folders per year, this needs no shuffle and makes no small files for mistyped years.
+    """
+    return fact(silver).sortWithinPartitions("ano", "data_disponibilizacao")
+
+
 def named_awards(silver: DataFrame) -> DataFrame:
     """Keep the rows that have a scholarship and a name. Even a single space is a name."""
     return silver.where(F.isnotnull("id_bolsa") & (F.col("bolsista") != ""))

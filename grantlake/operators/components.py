@@ -44,6 +44,8 @@ def _merge_step(links: DataFrame, step: int) -> DataFrame:
         links.where(F.col("a") != F.col("b"))
         .select("a", "b")
         .distinct()
+        # A fixed order gives a retried task the same chunks as its first attempt.
+        .sortWithinPartitions("a", "b")
         .select("*", *hashes)
         .mapInArrow(_roots_by_chunk, f"node {node_type}, root {node_type}, root_hash bigint")
         .groupBy("node")

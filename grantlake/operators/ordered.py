@@ -78,10 +78,13 @@ def scan_in_order(
     Rows must be distinct in ``keys`` and ``order`` together, so count repeats first. Without keys,
     the scan runs over the whole table.
     """
-    key = F.struct(*keys) if keys else F.lit(0)
+    if not keys:
+        whole = rows.withColumn("_whole", F.lit(0))
+        return scan_in_order(whole, ["_whole"], order, **scans).drop("_whole")
+
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_key", key)
+    ).withColumn("_key", F.struct(*keys))
 
     inside = Window.partitionBy("_range", *keys).orderBy(*order)
     scanned = ranged.withColumns(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.joins import lookup, lookup_all
 from grantlake.operators.rows import with_computed
-from grantlake.session import materialize
+from grantlake.session import materialize, shuffle_partitions
+
+_SETS_PER_SLICE = 32
 
 
 def one_edit_links(names: DataFrame, node: str, text: str) -> DataFrame:
@@ -50,7 +52,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    candidates = materialize(_candidate_pairs(sets, share))
+    candidates = materialize(_candidate_pairs(_prefixes(sets, share), share))
     sides = [
         (sets.select("set_id", "members").toDF(f"set_{side}", f"members_{side}"), [f"set_{side}"])
         for side in "ab"
@@ -66,36 +68,47 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    size, rest = F.col("size"), F.col("rest")
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """List each set's rarest members, as many as a similar set could fail to have, plus one.
+
+    ``rest`` is the most the set can share with another if this is their rarest common member.
+    """
     members = sets.select(
         "set_id",
         F.size("members").cast("bigint").alias("size"),
         F.explode("members").alias("member"),
     )
+    # A set came as one row, which bounds this window.
     common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "member")
-    prefixes = materialize(
+    return materialize(
         lookup(members, members.groupBy("member").count(), ["member"])
         # A member of only one set matches nothing, and would come last in this order anyway.
         .where(F.col("count") > 1)
-        # The most a set can share with another if this is the rarest member they have in common.
         .withColumn("rest", F.row_number().over(common_first).cast("bigint"))
-        .where(_at_least(rest, threshold, size))
-        .select("member", "set_id", "size", "rest")
+        .where(_at_least(F.col("rest"), threshold, F.col("size")))
     )
-    smaller = prefixes.where(_at_least(rest, 2 * threshold / (1 + threshold), size))
-    a, b = (F.struct(f"{side}.size", f"{side}.set_id") for side in "ab")
+
+
+def _candidate_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair sets through a prefix member that leaves both enough to reach the threshold.
+
+    The sets of a popular member are split into slices, to spread a crowd of near copies.
+    """
+    overlap = threshold / (1 + threshold)
+    can_be_smaller = _at_least(F.col("rest"), 2 * overlap, F.col("size"))
+    tasks = shuffle_partitions(prefixes.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / _SETS_PER_SLICE), F.lit(tasks)).alias("slices")
+    slicing = prefixes.where(can_be_smaller).groupBy("member").agg(needed)
+    sliced, slices = lookup(prefixes, slicing, ["member"]).dropna(), F.col("slices")
+    sides = {
+        "a": sliced.where(can_be_smaller).withColumn("slice", F.pmod(F.xxhash64("set_id"), slices)),
+        "b": sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))),
+    }
+    a, b = (rows.repartition(tasks, "member", "slice").alias(name) for name, rows in sides.items())
     return (
-        smaller.alias("a")
-        .join(prefixes.alias("b"), "member")
-        .where(a < b)
-        .where(
-            _at_least(
-                F.least("a.rest", "b.rest"),
-                threshold / (1 + threshold),
-                F.col("a.size") + F.col("b.size"),
-            )
-        )
+        a.join(b, ["member", "slice"])
+        .where(F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id"))
+        .where(_at_least(F.least("a.rest", "b.rest"), overlap, F.col("a.size") + F.col("b.size")))
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()
     )

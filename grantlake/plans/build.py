@@ -24,7 +24,7 @@ CALENDAR = "gold.calendario"
 MODEL_LAYERS = ("raw", "silver", "gold")
 GOLD_MODELS = {
     HOLDERS: gold.holders,
-    FACT: gold.fact,
+    FACT: gold.clustered_fact,
     INSTITUTIONS: gold.institutions,
     CALENDAR: gold.calendar,
 }

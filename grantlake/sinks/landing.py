@@ -1,7 +1,8 @@
 """Landing many CSV outputs, each with its own header, in one Spark write.
 
 An output is a folder of parts. Every part is a complete CSV file of moderate size, so a huge source
-is written by many tasks and read back by many.
+is written by many tasks and read back by many. Spark's CSV writer has one header for all its
+files, so parts go through the text writer and end in ``.txt``.
 """
 
 from collections.abc import Sequence

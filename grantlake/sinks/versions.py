@@ -7,6 +7,7 @@ version. No data is moved, which suits object stores, and nothing is ever delete
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -63,7 +64,7 @@ class VersionedFolder:
 
     def exists(self) -> bool:
         """Tell whether any version was committed."""
-        return self._commits.exists(_commit_name(1))
+        return self._is_committed(1)
 
     def current(self) -> Version:
         """Return the last committed version."""
@@ -87,7 +88,14 @@ class VersionedFolder:
         return [location for location in written if location not in needed]
 
     def _commit_count(self) -> int:
-        return self._commits.count("*.json")
+        """Search for the last number, since a stream leaves too many commits to list each time."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda n: not self._is_committed(n))
+
+    def _is_committed(self, number: int) -> bool:
+        return self._commits.exists(_commit_name(number))
 
 
 def _commit_name(number: int) -> str:

@@ -1,13 +1,14 @@
 """Running the streaming jobs over tables that are already stored, a portion at a time."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantlake.session import scratch_path
+from grantlake.session import partition_count, scratch_path, shuffle_partitions
 from grantlake.sinks.upserts import read_upserted
 from grantlake.sources.tables import read_table, stream_table, table_path
 from grantlake.streaming import awards, extraction
@@ -17,7 +18,7 @@ StreamingJob = Callable[[DataFrame, str], list[StreamingQuery]]
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, job: StreamingJob, batches: int = 2
+    spark: SparkSession, data_dir: str, table: str, job: StreamingJob, batches: int = 3
 ) -> str:
     """Stream all rows of an input table through ``job``, and return the job's target folder.
 
@@ -26,17 +27,22 @@ def backfill(
     """
     target = scratch_path(spark, "stream")
     rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    if files > 1:
-        stream = stream_table(spark, table_path(data_dir, table), table, math.ceil(files / batches))
-        await_all(job(stream, target))
+
+    def work_through(stream: DataFrame) -> None:
+        with _state_sized_for(rows):
+            queries = job(stream, target)
+        await_all(queries)
+
+    if (files := len(rows.inputFiles())) > 1:
+        per_batch = math.ceil(files / batches)
+        work_through(stream_table(spark, table_path(data_dir, table), table, per_batch))
         return target
 
     inbox = scratch_path(spark, "inbox")
     portion = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(batches))
     for number in range(batches):
         rows.where(portion == number).write.mode("append").parquet(inbox)
-        await_all(job(stream_table(spark, inbox, table), target))
+        work_through(stream_table(spark, inbox, table))
     return target
 
 
@@ -74,3 +80,16 @@ def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the statistics API's answers into error rates per sliding hour."""
     target = backfill(spark, data_dir, "endpoint_responses", extraction.watch_errors)
     return read_upserted(spark, target)
+
+
+@contextmanager
+def _state_sized_for(table: DataFrame) -> Iterator[None]:
+    """Keep streams started here from opening hundreds of state stores for a small table."""
+    spark = table.sparkSession
+    configured = shuffle_partitions(spark)
+    needed = max(partition_count(table), spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", configured)

@@ -122,6 +122,16 @@ def test_identical_institutions_share_one_segment(spark):
     assert_rows(segments.with_segments(profiles).select("segment"), [(0,)] * 3)
 
 
+@pytest.mark.parametrize("count", [1, 2, 5])
+def test_a_few_institutions_each_get_their_own_segment(spark, count):
+    columns = "awards bigint, mean_amount double, active_years int"
+    profiles = frame(spark, columns, [(10**number, 5.0, 1) for number in range(count)])
+    assert_rows(
+        segments.with_segments(profiles).select("awards", "segment"),
+        [(10**number, number) for number in range(count)],
+    )
+
+
 def test_forecast_equals_least_squares(spark, data_dir):
     series = defaultdict(Counter)
     for row in release_rows(data_dir):

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from grantlake.sinks.upserts import read_upserted
 from grantlake.sinks.versions import VersionedFolder
-from grantlake.sources.tables import SCHEMAS, stream_table
+from grantlake.sources.tables import SCHEMAS, stream_table, table_path
 from grantlake.streaming import awards, extraction
+from grantlake.streaming.backfill import stream_monthly_totals
 from grantlake.streaming.runner import await_all
-from tests.support.tables import arrow_table, assert_rows, moment
+from tests.support.tables import arrow_table, assert_rows, frame, moment
 
 
 @pytest.fixture
@@ -69,6 +70,12 @@ def test_ingest_stores_every_row_once(spark, replay):
     )
 
 
+def test_a_table_of_several_files_is_backfilled_where_it_lies(spark, tmp_path):
+    rows = frame(spark, "award_records", [award(_id=str(number % 7)) for number in range(40)])
+    rows.repartition(4).write.parquet(table_path(str(tmp_path), "award_records"))
+    assert_rows(stream_monthly_totals(spark, str(tmp_path)), [("2020-01", None, 7, 35.0)])
+
+
 def test_a_smaller_name_replaces_a_holder(spark, replay):
     deliveries = [("Zélia", "Bia"), ("ana", ""), ("Álvaro", "Caio")]
     target = replay(
