@@ -15,18 +15,19 @@ one person, which needs grouping only: no pair of mentions is ever formed.
 
 import logging
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.entities.spellings import MIN_NAME_LENGTH
-from grantlake.functions.text import fold, missing_to_null
+from grantlake.functions.text import fold, group_key, missing_to_null
 from grantlake.models.silver import read_releases
 from grantlake.operators.components import with_components
 from grantlake.operators.joins import lookup
 from grantlake.operators.rows import with_computed
-from grantlake.session import materialize, shuffle_partitions, stash
+from grantlake.session import materialize, stash
 
 # The attributes that may back up a name. The first context is the absence of any.
 CONTEXTS = (
@@ -36,11 +37,16 @@ CONTEXTS = (
     ("institution", "programme", "year"),
     ("scholarship",),
 )
+_NO_CONTEXT = CONTEXTS.index(())
+_SCHOLARSHIP = CONTEXTS.index(("scholarship",))
 _ATTRIBUTES = ("scholarship", "institution", "programme", "year")
 
 # A name is unmistakable if its words make it this many bits rarer than one in all mentions.
 _UNMISTAKABLE_BITS = 4
 
+# Where the estimate starts from before any data is seen.
+_ASSUMED_MISSPELLING_RATE = 0.05
+
 log = logging.getLogger(__name__)
 
 
@@ -65,9 +71,9 @@ def link_people(releases: DataFrame, min_probability: float = 0.9) -> DataFrame:
     at least ``min_probability`` of being one person.
     """
     rows = stash(
-        releases.withColumns(
-            {"scholarship": missing_to_null(F.col("id_bolsa")), "year": F.year("day")}
-        ).withColumn("mention", F.xxhash64(F.to_json(F.struct("holder", *_ATTRIBUTES))))
+        releases.withColumn("scholarship", missing_to_null(F.col("id_bolsa")))
+        .withColumn("year", F.year("day"))
+        .withColumn("mention", group_key("holder", *_ATTRIBUTES))
     )
     mentions = _mentions(rows)
     count = mentions.count()
@@ -125,7 +131,6 @@ def _weighed(mentions: DataFrame, count: int) -> DataFrame:
     slots = F.sort_array(F.collect_list(F.struct("slot", "value", "bits")))
     return materialize(
         lookup(values, rarity, ["value"])
-        .repartition(shuffle_partitions(mentions.sparkSession), "mention")
         .groupBy("mention")
         .agg(slots.alias("slots"))
         .select(
@@ -138,15 +143,23 @@ def _weighed(mentions: DataFrame, count: int) -> DataFrame:
 
 
 def _fit(weighed: DataFrame, count: int) -> LinkageModel:
-    """Estimate the rates from groups of mentions that can hardly be more than one person.
+    """Estimate the rates from groups of mentions that can hardly be more than one person."""
+    partners, shares = _rates_within_people(weighed)
+    return LinkageModel(
+        prior=math.log2(partners / max(count, 1)),
+        agreement=[math.log2(share) for share in (1 - max(shares), *shares)],
+        misspelling=math.log2(_misspelling_rate(weighed)),
+    )
+
 
-    Those are mentions of one very rare name, and mentions of one scholarship whose names differ in
-    at most one word. Their pairs are counted from group sizes.
+def _rates_within_people(weighed: DataFrame) -> tuple[float, list[float]]:
+    """From unmistakable names, find how many partners a mention has, and which share a context.
+
+    Counts are smoothed, so that even an empty table gives usable rates.
     """
-    name = F.col("words.value")
-    sharing = (
+    tallies = (
         weighed.where(F.isnull("ceiling"))
-        .select(name.alias("name"), F.inline("contexts"))
+        .select(F.col("words.value").alias("name"), F.inline("contexts"))
         .dropna()
         .groupBy("slot", "name", "value")
         .count()
@@ -154,12 +167,17 @@ def _fit(weighed: DataFrame, count: int) -> LinkageModel:
         .agg(_pairs("count").alias("pairs"), F.sum("count").alias("mentions"))
         .take(len(CONTEXTS))
     )
-    pairs = {row.slot: row.pairs for row in sharing}
-    partners = (pairs.get(0, 0) + 1) / (sum(row.mentions for row in sharing if row.slot == 0) + 1)
-    shares = [(pairs.get(slot, 0) + 1) / (pairs.get(0, 0) + 2) for slot in range(1, len(CONTEXTS))]
+    pairs = Counter({row.slot: row.pairs for row in tallies})
+    mentions = Counter({row.slot: row.mentions for row in tallies})
+    all_pairs = pairs[_NO_CONTEXT]
+    shares = [(pairs[slot] + 1) / (all_pairs + 2) for slot in range(1, len(CONTEXTS))]
+    return (all_pairs + 1) / (mentions[_NO_CONTEXT] + 1), shares
+
 
-    scholarship = F.element_at("contexts", -1)["value"]
-    others = F.xxhash64(scholarship, "slot", F.array_remove(name, F.col("value")))
+def _misspelling_rate(weighed: DataFrame) -> float:
+    """Find how often a word differs between mentions alike in scholarship and all other words."""
+    scholarship = F.col("contexts")[_SCHOLARSHIP]["value"]
+    others = F.xxhash64(scholarship, "slot", F.array_remove("words.value", F.col("value")))
     alike, identical = (
         weighed.where(scholarship.isNotNull() & (F.size("words") > 2))
         .select("*", F.inline("words"))
@@ -170,11 +188,7 @@ def _fit(weighed: DataFrame, count: int) -> LinkageModel:
         .agg(F.zeroifnull(_pairs("count")), F.zeroifnull(F.sum("identical")))
         .first()
     )
-    return LinkageModel(
-        prior=math.log2(partners / max(count, 1)),
-        agreement=[math.log2(share) for share in (1 - max(shares), *shares)],
-        misspelling=math.log2((alike - identical + 1) / (alike + 20)),
-    )
+    return (alike - identical + 1) / (alike + 1 / _ASSUMED_MISSPELLING_RATE)
 
 
 def _match_keys(weighed: DataFrame, model: LinkageModel, threshold: float) -> DataFrame:
@@ -191,7 +205,7 @@ def _match_keys(weighed: DataFrame, model: LinkageModel, threshold: float) -> Da
     name_weight = F.least(_bits(kept), "ceiling") + left_out * model.misspelling
     context_weight = F.col("bits") + F.get(F.lit(model.agreement), "slot")
     lacking = threshold - model.prior - F.col("name_weight")
-    redundant = (lacking <= model.agreement[0]) & F.col("slot").between(1, len(CONTEXTS) - 2)
+    redundant = (lacking <= model.agreement[0]) & ~F.col("slot").isin(_NO_CONTEXT, _SCHOLARSHIP)
     parts = weighed.withColumn("kept", F.explode(F.concat(F.array(words), all_but_one, just_one)))
     return (
         with_computed(
@@ -222,5 +236,6 @@ def _bits(values: Column) -> Column:
 
 
 def _pairs(group_size: str) -> Column:
+    """Count the ordered pairs within groups from their sizes alone."""
     size = F.col(group_size).cast("double")
     return F.sum(size * (size - 1))

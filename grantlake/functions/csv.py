@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from grantlake.functions.binding import let
+
 # The usual delimiters, in order of preference.
 DELIMITERS = (",", ";", "\t", "|")
 
@@ -25,13 +27,15 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^<delimiter>\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:<delimiter>{_FIELD})*+"
 _SPLIT_HEADER = rf"\A[\r\n]*+{_FIELD}<delimiter>"
 _LED_FIELD = rf"(?:\A\n|<delimiter>)({_FIELD})"
+
+# Stands for a null delimiter: half a surrogate pair, which decoded text never contains.
 _NO_CHARACTER = r"\p{Cs}"
 
 
 def header(text: Column, delimiter: Column) -> Column:
     """Give the fields of the first record, or an empty array if there is none."""
     first = F.regexp_substr(text, _pattern(_RECORD, delimiter))
-    return F.flatten(F.transform(F.array_compact(F.array(first)), lambda r: fields(r, delimiter)))
+    return F.coalesce(let(first, lambda record: fields(record, delimiter)), F.array())
 
 
 def data_records(text: Column, delimiter: Column) -> Column:
@@ -72,7 +76,7 @@ def best_delimiter(text: Column, candidates: Column) -> Column:
     def score(delimiter: Column, rank: Column) -> Column:
         records = F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 0)
         widths = F.transform(records, lambda record: field_count(record, delimiter))
-        return F.struct(_occurrences_of_first(widths), -rank, delimiter.alias("delimiter"))
+        return F.struct(let(widths, _occurrences_of_first), -rank, delimiter.alias("delimiter"))
 
     contested = F.array_max(F.transform(candidates, score))["delimiter"]
     return F.when(F.size(candidates) > 1, contested).otherwise(F.get(candidates, 0))
@@ -89,7 +93,7 @@ def sniff_delimiter(text: Column) -> Column:
         return F.array_max(F.transform(F.lit(_SNIFFABLE), score))["mark"]
 
     first_line = F.regexp_substr(text, F.lit(r"[^ \t\r\n][^\r\n]*+"))
-    return F.transform(F.array(first_line), commonest)[0]
+    return let(first_line, commonest)
 
 
 def line(cells: Column) -> Column:
@@ -128,7 +132,4 @@ def _unquote(field: Column) -> Column:
 
 
 def _occurrences_of_first(values: Column) -> Column:
-    def count(all_values: Column) -> Column:
-        return F.size(all_values) - F.size(F.array_remove(all_values, F.get(all_values, 0)))
-
-    return F.transform(F.array(values), count)[0]
+    return F.size(values) - F.size(F.array_remove(values, F.get(values, 0)))

@@ -85,5 +85,10 @@ def fingerprint(cells: Column | str) -> Column:
     return F.substring(F.sha2(F.to_json(cells), 256), 1, 32)
 
 
+def group_key(*features: Column | str) -> Column:
+    """Hash a model's features into one join key, in which null is a value like any other."""
+    return F.xxhash64(*features, *map(F.isnull, features))
+
+
 def _decompose(text: pa.Array) -> pa.Array:
     return pc.utf8_normalize(text, "NFD")

@@ -7,6 +7,8 @@ give a value only if JSON itself has it in the type that is asked for.
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions.binding import let
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys count, instead of rejecting the document."""
@@ -26,7 +28,7 @@ def parse_document(text: Column) -> Column:
     def first_if_alone(values: Column) -> Column:
         return F.when(F.get(values, 1).try_cast("bigint") == checksum, F.get(values, 0))
 
-    return F.transform(F.array(parsed), first_if_alone)[0]
+    return let(parsed, first_if_alone)
 
 
 def as_text(value: Column) -> Column:

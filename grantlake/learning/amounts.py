@@ -8,11 +8,12 @@ decimal points leave in the data, and they minimise the error that is reported.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlake.learning.holdout import HOLDOUT, TRAIN, group_key, is_kind, report_evaluation, split
+from grantlake.functions.text import group_key
+from grantlake.learning.holdout import HOLDOUT, TRAIN, is_kind, report_evaluation, split
 from grantlake.models.silver import read_releases
 from grantlake.operators.joins import lookup, lookup_all
 from grantlake.operators.rows import overall
-from grantlake.session import materialize
+from grantlake.session import materialize, stash
 from grantlake.sinks.warehouse import Warehouse
 
 EVALUATION = "gold.amount_model_error"
@@ -40,7 +41,7 @@ def predict_amounts(releases: DataFrame) -> DataFrame:
     effects = []
     for name, (_, doubt) in EFFECTS.items():
         key = f"{name}_key"
-        medians = materialize(_medians(cells, key, doubt))
+        medians = stash(_medians(cells, key, doubt))
         effects.append((medians.toDF(key, f"{name}_effect"), [key]))
         if len(effects) < len(EFFECTS):
             cells = _subtracted(cells, medians, key)

@@ -37,11 +37,6 @@ def is_kind(kind: str) -> Column:
     return F.col("row_kind") == kind
 
 
-def group_key(*columns: Column | str) -> Column:
-    """Make one join key of several features, in which null is a value like any other."""
-    return F.xxhash64(F.to_json(F.struct(*columns)))
-
-
 def report_evaluation(warehouse: Warehouse, relation: str, evaluation: DataFrame) -> None:
     """Publish and log a model's one-row evaluation."""
     log.info("%s: %s", relation, warehouse.publish(relation, evaluation).first().asDict())

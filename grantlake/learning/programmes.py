@@ -8,10 +8,11 @@ Fitting is one aggregation, and its cost doesn't grow with the number of program
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.learning.holdout import HOLDOUT, TRAIN, group_key, is_kind, report_evaluation, split
+from grantlake.functions.text import group_key
+from grantlake.learning.holdout import HOLDOUT, TRAIN, is_kind, report_evaluation, split
 from grantlake.models.silver import read_releases
 from grantlake.operators.joins import lookup
-from grantlake.session import materialize
+from grantlake.session import materialize, stash
 from grantlake.sinks.warehouse import Warehouse
 
 EVALUATION = "gold.programme_model_accuracy"
@@ -41,7 +42,7 @@ def predict_programmes(releases: DataFrame) -> DataFrame:
     )
     open_rows = rows.where(~is_kind(TRAIN))
     cases = materialize(open_rows.select("case", *_FEATURES).distinct())
-    verdicts = (
+    verdicts = stash(
         lookup(_with_rule_keys(cases), _rules(rows.where(is_kind(TRAIN))), ["rule"])
         .groupBy("case")
         .agg(

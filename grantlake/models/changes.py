@@ -11,7 +11,7 @@ from grantlake.models.silver import typed_awards, with_failed_columns
 from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import following, previous, scan_in_order, total_before
 from grantlake.operators.rows import latest_per_key
-from grantlake.session import materialize
+from grantlake.session import stash
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -38,7 +38,7 @@ def merged(silver: DataFrame, changes: DataFrame) -> DataFrame:
 
     An id's last change replaces all its rows by one, or by none if it is a withdrawal.
     """
-    winners = materialize(latest_per_key(changes, ["id"], *CHANGE_ORDER))
+    winners = stash(latest_per_key(changes, ["id"], *CHANGE_ORDER))
     marked = lookup(silver, winners.select("id", "change_id"), ["id"])
     untouched = marked.where(F.isnull("change_id")).select(silver.columns)
     return untouched.union(winners.where(~F.col("withdrawn")).select(silver.columns))

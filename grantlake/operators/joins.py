@@ -28,7 +28,8 @@ def lookup_all(rows: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[s
 
     Rows of a hot key, null included, get as many salts as their share calls for, and only that
     key's dimension row is repeated. Nothing is forced into a broadcast, so dimensions may be as
-    large as ``rows``.
+    large as ``rows``. One that may be small is best stashed first: Spark would otherwise shuffle
+    ``rows`` before it finds that out.
 
     ``rows`` must come straight from storage, as a table or a checkpoint. It is read twice, and the
     salt is a row's position, which splits even identical rows and must not change on a retry.

@@ -47,4 +47,4 @@ def with_headers(batches: DataFrame) -> DataFrame:
             F.try_divide("bytes", overall(stored, F.sum("bytes"))).alias("source_share"),
         )
     )
-    return lookup(stored.select("source", "position", "records"), layouts, ["source"])
+    return lookup(stored.select("source", "position", "records"), stash(layouts), ["source"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantlake.models import bronze
 from grantlake.operators.joins import lookup
 from grantlake.operators.rows import first_per_key
-from grantlake.session import materialize
+from grantlake.session import materialize, stash
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources.landed import FILE_ORDER, latest_files
 from grantlake.sources.tables import read_table
@@ -42,7 +42,7 @@ def reload(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     reloaded = schemas.drop("file_id", "row_count").join(winners, "slug")
     rows = bronze.converted_rows(files, reloaded)
     if had_tables:
-        marked = lookup(warehouse.read(LANDED_ROWS), winners, ["slug"])
+        marked = lookup(warehouse.read(LANDED_ROWS), stash(winners), ["slug"])
         rows = rows.unionByName(marked.where(F.isnull("file_id")).select(rows.columns))
         reloaded = reloaded.unionByName(schemas.join(winners, "slug", "left_anti"))
     warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: reloaded})

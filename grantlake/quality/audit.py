@@ -27,7 +27,7 @@ def outliers(releases: DataFrame, factor: int = 10) -> DataFrame:
     )
     amount, median = F.col("amount"), F.col("lower_middle")
     return (
-        lookup(positive, middle_values(positive, _STRATUM, "amount"), _STRATUM)
+        lookup(positive, stash(middle_values(positive, _STRATUM, "amount")), _STRATUM)
         .where(to_cents(amount) > factor * to_cents(median))
         .select(*positive.columns, median.alias("median_amount"), (amount / median).alias("ratio"))
     )

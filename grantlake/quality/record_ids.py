@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.casts import to_record_number
 from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import previous, scan_in_order
+from grantlake.session import stash
 from grantlake.sources.tables import AWARD_COLUMNS, read_table
 
 _WORD_BITS = 64
@@ -19,7 +20,7 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     # Inside a struct, null takes part in the comparison like any other value.
     varying = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in content)
     return (
-        lookup(raw, repeated, ["_id"])
+        lookup(raw, stash(repeated), ["_id"])
         .where(F.isnotnull("rows"))
         .groupBy(F.col("_id").alias("id"), *content)
         .count()

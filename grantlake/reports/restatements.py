@@ -8,7 +8,7 @@ from grantlake.models.changes import CHANGE_ORDER, typed_changes
 from grantlake.models.silver import read_silver
 from grantlake.operators.joins import lookup
 from grantlake.operators.rows import latest_per_key, overall
-from grantlake.session import materialize
+from grantlake.session import materialize, stash
 from grantlake.sources.tables import read_table
 
 
@@ -57,7 +57,7 @@ def totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _original_differences(silver: DataFrame, arrivals: DataFrame) -> DataFrame:
     """A landed row counts from the first day until any change of its id arrives."""
-    replaced = arrivals.groupBy("id").agg(F.min("day").alias("replaced_on"))
+    replaced = stash(arrivals.groupBy("id").agg(F.min("day").alias("replaced_on")))
     rows = lookup(silver, replaced, ["id"]).withColumn("day", overall(arrivals, F.min("day")))
     return _entries_and_exits(rows)
 

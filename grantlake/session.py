@@ -52,12 +52,12 @@ def partition_count(stored: DataFrame) -> int:
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Iterator[T]:
     """Run independent Spark actions at once, and yield their results in the given order.
 
-    On reaching one that failed, the others are cancelled and its error is raised.
+    On reaching one that failed, the others' running jobs are cancelled and its error is raised.
     """
     tag = uuid.uuid4().hex
 
     def run(action: Callable[[], T]) -> T:
-        spark.addTag(tag)
+        spark.sparkContext.addJobTag(tag)
         return action()
 
     with ThreadPoolExecutor() as pool:
@@ -65,7 +65,7 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> Ite
         try:
             yield from (future.result() for future in futures)
         except BaseException:
-            spark.interruptTag(tag)
+            spark.sparkContext.cancelJobsWithTag(tag)
             raise
 
 
@@ -98,7 +98,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Like `materialize`, but as Parquet, so that later steps read only the columns they need.
 
-    Rows are ``bulky`` if they hold whole pages or files.
+    Spark then also knows the real size, and broadcasts the result in a join if that is small. Rows
+    are ``bulky`` if they hold whole pages or files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stash")

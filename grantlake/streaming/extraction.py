@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grantlake.functions.http import is_error
 from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import greatest_before, scan_in_order
-from grantlake.session import materialize
+from grantlake.session import materialize, stash
 from grantlake.sinks.upserts import upsert
 from grantlake.sources.pages import PAGE_KEY, page_summaries
 from grantlake.streaming.runner import for_each_batch, upsert_into
@@ -60,7 +60,7 @@ def track_pages(pages: DataFrame, target: str, interval: str | None = None) -> l
         arrived.write.mode("append").parquet(ledger)
         known = batch.sparkSession.read.schema(arrived.schema).parquet(ledger)
         touched = arrived.select("resource_id", F.lit(True).alias("touched")).distinct()
-        affected = lookup(known, touched, ["resource_id"]).where("touched")
+        affected = lookup(known, stash(touched), ["resource_id"]).where("touched")
         upsert(page_progress(affected), target, ["resource_id"])
 
     return [for_each_batch(page_summaries(pages), target, update, interval)]

@@ -67,6 +67,26 @@ def test_programmes_beat_the_commonest_without_seeing_held_out_rows(spark, sampl
     assert_rows(again.select(columns), tuples(result.select(columns)))
 
 
+def test_a_known_price_list_is_recovered_despite_misplaced_points(spark):
+    prices = {("A", 2020): 100.0, ("A", 2021): 150.0, ("B", 2020): 900.0, ("B", None): 700.0}
+    rows = [
+        (None, programme, year, None, price * (100 if number == 0 else 1))
+        for (programme, year), price in prices.items()
+        for number in range(200)
+    ]
+    rows += [("no amount", programme, year, "UNSEEN", None) for programme, year in prices]
+    rows += [(programme, None, year, None, price) for (programme, year), price in prices.items()]
+    columns = "id string, programme string, ano int, institution string, amount double"
+    releases = frame(spark, columns, rows)
+
+    estimates = amounts.predict_amounts(releases).collect()
+    guesses = programmes.predict_programmes(releases).select("id", "predicted_programme")
+
+    estimated = {(row.programme, row.ano): row.predicted_amount for row in estimates}
+    assert estimated == pytest.approx(prices, rel=0.01)
+    assert_rows(guesses, [(programme, programme) for programme, _ in prices])
+
+
 def test_every_open_amount_gets_a_positive_estimate(spark, data_dir):
     expected = [
         ("missing" if row["amount"] is None else "holdout", row["id"], row["amount"], True)

@@ -4,7 +4,7 @@ import pytest
 
 from grantlake.models import gold
 from grantlake.models.silver import read_releases, read_silver
-from grantlake.quality.audit import stratified_sample
+from grantlake.quality.audit import outliers, stratified_sample
 from grantlake.reports.funding import top_institutions
 from grantlake.sources import csv_payloads, pages, payloads
 from grantlake.sources.tables import read_table
@@ -39,6 +39,15 @@ def test_the_star_forces_no_broadcast(spark, sample_dir, plan):
     assert "Broadcast" not in plan(gold.read_star(spark, sample_dir).joined())
 
 
+def test_small_medians_reach_the_awards_without_shuffling_them(spark, sample_dir, plan):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        text = plan(outliers(read_releases(spark, sample_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
 def test_a_page_is_parsed_once_even_under_a_filter(spark, sample_dir, plan):
     summaries = pages.page_summaries(read_table(spark, sample_dir, "datastore_pages"))
     assert plan(summaries.where("accepted AND total > 0")).count("parseJson") == 1
