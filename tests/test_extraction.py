@@ -10,6 +10,7 @@ from grantlake.functions.json_records import flat_records
 from grantlake.operators.records import with_headers
 from grantlake.plans import extract, refresh, statistics
 from grantlake.sinks import landing
+from grantlake.sinks.csv_files import read_csv
 from grantlake.sinks.versions import VersionedFolder
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources import envelopes, pages
@@ -111,6 +112,7 @@ def test_a_large_source_lands_in_parts_that_each_have_the_header(spark, tmp_path
     assert len(parts) >= 7 and max(len(rows) for _, rows in parts) * 30 <= 500
     assert all(header == ["n", "a", "b"] for header, _ in parts)
     assert sorted(int(row[0]) for _, rows in parts for row in rows) == list(range(100))
+    assert read_csv(spark, f"{tmp_path}/out/source=big").where("b = 'x'").count() == 50
 
 
 def test_endpoint_outputs_are_replaced_on_a_rerun(spark, tmp_path):
