@@ -26,6 +26,7 @@ BATCH_JOBS = {
         statistics.endpoint_extract,
         load.bronze_load,
         load.bronze_reload,
+        load.portal_bronze_load,
         build.warehouse_build,
         build.raw_awards,
         build.silver_awards,

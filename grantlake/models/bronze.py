@@ -58,6 +58,21 @@ def profiles(files: DataFrame) -> DataFrame:
     )
 
 
+def combined_profiles(profiled: DataFrame) -> DataFrame:
+    """Merge the `profiles` of a slug's parts, which share one header, into that of the whole."""
+    masks = (
+        profiled.select("slug", F.posexplode("fits").alias("index", "mask"))
+        .groupBy("slug", "index")
+        .agg(F.bit_and("mask").alias("mask"))
+        .groupBy("slug")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "mask")))["mask"].alias("fits"))
+    )
+    sizes = profiled.groupBy("slug", "header").agg(
+        F.min("file_id").alias("file_id"), F.sum("row_count").alias("row_count")
+    )
+    return sizes.join(masks, "slug")
+
+
 def inferred_columns(if_empty: str | None = TYPES[0]) -> Column:
     """Give a profiled file's columns as an array of ``name`` and ``data_type``.
 
@@ -87,8 +102,8 @@ def converted_rows(files: DataFrame, schemas: DataFrame) -> DataFrame:
     # Sorting lets Parquet's statistics skip the other slugs when one table is read.
     chosen = contents.join(schemas, "file_id").sortWithinPartitions("slug")
     chosen = landed.with_header(chosen.withColumn("types", F.col("columns.data_type")))
-    return landed.picked_rows(chosen, picks, "slug", "types").select(
-        "slug", "row_no", F.zip_with("cells", "types", _converted_cell).alias("cells")
+    return landed.picked_rows(chosen, picks, "slug", "file_id", "types").select(
+        "slug", "file_id", "row_no", F.zip_with("cells", "types", _converted_cell).alias("cells")
     )
 
 

@@ -97,6 +97,17 @@ def extracted_files(spark: SparkSession, path: str, slug: str) -> DataFrame:
     return landing.read_parts(spark, f"{location}/files/status=complete/slug={slug}")
 
 
+def extracted_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Read all complete datasets as landed files, whose ``slug`` is ``<dataset>/<resource>``."""
+    location = VersionedFolder(spark, path).current().location
+    folders = r"(?s).*/slug=([^/]*)/dataset=([^/]*)/[^/]*"
+    return landing.read_parts(spark, f"{location}/files/status=complete").select(
+        F.xxhash64("path").alias("file_id"),
+        F.regexp_replace("path", folders, "$2/$1").alias("slug"),
+        "content",
+    )
+
+
 def rejected_catalogs(spark: SparkSession, path: str) -> DataFrame:
     """List the datasets that the current extraction could not list, with the verdict."""
     location = VersionedFolder(spark, path).current().location

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from grantlake.models import bronze
 from grantlake.operators.joins import lookup
 from grantlake.operators.rows import first_per_key
+from grantlake.plans.extract import PORTAL_LANDING, extracted_parts, portal_extract
 from grantlake.session import materialize, stash
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources.landed import FILE_ORDER, latest_files
@@ -22,6 +23,16 @@ def full_refresh(warehouse: Warehouse, files: DataFrame) -> None:
     warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: schemas})
 
 
+def full_refresh_from_parts(warehouse: Warehouse, parts: DataFrame) -> None:
+    """Like `full_refresh`, where a slug's files are not versions but parts of one table."""
+    profiled = stash(bronze.profiles(parts).drop("content"))
+    schemas = stash(_new_schemas(bronze.combined_profiles(profiled)))
+    per_part = lookup(profiled.select("slug", "file_id"), schemas.drop("file_id"), ["slug"])
+    # Every part counts as creating the table, so that all are read by position.
+    rows = bronze.converted_rows(parts, per_part.withColumn("created_by", F.col("file_id")))
+    warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: schemas})
+
+
 def reload(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace tables' rows by new files but keep their schemas, and report each file's outcome.
 
@@ -42,8 +53,9 @@ def reload(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     reloaded = schemas.drop("file_id", "row_count").join(winners, "slug")
     rows = bronze.converted_rows(files, reloaded)
     if had_tables:
-        marked = lookup(warehouse.read(LANDED_ROWS), stash(winners), ["slug"])
-        rows = rows.unionByName(marked.where(F.isnull("file_id")).select(rows.columns))
+        replaced = stash(winners.select("slug", F.lit(True).alias("replaced")))
+        marked = lookup(warehouse.read(LANDED_ROWS), replaced, ["slug"])
+        rows = rows.unionByName(marked.where(F.isnull("replaced")).drop("replaced"))
         reloaded = reloaded.unionByName(schemas.join(winners, "slug", "left_anti"))
     warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: reloaded})
     return outcomes.select("file_id", "slug", "outcome", "file_rows", "table_rows")
@@ -76,6 +88,16 @@ def bronze_reload(
     return reload(warehouse, read_table(spark, data_dir, "landed_files", spread=True))
 
 
+def portal_bronze_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Extract the portal, and load every resource of its complete datasets into bronze."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    portal_extract(spark, data_dir, warehouse)
+    full_refresh_from_parts(warehouse, extracted_parts(spark, warehouse.path(PORTAL_LANDING)))
+    return describe_loaded(warehouse)
+
+
 def _new_schemas(profiled: DataFrame) -> DataFrame:
     return profiled.select(
         "slug",

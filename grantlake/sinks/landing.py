@@ -68,7 +68,8 @@ def write_parts(parts: DataFrame, location: str, folders: Sequence[str]) -> None
 
 
 def read_parts(spark: SparkSession, location: str) -> DataFrame:
-    """Read all parts under a folder as rows of ``content``. An absent folder has none."""
+    """Read all parts under a folder as rows of ``path`` and ``content``; none if it is absent."""
     if not Folder(spark, location).exists():
-        return spark.range(0).select(F.lit("").alias("content"))
-    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).toDF("content")
+        return spark.range(0).select(F.lit("").alias("path"), F.lit("").alias("content"))
+    parts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return parts.select("_metadata.file_path", "value").toDF("path", "content")

@@ -6,13 +6,16 @@ from datetime import date, datetime
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantlake.models.bronze import TYPES
 from grantlake.plans import load
 from grantlake.quality import landed_files
+from grantlake.sinks.landing import folder_name
 from grantlake.sources.landed import read_landed_folder
+from tests.support import plain_portal
 from tests.support.plain_files import PADDING, csv_records, csv_table, grouped, is_missing
-from tests.support.tables import assert_rows, frame, moment, read_rows
+from tests.support.tables import assert_rows, frame, moment, read_rows, tuples
 
 FORMS = {
     "integer": r"[+-]?\d+",
@@ -52,16 +55,40 @@ def first_positions(header):
     return {name: header.index(name) for name in header}
 
 
-def test_bronze_load(spark, data_dir, versions):
+def column_descriptions(tables):
     expected = []
-    for slug, files in versions.items():
-        header, rows = csv_table(files[-1]["content"])
+    for slug, (header, rows) in tables.items():
         for at, name in enumerate(header):
             cells = values(rows, at)
             kind = inferred_type(cells)
             total = sum(map(float, cells)) if cells and kind in ("integer", "number") else None
             expected.append((slug, at + 1, name, kind, len(rows), len(rows) - len(cells), total))
-    assert_rows(load.bronze_load(spark, data_dir), expected)
+    return expected
+
+
+def test_bronze_load(spark, data_dir, versions):
+    tables = {slug: csv_table(files[-1]["content"]) for slug, files in versions.items()}
+    assert_rows(load.bronze_load(spark, data_dir), column_descriptions(tables))
+
+
+def test_portal_bronze_load(spark, data_dir):
+    outcomes, extracted = plain_portal.extract(data_dir)
+    failed = {dataset for dataset, _, _, outcome, *_ in outcomes if outcome == "failed"}
+    keys = frame(spark, "dataset string, slug string", [k for k in extracted if k[0] not in failed])
+    names = keys.select("*", F.concat_ws("/", *(folder_name(F.col(c)) for c in keys.columns)))
+    tables = {}
+    for dataset, slug, name in tuples(names):
+        header, rows = extracted[dataset, slug]
+        tables[name] = header or [""], [row or [""] for row in rows]
+    assert_rows(load.portal_bronze_load(spark, data_dir), column_descriptions(tables))
+
+
+def test_a_table_in_parts_takes_the_types_that_fit_them_all(spark, warehouse):
+    texts = ["a,b,c\n1,1,\n", "a,b,c\n2.5,true,\n", "a,b,c\n,,2020-01-31\n"]
+    parts = frame(spark, "landed_files", [(n, "t", moment(), text) for n, text in enumerate(texts)])
+    load.full_refresh_from_parts(warehouse, parts)
+    expected = [(1.0, "1", None), (2.5, "true", None), (None, None, date(2020, 1, 31))]
+    assert_rows(load.read_loaded(warehouse, "t"), expected)
 
 
 def test_bronze_reload(spark, data_dir, versions, warehouse):
