@@ -18,8 +18,9 @@ LANDED_SCHEMAS = "bronze.landed_schemas"
 
 def full_refresh(warehouse: Warehouse, files: DataFrame) -> None:
     """Recreate every slug's table from its latest file, inferring the types anew."""
-    schemas = materialize(_new_schemas(latest_files(bronze.profiles(files).drop("content"))))
-    rows = bronze.converted_rows(files, schemas)
+    current = stash(latest_files(files), bulky=True)
+    schemas = stash(_new_schemas(bronze.profiles(current)))
+    rows = bronze.converted_rows(current, schemas)
     warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: schemas})
 
 
@@ -76,7 +77,7 @@ def bronze_load(
 ) -> DataFrame:
     """Fully refresh bronze from the landed files, and describe the columns it now holds."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    full_refresh(warehouse, read_table(spark, data_dir, "landed_files", spread=True))
+    full_refresh(warehouse, read_table(spark, data_dir, "landed_files"))
     return describe_loaded(warehouse)
 
 
