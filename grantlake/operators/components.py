@@ -36,6 +36,16 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     )
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Inside one task, give each of the numbered nodes the lowest one that its links lead to."""
+    parent = np.arange(nodes)
+    while (parent[a] != parent[b]).any():
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    return parent
+
+
 def _merge_step(links: DataFrame, step: int) -> DataFrame:
     """Give each node its ``roots``, at most one per chunk of links, and the best as ``target``."""
     hashes = (F.xxhash64(F.lit(step), end).alias(f"hash_{end}") for end in "ab")
@@ -83,13 +93,6 @@ def _roots(links: pa.Table) -> pa.RecordBatch:
     hashes[ends.indices] = np.concatenate([links["hash_a"], links["hash_b"]])
     by_hash = np.argsort(hashes)
     a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
-
-    parent = np.arange(len(hashes))
-    while (parent[a] != parent[b]).any():
-        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-
-    roots = by_hash[parent]
+    roots = by_hash[lowest_connected(a, b, len(hashes))]
     columns = [ends.dictionary.take(by_hash), ends.dictionary.take(roots), hashes[roots]]
     return pa.record_batch(columns, names=["node", "root", "root_hash"])
