@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.documents import whole_text
 from grantlake.llm.exact_dedup import find_copies
+from grantlake.llm.importance import ImportanceModel, example_documents, resample
+from grantlake.llm.jaccard_join import link_similar
+from grantlake.llm.language_id import LanguageModel
 from grantlake.llm.mixing import plan_mix, repeating_weights
 from grantlake.llm.quality_rules import judge_documents
 from grantlake.llm.secret_rules import BASE_RULES
 from grantlake.llm.secret_scan import Ledger, scan_secrets
+from grantlake.llm.sentence_pieces import PieceTokenizer
 from grantlake.llm.sharding import shard_documents
 from grantlake.session import scratch_path
 from grantlake.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +31,29 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select the documents that resemble those labelled good, as large a share as are labelled so.
+
+    Without any quality label, all documents are selected.
+    """
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    is_good = F.col("quality") == 1
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    model = ImportanceModel.fit(example_documents(docs, labels.where(is_good)), docs)
+    return resample(docs, model, k=round(share * docs.count()))
+
+
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the quality rules and by its source's record."""
     return judge_documents(read_documents(spark, data_dir))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents whose sets of five-word n-grams have a Jaccard similarity of 0.8 or more."""
+    return link_similar(read_documents(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ at most in white space, and keep one of each."""
     return find_copies(read_documents(spark, data_dir))
@@ -44,6 +67,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with the SentencePiece model, and decode it again."""
+    return round_trip_digests(read_documents(spark, data_dir))
+
+
+def round_trip_digests(docs: DataFrame) -> DataFrame:
+    """Give each row its number of tokens, and the digests of its ids and of their decoded text."""
+    tokenizer = PieceTokenizer(docs.sparkSession, PIECE_MODEL)
+    return tokenizer.decode(tokenizer.encode(docs)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the documents into 16 shards of nearly equal bytes, with a checksum of what arrived.
 
@@ -60,6 +99,14 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a model that never saw the ``held_out`` quarter."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger: Ledger | None = None) -> DataFrame:
     """Find the secrets in every document. Pass the ``ledger`` of earlier runs to skip their work."""
     ledger = ledger or Ledger(spark, scratch_path(spark, "ledger"))
