@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.documents import whole_text
 from grantlake.llm.exact_dedup import find_copies
+from grantlake.llm.html_extraction import bootstrap_extractor, extract_main_text
 from grantlake.llm.importance import ImportanceModel, example_documents, resample
 from grantlake.llm.jaccard_join import link_similar
 from grantlake.llm.language_id import LanguageModel
@@ -54,6 +55,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar(read_documents(spark, data_dir))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a model trained on pages that label themselves."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    extracted = extract_main_text(pages, bootstrap_extractor(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ at most in white space, and keep one of each."""
     return find_copies(read_documents(spark, data_dir))
