@@ -151,7 +151,7 @@ class _BlockReader(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
         if tag in _BLOCK_TAGS or tag in _UNSHOWN_TAGS or hidden or self._open[tag]:
-            self._begin(tag, given, shown=not hidden and tag not in _UNSHOWN_TAGS)
+            self._begin(tag, given, self._current.shown and not hidden and tag not in _UNSHOWN_TAGS)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:

@@ -1,0 +1,10 @@
+import pytest
+
+
+@pytest.fixture
+def partitions(spark):
+    """Give a function that sets the number of shuffle partitions for the rest of a test."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    yield lambda count: spark.conf.set(name, count)
+    spark.conf.set(name, usual)
