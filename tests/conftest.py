@@ -12,8 +12,8 @@ from tests.support.tables import write_tables
 BUILT = "built"
 EMPTY = "empty"
 
-# Tiny queries end before the JVM's optimising compiler would pay off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Tiny queries end before the optimising compiler or a large, parallel collector would pay off.
+LIGHT_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn128m"
 
 
 def pytest_addoption(parser):
@@ -42,7 +42,7 @@ def spark():
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": LIGHT_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")
