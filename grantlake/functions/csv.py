@@ -26,6 +26,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^<delimiter>\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:<delimiter>{_FIELD})*+"
 _SPLIT_HEADER = rf"\A[\r\n]*+{_FIELD}<delimiter>"
+_TOO_LONG = rf"\A(?:{_FIELD}<delimiter>){{<width>}}+"
 _LED_FIELD = rf"(?:\A\n|<delimiter>)({_FIELD})"
 
 # Stands for a null delimiter: half a surrogate pair, which decoded text never contains.
@@ -46,7 +47,12 @@ def data_records(text: Column, delimiter: Column) -> Column:
 
 def fitting_records(text: Column, delimiter: Column, width: Column) -> Column:
     """Give the data records that have at most ``width`` fields."""
-    return F.filter(data_records(text, delimiter), lambda r: field_count(r, delimiter) <= width)
+    pattern = F.replace(_pattern(_TOO_LONG, delimiter), F.lit("<width>"), width.cast("string"))
+
+    def without(too_long: Column) -> Column:
+        return F.filter(data_records(text, delimiter), lambda one: ~F.regexp_like(one, too_long))
+
+    return let(pattern, without)
 
 
 def fields(record: Column, delimiter: Column) -> Column:

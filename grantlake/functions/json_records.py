@@ -1,11 +1,5 @@
-"""JSON records as text cells, with every number spelt as in its document.
+"""JSON records as text cells, with every number spelt as in its document."""
 
-Spark's JSON functions rewrite ``1.50`` as ``1.5``, and cannot open objects of unknown depth. This
-is therefore the one parser that runs in Python, on Arrow batches.
-"""
-
-import json
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,10 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from grantlake.functions.json_text import compact, parse
+
 _RECORDS = ArrayType(MapType(StringType(), StringType()))
-_LONE_SURROGATE = re.compile(
-    r"(\\\\|\\u[dD][89abAB]\w\w\\u[dD][c-fC-F]\w\w)|\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
-)
 
 
 def page_records(body: Column | str) -> Column:
@@ -27,20 +20,19 @@ def page_records(body: Column | str) -> Column:
 def flat_records(text: Column | str) -> Column:
     """Give the records of a JSON array or object as maps of their dotted leaf names.
 
-    An element that is no object gives an empty map. Any other document gives null.
+    An element that is no object gives a null map. Any other document gives null.
     """
     return F.arrow_udf(_flat_records, _RECORDS)(text)
 
 
-class _Number(str):
-    """A JSON number, as written."""
-
-
 def _page_records(bodies: pa.Array) -> pa.Array:
+    def cells(record) -> dict | None:
+        return {key: _cell(one) for key, one in record.items()} if isinstance(record, dict) else None
+
     def records(body: str | None) -> list:
-        match _parse(body):
+        match parse(body):
             case {"result": {"records": list(found)}}:
-                return [{key: _cell(value) for key, value in _items(one)} for one in found]
+                return list(map(cells, found))
         return []
 
     return _to_arrow([records(body) for body in bodies.to_pylist()])
@@ -48,9 +40,9 @@ def _page_records(bodies: pa.Array) -> pa.Array:
 
 def _flat_records(texts: pa.Array) -> pa.Array:
     def records(text: str | None) -> list | None:
-        match _parse(text):
+        match parse(text):
             case list(found):
-                return [dict(_leaves(one)) for one in found]
+                return [dict(_leaves(one)) if isinstance(one, dict) else None for one in found]
             case dict(one):
                 return [dict(_leaves(one))]
         return None
@@ -62,40 +54,19 @@ def _to_arrow(documents: list) -> pa.Array:
     return pa.array(documents, pa.list_(pa.map_(pa.string(), pa.string())))
 
 
-def _parse(text: str | None):
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    # Half a surrogate pair is valid JSON but cannot be stored as UTF-8.
-    text = _LONE_SURROGATE.sub(lambda found: found[1] or r"\ufffd", text or "")
-    try:
-        return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return None
-
-
-def _items(record):
-    return record.items() if isinstance(record, dict) else ()
-
-
-def _leaves(record, prefix: str = "") -> Iterator[tuple[str, str | None]]:
-    for key, value in _items(record):
-        if isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{key}.")
+def _leaves(record: dict) -> Iterator[tuple[str, str | None]]:
+    path, unread = [], [iter(record.items())]
+    while unread:
+        for key, value in unread[-1]:
+            if isinstance(value, dict):
+                path.append(key)
+                unread.append(iter(value.items()))
+                break
+            yield ".".join([*path, key]), _cell(value)
         else:
-            yield prefix + key, _cell(value)
+            unread.pop()
+            del path[-1:]
 
 
 def _cell(value) -> str | None:
-    return value if value is None or isinstance(value, str) else _compact(value)
-
-
-def _compact(value) -> str:
-    if isinstance(value, _Number):
-        return value
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
-        members = [f"{_compact(key)}:{_compact(member)}" for key, member in value.items()]
-        return "{" + ",".join(members) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    return value if value is None or isinstance(value, str) else compact(value)

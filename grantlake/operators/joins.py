@@ -46,6 +46,20 @@ def lookup_all(rows: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[s
     return joined.drop("_position")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the stored rows that match one of the distinct ``keys``, salting the hot ones."""
+    return _marked(rows, keys).where(F.isnotnull("_listed")).select(rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the stored rows that match none of the distinct ``keys``, salting the hot ones."""
+    return _marked(rows, keys).where(F.isnull("_listed")).select(rows.columns)
+
+
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys.withColumn("_listed", F.lit(True)), keys.columns)
+
+
 def _salted_join(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Mapping[int, int]
 ) -> DataFrame:

@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import lookup
-from grantlake.operators.rows import overall
-from grantlake.session import stash
-
 
 def column_names(records: Column) -> Column:
     """List the keys of an array of records, in order of first appearance."""
-    return F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
+    keys = F.transform(F.array_compact(records), lambda record: F.map_keys(record))
+    return F.array_distinct(F.flatten(keys))
 
 
 def cells(record: Column, header: Column) -> Column:
@@ -19,32 +16,27 @@ def cells(record: Column, header: Column) -> Column:
     return F.when(F.map_keys(record) == header, F.map_values(record)).otherwise(rearranged)
 
 
-def with_headers(batches: DataFrame) -> DataFrame:
-    """Give every batch its source's ``header``, estimated ``source_bytes`` and ``source_share``.
+def layouts(batches: DataFrame) -> DataFrame:
+    """Give every ``source`` its ``header``, its ``source_rows`` and its estimated ``source_bytes``.
 
-    ``batches`` has a ``source``, a ``position`` in it, ``records`` as an array of maps, and their
-    size in ``bytes``. The header is the union of the source's keys in order of first appearance.
-    Only names are gathered per source, never records.
+    Of each batch this needs only the ``source``, a ``position`` in it, the ``names`` of its keys,
+    its ``row_count`` and its ``bytes``. The header has the names in order of first appearance.
     """
-    described = {"names": column_names(F.col("records")), "row_count": F.array_size("records")}
-    stored = stash(batches.withColumns(described), bulky=True)
-    headers = (
-        stored.select("source", "position", F.posexplode("names").alias("index", "name"))
+    # A batch's sizes travel with its first name, so that one pass counts them once.
+    is_first = F.zeroifnull("index") == 0
+    seen = F.when(F.isnotnull("name"), F.struct("first_seen", "name"))
+    return (
+        batches.select("*", F.posexplode_outer("names").alias("index", "name"))
         .groupBy("source", "name")
-        .agg(F.min(F.struct("position", "index")).alias("first_seen"))
+        .agg(
+            F.min(F.struct("position", "index")).alias("first_seen"),
+            F.sum(F.when(is_first, F.col("row_count"))).alias("rows"),
+            F.sum(F.when(is_first, F.col("bytes"))).alias("bytes"),
+        )
         .groupBy("source")
-        .agg(F.sort_array(F.collect_list(F.struct("first_seen", "name")))["name"].alias("header"))
-    )
-    header = F.coalesce("header", F.array())
-    layouts = (
-        stored.groupBy("source")
-        .agg(F.sum("bytes").alias("bytes"), F.sum("row_count").alias("rows"))
-        .join(headers, "source", "left")
-        .select(
-            "source",
-            header.alias("header"),
-            (F.col("bytes") + F.col("rows") * F.size(header)).alias("source_bytes"),
-            F.try_divide("bytes", overall(stored, F.sum("bytes"))).alias("source_share"),
+        .agg(
+            F.sort_array(F.collect_list(seen))["name"].alias("header"),
+            F.sum("rows").alias("source_rows"),
+            (F.sum("bytes") + F.sum("rows") * F.count("name")).alias("source_bytes"),
         )
     )
-    return lookup(stored.select("source", "position", "records"), stash(layouts), ["source"])

@@ -8,38 +8,41 @@ One extraction is one version of the landing folder::
 
 Files of a dataset in which some resource failed are kept apart, as ``partial``, so that a load
 picks the complete datasets by folder alone.
+
+One pass reduces every page and download to a few numbers. Routes, outcomes, headers and parts are
+all settled on those. Only then are the bodies that will be written fetched, rendered and landed.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlake.functions import csv
-from grantlake.operators.joins import lookup
-from grantlake.operators.records import column_names
-from grantlake.operators.rows import with_computed
-from grantlake.session import materialize, shuffle_partitions, side_by_side, stash
+from grantlake.operators.joins import lookup, lookup_all
+from grantlake.session import materialize, side_by_side, stash
 from grantlake.sinks import landing
 from grantlake.sinks.versions import VersionedFolder
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources import catalogs
-from grantlake.sources.csv_payloads import csv_files
+from grantlake.sources.downloads import download_lines, download_summaries
 from grantlake.sources.envelopes import ACCEPTED
-from grantlake.sources.json_payloads import json_files
-from grantlake.sources.pages import PageScan, record_batches, scan_pages
+from grantlake.sources.pages import PAGE_KEY, PageScan, page_layouts, scan_pages, with_records
 from grantlake.sources.payloads import latest_payloads
-from grantlake.sources.tables import read_table
+from grantlake.sources.tables import PORTAL_TABLES, read_table
 
 PORTAL_LANDING = "landing.portal"
-PORTAL_TABLES = ("catalog_responses", "datastore_pages", "file_payloads")
+OUTCOME_COLUMNS = ("dataset_id", "resource_no", "slug", "outcome", "row_count", "written")
+
 
-_SOURCE = ["route", "source"]
+def read_portal(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Read a portal's recorded catalogs, pages and downloads."""
+    return [read_table(spark, data_dir, name) for name in PORTAL_TABLES]
 
 
-def routes(resources: DataFrame, scan: PageScan) -> DataFrame:
-    """Choose each stored resource's ``route``: its record pages, or else its file.
+def settle(resources: DataFrame, scan: PageScan, downloads: DataFrame) -> DataFrame:
+    """Choose each stored resource's ``route``, and work out its ``outcome``.
 
-    Only an empty datastore falls back to the file. One whose pages broke off has ``failed``, since
-    the file may be older than the records. ``source`` is the resource id or URL to read.
+    ``downloads`` has one of `download_summaries` per URL. Only an empty datastore falls back to
+    the file. One whose pages broke off has ``failed``, since the file may be older than the
+    records. A failure aborts its dataset's later resources, and a slug's last file is ``written``.
     """
     paged = F.col("active") & F.isnotnull("resource_id")
     route = (
@@ -49,44 +52,82 @@ def routes(resources: DataFrame, scan: PageScan) -> DataFrame:
         .when(F.col("url") == "", "skipped")
         .otherwise("file")
     )
-    routed = lookup(catalogs.with_slugs(resources), scan.resources, ["resource_id"])
+    sources = [(scan.resources, ["resource_id"]), (downloads, ["url"])]
     from_pages, from_file = F.col("route") == "datastore", F.col("route") == "file"
-    return routed.withColumn("route", route).select(
-        "dataset_id",
-        "resource_no",
-        "slug",
-        "route",
-        F.when(from_pages, F.col("resource_id")).when(from_file, F.col("url")).alias("source"),
-        F.when(from_pages, F.col("next_offset")).alias("paged_records"),
+    routed = lookup_all(catalogs.with_slugs(resources), sources).withColumn("route", route)
+    return _outcomes(
+        routed.select(
+            "dataset_id",
+            "resource_no",
+            "slug",
+            "route",
+            F.when(from_pages, F.col("resource_id")).when(from_file, F.col("url")).alias("source"),
+            F.when(from_pages, F.col("next_offset")).alias("paged_records"),
+            "file_records",
+            "payload_id",
+        )
     )
 
 
-def extract(
-    catalog_responses: DataFrame, pages: DataFrame, payloads: DataFrame, path: str
-) -> DataFrame:
-    """Replace the extraction at ``path`` and return each resource's outcome.
+def plan_extraction(
+    catalog_responses: DataFrame, pages: DataFrame, payloads: DataFrame
+) -> tuple[DataFrame, PageScan, DataFrame]:
+    """Give the latest listings, the scan of the pages and the stored result of `settle`."""
+    summaries = [
+        lambda: materialize(catalogs.current_listings(catalog_responses)),
+        lambda: scan_pages(pages),
+        lambda: materialize(latest_payloads(download_summaries(payloads))),
+    ]
+    listed, scan, downloads = side_by_side(pages.sparkSession, summaries)
+    return listed, scan, materialize(settle(catalogs.resources(listed), scan, downloads))
 
-    A page or download is rendered once, however many datasets list it.
-    """
-    spark = pages.sparkSession
-    listings = catalogs.current_listings(catalog_responses)
-    listed, scan = side_by_side(spark, [lambda: materialize(listings), lambda: scan_pages(pages)])
-    routed = materialize(routes(catalogs.resources(listed), scan))
-    paged, downloaded = side_by_side(
-        spark, [lambda: _page_parts(pages, scan, routed), lambda: _file_parts(payloads, routed)]
+
+def render(
+    written: DataFrame,
+    scan: PageScan,
+    pages: DataFrame,
+    payloads: DataFrame,
+    part_bytes: int = landing.PART_BYTES,
+) -> DataFrame:
+    """Turn stored outcomes into pieces to land, by ``status``, ``slug`` and ``dataset``."""
+    output = F.struct("status", "slug", F.col("dataset_id").alias("dataset")).alias("output")
+    paged = written.where(F.col("route") == "datastore")
+    placed = _placed_pages(paged.select(output, paged.source.alias("resource_id")), scan, part_bytes)
+    from_pages = with_records(placed, pages).withColumn(
+        "lines", landing.record_lines(F.col("records"), F.col("header"))
+    )
+    files = written.where(F.col("route") == "file").select(output, "payload_id")
+    from_files = download_lines(lookup(files, payloads, ["payload_id"]), "output").withColumns(
+        {"parts": F.lit(1), "part": F.lit(0), "position": F.lit(0)}
     )
-    parts = downloaded.drop("file_records").unionByName(paged)
-    outcomes = materialize(_outcomes(routed, downloaded))
+    piece = ["output.*", *landing.PIECE]
+    return from_pages.select(piece).union(from_files.select(piece))
 
-    report = outcomes.select("dataset_id", "resource_no", "slug", "outcome", "row_count", "written")
+
+def extract(
+    catalog_responses: DataFrame,
+    pages: DataFrame,
+    payloads: DataFrame,
+    path: str,
+    part_bytes: int = landing.PART_BYTES,
+) -> DataFrame:
+    """Replace the extraction at ``path`` and return each resource's outcome."""
+    listed, scan, outcomes = plan_extraction(catalog_responses, pages, payloads)
+    report = outcomes.select(*OUTCOME_COLUMNS)
     rejected = listed.where(F.col("verdict") != ACCEPTED).drop("resources")
-    output = VersionedFolder(spark, path)
+    output = VersionedFolder(pages.sparkSession, path)
     draft = output.draft(report.schema)
-    landing.write_parts(
-        _output_parts(outcomes, parts), f"{draft.location}/files", ["status", "slug", "dataset"]
-    )
-    report.write.parquet(f"{draft.location}/outcomes")
-    rejected.write.parquet(f"{draft.location}/rejected_catalogs")
+
+    def land() -> None:
+        pieces = render(outcomes.where("written"), scan, pages, payloads, part_bytes)
+        landing.write_outputs(pieces, f"{draft.location}/files", ["status", "slug", "dataset"])
+
+    writes = [
+        land,
+        lambda: report.write.parquet(f"{draft.location}/outcomes"),
+        lambda: rejected.write.parquet(f"{draft.location}/rejected_catalogs"),
+    ]
+    list(side_by_side(pages.sparkSession, writes))
     output.commit(draft)
     return report
 
@@ -100,12 +141,8 @@ def extracted_files(spark: SparkSession, path: str, slug: str) -> DataFrame:
 def extracted_parts(spark: SparkSession, path: str) -> DataFrame:
     """Read all complete datasets as landed files, whose ``slug`` is ``<dataset>/<resource>``."""
     location = VersionedFolder(spark, path).current().location
-    folders = r"(?s).*/slug=([^/]*)/dataset=([^/]*)/[^/]*"
-    return landing.read_parts(spark, f"{location}/files/status=complete").select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_replace("path", folders, "$2/$1").alias("slug"),
-        "content",
-    )
+    parts = landing.read_parts(spark, f"{location}/files/status=complete", levels=2)
+    return parts.withColumn("slug", F.regexp_replace("output", "slug=(.*)/dataset=(.*)", "$2/$1"))
 
 
 def rejected_catalogs(spark: SparkSession, path: str) -> DataFrame:
@@ -115,10 +152,9 @@ def rejected_catalogs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan an extraction without running it: from where each resource would be read."""
-    listed = catalogs.current_listings(read_table(spark, data_dir, "catalog_responses"))
-    scan = scan_pages(read_table(spark, data_dir, "datastore_pages"))
-    return routes(catalogs.resources(materialize(listed)), scan)
+    """Plan an extraction without writing: where each resource is read from, and how that ends."""
+    *_, outcomes = plan_extraction(*read_portal(spark, data_dir))
+    return outcomes.select(*OUTCOME_COLUMNS, "route", "source")
 
 
 def portal_extract(
@@ -126,47 +162,10 @@ def portal_extract(
 ) -> DataFrame:
     """Land every dataset's tabular resources as CSV, and report what became of each."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = (read_table(spark, data_dir, name) for name in PORTAL_TABLES)
-    return extract(*tables, warehouse.path(PORTAL_LANDING))
-
-
-def _sources(routed: DataFrame, route: str, name: str) -> DataFrame:
-    return routed.where(F.col("route") == route).select(F.col("source").alias(name)).distinct()
-
-
-def _page_parts(pages: DataFrame, scan: PageScan, routed: DataFrame) -> DataFrame:
-    batches = record_batches(pages, scan, _sources(routed, "datastore", "resource_id"))
-    return stash(landing.csv_parts(batches).withColumn("route", F.lit("datastore")), bulky=True)
-
-
-def _file_parts(payloads: DataFrame, routed: DataFrame) -> DataFrame:
-    """Render each needed download that can be read as one comma-separated part."""
-    downloads = latest_payloads(payloads).join(_sources(routed, "file", "url"), "url", "left_semi")
-    header, delimiter = F.col("header"), F.col("delimiter")
-
-    kept = csv.fitting_records(F.col("text"), delimiter, F.size(header))
-    from_csv = with_computed(
-        csv_files(downloads).where(F.size(header) > 0),
-        lines=F.transform(kept, lambda record: csv.line(csv.fields(record, delimiter))),
-    )
-    parsed = json_files(downloads).where(F.isnotnull("records"))
-    from_json = with_computed(
-        with_computed(parsed, header=column_names(F.col("records"))),
-        lines=landing.record_lines(F.col("records"), header),
-    )
-    part = [
-        F.lit("file").alias("route"),
-        F.col("url").alias("source"),
-        F.lit(0).cast("bigint").alias("part"),
-        F.size("lines").cast("bigint").alias("file_records"),
-        landing.csv_text(header, F.col("lines")).alias("text"),
-    ]
-    return stash(from_csv.select(part).union(from_json.select(part)), bulky=True)
+    return extract(*read_portal(spark, data_dir), warehouse.path(PORTAL_LANDING))
 
 
-def _outcomes(routed: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """Settle each dataset: a failure aborts its later resources, and a slug's last file wins."""
-    readable = downloaded.select(*_SOURCE, "file_records")
+def _outcomes(routed: DataFrame) -> DataFrame:
     route, number = F.col("route"), F.col("resource_no")
     failed = (route == "failed") | ((route == "file") & F.isnull("file_records"))
     # A dataset's resources all come from one response, which bounds these windows.
@@ -177,21 +176,24 @@ def _outcomes(routed: DataFrame, downloaded: DataFrame) -> DataFrame:
     extracted = F.col("outcome").isin("datastore", "file")
     last = F.max(F.when(extracted, number)).over(Window.partitionBy("dataset_id", "slug"))
     return (
-        lookup(routed, readable, _SOURCE)
-        .withColumns({"outcome": outcome, "status": status})
+        routed.withColumns({"outcome": outcome, "status": status})
         .withColumn("row_count", F.when(extracted, F.coalesce("paged_records", "file_records")))
         .withColumn("written", number.eqNullSafe(last))
     )
 
 
-def _output_parts(outcomes: DataFrame, parts: DataFrame) -> DataFrame:
-    """Give every written resource the parts of its source, spread over all tasks."""
-    part_counts = parts.groupBy(*_SOURCE).agg(F.max("part").alias("last_part"))
-    written = outcomes.where("written").withColumnRenamed("dataset_id", "dataset")
-    wanted = materialize(
-        lookup(written, part_counts, _SOURCE)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
-        .select("status", "slug", "dataset", *_SOURCE, "part")
-        .repartition(shuffle_partitions(parts.sparkSession), "slug", "dataset", "part")
+def _placed_pages(outputs: DataFrame, scan: PageScan, part_bytes: int) -> DataFrame:
+    """Pair each output with its resource's pages, cut into parts of successive offsets."""
+    parts = landing.part_count(F.col("source_bytes"), part_bytes).alias("parts")
+    shapes = materialize(page_layouts(scan).select("resource_id", "header", "source_rows", parts))
+    filled = scan.pages_read.where(F.col("record_count") > 0).select(*PAGE_KEY, "response_id")
+    placed = lookup(filled, shapes.drop("header"), ["resource_id"]).select(
+        "resource_id",
+        F.floor(F.col("page_offset") / F.col("source_rows") * F.col("parts")).alias("part"),
+        F.col("page_offset").alias("position"),
+        "response_id",
     )
-    return lookup(wanted, parts, [*_SOURCE, "part"]).where(F.isnotnull("text"))
+    # Joining by part keeps a resource with very many pages from meeting in one task.
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    wanted = lookup(outputs, shapes, ["resource_id"]).withColumn("part", every_part)
+    return stash(wanted.join(placed, ["resource_id", "part"]))

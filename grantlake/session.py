@@ -34,6 +34,15 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session that is like ``spark`` but for some settings, leaving ``spark`` as it is."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in {**dict(inherited), **settings}.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session run in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,7 +1,8 @@
 """Landing many CSV outputs, each with its own header, in one Spark write.
 
-An output is a folder of parts. Every part is a complete CSV file of moderate size, so a huge source
-is written by many tasks and read back by many. Spark's CSV writer has one header for all its
+An output is a folder of parts whose name order is the order of its records. Every part is a
+complete CSV file of moderate size, so a huge source is written by many tasks and read back by many.
+How a source is cut depends on nothing but the source. Spark's CSV writer has one header for all its
 files, so parts go through the text writer and end in ``.txt``.
 """
 
@@ -18,10 +19,8 @@ from grantlake.storage import Folder
 
 PART_BYTES = 32 * 1024 * 1024
 
-
-def csv_text(header: Column, lines: Column) -> Column:
-    """Render a header's names, followed by an array of ready lines, as a CSV file."""
-    return F.concat_ws("\n", csv.line(header), lines)
+# What `write_outputs` needs of each piece of an output, beside the output's folders.
+PIECE = ("header", "parts", "part", "position", "lines")
 
 
 def record_lines(records: Column, header: Column) -> Column:
@@ -29,30 +28,9 @@ def record_lines(records: Column, header: Column) -> Column:
     return F.transform(records, lambda record: csv.line(cells(record, header)))
 
 
-def csv_parts(batches: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """Pack the result of `with_headers` into rows of ``source``, ``part`` and ``text``.
-
-    However large a source is, a part gathers no more than about ``part_bytes``, and no more than a
-    fraction of one task's fair share. Batches keep their order within a part.
-    """
-    tasks = shuffle_partitions(batches.sparkSession)
-    by_size, by_share = F.col("source_bytes") / part_bytes, F.col("source_share") * 4 * tasks
-    part_count = F.floor(F.greatest(by_size, by_share)) + 1
-    rendered = batches.select(
-        "source",
-        F.pmod(F.xxhash64("position"), part_count).alias("part"),
-        "header",
-        "position",
-        record_lines(F.col("records"), F.col("header")).alias("lines"),
-    )
-    lines = F.flatten(F.sort_array(F.collect_list(F.struct("position", "lines")))["lines"])
-    return (
-        # A fixed task count keeps many small parts from being merged into one writing task.
-        rendered.repartition(tasks, "source", "part")
-        .groupBy("source", "part", "header")
-        .agg(lines.alias("lines"))
-        .select("source", "part", csv_text(F.col("header"), F.col("lines")).alias("text"))
-    )
+def part_count(source_bytes: Column, part_bytes: int = PART_BYTES) -> Column:
+    """Tell into how many parts a source is cut."""
+    return F.floor(source_bytes / part_bytes) + 1
 
 
 def folder_name(name: Column) -> Column:
@@ -61,15 +39,56 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[a-z0-9_-]{1,120}\z"), name).otherwise(shortened)
 
 
-def write_parts(parts: DataFrame, location: str, folders: Sequence[str]) -> None:
-    """Write each row's ``text`` as a file of its own, under the folders its columns name."""
-    named = parts.select(*(folder_name(F.col(name)).alias(name) for name in folders), "text")
-    named.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(location)
+def output_path(folders: Sequence[str], suffix: str = "") -> Column:
+    """Give the path at which `write_outputs` puts a row's output, below its location."""
+    levels = (F.concat(F.lit(f"{key}="), name) for key, name in _names(folders, suffix).items())
+    return F.concat_ws("/", *levels)
+
+
+def write_outputs(pieces: DataFrame, location: str, folders: Sequence[str], suffix: str = "") -> None:
+    """Write each output under the folders that its columns name, the last ending in ``suffix``.
+
+    A piece has rendered ``lines``, their ``position`` within a ``part``, and its output's
+    ``header`` and number of ``parts``. The lines are shuffled once.
+    """
+    tasks = shuffle_partitions(pieces.sparkSession)
+    # Files are named after their task, so an output's parts go to tasks in ascending order.
+    stagger = F.pmod(F.xxhash64(*folders), F.lit(tasks))
+    task = F.floor((F.col("part") * tasks + stagger) / F.col("parts")).cast("int")
+    lines = F.flatten(F.sort_array(F.collect_list(F.struct("position", "lines")))["lines"])
+    (
+        pieces.withColumns({**_names(folders, suffix), "task": task})
+        .repartitionById(tasks, "task")
+        .groupBy("task", *folders, "part", "header")
+        .agg(lines.alias("lines"))
+        .sortWithinPartitions(*folders, "part")
+        .select(*folders, F.concat_ws("\n", csv.line(F.col("header")), "lines"))
+        .write.partitionBy(*folders)
+        .option("maxRecordsPerFile", 1)
+        .text(location)
+    )
+
+
+def read_parts(spark: SparkSession, location: str, levels: int = 1) -> DataFrame:
+    """Read all parts under a folder, or none if it is absent.
+
+    Each has its ``content``, a ``file_id``, its file name as ``part``, and as ``output`` its last
+    ``levels`` folders, which is what `output_path` gives.
+    """
+    if Folder(spark, location).exists():
+        files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+        files = files.select("_metadata.file_path", "value")
+    else:
+        files = spark.range(0).select(F.lit("").alias("file_path"), F.lit("").alias("value"))
+    ending = rf"((?:[^/]*/){{{levels - 1}}}[^/]*)/([^/]*)\z"
+    return files.select(
+        F.regexp_extract("file_path", f"/{ending}", 1).alias("output"),
+        F.regexp_extract("file_path", f"/{ending}", 2).alias("part"),
+        F.xxhash64("file_path").alias("file_id"),
+        F.col("value").alias("content"),
+    )
 
 
-def read_parts(spark: SparkSession, location: str) -> DataFrame:
-    """Read all parts under a folder as rows of ``path`` and ``content``; none if it is absent."""
-    if not Folder(spark, location).exists():
-        return spark.range(0).select(F.lit("").alias("path"), F.lit("").alias("content"))
-    parts = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return parts.select("_metadata.file_path", "value").toDF("path", "content")
+def _names(folders: Sequence[str], suffix: str) -> dict[str, Column]:
+    names = {key: folder_name(F.col(key)) for key in folders}
+    return names | {folders[-1]: F.concat(names[folders[-1]], F.lit(suffix))}

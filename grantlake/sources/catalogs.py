@@ -1,10 +1,11 @@
 """Dataset catalogs: which resources a portal lists, and under which file names they land."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import FALLBACK_NAME, empty_to_null, slugify
-from grantlake.functions.variants import as_text, is_true
+from grantlake.functions.json_text import as_text
+from grantlake.functions.text import FALLBACK_NAME, slugify
 from grantlake.operators.rows import latest_per_key
 from grantlake.sources.envelopes import open_envelopes
 from grantlake.sources.tables import read_table
@@ -21,14 +22,9 @@ def listings(responses: DataFrame) -> DataFrame:
 
     A resource's text fields are null unless they are non-empty JSON strings.
     """
-
-    def typed(resource: Column) -> Column:
-        texts = (empty_to_null(as_text(resource[name])).alias(name) for name in TEXT_FIELDS)
-        return F.struct(*texts, is_true(resource[ACTIVE_FIELD]).alias(ACTIVE_FIELD))
-
-    members = ", ".join(f"{name}: variant" for name in (*TEXT_FIELDS, ACTIVE_FIELD))
-    opened = open_envelopes(responses, f"resources: array<struct<{members}>>")
-    return opened.withColumn("resources", F.transform("result.resources", typed)).drop("result")
+    entry = pa.struct({**dict.fromkeys(TEXT_FIELDS, pa.string()), ACTIVE_FIELD: pa.bool_()})
+    opened = open_envelopes(responses, _entries, pa.list_(entry))
+    return opened.withColumnRenamed("result", "resources")
 
 
 def current_listings(responses: DataFrame) -> DataFrame:
@@ -73,3 +69,13 @@ def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each resource's file name, and which would be skipped or overwritten."""
     return name_collisions(catalog_resources(spark, data_dir))
+
+
+def _entries(result: dict) -> list[tuple] | None:
+    def entry(resource) -> tuple:
+        fields = resource if isinstance(resource, dict) else {}
+        texts = (as_text(fields.get(name)) or None for name in TEXT_FIELDS)
+        return *texts, fields.get(ACTIVE_FIELD) is True
+
+    listed = result.get("resources")
+    return list(map(entry, listed)) if isinstance(listed, list) else None

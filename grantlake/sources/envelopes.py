@@ -1,38 +1,50 @@
 """The ``{"success": ..., "result": ...}`` envelope around every answer of a portal's API."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from grantlake.functions.http import is_error
-from grantlake.functions.variants import allow_repeated_keys, is_true, parse_document
+from grantlake.functions.json_text import parse
 from grantlake.operators.rows import with_computed
 from grantlake.sources.tables import read_table
 
 ACCEPTED = "accepted"
 
 
-def open_envelopes(responses: DataFrame, result_fields: str = "") -> DataFrame:
+def open_envelopes(
+    responses: DataFrame, read: Callable[[dict], object] = len, read_as: pa.DataType = pa.int32()
+) -> DataFrame:
     """Replace each response's ``body`` by a ``verdict`` and, if accepted, its ``result``.
 
     The verdict is ``http_error``, ``bad_json``, ``not_success``, ``no_result`` or ``accepted``,
-    whichever applies first. ``result_fields`` declares the members of the result to keep.
+    whichever applies first. Only a syntax error is ``bad_json``. ``read`` picks what is to be kept
+    of a result, as a value of the type ``read_as``.
     """
-    allow_repeated_keys(responses.sparkSession)
+    opened_type = pa.struct({"verdict": pa.string(), "result": read_as})
+
+    def open_one(body: pa.StringScalar) -> tuple[str, object]:
+        match parse(body.as_py()):
+            case {"success": True, "result": dict(result)}:
+                return ACCEPTED, read(result)
+            case {"success": True}:
+                return "no_result", None
+            case dict():
+                return "not_success", None
+        return "bad_json", None
+
+    def open_all(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(open_one, bodies), opened_type)
+
     failed = is_error(F.col("status"))
-    shape = f"struct<success: variant, result: struct<{result_fields}>>"
-    parsed = with_computed(
-        responses, envelope=F.when(~failed, parse_document(F.col("body")).try_cast(shape))
-    )
-    verdict = (
-        F.when(failed, "http_error")
-        .when(F.isnull("envelope"), "bad_json")
-        .when(~is_true(F.col("envelope.success")), "not_success")
-        .when(F.isnull("envelope.result"), "no_result")
-        .otherwise(ACCEPTED)
-    )
+    envelope = F.arrow_udf(open_all, from_arrow_type(opened_type))(F.when(~failed, F.col("body")))
+    verdict = F.when(failed, "http_error").otherwise(F.col("envelope.verdict"))
     return (
-        parsed.withColumn("verdict", verdict)
-        .withColumn("result", F.when(F.col("verdict") == ACCEPTED, F.col("envelope.result")))
+        with_computed(responses, envelope=envelope)
+        .withColumns({"verdict": verdict, "result": F.col("envelope.result")})
         .drop("body", "envelope")
     )
 

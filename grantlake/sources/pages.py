@@ -6,43 +6,56 @@ page sizes as they like. It stops at an empty page, or on reaching the first tot
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.json_records import page_records
-from grantlake.functions.variants import as_integer
+from grantlake.functions.json_text import as_integer
 from grantlake.operators.chains import reached_positions
 from grantlake.operators.joins import lookup
-from grantlake.operators.records import cells, with_headers
-from grantlake.operators.rows import latest_per_key
-from grantlake.session import materialize
+from grantlake.operators.records import cells, layouts
+from grantlake.operators.rows import first_per_key, latest_per_key
+from grantlake.session import materialize, stash
 from grantlake.sources.envelopes import ACCEPTED, open_envelopes
 from grantlake.sources.tables import read_table
 
 PAGE_KEY = ("resource_id", "page_offset")
 
+_EXTENT = pa.struct({"records": pa.int32(), "total": pa.int64(), "names": pa.list_(pa.string())})
+
 
 @dataclass(frozen=True)
 class PageScan:
     """The outcome of following every resource's pages.
 
     ``resources`` has each one's ``state`` (``complete``, ``missing`` or ``failed``), the ``pages``
-    read, the ``total`` and the ``next_offset``. ``pages_read`` has the keys of those pages.
+    read, the ``total`` and the ``next_offset``. ``pages_read`` has the summaries of those pages.
     """
 
     resources: DataFrame
     pages_read: DataFrame
 
 
+def page_extent(result: dict) -> tuple[int, int | None, list[str]]:
+    """Give a parsed page's number of records, the total it tells, and its records' keys."""
+    records = result.get("records") if isinstance(result.get("records"), list) else []
+    names = {key: None for record in records if isinstance(record, dict) for key in record}
+    return len(records), as_integer(result.get("total")), list(names)
+
+
 def page_summaries(pages: DataFrame) -> DataFrame:
-    """Reduce each page to whether it is ``accepted``, its ``record_count`` and its ``total``."""
-    return open_envelopes(pages, "total: variant, records: array<struct<>>").select(
+    """Reduce each page to all that planning needs, so that no step but the last reads its body."""
+    sized = pages.withColumn("bytes", F.octet_length("body"))
+    return open_envelopes(sized, page_extent, _EXTENT).select(
         *PAGE_KEY,
         "response_id",
         "fetched_at",
         (F.col("verdict") == ACCEPTED).alias("accepted"),
-        F.zeroifnull(F.array_size("result.records")).alias("record_count"),
-        as_integer(F.col("result.total")).alias("total"),
+        F.zeroifnull("result.records").alias("record_count"),
+        "result.total",
+        "result.names",
+        "bytes",
     )
 
 
@@ -53,48 +66,54 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def scan_pages(pages: DataFrame) -> PageScan:
     """Follow all resources' pages in parallel. Bodies are parsed once and never shuffled."""
+    return follow_pages(page_summaries(pages))
+
+
+def follow_pages(summaries: DataFrame) -> PageScan:
+    """Follow all resources' pages by their `page_summaries`."""
     offset, total = F.col("page_offset"), F.col("total")
-    chained = _with_chain_mark(materialize(latest_pages(page_summaries(pages))))
+    chained = _with_chain_mark(materialize(latest_pages(summaries)))
     first_totals = (
         chained.where(F.col("chained") & total.isNotNull())
         .groupBy("resource_id")
         .agg(F.min_by(total, offset).alias("total"), F.min(offset).alias("told_at"))
     )
     past_total = (offset > F.col("told_at")) & (offset >= total)
-    marked = lookup(chained.drop("total"), first_totals, ["resource_id"]).withColumn(
-        "visited", F.col("chained") & ~F.coalesce(past_total, F.lit(False))
-    )
-    pages_read = marked.where(F.col("visited") & F.col("accepted")).select(*PAGE_KEY)
-    return PageScan(_states(marked), pages_read)
-
-
-def record_batches(pages: DataFrame, scan: PageScan, wanted: DataFrame) -> DataFrame:
-    """Parse the pages read for the resources in ``wanted``, in the form of `with_headers`."""
-    marks = wanted.select("resource_id", F.lit(True).alias("wanted")).distinct()
-    keys = lookup(materialize(scan.pages_read), marks, ["resource_id"]).where("wanted")
-    return with_headers(
-        latest_pages(pages)
-        .join(keys, list(PAGE_KEY), "left_semi")
-        .select(
-            F.col("resource_id").alias("source"),
-            F.col("page_offset").alias("position"),
-            page_records("body").alias("records"),
-            F.octet_length("body").alias("bytes"),
-        )
+    visited = F.col("chained") & ~F.coalesce(past_total, F.lit(False))
+    told = lookup(chained.drop("total"), first_totals, ["resource_id"])
+    marked = materialize(told.withColumn("visited", visited))
+    read = marked.where(F.col("visited") & F.col("accepted"))
+    return PageScan(_states(marked), read.select(summaries.drop("total").columns))
+
+
+def page_layouts(scan: PageScan) -> DataFrame:
+    """Give each ``resource_id`` the header and the sizes that `layouts` finds for its pages."""
+    batches = scan.pages_read.withColumnsRenamed(
+        {"resource_id": "source", "page_offset": "position", "record_count": "row_count"}
     )
+    return layouts(batches).withColumnRenamed("source", "resource_id")
+
+
+def with_records(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to each stored row the ``records`` of the page that its ``response_id`` names."""
+    bodies = first_per_key(pages, ["response_id"], "page_offset").select("response_id", "body")
+    joined = lookup(wanted, bodies, ["response_id"])
+    return joined.withColumn("records", page_records("body")).drop("body")
 
 
 def record_cells(pages: DataFrame) -> DataFrame:
     """Give one row per record and column of every complete resource, all as text."""
     scan = scan_pages(pages)
-    batches = record_batches(pages, scan, scan.resources.where(F.col("state") == "complete"))
-    records = batches.select(
-        "source", "position", "header", F.posexplode("records").alias("index", "record")
+    complete = scan.resources.where(F.col("state") == "complete")
+    headers = page_layouts(scan).join(complete, "resource_id").select("resource_id", "header")
+    wanted = lookup(scan.pages_read.select(*PAGE_KEY, "response_id"), headers, ["resource_id"])
+    records = with_records(stash(wanted.dropna()), pages).select(
+        *PAGE_KEY, "header", F.posexplode("records").alias("index", "record")
     )
     row = F.arrays_zip("header", cells(F.col("record"), F.col("header")))
     return records.select(
-        F.col("source").alias("resource_id"),
-        (F.col("position") + F.col("index") + 1).alias("record_no"),
+        "resource_id",
+        (F.col("page_offset") + F.col("index") + 1).alias("record_no"),
         F.inline(row).alias("column_name", "cell"),
     )
 
@@ -119,7 +138,7 @@ def _with_chain_mark(summaries: DataFrame) -> DataFrame:
     reached = reached_positions(links.dropna(), "resource_id").toDF(*PAGE_KEY)
     marked = summaries.join(reached.withColumn("chained", F.lit(True)), list(PAGE_KEY), "left")
     chained = F.coalesce("chained", F.col("page_offset") == 0)
-    return materialize(marked.withColumn("chained", chained).drop("response_id", "fetched_at"))
+    return materialize(marked.withColumn("chained", chained))
 
 
 def _states(marked: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantlake.session import partition_count
+from grantlake.sources.crawls import Crawls
 
 # The columns of the published awards file that the models use.
 AWARD_COLUMNS = (
@@ -47,6 +48,8 @@ SCHEMAS = {
     "municipalities": "municipio string, nome string, uf string",
 }
 
+PORTAL_TABLES = ("catalog_responses", "datastore_pages", "file_payloads")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Give the Parquet file or folder of an input table."""
@@ -58,7 +61,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
     Jobs that do heavy work per row ask for ``spread``: a table with fewer partitions than there are
     cores is then dealt out over all of them. Larger tables are never shuffled for it.
+
+    In a folder that holds `Crawls`, a portal's tables are those of the last finished one.
     """
+    if name in PORTAL_TABLES:
+        data_dir = Crawls(spark, data_dir).last_finished() or data_dir
     table = conform(spark.read.parquet(table_path(data_dir, name)), name)
     cores = spark.sparkContext.defaultParallelism
     if spread and partition_count(table) < cores:
@@ -75,11 +82,3 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     """Select and cast the columns of the named input table."""
     fields = StructType.fromDDL(SCHEMAS[name]).fields
     return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in fields))
-
-
-def stream_table(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000
-) -> DataFrame:
-    """Read the Parquet files that arrive in ``inbox`` as a stream of the named table's rows."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

@@ -1,6 +1,5 @@
 """HTTP requests made by Spark tasks. A failure is recorded as an answer, never raised."""
 
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -16,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from grantlake.functions.json_text import parse
+from grantlake.sources.pages import page_extent
+
 PAGE_SIZE = 10_000
 API_TIMEOUT_SECONDS = 120
 FILE_TIMEOUT_SECONDS = 300
@@ -110,12 +112,7 @@ class Client:
 
 def _page_extent(body: bytes | None) -> tuple[int, int | None]:
     """Peek at a page's record count and total. Whether it counts is decided later."""
-    try:
-        document = json.loads(body or b"")
-    except (ValueError, RecursionError):
-        document = None
-    match document:
-        case {"success": True, "result": {"records": list(records)} as result}:
-            total = result.get("total")
-            return len(records), total if type(total) is int else None
+    match parse((body or b"").decode("utf-8-sig", "replace")):
+        case {"success": True, "result": dict(result)}:
+            return page_extent(result)[:2]
     return 0, None

@@ -43,14 +43,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
-        draft = self._resolve(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._resolve(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._resolve(name)):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        source, target = self._resolve(name), self._resolve(new_name)
+        if self.exists(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")
 
     def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -2,8 +2,10 @@
 
 import re
 
+from grantlake.crosscheck import duckdb_sql
+from grantlake.sources.tables import PORTAL_TABLES
 from tests.support import plain_files as files
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, run_sql
 
 
 def accepted_result(response):
@@ -36,9 +38,12 @@ def paged_records(data_dir):
 
 def extract(data_dir):
     """Give the outcome rows, and the written header and rows by dataset and slug."""
-    paged = paged_records(data_dir)
-    payloads = files.latest(read_rows(data_dir, "file_payloads"), "url", "fetched_at", "payload_id")
-    catalogs = read_rows(data_dir, "catalog_responses")
+    return extract_answers(*(read_rows(data_dir, name) for name in PORTAL_TABLES))
+
+
+def extract_answers(catalogs, pages, downloads):
+    paged = files.grouped(pages, "resource_id")
+    payloads = files.latest(downloads, "url", "fetched_at", "payload_id")
     outcomes, tables, writers = [], {}, {}
     for dataset, last in files.latest(catalogs, "dataset_id", "fetched_at", "response_id").items():
         listed = (accepted_result(last) or {}).get("resources")
@@ -55,11 +60,23 @@ def extract(data_dir):
     return [(*row, writers.get((row[0], row[2])) == row[1]) for row in outcomes], tables
 
 
+def endpoint_requests(data_dir):
+    return [row for row in run_sql(duckdb_sql("endpoint_fanout"), data_dir).to_pylist() if row["name"]]
+
+
+def endpoint_bodies(data_dir):
+    """Give the latest body of each name and path whose latest status is no error."""
+    latest = files.latest(read_rows(data_dir, "endpoint_responses"), "path", "fetched_at", "response_id")
+    good = {path: row["body"] for path, row in latest.items() if (row["status"] or 400) < 400}
+    wanted = {(request["name"], request["path"]) for request in endpoint_requests(data_dir)}
+    return {(name, path): good[path] for name, path in wanted if path in good}
+
+
 def _read_resource(entry, slug, paged, payloads):
     if "datapackage" in slug:
         return "ignored", None
     if _text(entry, "id") and entry.get("datastore_active") is True:
-        records = paged.get(entry["id"])
+        records = read_pages(paged[entry["id"]])
         if records is None:
             return "failed", None
         if records:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from grantlake.functions import charsets, csv
+from grantlake.functions import charsets, csv, json_text
 from grantlake.functions.json_records import flat_records
 from grantlake.sources import csv_payloads, json_payloads
 from tests.support import plain_files as plain
@@ -136,3 +136,22 @@ def test_json_that_python_would_take_or_could_not_store(spark):
     }
     texts = frame(spark, "text string", [(text,) for text in cases])
     assert_rows(texts.select("text", flat_records("text")), cases.items())
+
+
+def test_json_of_any_depth_gives_its_leaves_and_the_later_of_two_counts(spark):
+    cases = {'{"a.b": 1, "a": {"b": 2}, "a.b": 3}': [[("a.b", "3")]], "[1, {}]": [None, []]}
+    for depth in (1200, 20_000):
+        array = '[{"k":' * depth + "1.50" + "}]" * depth
+        cases['{"a":' * depth + array + "}" * depth] = [[(".".join("a" * depth), array)]]
+    texts = frame(spark, "text string", [(text,) for text in cases])
+    assert_rows(texts.select("text", flat_records("text")), cases.items())
+
+
+def test_deep_json_is_judged_like_shallow_json():
+    rng = random.Random(0)
+    pieces = ["[", "]", "{", "}", ",", ":", '"k"', '"k":', "1.0", "null", " ", "[]", '{"k":[2]}', "x"]
+    deep = "[" * 12_000 + "]" * 12_000
+    for _ in range(150):
+        ending = "".join(rng.choices(pieces, k=rng.randrange(5))) + rng.choice(["]", "]]", "}]"])
+        shallow, parsed = json_text.parse(f"[0,{ending}"), json_text.parse(f"[{deep},{ending}")
+        assert (parsed and parsed[1:]) == (shallow and shallow[1:]), ending

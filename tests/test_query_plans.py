@@ -50,7 +50,7 @@ def test_small_medians_reach_the_awards_without_shuffling_them(spark, sample_dir
 
 def test_a_page_is_parsed_once_even_under_a_filter(spark, sample_dir, plan):
     summaries = pages.page_summaries(read_table(spark, sample_dir, "datastore_pages"))
-    assert plan(summaries.where("accepted AND total > 0")).count("parseJson") == 1
+    assert plan(summaries.where("accepted AND total > 0")).count("ArrowEvalPython") == 1
 
 
 def test_mixed_csv_is_read_without_a_shuffle_or_python(spark, sample_dir, plan):
