@@ -1,9 +1,11 @@
 """The bronze layer: landed text with missing cells as null, and landed files with inferred types.
 
 A lake has far too many slugs for one table each. Their rows share one table, as arrays of typed
-cells, and their schemas share another. `typed_table` presents one slug with ordinary columns.
+cells, and their schemas share another. `typed_columns` presents one slug with ordinary columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,37 +44,34 @@ def award_rows(files: DataFrame) -> DataFrame:
     return rows.select(*(F.col("cells")[at].alias(name) for at, name in enumerate(AWARD_COLUMNS)))
 
 
-def profiles(files: DataFrame) -> DataFrame:
-    """Add each landed file's ``header``, ``row_count`` and the types that its columns ``fits``.
+def profiled_chunks(files: DataFrame) -> DataFrame:
+    """Give the `row_chunks` of landed files, with their ``row_count`` and what their cells allow.
 
-    ``fits`` has a bit mask per column, taken over all of the file's records without a shuffle.
+    ``fits`` has a bit mask per column, of the types that fit all of the chunk's cells.
     """
 
-    def narrowed(masks: Column, record: Column) -> Column:
-        return F.zip_with(masks, landed.fields(record), _narrowed_mask)
-
-    parsed = with_computed(landed.with_header(files), records=landed.kept_records())
-    fits = F.aggregate("records", F.array_repeat(F.lit(_ANY_TYPE), F.size("header")), narrowed)
-    return with_computed(parsed, fits=fits, row_count=F.size("records").cast("bigint")).drop(
-        "records"
+    def narrowed(masks: Column, row: Column) -> Column:
+        return F.zip_with(masks, row, _narrowed_mask)
+
+    fits = F.aggregate("rows", F.array_repeat(F.lit(_ANY_TYPE), F.size("header")), narrowed)
+    measures = {"fits": fits, "row_count": F.size("rows").cast("bigint")}
+    return landed.row_chunks(files).withColumns(measures)
+
+
+def profiles(chunks: DataFrame, *keys: str) -> DataFrame:
+    """Merge `profiled_chunks` into the ``header``, ``fits`` and ``row_count`` of each key."""
+    named = F.posexplode_outer(F.arrays_zip("header", "fits")).alias("index", "column")
+    column = F.when(F.isnotnull("index"), F.struct("index", "header", "fits"))
+    return (
+        chunks.select(*keys, "row_count", named)
+        .groupBy(*keys, "index", "column.header")
+        .agg(F.bit_and("column.fits").alias("fits"), F.sum("row_count").alias("rows"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(column)).alias("all"), F.max("rows").alias("row_count"))
+        .select(*keys, "all.header", "all.fits", "row_count")
     )
 
 
-def combined_profiles(profiled: DataFrame) -> DataFrame:
-    """Merge the `profiles` of a slug's parts, which share one header, into that of the whole."""
-    masks = (
-        profiled.select("slug", F.posexplode("fits").alias("index", "mask"))
-        .groupBy("slug", "index")
-        .agg(F.bit_and("mask").alias("mask"))
-        .groupBy("slug")
-        .agg(F.sort_array(F.collect_list(F.struct("index", "mask")))["mask"].alias("fits"))
-    )
-    sizes = profiled.groupBy("slug", "header").agg(
-        F.min("file_id").alias("file_id"), F.sum("row_count").alias("row_count")
-    )
-    return sizes.join(masks, "slug")
-
-
 def inferred_columns(if_empty: str | None = TYPES[0]) -> Column:
     """Give a profiled file's columns as an array of ``name`` and ``data_type``.
 
@@ -87,24 +86,33 @@ def inferred_columns(if_empty: str | None = TYPES[0]) -> Column:
     return F.zip_with("header", "fits", column)
 
 
-def converted_rows(files: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Load into each table of ``schemas`` the file that its ``file_id`` names.
+def converted_rows(chunks: DataFrame, loads: DataFrame) -> DataFrame:
+    """Convert the `profiled_chunks` of each ``file_id`` in ``loads`` to its table's ``columns``.
 
-    The file that created a table is read by position, and any other by column name. Every cell is
-    a struct with a field per type. A number keeps its text too, as a double cannot hold all digits.
+    Rows are numbered after ``rows_before``. The file that created a table is read by position, and
+    any other by column name. Every cell is a struct with a field per type. A number keeps its text
+    too, as a double cannot hold all digits.
     """
+    wanted = loads.select(
+        "file_id",
+        F.explode(landed.chunk_starts(F.col("row_count"))).alias("chunk_start"),
+        "created_by",
+        "columns",
+        "rows_before",
+    )
     names = F.col("columns.name")
     own_positions = F.transform(names, lambda _, index: index)
     picks = F.when(F.col("file_id") == F.col("created_by"), own_positions).otherwise(
         _matched_positions(F.col("header"), names)
     )
-    contents = files.select("file_id", "content")
     # Sorting lets Parquet's statistics skip the other slugs when one table is read.
-    chosen = contents.join(schemas, "file_id").sortWithinPartitions("slug")
-    chosen = landed.with_header(chosen.withColumn("types", F.col("columns.data_type")))
-    return landed.picked_rows(chosen, picks, "slug", "file_id", "types").select(
-        "slug", "file_id", "row_no", F.zip_with("cells", "types", _converted_cell).alias("cells")
+    chosen = chunks.join(wanted, ["file_id", "chunk_start"]).sortWithinPartitions("slug")
+    rows = with_computed(chosen, picks=picks, types=F.col("columns.data_type")).select(
+        "*", F.posexplode("rows").alias("index", "row")
     )
+    cells = F.zip_with("picks", "types", lambda at, kind: _converted_cell(F.get("row", at), kind))
+    row_no = F.col("rows_before").cast("bigint") + F.col("chunk_start") + F.col("index") + 1
+    return rows.select("slug", row_no.alias("row_no"), cells.alias("cells"))
 
 
 def reload_outcomes(profiled: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -145,21 +153,21 @@ def is_loaded(outcome: Column) -> Column:
     return outcome.isin("created", "reloaded")
 
 
-def column_summary(schemas: DataFrame, rows: DataFrame) -> DataFrame:
-    """Describe every stored column: its type, rows, nulls and, if numeric, its sum."""
+def column_summary(schemas: DataFrame, rows: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Describe every column of each ``table`` key: its type, rows, nulls and any numeric sum."""
     cell = F.col("cell")
     filled = F.greatest(*(cell[kind].isNotNull() for kind in TYPES))
     measures = (
-        rows.select("slug", F.posexplode("cells").alias("index", "cell"))
-        .groupBy("slug", "index")
+        rows.select(*table, F.posexplode("cells").alias("index", "cell"))
+        .groupBy(*table, "index")
         .agg(
             F.count_if(~filled).alias("null_count"),
             F.sum(F.coalesce(cell["number"], cell["integer"].cast("double"))).alias("numeric_sum"),
         )
     )
-    columns = schemas.select("slug", "row_count", F.posexplode("columns").alias("index", "column"))
-    return columns.join(measures, ["slug", "index"], "left").select(
-        "slug",
+    columns = schemas.select(*table, "row_count", F.posexplode("columns").alias("index", "column"))
+    return columns.join(measures, [*table, "index"], "left").select(
+        *table,
         (F.col("index") + 1).alias("column_no"),
         F.col("column.name").alias("column_name"),
         "column.data_type",
@@ -169,16 +177,33 @@ def column_summary(schemas: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_table(schemas: DataFrame, rows: DataFrame, slug: str) -> DataFrame:
-    """Present one slug's stored rows with its own column names and types."""
-    schema = schemas.where(F.col("slug") == slug).first()
-    if schema is None:
-        raise LookupError(f"bronze has no table {slug!r}")
-    columns = (
-        F.col("cells")[at][column.data_type].alias(column.name)
-        for at, column in enumerate(schema.columns)
+def typed_cells(rows: DataFrame) -> DataFrame:
+    """Give one row per cell of rows with their ``columns``, its value in the column of its type."""
+    named = F.posexplode(F.arrays_zip("columns", "cells")).alias("index", "cell")
+    data_type = F.col("cell.columns.data_type")
+    values = (F.when(data_type == t, F.col("cell.cells")[t]).alias(f"{t}_value") for t in TYPES)
+    return rows.select("slug", "row_no", named).select(
+        "slug",
+        "row_no",
+        (F.col("index") + 1).alias("column_no"),
+        F.col("cell.columns.name").alias("column_name"),
+        data_type,
+        *values,
     )
-    return rows.where(F.col("slug") == slug).select(*columns)
+
+
+def typed_columns(columns: Sequence[tuple[str, str]]) -> list[str]:
+    """Give the SQL expressions that present stored cells as the ``(name, data_type)`` columns.
+
+    A name that is empty, or repeats an earlier one in any case, gets its column's number appended.
+    """
+    taken, expressions = {""}, []
+    for index, (name, data_type) in enumerate(columns):
+        while name.lower() in taken:
+            name += f"_{index + 1}"
+        taken.add(name.lower())
+        expressions.append(f"cells[{index}].`{data_type}` AS `{name.replace('`', '``')}`")
+    return expressions
 
 
 def _narrowed_mask(mask: Column, cell: Column) -> Column:

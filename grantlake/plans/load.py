@@ -4,89 +4,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.models import bronze
-from grantlake.operators.joins import lookup
 from grantlake.operators.rows import first_per_key
 from grantlake.plans.extract import PORTAL_LANDING, extracted_parts, portal_extract
 from grantlake.session import materialize, stash
+from grantlake.sinks.landed_tables import PORTAL_SCHEMAS, LandedTables
 from grantlake.sinks.warehouse import Warehouse
-from grantlake.sources.landed import FILE_ORDER, latest_files
+from grantlake.sources.landed import FILE_ORDER, latest_files, with_rows_before
 from grantlake.sources.tables import read_table
 
-LANDED_ROWS = "bronze.landed_rows"
-LANDED_SCHEMAS = "bronze.landed_schemas"
 
-
-def full_refresh(warehouse: Warehouse, files: DataFrame) -> None:
+def full_refresh(tables: LandedTables, files: DataFrame) -> None:
     """Recreate every slug's table from its latest file, inferring the types anew."""
-    current = stash(latest_files(files), bulky=True)
-    schemas = stash(_new_schemas(bronze.profiles(current)))
-    rows = bronze.converted_rows(current, schemas)
-    warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: schemas})
-
-
-def full_refresh_from_parts(warehouse: Warehouse, parts: DataFrame) -> None:
-    """Like `full_refresh`, where a slug's files are not versions but parts of one table."""
-    profiled = stash(bronze.profiles(parts).drop("content"))
-    schemas = stash(_new_schemas(bronze.combined_profiles(profiled)))
-    per_part = lookup(profiled.select("slug", "file_id"), schemas.drop("file_id"), ["slug"])
+    chunks = _stored_chunks(latest_files(files).select("slug", "file_id", "content"))
+    schemas = stash(_new_schemas(bronze.profiles(chunks, "slug", "file_id")))
+    rows = bronze.converted_rows(chunks, schemas.withColumn("rows_before", F.lit(0)))
+    tables.replace(schemas, rows)
+
+
+def full_refresh_from_parts(tables: LandedTables, parts: DataFrame) -> None:
+    """Like `full_refresh`, where a slug's files are not versions but one table, in ``part`` order."""
+    chunks = _stored_chunks(parts.select("slug", "part", "file_id", "content"))
+    profiled = bronze.profiles(chunks, "slug").withColumn("file_id", F.lit(None).cast("bigint"))
+    schemas = stash(_new_schemas(profiled))
+    sizes = chunks.groupBy("slug", "part", "file_id").agg(F.sum("row_count").alias("row_count"))
+    loads = with_rows_before(sizes, "slug").join(schemas.select("slug", "columns"), "slug")
     # Every part counts as creating the table, so that all are read by position.
-    rows = bronze.converted_rows(parts, per_part.withColumn("created_by", F.col("file_id")))
-    warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: schemas})
+    rows = bronze.converted_rows(chunks, stash(loads.withColumn("created_by", F.col("file_id"))))
+    tables.replace(schemas, rows)
 
 
-def reload(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def reload(tables: LandedTables, files: DataFrame) -> DataFrame:
     """Replace tables' rows by new files but keep their schemas, and report each file's outcome.
 
     A slug that bronze doesn't have yet is created by its first file. A table keeps its rows if none
-    of its new files fits. Only each slug's last fitting file is converted.
+    of its new files fits. Only each slug's last fitting file is converted and written.
     """
-    profiled = materialize(bronze.profiles(files).drop("content"))
+    chunks = _stored_chunks(files)
+    profiled = materialize(bronze.profiles(chunks, "slug", *FILE_ORDER))
     schemas = _new_schemas(first_per_key(profiled, ["slug"], *FILE_ORDER))
-    if had_tables := warehouse.exists(LANDED_SCHEMAS):
-        stored = warehouse.read(LANDED_SCHEMAS)
-        schemas = stored.unionByName(schemas.join(stored, "slug", "left_anti"))
+    if tables.exist():
+        stored = tables.schemas().select(schemas.columns)
+        schemas = stored.union(schemas.join(stored, "slug", "left_anti"))
     schemas = materialize(schemas)
 
     outcomes = materialize(bronze.reload_outcomes(profiled, schemas))
     winners = latest_files(outcomes.where(bronze.is_loaded(F.col("outcome")))).select(
         "slug", "file_id", F.col("file_rows").alias("row_count")
     )
-    reloaded = schemas.drop("file_id", "row_count").join(winners, "slug")
-    rows = bronze.converted_rows(files, reloaded)
-    if had_tables:
-        replaced = stash(winners.select("slug", F.lit(True).alias("replaced")))
-        marked = lookup(warehouse.read(LANDED_ROWS), replaced, ["slug"])
-        rows = rows.unionByName(marked.where(F.isnull("replaced")).drop("replaced"))
-        reloaded = reloaded.unionByName(schemas.join(winners, "slug", "left_anti"))
-    warehouse.publish_all({LANDED_ROWS: rows, LANDED_SCHEMAS: reloaded})
+    reloaded = stash(schemas.drop("file_id", "row_count").join(winners, "slug"))
+    rows = bronze.converted_rows(chunks, reloaded.withColumn("rows_before", F.lit(0)))
+    tables.replace(reloaded, rows, keep_others=True)
     return outcomes.select("file_id", "slug", "outcome", "file_rows", "table_rows")
 
 
-def read_loaded(warehouse: Warehouse, slug: str) -> DataFrame:
-    """Read one loaded file as a table with its own columns and types."""
-    return bronze.typed_table(warehouse.read(LANDED_SCHEMAS), warehouse.read(LANDED_ROWS), slug)
-
-
-def describe_loaded(warehouse: Warehouse) -> DataFrame:
-    """Describe every column of every loaded file, as stored."""
-    return bronze.column_summary(warehouse.read(LANDED_SCHEMAS), warehouse.read(LANDED_ROWS))
-
-
 def bronze_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Fully refresh bronze from the landed files, and describe the columns it now holds."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    full_refresh(warehouse, read_table(spark, data_dir, "landed_files"))
-    return describe_loaded(warehouse)
+    tables = LandedTables(warehouse or Warehouse.scratch(spark))
+    full_refresh(tables, read_table(spark, data_dir, "landed_files"))
+    return tables.describe()
+
+
+def bronze_seed_tables(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Make every landed file a typed bronze table that SQL can query, and return all their cells."""
+    tables = LandedTables(warehouse or Warehouse.scratch(spark))
+    full_refresh(tables, read_table(spark, data_dir, "landed_files"))
+    return tables.cells()
 
 
 def bronze_reload(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Reload bronze under its existing schemas, refusing the files that no longer fit."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return reload(warehouse, read_table(spark, data_dir, "landed_files", spread=True))
+    tables = LandedTables(warehouse or Warehouse.scratch(spark))
+    return reload(tables, read_table(spark, data_dir, "landed_files"))
 
 
 def portal_bronze_load(
@@ -95,8 +89,14 @@ def portal_bronze_load(
     """Extract the portal, and load every resource of its complete datasets into bronze."""
     warehouse = warehouse or Warehouse.scratch(spark)
     portal_extract(spark, data_dir, warehouse)
-    full_refresh_from_parts(warehouse, extracted_parts(spark, warehouse.path(PORTAL_LANDING)))
-    return describe_loaded(warehouse)
+    tables = LandedTables(warehouse, PORTAL_SCHEMAS)
+    full_refresh_from_parts(tables, extracted_parts(spark, warehouse.path(PORTAL_LANDING)))
+    return tables.describe()
+
+
+def _stored_chunks(files: DataFrame) -> DataFrame:
+    """Parse files once. Inference then reads only the chunks' masks, and conversion their rows."""
+    return stash(bronze.profiled_chunks(files), bulky=True)
 
 
 def _new_schemas(profiled: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def type_changes(files: DataFrame) -> DataFrame:
         position = F.array_position(f"{columns}.name", F.col("column_name")).cast("int")
         return F.get(f"{columns}.data_type", position - 1)
 
-    typed = bronze.profiles(files).withColumn("columns", bronze.inferred_columns(if_empty=None))
+    profiled = bronze.profiles(bronze.profiled_chunks(files), "file_id")
+    typed = profiled.withColumn("columns", bronze.inferred_columns(if_empty=None))
     shared = F.array_intersect("old_columns.name", "new_columns.name")
     return (
         _successive(files, typed, "columns")

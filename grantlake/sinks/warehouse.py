@@ -35,34 +35,42 @@ class Warehouse:
 
     def publish(self, relation: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace a table by ``rows`` and return it as stored."""
-        self._commit(relation, self.write_draft(relation, rows, run_id))
+        self.commit(relation, self.write_draft(relation, rows, run_id))
         return self.read(relation)
 
     def publish_all(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Write tables side by side, and replace them in the given order once all are written."""
         for relation, draft in zip(tables, list(self._drafts(tables, run_id))):
-            self._commit(relation, draft)
+            self.commit(relation, draft)
 
     def publish_each(self, tables: Mapping[str, DataFrame], run_id: str | None = None) -> None:
         """Write tables side by side, and replace them in the given order until one has failed."""
         for relation, draft in zip(tables, self._drafts(tables, run_id), strict=True):
-            self._commit(relation, draft)
+            self.commit(relation, draft)
 
-    def write_draft(self, relation: str, rows: DataFrame, run_id: str | None = None) -> Version:
+    def write_draft(
+        self, relation: str, rows: DataFrame, run_id: str | None = None, **tags: object
+    ) -> Version:
         """Write a table's next version without showing it to readers."""
         self._require_unmanaged(self.catalog_name(relation))
-        draft = self._versions(relation).draft(rows.schema.toNullable(), run_id=run_id)
+        draft = self.versions(relation).draft(rows.schema.toNullable(), run_id=run_id, **tags)
         rows.write.parquet(draft.location)
         return draft
 
+    def commit(self, relation: str, draft: Version) -> None:
+        """Make a completely written draft the relation's current version."""
+        self.versions(relation).commit(draft)
+        self._register(relation, draft)
+        log.info("published %s", self.catalog_name(relation))
+
     def publish_view(self, relation: str, table: str, run_id: str | None = None) -> None:
         """Create or replace a view that shows all rows and columns of ``table``."""
-        schema = self._versions(table).current().schema
-        self._commit(relation, self._versions(relation).draft(schema, run_id=run_id, view_of=table))
+        schema = self.versions(table).current().schema
+        self.commit(relation, self.versions(relation).draft(schema, run_id=run_id, view_of=table))
 
     def read(self, relation: str) -> DataFrame:
         """Read a relation as it is now. Later builds don't disturb the returned DataFrame."""
-        version = self._versions(relation).current()
+        version = self.versions(relation).current()
         if "view_of" not in version.tags:
             return version.read_parquet(self.spark)
         self._register(relation, version)
@@ -70,11 +78,11 @@ class Warehouse:
 
     def exists(self, relation: str) -> bool:
         """Tell whether a relation was ever published."""
-        return self._versions(relation).exists()
+        return self.versions(relation).exists()
 
     def published_by(self, relation: str) -> str | None:
         """Return the id of the run that last published a relation, if it gave one."""
-        return self._versions(relation).current().tags["run_id"] if self.exists(relation) else None
+        return self.versions(relation).current().tags["run_id"] if self.exists(relation) else None
 
     def relations(self) -> list[str]:
         """List the published relations, layer by layer."""
@@ -83,12 +91,12 @@ class Warehouse:
     def attach(self) -> None:
         """Register every published relation in this session's catalog, for use in SQL."""
         for relation in self.relations():
-            self._register(relation, self._versions(relation).current())
+            self._register(relation, self.versions(relation).current())
 
     def unused_folders(self) -> list[str]:
         """List replaced and failed versions of tables and files. They are never deleted here."""
         outputs = self._outputs(Folder(self.spark, self.root).names())
-        return [path for output in outputs for path in self._versions(output).unused()]
+        return [path for output in outputs for path in self.versions(output).unused()]
 
     def catalog_name(self, relation: str) -> str:
         """Give the name under which SQL finds a relation."""
@@ -98,8 +106,9 @@ class Warehouse:
         """Give the folder of a relation, or of files kept beside them, like ``landing.awards``."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def _versions(self, relation: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.path(relation))
+    def versions(self, name: str) -> VersionedFolder:
+        """Open the versions of a relation, or of files kept beside them."""
+        return VersionedFolder(self.spark, self.path(name))
 
     def _drafts(self, tables: Mapping[str, DataFrame], run_id: str | None) -> Iterator[Version]:
         writes = [partial(self.write_draft, name, rows, run_id) for name, rows in tables.items()]
@@ -109,11 +118,6 @@ class Warehouse:
         folders = {area: Folder(self.spark, self.path(area)) for area in areas}
         return [f"{area}.{name}" for area, folder in folders.items() for name in folder.names()]
 
-    def _commit(self, relation: str, version: Version) -> None:
-        self._versions(relation).commit(version)
-        self._register(relation, version)
-        log.info("published %s", self.catalog_name(relation))
-
     def _register(self, relation: str, version: Version) -> None:
         layer = relation.partition(".")[0]
         self.spark.sql(
@@ -122,7 +126,7 @@ class Warehouse:
         )
         name = self.catalog_name(relation)
         if table := version.tags.get("view_of"):
-            self._register(table, self._versions(table).current())
+            self._register(table, self.versions(table).current())
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION"
                 f" AS SELECT * FROM {self.catalog_name(table)}"

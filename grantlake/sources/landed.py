@@ -1,14 +1,17 @@
 """Landed files: comma-separated CSV that extractions left, in successive versions per slug."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions import charsets, csv
 from grantlake.operators.ordered import previous, scan_in_order
 from grantlake.operators.rows import latest_per_key, with_computed
+from grantlake.session import shuffle_partitions
 
 FILE_ORDER = ("written_at", "file_id")
 
+_RECORDS_PER_CHUNK = 2000
+
 
 def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of ``<slug>.csv`` files in the form of the ``landed_files`` table."""
@@ -57,6 +60,38 @@ def fields(record: Column) -> Column:
     return csv.fields(record, F.lit(","))
 
 
+def chunk_starts(row_count: Column) -> Column:
+    """List how many records precede each of a file's chunks. Even an empty file has one."""
+    last = F.greatest(row_count.cast("int") - 1, F.lit(0))
+    return F.sequence(F.lit(0), last, F.lit(_RECORDS_PER_CHUNK))
+
+
+def row_chunks(files: DataFrame) -> DataFrame:
+    """Replace each file's content by its ``header`` and chunks of ``rows``, spread over all tasks.
+
+    One task finds a file's records. Splitting them into fields, and all later work, is shared.
+    """
+
+    def chunk(start: Column) -> Column:
+        records = F.slice("records", start + 1, _RECORDS_PER_CHUNK)
+        return F.struct(start.alias("chunk_start"), records.alias("rows"))
+
+    chunks = F.transform(chunk_starts(F.size("records")), chunk)
+    return (
+        with_computed(with_header(files), records=kept_records())
+        .select(*files.drop("content").columns, "header", F.inline(chunks))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "chunk_start")
+        .withColumn("rows", F.transform("rows", fields))
+    )
+
+
+def with_rows_before(parts: DataFrame, table: str) -> DataFrame:
+    """Give each ``part`` with its ``row_count`` the number of rows in its table's earlier parts."""
+    # A part stands for tens of megabytes, so even the largest table makes a small window.
+    so_far = F.sum("row_count").over(Window.partitionBy(table).orderBy("part"))
+    return parts.withColumn("rows_before", so_far - F.col("row_count"))
+
+
 def positions(header: Column, names: Column) -> Column:
     """Find where each name first stands in a header, from 0. An absent name gives -1."""
     return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
