@@ -1,16 +1,7 @@
--- uses: endpoint_fanout
-WITH latest AS (
-  SELECT DISTINCT ON (path) path, response_id, if(status < 400, try_cast(body AS JSON), NULL) AS doc
-  FROM endpoint_responses
-  ORDER BY fetched_at DESC, response_id DESC
-), answered AS (
-  SELECT name, response_id,
-    CASE json_type(doc) WHEN 'ARRAY' THEN json_array_length(doc) WHEN 'OBJECT' THEN 1 END AS records
-  FROM (SELECT DISTINCT name, path FROM endpoint_fanout WHERE name <> '')
-  LEFT JOIN latest USING (path)
-)
+-- uses: endpoint_fanout, latest_answers
 SELECT name, count(*) AS requests, count(records) AS succeeded,
   count(response_id) - succeeded AS failed, requests - succeeded - failed AS unanswered,
   coalesce(sum(records), 0)::BIGINT AS row_count
-FROM answered
+FROM (SELECT DISTINCT name, path FROM endpoint_fanout WHERE name <> '')
+LEFT JOIN latest_answers USING (path)
 GROUP BY name

@@ -1,38 +1,65 @@
-"""Extracting a statistics API into the landing zone: one CSV output per endpoint name."""
+"""A statistics API from its answers to the warehouse: landed CSV per endpoint name, bronze, gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.functions import charsets
+from grantlake.functions.json_records import flat_records
+from grantlake.models.enrolment import enrolment
 from grantlake.operators.joins import lookup
-from grantlake.operators.records import with_headers
-from grantlake.session import materialize, stash
+from grantlake.operators.records import column_names, layouts
+from grantlake.plans.load import full_refresh_from_parts
+from grantlake.session import stash
 from grantlake.sinks import landing
+from grantlake.sinks.landed_tables import ENDPOINT_SCHEMAS, LandedTables
 from grantlake.sinks.versions import VersionedFolder
 from grantlake.sinks.warehouse import Warehouse
-from grantlake.sources.endpoints import answers, endpoint_fanout
+from grantlake.sources.endpoints import answers, choose_origins, endpoint_fanout, fallback_files
 from grantlake.sources.tables import read_table
 
 STATISTICS_LANDING = "landing.statistics"
+ENROLMENT = "gold.matriculas"
 
 
-def extract_endpoints(requests: DataFrame, responses: DataFrame, path: str) -> DataFrame:
-    """Replace the outputs ``name=<name>`` at ``path``, and count how each name's requests went.
+def land_documents(
+    uses: DataFrame, documents: DataFrame, path: str, part_bytes: int = landing.PART_BYTES
+) -> DataFrame:
+    """Replace the outputs ``name=<name>`` at ``path``, and give each ``name`` its ``header``.
 
-    A name none of whose requests succeeded gets no output.
+    Each of the stored ``uses`` puts a ``document`` at a ``position`` of a ``name``. ``documents``
+    is the result of `stored_documents`. A name without a valid document gets no output.
     """
-    wanted = materialize(requests.where(F.col("name") != "").select("name", "path").distinct())
-    parsed = stash(answers(responses).withColumn("row_count", F.array_size("records")), bulky=True)
-    answered = lookup(wanted, parsed, ["path"])
-
-    batches = answered.where(F.isnotnull("records")).select(
-        F.col("name").alias("source"), F.col("path").alias("position"), "records", "bytes"
+    outlines = lookup(uses, documents.drop("records"), ["document"]).where(F.isnotnull("row_count"))
+    outlines = stash(outlines.withColumnRenamed("name", "source"))
+    shapes = stash(layouts(outlines))
+    placed = (
+        lookup(outlines.select("source", "position", "document"), shapes, ["source"])
+        .withColumn("parts", landing.part_count(F.col("source_bytes"), part_bytes))
+        .withColumn("part", F.pmod(F.xxhash64("position"), "parts"))
     )
-    parts = landing.csv_parts(with_headers(batches)).withColumnRenamed("source", "name")
-    output = VersionedFolder(requests.sparkSession, path)
-    draft = output.draft(parts.schema)
-    landing.write_parts(parts, draft.location, ["name"])
+    pieces = lookup(stash(placed), documents.select("document", "records"), ["document"])
+    lines = landing.record_lines(F.col("records"), F.col("header"))
+
+    headers = shapes.select(F.col("source").alias("name"), "header")
+    output = VersionedFolder(uses.sparkSession, path)
+    draft = output.draft(headers.schema)
+    named = pieces.withColumns({"name": F.col("source"), "lines": lines})
+    landing.write_outputs(named, draft.location, ["name"])
     output.commit(draft)
+    return headers
 
+
+def stored_documents(parsed: DataFrame) -> DataFrame:
+    """Store each ``document`` with its ``bytes`` and ``records``, adding an outline of those."""
+    outline = {"names": column_names(F.col("records")), "row_count": F.array_size("records")}
+    return stash(parsed.withColumns(outline), bulky=True)
+
+
+def extract_endpoints(requests: DataFrame, responses: DataFrame, path: str) -> DataFrame:
+    """Land the answers to all requests by name, and count how each name's requests went."""
+    uses, documents = stash(_path_uses(requests)), stored_documents(_answer_documents(responses))
+    land_documents(uses, documents, path)
+    answered = lookup(uses, documents.select("document", "bytes", "row_count"), ["document"])
     return answered.groupBy("name").agg(
         F.count("*").alias("requests"),
         F.count("row_count").alias("succeeded"),
@@ -52,3 +79,76 @@ def endpoint_extract(
         read_table(spark, data_dir, "endpoint_responses"),
         warehouse.path(STATISTICS_LANDING),
     )
+
+
+def endpoint_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    fallback_dir: str | None = None,
+) -> DataFrame:
+    """Land every endpoint's answers or its fallback, load them into bronze, and describe them.
+
+    A ``fallback_path`` names a file under ``fallback_dir`` or, without that, a recorded download.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    source_uses, source_documents = _chosen_sources(spark, data_dir, fallback_dir)
+    responses = read_table(spark, data_dir, "endpoint_responses")
+    headers = land_documents(
+        stash(_path_uses(endpoint_fanout(spark, data_dir)).union(source_uses)),
+        stored_documents(_answer_documents(responses).union(source_documents)),
+        warehouse.path(STATISTICS_LANDING),
+    )
+
+    # Records without any leaf make a file, but no table.
+    names = headers.where(F.size("header") > 0).select(
+        F.col("name").alias("slug"), landing.output_path(["name"]).alias("output")
+    )
+    parts = landing.read_parts(spark, warehouse.versions(STATISTICS_LANDING).current().location)
+    tables = LandedTables(warehouse, ENDPOINT_SCHEMAS)
+    full_refresh_from_parts(tables, parts.join(stash(names), "output"))
+    return tables.describe().drop("column_no").withColumnRenamed("slug", "name")
+
+
+def enrolment_gold(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the pupils that the statistics API reports, by state, network, year and stage."""
+    table = enrolment(
+        endpoint_fanout(spark, data_dir),
+        answers(read_table(spark, data_dir, "endpoint_responses")),
+        read_table(spark, data_dir, "federal_states"),
+        read_table(spark, data_dir, "municipalities"),
+    )
+    return (warehouse or Warehouse.scratch(spark)).publish(ENROLMENT, table)
+
+
+def _path_uses(requests: DataFrame) -> DataFrame:
+    document = F.concat(F.lit("path "), "path")
+    named = requests.where(F.col("name") != "")
+    return named.select("name", document.alias("position"), document.alias("document")).distinct()
+
+
+def _answer_documents(responses: DataFrame) -> DataFrame:
+    document = F.concat(F.lit("path "), "path").alias("document")
+    return answers(responses).select(document, "bytes", "records")
+
+
+def _chosen_sources(
+    spark: SparkSession, data_dir: str, fallback_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Give the uses and the documents of the sources. A shared download is parsed once."""
+    sources = read_table(spark, data_dir, "endpoint_sources").where(F.col("name") != "")
+    contents = fallbacks = payloads = read_table(spark, data_dir, "file_payloads")
+    if fallback_dir:
+        fallbacks = fallback_files(sources, fallback_dir)
+        contents = payloads.union(fallbacks)
+    chosen = stash(choose_origins(sources, payloads, fallbacks).where(F.isnotnull("payload_id")))
+
+    document = F.concat(F.lit("payload "), "payload_id").alias("document")
+    records = flat_records(charsets.decode(F.col("content"), F.lit("utf-8")))
+    needed = contents.join(chosen.select("payload_id").distinct(), "payload_id")
+    return (
+        chosen.select("name", F.concat(F.lit("source "), "source_id"), document),
+        needed.select(document, F.zeroifnull(F.length("content")), records),
+    )

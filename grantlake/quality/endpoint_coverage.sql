@@ -1,9 +1,7 @@
--- uses: endpoint_fanout
-SELECT uf, rede, count(*) AS requests, count(*) - count(response_id) AS unanswered,
-  count(response_id) FILTER (coalesce(status, 400) >= 400) AS errors,
-  count(*) FILTER (status < 400) / count(*) AS coverage
-FROM (SELECT DISTINCT uf, rede, path FROM endpoint_fanout WHERE NOT unresolved)
-LEFT JOIN (
-  SELECT DISTINCT ON (path) * FROM endpoint_responses ORDER BY fetched_at DESC, response_id DESC
-) USING (path)
+-- uses: endpoint_fanout, latest_answers
+SELECT uf, rede, count(*) AS requests, count(*) FILTER (unresolved) AS unresolved,
+  count(*) - count(response_id) AS unanswered, count(response_id) - count(records) AS errors,
+  count(records) / count(*) AS coverage
+FROM (SELECT DISTINCT uf, rede, path, unresolved FROM endpoint_fanout)
+LEFT JOIN latest_answers USING (path)
 GROUP BY uf, rede

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from grantlake.functions.http import host, is_error, is_web_url
 from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import previous, scan_in_order
-from grantlake.operators.rows import latest_per_key, with_computed
+from grantlake.operators.rows import with_computed
 from grantlake.session import materialize, stash
 from grantlake.sources.catalogs import ACTIVE_FIELD, TEXT_FIELDS, listings
-from grantlake.sources.endpoints import endpoint_fanout
+from grantlake.sources.endpoints import answers, endpoint_fanout
 from grantlake.sources.envelopes import ACCEPTED
 from grantlake.sources.payloads import checksum, classified, latest_payloads
 from grantlake.sources.tables import read_table
@@ -83,17 +83,20 @@ def identical_downloads(payloads: DataFrame) -> DataFrame:
 
 
 def regional_coverage(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Tell for each state and network how the latest tries of its resolved paths went."""
-    latest = latest_per_key(responses, ["path"], "fetched_at", "response_id")
-    outcomes = latest.select("path", is_error(F.col("status")).alias("failed"))
+    """Tell for each state and network how the latest tries of its paths went.
+
+    An answer is an error whenever an extraction would reject it. ``unresolved`` counts the requests
+    whose path still has a placeholder, however they went.
+    """
+    outcomes = answers(responses).select("path", F.isnull("records").alias("failed"))
     return (
-        requests.where(~F.col("unresolved"))
-        .select("path", "uf", "rede")
+        requests.select("path", "uf", "rede", "unresolved")
         .distinct()
         .join(outcomes, "path", "left")
         .groupBy("uf", "rede")
         .agg(
             F.count("*").alias("requests"),
+            F.count_if("unresolved").alias("unresolved"),
             F.count_if(F.isnull("failed")).alias("unanswered"),
             F.count_if("failed").alias("errors"),
             (F.count_if(~F.col("failed")) / F.count("*")).alias("coverage"),

@@ -9,7 +9,8 @@ from grantlake.operators.joins import lookup_all
 from grantlake.operators.rows import latest_per_key
 from grantlake.session import shuffle_partitions
 from grantlake.sources.payloads import classified, latest_payloads
-from grantlake.sources.tables import read_table
+from grantlake.sources.tables import conform, read_table
+from grantlake.storage import Folder
 
 # The school networks that fill the {rede} placeholder.
 NETWORKS = ("municipal", "estadual", "federal", "publica")
@@ -51,16 +52,37 @@ def answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def choose_origins(sources: DataFrame, payloads: DataFrame) -> DataFrame:
+def fallback_files(sources: DataFrame, folder: str) -> DataFrame:
+    """Read the files under ``folder`` that sources name as their fallback, as if downloaded."""
+    spark = sources.sparkSession
+    root = Folder(spark, folder).qualified_path()
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    path = F.concat(F.lit(f"{root}/"), F.regexp_replace("fallback_path", r"\A(\.?/)+", ""))
+    named = sources.select(F.col("fallback_path").alias("url"), path.alias("path")).distinct()
+    # Negative ids stay apart from those of recorded downloads.
+    download = {
+        "payload_id": F.xxhash64("url").bitwiseOR(-(2**63)),
+        "fetched_at": F.col("modificationTime"),
+        "status": F.lit(200),
+        "content_type": F.lit(None),
+        "encoding": F.lit(None),
+    }
+    return conform(files.join(named, "path").withColumns(download), "file_payloads")
+
+
+def choose_origins(sources: DataFrame, payloads: DataFrame, fallbacks: DataFrame) -> DataFrame:
     """Pick each stored source's URL if its latest download is usable, else its fallback file."""
-    working = (
-        latest_payloads(classified(payloads).drop("content"))
-        .where(F.col("usable") & (F.col("url") != ""))
-        .select("url", F.struct(F.col("url").alias("location"), "payload_id", "size_bytes"))
-    )
-    choices = {"primary": "list_url", "fallback": "fallback_path"}
+
+    def working(downloads: DataFrame) -> DataFrame:
+        return (
+            latest_payloads(classified(downloads).drop("content"))
+            .where(F.col("usable") & (F.col("url") != ""))
+            .select("url", F.struct(F.col("url").alias("location"), "payload_id", "size_bytes"))
+        )
+
+    choices = {"primary": ("list_url", payloads), "fallback": ("fallback_path", fallbacks)}
     resolved = lookup_all(
-        sources, [(working.toDF(column, origin), [column]) for origin, column in choices.items()]
+        sources, [(working(rows).toDF(key, name), [key]) for name, (key, rows) in choices.items()]
     )
     origin = F.coalesce(*(F.when(F.isnotnull(name), name) for name in choices), F.lit("none"))
     return resolved.withColumn("chosen", F.coalesce(*choices)).select(
@@ -76,10 +98,8 @@ def endpoint_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell where each configured endpoint's content comes from, if from anywhere."""
-    return choose_origins(
-        read_table(spark, data_dir, "endpoint_sources"),
-        read_table(spark, data_dir, "file_payloads"),
-    )
+    payloads = read_table(spark, data_dir, "file_payloads")
+    return choose_origins(read_table(spark, data_dir, "endpoint_sources"), payloads, payloads)
 
 
 def _places(states: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -1,21 +1,32 @@
 """Loading and comparing landed files, against versions that take one file at a time."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from grantlake.crosscheck import duckdb_sql
 from grantlake.models.bronze import TYPES
-from grantlake.plans import load
+from grantlake.plans import load, statistics
 from grantlake.quality import landed_files
+from grantlake.sinks.landed_tables import LandedTables, sql_names, warehouse_sql
 from grantlake.sinks.landing import folder_name
+from grantlake.sinks.versions import VersionedFolder
 from grantlake.sources.landed import read_landed_folder
-from tests.support import plain_portal
+from tests.support import plain_files, plain_portal
 from tests.support.plain_files import PADDING, csv_records, csv_table, grouped, is_missing
-from tests.support.tables import assert_rows, frame, moment, read_rows, tuples
+from tests.support.tables import (
+    assert_rows,
+    frame,
+    moment,
+    read_rows,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 FORMS = {
     "integer": r"[+-]?\d+",
@@ -32,6 +43,16 @@ def versions(data_dir):
     return grouped(read_rows(data_dir, "landed_files"), "slug", "written_at", "file_id")
 
 
+@pytest.fixture
+def tables(warehouse):
+    return LandedTables(warehouse)
+
+
+def landed(spark, **contents):
+    files = [(n, slug, moment(), text) for n, (slug, text) in enumerate(contents.items())]
+    return frame(spark, "landed_files", files)
+
+
 def fits(value, data_type):
     if not re.fullmatch(FORMS[data_type], value, re.ASCII):
         return False
@@ -83,12 +104,89 @@ def test_portal_bronze_load(spark, data_dir):
     assert_rows(load.portal_bronze_load(spark, data_dir), column_descriptions(tables))
 
 
-def test_a_table_in_parts_takes_the_types_that_fit_them_all(spark, warehouse):
+def test_a_table_in_parts_takes_the_types_that_fit_them_all(spark, tables):
     texts = ["a,b,c\n1,1,\n", "a,b,c\n2.5,true,\n", "a,b,c\n,,2020-01-31\n"]
     parts = frame(spark, "landed_files", [(n, "t", moment(), text) for n, text in enumerate(texts)])
-    load.full_refresh_from_parts(warehouse, parts)
+    load.full_refresh_from_parts(tables, parts.withColumn("part", -F.col("file_id")))
     expected = [(1.0, "1", None), (2.5, "true", None), (None, None, date(2020, 1, 31))]
-    assert_rows(load.read_loaded(warehouse, "t"), expected)
+    assert_rows(tables.table("t"), expected)
+    numbers = tables.cells().where("column_no = 1").select("row_no", "number_value")
+    assert_rows(numbers, [(1, None), (2, 2.5), (3, 1.0)])
+
+
+def test_bronze_seed_tables(spark, data_dir, versions):
+    readers = (int, float, date.fromisoformat, datetime.fromisoformat, lambda v: v.lower() == "true")
+    expected = []
+    for slug, files in versions.items():
+        header, rows = csv_table(files[-1]["content"])
+        for at, name in enumerate(header):
+            kind = inferred_type(values(rows, at))
+            for number, row in enumerate(rows, 1):
+                typed = dict.fromkeys(TYPES)
+                if not is_missing(cell := row[at]):
+                    read = dict(zip(TYPES, readers)).get(kind)
+                    typed[kind] = read(cell.strip(PADDING)) if read else cell
+                expected.append((slug, number, at + 1, name, kind, *typed.values()))
+    assert_rows(load.bronze_seed_tables(spark, data_dir), expected)
+
+
+def test_a_large_file_is_typed_and_numbered_across_its_chunks(spark, tables):
+    lines = [f"{n},{n}" + ",too long" * (n % 1000 == 1) for n in range(7000)]
+    load.full_refresh(tables, landed(spark, big="\n".join(["a,b", *lines, "7000,x"])))
+    assert tables.table("big").dtypes == [("a", "bigint"), ("b", "string")]
+    numbers = tables.cells().where("column_no = 1").select("row_no", "integer_value")
+    assert_rows(numbers, list(enumerate((n for n in range(7001) if n % 1000 != 1), 1)))
+
+
+def test_sql_reads_each_slug_by_its_own_name_and_columns(spark, warehouse, tables):
+    odd = "it's ${a}\\🎓"
+    files = {"my-file": "n,N,,a.b`c\n1,x,true,2.5\n", "a_b": "n\n", "a-b": "n\n3\n", odd: "n\n4\n"}
+    load.full_refresh(tables, landed(spark, **files))
+    names = dict(tuples(sql_names(warehouse).select("slug", "sql_name")))
+    assert (names["my-file"], names["a_b"], len(set(names.values()))) == ("my_file", "a_b", 4)
+
+    def select(slug):
+        return warehouse_sql(warehouse, f"SELECT * FROM {warehouse.prefix}bronze.{names[slug]}")
+
+    assert select("my-file").columns == ["n", "N_2", "_3", "a.b`c"]
+    assert [tuples(select(slug)) for slug in files] == [[(1, "x", True, 2.5)], [], [(3,)], [(4,)]]
+    load.full_refresh(tables, landed(spark, **{"my-file": "day\n2020-01-31\n"}))
+    assert_rows(select("my-file"), [(date(2020, 1, 31),)])
+
+
+def test_a_reload_switches_in_one_commit_and_leaves_other_files_alone(spark, tables, monkeypatch):
+    load.full_refresh(tables, landed(spark, kept="a\n1\n", changed="a\n2\n"))
+    files, commit, commits = tables.table("kept").inputFiles(), VersionedFolder.commit, []
+    monkeypatch.setattr(VersionedFolder, "commit", lambda *given: commits.append(commit(*given)))
+    load.reload(tables, landed(spark, changed="a\n3\n"))
+    assert (len(commits), tables.table("kept").inputFiles()) == (1, files)
+    assert_rows(tables.cells().select("slug", "integer_value"), [("kept", 1), ("changed", 3)])
+    assert_rows(tables.describe().select("slug", "numeric_sum"), [("kept", 1.0), ("changed", 3.0)])
+
+
+def test_endpoint_refresh(spark, data_dir):
+    contents = {row["payload_id"]: row["content"] for row in read_rows(data_dir, "file_payloads")}
+    documents = [(name, body) for (name, _), body in plain_portal.endpoint_bodies(data_dir).items()]
+    for source in run_sql(duckdb_sql("endpoint_fallback"), data_dir).to_pylist():
+        if source["name"] and source["payload_id"] is not None:
+            documents.append((source["name"], plain_files.decode(contents[source["payload_id"]], "utf-8")))
+    records = defaultdict(list)
+    for name, text in documents:
+        records[name] += plain_files.json_records(text) or []
+    described = column_descriptions({name: plain_files.record_table(own) for name, own in records.items()})
+    assert_rows(statistics.endpoint_refresh(spark, data_dir), [(row[0], *row[2:]) for row in described])
+
+
+def test_fallbacks_are_read_from_real_files(spark, tmp_path):
+    (tmp_path / "local files" / "mock").mkdir(parents=True)
+    (tmp_path / "local files" / "mock" / "a é.json").write_text('[{"n": 1}, {"n": 2}]')
+    data = write_tables(
+        tmp_path / "data",
+        endpoint_sources=[(1, "A", "dead", "./mock/a é.json"), (2, "A", "live", "mock/a é.json"), (3, "B", None, "live")],
+        file_payloads=[(1, "live", moment(), 200, None, None, b'{"n": 10}')],
+    )
+    described = statistics.endpoint_refresh(spark, data, fallback_dir=str(tmp_path / "local files"))
+    assert_rows(described, [("A", "n", "integer", 3, 0, 13.0)])
 
 
 def test_bronze_reload(spark, data_dir, versions, warehouse):
@@ -111,30 +209,30 @@ def test_bronze_reload(spark, data_dir, versions, warehouse):
             expected.append((file["file_id"], slug, outcome, len(rows), sizes[slug]))
 
     assert_rows(load.bronze_reload(spark, data_dir, warehouse), expected)
-    stored = warehouse.read(load.LANDED_ROWS).groupBy("slug").count()
+    stored = LandedTables(warehouse).cells().where("column_no = 1").groupBy("slug").count()
     assert_rows(stored, [(slug, size) for slug, size in sizes.items() if size])
 
 
-def test_a_reload_keeps_the_schemas_of_an_earlier_load(spark, warehouse, tmp_path):
+def test_a_reload_keeps_the_schemas_of_an_earlier_load(spark, tables, tmp_path):
     (tmp_path / "schools.csv").write_text("code,opened,public\n007,2020-02-29,TRUE\n")
     (tmp_path / "towns.csv").write_text("\ufeffcode,area\n1,2.5\n", encoding="utf-8")
-    load.full_refresh(warehouse, read_landed_folder(spark, str(tmp_path)))
+    load.full_refresh(tables, read_landed_folder(spark, str(tmp_path)))
 
     later = [
         (1, "schools", moment(), "opened,code\n2021-01-01, 8\n"),
         (2, "towns", moment(), "code,area\n1.5,2\n2,3\n"),
         (3, "new", moment(), "name\nNA\n"),
     ]
-    outcomes = load.reload(warehouse, frame(spark, "landed_files", later))
+    outcomes = load.reload(tables, frame(spark, "landed_files", later))
 
     assert_rows(
         outcomes.select("slug", "outcome", "table_rows"),
         [("schools", "reloaded", 1), ("towns", "bad_value", 1), ("new", "created", 1)],
     )
-    schools = load.read_loaded(warehouse, "schools")
+    schools = tables.table("schools")
     assert schools.dtypes == [("code", "bigint"), ("opened", "date"), ("public", "boolean")]
     assert_rows(schools, [(8, date(2021, 1, 1), None)])
-    assert_rows(load.read_loaded(warehouse, "towns").select("code", "area"), [(1, 2.5)])
+    assert_rows(tables.table("towns").select("code", "area"), [(1, 2.5)])
 
 
 def test_landed_schema_drift(spark, data_dir, versions):
