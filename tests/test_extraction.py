@@ -1,14 +1,14 @@
 """The parallel extraction gives what a reader working through the portal step by step gives."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from grantlake.crosscheck import duckdb_sql
-from grantlake.functions.json_records import flat_records
-from grantlake.operators.records import with_headers
-from grantlake.plans import extract, refresh, statistics
+from grantlake.plans import extract, recrawl, refresh, report, seeds, statistics
 from grantlake.sinks import landing
 from grantlake.sinks.csv_files import read_csv
 from grantlake.sinks.versions import VersionedFolder
@@ -40,17 +40,25 @@ def current_folder(spark, path):
 
 
 def landed_parts(folder):
-    return [plain_files.csv_table(part.read_bytes().decode()) for part in folder.glob("part-*")]
+    parts = sorted(Path(str(folder).removeprefix("file:")).glob("part-*"))
+    return [plain_files.csv_table(part.read_bytes().decode()) for part in parts]
 
 
 def assert_landed(folder, header, rows):
-    """Every part has the header and keeps the order of its rows, and together they hold all."""
+    """Every part has the header, and in name order they hold all rows in order."""
     parts = landed_parts(folder)
-    assert {tuple(names) for names, _ in parts} == {tuple(header)}
-    assert sorted(row for _, part in parts for row in part) == sorted(rows)
-    for _, part in parts:
-        remaining = iter(rows)
-        assert all(row in remaining for row in part)
+    assert {tuple(names) for names, _ in parts} == {tuple(header or [""])}
+    written = [[cell or "" for cell in row or [""]] for row in rows]
+    assert [row for _, part in parts for row in part] == written
+
+
+def envelope(**result):
+    return json.dumps({"success": True, "result": result})
+
+
+def listing(response_id, *names, minute=0):
+    resources = [{"id": name, "datastore_active": True} for name in names]
+    return (response_id, "d", moment(minute), 200, envelope(resources=resources))
 
 
 def test_union_pages(spark, data_dir):
@@ -76,9 +84,57 @@ def test_landed_files_hold_every_cell(spark, data_dir, refreshed):
     assert len(list(files.glob("*/*/*"))) == len(tables)
     for dataset, slug, dataset_folder, slug_folder in tuples(folders):
         (folder,) = files.glob(f"*/slug={slug_folder}/dataset={dataset_folder}")
-        header, rows = tables[dataset, slug]
-        written = [[cell or "" for cell in row or [""]] for row in rows]
-        assert_landed(folder, header or [""], written)
+        assert_landed(folder, *tables[dataset, slug])
+
+
+def test_the_dry_run_foresees_every_outcome(spark, data_dir):
+    planned = extract.source_fallback(spark, data_dir).select(*extract.OUTCOME_COLUMNS)
+    assert_rows(planned, plain_portal.extract(data_dir)[0])
+
+
+def test_seed_files_hold_every_cell_in_source_order(spark, data_dir):
+    expected = [
+        (*output, number, name, cell)
+        for output, (header, rows) in plain_portal.extract(data_dir)[1].items()
+        for number, row in enumerate(rows, 1)
+        for name, cell in zip(header, row)
+        if cell
+    ]
+    assert_rows(seeds.portal_seed_files(spark, data_dir), expected)
+
+
+def test_each_run_of_a_recrawl_sees_only_its_own_answers(spark, data_dir, warehouse):
+    pages, payloads = read_rows(data_dir, "datastore_pages"), read_rows(data_dir, "file_payloads")
+    responses = read_rows(data_dir, "catalog_responses")
+    expected, contents = {}, {}
+    for runs in plain_files.grouped(responses, "dataset_id", "fetched_at", "response_id").values():
+        for run, end in zip(runs, [later["fetched_at"] for later in runs[1:]] + [datetime.max]):
+            seen = ([a for a in log if run["fetched_at"] <= a["fetched_at"] < end] for log in (pages, payloads))
+            outcomes, tables = plain_portal.extract_answers([run], *seen)
+            contents |= tables
+            for dataset, _, slug, outcome, row_count, written in outcomes:
+                if written:
+                    expected[dataset, slug] = run["response_id"], outcome, row_count, run != runs[-1]
+
+    listed = recrawl.portal_recrawl(spark, data_dir, warehouse)
+    assert_rows(listed, [(*file, *facts) for file, facts in expected.items()])
+    for file in recrawl.landed_files(spark, warehouse.path(recrawl.RECRAWL_LANDING)).collect():
+        assert_landed(file.path, *contents[file.dataset_id, file.slug])
+
+
+def test_a_later_recrawl_replaces_what_it_obtains_and_keeps_the_rest(spark, warehouse, tmp_path):
+    def crawl(number, *names):
+        body = envelope(records=[{"crawl": number}] * number, total=number)
+        tables = {
+            "catalog_responses": [listing(number, *names, minute=number)],
+            "datastore_pages": [(n, name, 0, moment(number), 200, body) for n, name in enumerate(names)],
+        }
+        return recrawl.portal_recrawl(spark, write_tables(tmp_path / str(number), **tables), warehouse)
+
+    crawl(1, "a", "b")
+    expected = [("d", "a", 1, "datastore", 1, True), ("d", "b", 3, "datastore", 3, False)]
+    assert_rows(crawl(3, "b"), expected)
+    assert_rows(crawl(2, "b"), expected)
 
 
 def test_unlisted_datasets_are_reported(spark, data_dir, refreshed):
@@ -93,26 +149,46 @@ def test_refresh_builds_the_star_from_complete_datasets(data_dir, refreshed, tmp
     outcomes, tables = plain_portal.extract(data_dir)
     failed = {dataset for dataset, _, _, outcome, *_ in outcomes if outcome == "failed"}
     awards = [
-        [row[header.index(name)] for name in AWARD_COLUMNS]
+        [None if plain_files.is_missing(c := row[header.index(name)]) else c for name in AWARD_COLUMNS]
         for (dataset, slug), (header, rows) in tables.items()
         if slug == refresh.AWARDS_SLUG and dataset not in failed and {*AWARD_COLUMNS} <= {*header}
         for row in rows
     ]
-    sizes = run_sql(duckdb_sql("warehouse_build"), write_tables(tmp_path, award_records=awards))
+    landed = write_tables(tmp_path, award_records=awards)
+    sizes = run_sql(duckdb_sql("warehouse_build"), landed)
     assert_rows(refreshed[1], tuples(sizes.select(["relation", "row_count"])))
-
-
-def test_a_large_source_lands_in_parts_that_each_have_the_header(spark, tmp_path):
-    bodies = [("big", n, f'[{{"n": {n}, "{"ab"[n // 50]}": "x"}}]', 30) for n in range(100)]
-    batches = frame(spark, "source string, position int, body string, bytes int", bodies)
-    batches = with_headers(batches.withColumn("records", flat_records("body")))
-    landing.write_parts(landing.csv_parts(batches, part_bytes=500), f"{tmp_path}/out", ["source"])
-
-    parts = landed_parts(tmp_path / "out" / "source=big")
-    assert len(parts) >= 7 and max(len(rows) for _, rows in parts) * 30 <= 500
-    assert all(header == ["n", "a", "b"] for header, _ in parts)
-    assert sorted(int(row[0]) for _, rows in parts for row in rows) == list(range(100))
-    assert read_csv(spark, f"{tmp_path}/out/source=big").where("b = 'x'").count() == 50
+    totals = report.run_report(refreshed[0], "star_report")
+    assert_matches_sql(totals, duckdb_sql("star_report"), landed)
+
+
+def test_awards_on_a_huge_page_reach_gold(spark, tmp_path):
+    award = dict.fromkeys(AWARD_COLUMNS) | {"valortotalprevisto": 5, "observacao": "x" * 21_000_000}
+    page = (1, refresh.AWARDS_SLUG, 0, moment(), 200, envelope(records=[award], total=1))
+    catalog = listing(1, refresh.AWARDS_SLUG)
+    data = write_tables(tmp_path, catalog_responses=[catalog], datastore_pages=[page])
+    assert_rows(report.portal_warehouse_report(spark, data), [(None, None, None, 1, 0, 5.0)])
+
+
+def test_a_large_source_lands_in_the_same_parts_whatever_the_parallelism(spark, partitions, tmp_path):
+    bodies = [envelope(records=[{"n": n, "ab"[n // 50]: "x"}], total=100) for n in range(100)]
+    portal = (
+        frame(spark, "catalog_responses", [listing(1, "big")]),
+        frame(spark, "datastore_pages", [(-n, "big", n, moment(), 200, b) for n, b in enumerate(bodies)]),
+        frame(spark, "file_payloads", []),
+    )
+    folder, deliveries = f"{tmp_path}/current/dataset=d/slug=big.csv", []
+    for tasks in (3, 40):
+        partitions(tasks)
+        delivery = seeds.deliver_seeds(*portal, str(tmp_path), part_bytes=1000)
+        assert_rows(delivery, [("d", "big", 100, folder)])
+        deliveries.append(landed_parts(folder))
+
+    assert deliveries[0] == deliveries[1] and len(deliveries[0]) >= 7
+    assert max(len(rows) for _, rows in deliveries[0]) * len(bodies[0]) <= 1000
+    assert_landed(folder, ["n", "a", "b"], [[str(n), "x" * (n < 50), "x" * (n >= 50)] for n in range(100)])
+    assert read_csv(spark, folder).where("b = 'x'").count() == 50
+    numbers = seeds.delivered_cells(delivery, str(tmp_path)).where("column_name = 'n'")
+    assert_rows(numbers.select("row_no", "cell"), [(n + 1, str(n)) for n in range(100)])
 
 
 def test_endpoint_outputs_are_replaced_on_a_rerun(spark, tmp_path):
@@ -142,5 +218,8 @@ def test_envelopes_follow_the_json_standard(spark):
         '{"success": true, "result": {},}': "bad_json",
         '{"success": true, "result": {}}]': "bad_json",
     }
+    for value in ("[" * 20_000 + "]" * 20_000, "9" * 5000, f'{{"{"k" * 60_000}": 1}}'):
+        cases[f'{{"success": true, "result": {{"a": {value}}}}}'] = "accepted"
+        cases[f'{{"success": true, "result": {{"a": {value},}}}}'] = "bad_json"
     responses = frame(spark, "case string, body string, status int", [(c, c, 200) for c in cases])
     assert_rows(envelopes.open_envelopes(responses).select("case", "verdict"), cases.items())
