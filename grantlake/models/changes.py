@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.models.silver import typed_awards, with_failed_columns
-from grantlake.operators.joins import lookup
+from grantlake.operators.joins import without_keys
 from grantlake.operators.ordered import following, previous, scan_in_order, total_before
 from grantlake.operators.rows import latest_per_key
-from grantlake.session import stash
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -33,15 +32,15 @@ def rejected_changes(changes: DataFrame) -> DataFrame:
     return checked.where(F.size(failed) > 0).distinct()
 
 
-def merged(silver: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply `typed_changes` to a stored silver table. Applying them again changes nothing.
+def winning(changes: DataFrame) -> DataFrame:
+    """Keep each id's last of some `typed_changes`."""
+    return latest_per_key(changes, ["id"], *CHANGE_ORDER)
 
-    An id's last change replaces all its rows by one, or by none if it is a withdrawal.
-    """
-    winners = stash(latest_per_key(changes, ["id"], *CHANGE_ORDER))
-    marked = lookup(silver, winners.select("id", "change_id"), ["id"])
-    untouched = marked.where(F.isnull("change_id")).select(silver.columns)
-    return untouched.union(winners.where(~F.col("withdrawn")).select(silver.columns))
+
+def merged(silver: DataFrame, winners: DataFrame) -> DataFrame:
+    """Let each `winning` change replace all its id's rows by one, or by none if it withdraws."""
+    new_rows = winners.where(~F.col("withdrawn")).select(silver.columns)
+    return without_keys(silver, winners.select("id")).union(new_rows)
 
 
 def history(changes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The gold layer: a fact of awards with holder, institution and calendar dimensions."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from grantlake.functions.text import dictionary_key, title_case
 from grantlake.models.silver import read_silver
 from grantlake.operators.joins import lookup_all
 from grantlake.operators.rows import first_per_key
-from grantlake.session import stash
 
 FACT_COLUMNS = ("id", "ano", "id_bolsa", "valortotalprevisto", "data_disponibilizacao")
 
@@ -98,17 +98,18 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Star:
-    """The fact and its three dimensions."""
+    """The fact and its three dimensions, which are ``derived`` if they come from it unstored."""
 
     fact: DataFrame
     holders: DataFrame
     institutions: DataFrame
     calendar: DataFrame
+    derived: bool = False
 
     @classmethod
     def of(cls, silver: DataFrame) -> "Star":
         """Derive the star from a stored silver table, without storing it in turn."""
-        return cls(fact(silver), holders(silver), institutions(silver), calendar(silver))
+        return cls(fact(silver), holders(silver), institutions(silver), calendar(silver), True)
 
     def joined(self) -> DataFrame:
         """Give every fact row once, with all its dimensions' columns.
@@ -116,18 +117,35 @@ class Star:
         The calendar's year is ``calendar_year``. ``has_holder``, ``has_institution`` and
         ``has_day`` are true where the dimension has the row's key, and null elsewhere.
         """
-        days = self.calendar.withColumnsRenamed(
-            {"data": "data_disponibilizacao", "ano": "calendar_year"}
-        )
         # The widest dimension comes late, so that its text passes through one shuffle only.
         dimensions = [
             (self.holders.withColumn("has_holder", F.lit(True)), ["id_bolsa"]),
             (self.institutions.withColumn("has_institution", F.lit(True)), ["id"]),
-            (days.withColumn("has_day", F.lit(True)), ["data_disponibilizacao"]),
         ]
-        return lookup_all(self.fact, dimensions)
+        if self.derived:
+            # Such a calendar has every release date, so its columns are computed and not joined.
+            day = F.col("data_disponibilizacao")
+            described = {**calendar_attributes(day), "has_day": F.lit(True)}
+            described["calendar_year"] = described.pop("ano")
+            known = {name: F.when(day.isNotNull(), value) for name, value in described.items()}
+            return lookup_all(self.fact, dimensions).withColumns(known)
+        days = self.calendar.withColumn("has_day", F.lit(True)).withColumnsRenamed(
+            {"data": "data_disponibilizacao", "ano": "calendar_year"}
+        )
+        return lookup_all(self.fact, [*dimensions, (days, ["data_disponibilizacao"])])
+
+    def stacked(self) -> DataFrame:
+        """Give all rows of all four tables, by ``relation``, with only the calendar's day and year."""
+        tables = {
+            "fato_bolsa": self.fact,
+            "bolsistas": self.holders,
+            "instituicoes": self.institutions,
+            "calendario": self.calendar.select("data", "ano"),
+        }
+        named = (rows.select(F.lit(name).alias("relation"), "*") for name, rows in tables.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """Derive the star from a data folder's awards, typing them only once."""
-    return Star.of(stash(read_silver(spark, data_dir, spread=True)))
+    """Derive the star from a data folder's awards. Each table reads only its own columns."""
+    return Star.of(read_silver(spark, data_dir, spread=True))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.models import bronze, gold, silver
+from grantlake.models import bronze, changes, gold, silver
 from grantlake.sinks.csv_files import read_csv, write_csv
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources.tables import read_table
@@ -16,6 +16,7 @@ BRONZE = "bronze.bolsas_concedidas"
 RAW = "raw.bolsas_concedidas"
 SILVER = "silver.bolsas_concedidas"
 QUARANTINE = "silver.rejected_awards"
+APPLIED_CHANGES = "silver.applied_changes"
 FACT = "gold.fato_bolsa"
 HOLDERS = "gold.bolsistas"
 INSTITUTIONS = "gold.instituicoes"
@@ -79,13 +80,17 @@ def publish_silver(
 ) -> DataFrame:
     """Replace silver by the well-formed rows of ``raw``, and its quarantine by the others.
 
-    If ``strict``, one bad row raises `MalformedAwards` instead, before anything is written.
+    Changes that were applied to the warehouse stay applied. If ``strict``, one bad row raises
+    `MalformedAwards` instead, before anything is written.
     """
     rejected = silver.rejected_awards(raw)
     if strict:
         _refuse_any(rejected)
         rejected = rejected.where(F.lit(False))
-    warehouse.publish_all({QUARANTINE: rejected, SILVER: silver.typed_awards(raw)}, run_id)
+    typed = silver.typed_awards(raw)
+    if warehouse.exists(APPLIED_CHANGES):
+        typed = changes.merged(typed, warehouse.read(APPLIED_CHANGES))
+    warehouse.publish_all({QUARANTINE: rejected, SILVER: typed}, run_id)
     return warehouse.read(SILVER)
 
 

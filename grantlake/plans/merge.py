@@ -1,9 +1,18 @@
-"""Applying a portal's change log to the warehouse, without extracting everything again."""
+"""Applying a portal's change log to the warehouse, without extracting everything again.
+
+Each id's winning change is remembered, withdrawals included. So batches may come in any order, or
+twice, and a later full build applies them again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantlake.models.changes import history, merged, rejected_changes, typed_changes
-from grantlake.plans.build import SILVER, silver_awards
+from grantlake.models import gold
+from grantlake.models.changes import history, merged, rejected_changes, typed_changes, winning
+from grantlake.operators.joins import with_keys, without_keys
+from grantlake.plans import build
+from grantlake.plans.build import APPLIED_CHANGES, CALENDAR, FACT, HOLDERS, INSTITUTIONS, SILVER
+from grantlake.session import stash
 from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources.tables import read_table
 
@@ -11,15 +20,30 @@ CHANGE_QUARANTINE = "silver.rejected_changes"
 HISTORY = "silver.award_history"
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Merge changes into stored silver, which stays as it was if the merge fails.
+def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply one batch of changes to stored silver, and to the gold star if there is one.
 
-    Pass all changes since the last full build: silver doesn't remember when a row was changed, so
-    a late change is only recognised as outdated beside the newer one.
+    Only the rows of the batch's ids, and of their old and new scholarships, are computed anew. The
+    others are copied. Nothing is published until all is written, and silver follows gold, so a
+    batch that failed at any point can be applied again.
     """
-    result = merged(warehouse.read(SILVER), typed_changes(changes))
-    warehouse.publish_all({CHANGE_QUARANTINE: rejected_changes(changes), SILVER: result})
-    return warehouse.read(SILVER)
+    batch, rejected = stash(winning(typed_changes(changes))), rejected_changes(changes)
+    ids, applied, winners = batch.select("id"), batch, batch
+    if warehouse.exists(APPLIED_CHANGES):
+        earlier = warehouse.read(APPLIED_CHANGES)
+        winners = stash(winning(batch.union(with_keys(earlier, ids))))
+        applied = without_keys(earlier, ids).union(winners)
+    if warehouse.exists(CHANGE_QUARANTINE):
+        refused = warehouse.read(CHANGE_QUARANTINE)
+        rejected = refused.union(rejected.join(refused, "change_id", "left_anti"))
+
+    silver = warehouse.read(SILVER)
+    new_rows = winners.where(~F.col("withdrawn")).select(silver.columns)
+    tables = {CHANGE_QUARANTINE: rejected}
+    if all(map(warehouse.exists, build.GOLD_MODELS)):
+        tables |= _updated_gold(build.stored_star(warehouse), silver, batch, new_rows)
+    tables |= {SILVER: merged(silver, winners), APPLIED_CHANGES: applied}
+    warehouse.publish_all(tables)
 
 
 def awards_merge(
@@ -28,8 +52,24 @@ def awards_merge(
     """Bring silver up to date with the change log, building it first if there is none."""
     warehouse = warehouse or Warehouse.scratch(spark)
     if not warehouse.exists(SILVER):
-        silver_awards(spark, data_dir, warehouse)
-    return merge_changes(warehouse, read_table(spark, data_dir, "award_changes"))
+        build.silver_awards(spark, data_dir, warehouse)
+    apply_changes(warehouse, read_table(spark, data_dir, "award_changes"))
+    return warehouse.read(SILVER)
+
+
+def incremental_gold(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
+) -> DataFrame:
+    """Apply the change log to the gold star in batches, and return all rows of its four tables."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.exists(SILVER):
+        build.silver_awards(spark, data_dir, warehouse)
+    if not all(map(warehouse.exists, build.GOLD_MODELS)):
+        build.build(warehouse, ["gold"])
+    changes = read_table(spark, data_dir, "award_changes")
+    for number in range(batches):
+        apply_changes(warehouse, changes.where(F.pmod("change_id", F.lit(batches)) == number))
+    return build.stored_star(warehouse).stacked()
 
 
 def award_history(
@@ -39,3 +79,20 @@ def award_history(
     warehouse = warehouse or Warehouse.scratch(spark)
     changes = typed_changes(read_table(spark, data_dir, "award_changes"))
     return warehouse.publish(HISTORY, history(changes))
+
+
+def _updated_gold(
+    star: gold.Star, silver: DataFrame, batch: DataFrame, new_rows: DataFrame
+) -> dict[str, DataFrame]:
+    """Give the star's tables once ``new_rows`` have replaced silver's rows of the batch's ids."""
+    ids = batch.select("id")
+    versions = with_keys(silver, ids).union(new_rows).union(batch.select(silver.columns))
+    scholarships = stash(versions.select("id_bolsa").dropna().distinct())
+    untouched = without_keys(silver, ids)
+    their_rows = without_keys(stash(with_keys(silver, scholarships)), ids).union(new_rows)
+    return {
+        HOLDERS: without_keys(star.holders, scholarships).union(gold.holders(their_rows)),
+        FACT: gold.clustered_fact(without_keys(star.fact, ids).union(gold.fact(new_rows))),
+        INSTITUTIONS: without_keys(star.institutions, ids).union(gold.institutions(new_rows)),
+        CALENDAR: gold.calendar(untouched.union(new_rows)),
+    }
