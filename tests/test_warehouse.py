@@ -143,7 +143,8 @@ def test_merging_twice_changes_nothing(spark, warehouse):
         (4, moment(), moment(), False, None, "NA"),
     ]
     for _ in range(2):
-        merged = merge.merge_changes(warehouse, frame(spark, "award_changes", changes * 2))
+        merge.apply_changes(warehouse, frame(spark, "award_changes", changes * 2))
+        merged = warehouse.read(build.SILVER)
         assert_rows(merged.select("id", "ano"), [("1", 2020), ("2", 2020), ("3", 2030)])
     rejected = warehouse.read(merge.CHANGE_QUARANTINE).select("change_id", "failed_columns")
     assert_rows(rejected, [(4, ["_id", "ano"])])
@@ -171,7 +172,8 @@ def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path):
 
 def test_database_tables_are_swapped_together_or_not_at_all(spark):
     columns = "name string, amount double, released date"
-    rows = [("", 0.1, date(1000, 1, 1)), (None, None, None), (" é🎓 " * 20_000, -1e11, None)]
+    rows = [("a7", 1.0, None), ("", 0.1, date(1000, 1, 1)), (None, None, None)]
+    rows.append((" é🎓 " * 20_000, -1e11, None))
     with embedded_database(spark) as database:
         database.replace_tables({"a": spark.range(5)})
         database.replace_tables({"a": frame(spark, columns, rows)})
@@ -179,4 +181,5 @@ def test_database_tables_are_swapped_together_or_not_at_all(spark):
             database.replace_tables({"a": spark.range(1), "b": failing(spark.range(100))})
 
         assert_rows(database.read("a"), rows)
+        assert spark.read.jdbc(database.url, "a").columns == ["name", "amount", "released"]
         assert not database.has("b")
