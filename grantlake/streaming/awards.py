@@ -1,7 +1,7 @@
 """Keeping silver, holders, monthly totals and changed facts current as rows arrive.
 
 Awards can be years late, so no job here has a watermark and none ever drops a row. Their state
-grows with the number of keys; on a cluster, keep it in RocksDB.
+grows with the number of keys, which is why `stream_table` puts it in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,6 @@
 """Running the streaming jobs over tables that are already stored, a portion at a time."""
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grantlake.session import partition_count, scratch_path, shuffle_partitions
 from grantlake.sinks.upserts import read_upserted
-from grantlake.sources.tables import read_table, stream_table, table_path
+from grantlake.sources.tables import read_table
 from grantlake.streaming import awards, extraction
-from grantlake.streaming.runner import await_all
+from grantlake.streaming.runner import await_all, stream_table
 
 StreamingJob = Callable[[DataFrame, str], list[StreamingQuery]]
 
@@ -22,27 +20,17 @@ def backfill(
 ) -> str:
     """Stream all rows of an input table through ``job``, and return the job's target folder.
 
-    A table of several files is streamed where it lies. A file source cannot split a file, so a
-    single one is handed over in portions instead, and the job stops and resumes between them.
+    The rows are cast to the table's types and handed over in portions, and the job stops and
+    resumes between them. It gets no more state stores than the table can keep busy.
     """
-    target = scratch_path(spark, "stream")
+    target, inbox = scratch_path(spark, "stream"), scratch_path(spark, "inbox")
     rows = read_table(spark, data_dir, table)
-
-    def work_through(stream: DataFrame) -> None:
-        with _state_sized_for(rows):
-            queries = job(stream, target)
-        await_all(queries)
-
-    if (files := len(rows.inputFiles())) > 1:
-        per_batch = math.ceil(files / batches)
-        work_through(stream_table(spark, table_path(data_dir, table), table, per_batch))
-        return target
-
-    inbox = scratch_path(spark, "inbox")
-    portion = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(batches))
+    useful = max(partition_count(rows), spark.sparkContext.defaultParallelism)
+    partitions = min(shuffle_partitions(spark), useful)
+    portion = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(batches))
     for number in range(batches):
         rows.where(portion == number).write.mode("append").parquet(inbox)
-        work_through(stream_table(spark, inbox, table))
+        await_all(job(stream_table(spark, inbox, table, partitions=partitions), target))
     return target
 
 
@@ -80,16 +68,3 @@ def stream_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the statistics API's answers into error rates per sliding hour."""
     target = backfill(spark, data_dir, "endpoint_responses", extraction.watch_errors)
     return read_upserted(spark, target)
-
-
-@contextmanager
-def _state_sized_for(table: DataFrame) -> Iterator[None]:
-    """Keep streams started here from opening hundreds of state stores for a small table."""
-    spark = table.sparkSession
-    configured = shuffle_partitions(spark)
-    needed = max(partition_count(table), spark.sparkContext.defaultParallelism)
-    spark.conf.set("spark.sql.shuffle.partitions", min(configured, needed))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", configured)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlake.functions.http import is_error
-from grantlake.operators.joins import lookup
 from grantlake.operators.ordered import greatest_before, scan_in_order
-from grantlake.session import materialize, stash
+from grantlake.session import materialize
 from grantlake.sinks.upserts import upsert
 from grantlake.sources.pages import PAGE_KEY, page_summaries
+from grantlake.streaming import ledger
 from grantlake.streaming.runner import for_each_batch, upsert_into
 
 OUTAGE_MIN_REQUESTS = 20
@@ -51,16 +51,14 @@ def track_pages(pages: DataFrame, target: str, interval: str | None = None) -> l
     """Keep `page_progress` current while pages arrive out of order, retried and repeated.
 
     Each body is parsed once, into a ledger of a few numbers per response. Only the resources that a
-    batch touches are measured again. A batch entered twice is harmless, like any repeated row.
+    batch touches are read and measured again. A batch entered twice is harmless.
     """
-    ledger = f"{target}/ledger"
+    path = f"{target}/ledger"
 
     def update(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch)
-        arrived.write.mode("append").parquet(ledger)
-        known = batch.sparkSession.read.schema(arrived.schema).parquet(ledger)
-        touched = arrived.select("resource_id", F.lit(True).alias("touched")).distinct()
-        affected = lookup(known, stash(touched), ["resource_id"]).where("touched")
+        arrived = materialize(batch.drop("names", "bytes"))
+        ledger.append(arrived, path, "resource_id")
+        affected = ledger.rows_of(arrived.select("resource_id"), path)
         upsert(page_progress(affected), target, ["resource_id"])
 
     return [for_each_batch(page_summaries(pages), target, update, interval)]

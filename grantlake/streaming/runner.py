@@ -7,10 +7,40 @@ through what has arrived and ends, which suits a scheduler.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from grantlake.session import session_with
 from grantlake.sinks.upserts import upsert
+from grantlake.sources.tables import SCHEMAS
+
+# State lives on the executors' disks, and each batch checkpoints only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_table(
+    spark: SparkSession,
+    inbox: str,
+    name: str,
+    files_per_batch: int = 1000,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Read the Parquet files that arrive in ``inbox`` as a stream of the named table's rows.
+
+    The stream has a session of its own, with that many shuffle ``partitions`` if they are given.
+    It keeps its state in RocksDB, unless ``spark`` has chosen a store.
+    """
+    chosen = spark.conf.getAll
+    settings = {setting: chosen.get(setting, value) for setting, value in _STATE_STORE.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    reader = session_with(spark, settings).readStream.schema(SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 def append_to(rows: DataFrame, target: str, interval: str | None) -> StreamingQuery:

@@ -5,13 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from grantlake.sinks.upserts import read_upserted
 from grantlake.sinks.versions import VersionedFolder
-from grantlake.sources.tables import SCHEMAS, stream_table, table_path
-from grantlake.streaming import awards, extraction
-from grantlake.streaming.backfill import stream_monthly_totals
-from grantlake.streaming.runner import await_all
+from grantlake.sources.tables import SCHEMAS, table_path
+from grantlake.streaming import awards, extraction, ledger
+from grantlake.streaming.backfill import backfill
+from grantlake.streaming.runner import await_all, stream_table
 from tests.support.tables import arrow_table, assert_rows, frame, moment
 
 
@@ -70,10 +71,46 @@ def test_ingest_stores_every_row_once(spark, replay):
     )
 
 
-def test_a_table_of_several_files_is_backfilled_where_it_lies(spark, tmp_path):
+def test_ingest_survives_a_crash_inside_a_batch(spark, tmp_path):
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
+    frame(spark, "award_records", [award(_id=str(n)) for n in range(40)]).write.parquet(inbox)
+    stream = stream_table(spark, inbox, "award_records")
+    crashing = stream.where(F.assert_true(F.col("_id") != "39", "made-up crash").isNull())
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        await_all(awards.ingest_silver(crashing, target))
+    await_all(awards.ingest_silver(stream, target))
+    assert_rows(awards.ingested_totals(spark, target), [("silver", 2020, 40, 200.0)])
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_backfill_casts_and_resumes_on_disk_state_whatever_its_files(spark, tmp_path, files):
     rows = frame(spark, "award_records", [award(_id=str(number % 7)) for number in range(40)])
-    rows.repartition(4).write.parquet(table_path(str(tmp_path), "award_records"))
-    assert_rows(stream_monthly_totals(spark, str(tmp_path)), [("2020-01", None, 7, 35.0)])
+    mistyped = rows.withColumn("_id", F.col("_id").cast("int")).repartition(files)
+    mistyped.write.parquet(table_path(str(tmp_path), "award_records"))
+    settings, started = spark.conf.getAll, []
+
+    def job(stream, target):
+        started.extend(awards.maintain_monthly_totals(stream, target))
+        return started[-1:]
+
+    target = backfill(spark, str(tmp_path), "award_records", job)
+    assert_rows(awards.monthly_totals(spark, target), [("2020-01", None, 7, 35.0)])
+    assert len(started) == 3 and spark.conf.getAll == settings
+    assert "rocksdbPutCount" in started[-1].lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_the_ledger_is_compacted_and_read_by_bucket(spark, tmp_path):
+    for batch in range(4):
+        rows = frame(spark, "key string, batch int", [(key, batch // 2) for key in "abcdefgh"])
+        ledger.append(rows, str(tmp_path), "key", buckets=4, compact_every=3)
+    assert len(VersionedFolder(spark, str(tmp_path)).live()) == 1
+
+    # Files without the key are corrupted on purpose, so that reading one would fail.
+    others = [f for f in tmp_path.rglob("*.parquet") if "a" not in pq.read_table(f)["key"].to_pylist()]
+    for file in others:
+        file.write_text("made-up damage")
+    found = ledger.rows_of(frame(spark, "key string", [("a",)]), str(tmp_path))
+    assert others and sorted(found.collect()) == [("a", 0), ("a", 1)]
 
 
 def test_a_smaller_name_replaces_a_holder(spark, replay):
