@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.jobs import BATCH_JOBS, STREAMING_JOBS
-from grantlake.plans import build, export, load, refresh
-from grantlake.plans.crawl import Crawler
+from grantlake.plans import build, export, load, merge, refresh, statistics
+from grantlake.plans.crawl import Crawler, crawl_portal
+from grantlake.plans.report import WAREHOUSE_REPORTS, run_report
 from grantlake.quality.star_keys import star_tests
 from grantlake.session import build_session, materialize
 from grantlake.sinks.csv_files import read_csv
 from grantlake.sinks.database import Database
+from grantlake.sinks.landed_tables import LandedTables, sql_names, warehouse_sql
 from grantlake.sinks.versions import NotPublished
 from grantlake.sinks.warehouse import Warehouse
+from grantlake.sources.crawls import Crawls
 from grantlake.sources.endpoints import endpoint_fanout
 from grantlake.sources.landed import read_landed_folder
-from grantlake.sources.tables import stream_table
+from grantlake.sources.tables import conform, read_table, table_path
 from grantlake.sources.web import Client
-from grantlake.streaming.runner import await_all
+from grantlake.storage import Folder
+from grantlake.streaming.runner import await_all, stream_table
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the input tables"},
@@ -34,6 +38,10 @@ _OPTIONS = {
 }
 
 
+class UsageError(ValueError):
+    """A command was given options that don't go together."""
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -44,26 +52,43 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.handler(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (build.MalformedAwards, NotPublished) as problem:
+    except (build.MalformedAwards, NotPublished, UsageError) as problem:
         log.error("%s", problem)
         return 1
 
 
 def _crawl(spark: SparkSession, options: Namespace) -> None:
-    """Fetch datasets' catalogs, record pages and files from a CKAN portal."""
-    crawler = Crawler(spark, options.data, Client(connections=options.connections))
+    """Fetch datasets' catalogs, record pages and files from a CKAN portal, or resume doing so."""
+    client = Client(connections=options.connections)
+    crawler = Crawler(spark, options.data, client, options.all_files)
     datasets = spark.tvf.explode(F.lit(options.datasets)).toDF("dataset_id")
-    catalogs = crawler.crawl_catalogs(datasets, options.api_url)
-    _show(crawler.crawl_resources(catalogs, options.api_url).groupBy("kind", "state").count())
+    report = crawl_portal(crawler, datasets, options.api_url, options.retry)
+    _show(report.groupBy("kind", "state").count())
 
 
 def _crawl_endpoints(spark: SparkSession, options: Namespace) -> None:
-    """Fetch the configured endpoints of a statistics API."""
+    """Fetch the configured endpoint templates and sources of a statistics API."""
+    if Crawls(spark, options.data).last_finished():
+        raise UsageError(f"{options.data} holds a portal's crawls; give the API a folder of its own")
     crawler = Crawler(spark, options.data, Client(connections=options.connections))
+    if Folder(spark, table_path(options.data, "endpoint_sources")).exists():
+        crawler.crawl_sources(read_table(spark, options.data, "endpoint_sources"))
     responses = crawler.crawl_endpoints(endpoint_fanout(spark, options.data), options.base_url)
     _show(responses.groupBy("status").count())
 
 
+def _refresh_endpoints(spark: SparkSession, options: Namespace) -> None:
+    """Land the crawled endpoints, or their fallback files, and load them into bronze."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _show(statistics.endpoint_refresh(spark, options.data, warehouse, options.fallbacks))
+
+
+def _apply_changes(spark: SparkSession, options: Namespace) -> None:
+    """Apply a Parquet file or folder of corrections and withdrawals to silver and gold."""
+    changes = conform(spark.read.parquet(options.changes), "award_changes")
+    merge.apply_changes(Warehouse(spark, options.warehouse), changes)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Extract the crawled datasets and rebuild every layer from their awards."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -78,13 +103,13 @@ def _load_awards(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of CSV files of any shape into bronze, with inferred types."""
-    warehouse = Warehouse(spark, options.warehouse)
+    tables = LandedTables(Warehouse(spark, options.warehouse))
     files = read_landed_folder(spark, options.folder)
     if options.full_refresh:
-        load.full_refresh(warehouse, files)
-        _show(load.describe_loaded(warehouse))
+        load.full_refresh(tables, files)
+        _show(tables.describe())
     else:
-        _show(load.reload(warehouse, files))
+        _show(load.reload(tables, files))
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -113,17 +138,35 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query over the warehouse's relations."""
-    Warehouse(spark, options.warehouse).attach()
-    _show(spark.sql(options.query), options.output)
+    """Run a Spark SQL query over the warehouse's relations and loaded files."""
+    _show(warehouse_sql(Warehouse(spark, options.warehouse), options.query), options.output)
+
+
+def _tables(spark: SparkSession, options: Namespace) -> None:
+    """List the loaded files, with the names that they have in SQL after "bronze."."""
+    names = sql_names(Warehouse(spark, options.warehouse))
+    if names is None:
+        raise NotPublished(f"no files have been loaded into {options.warehouse}")
+    _show(names.select("sql_name", "slug", "row_count", "columns"), options.output)
+
+
+def _where(spark: SparkSession, options: Namespace) -> None:
+    """Print the folder that currently holds a table or a landed output."""
+    print(Warehouse(spark, options.warehouse).versions(options.name).current().location)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Run one job by name."""
+    """Run one job by name. Given a warehouse, a report reads it and other jobs write to it."""
     job = BATCH_JOBS[options.job]
-    stores = options.warehouse and "warehouse" in inspect.signature(job).parameters
-    target = {"warehouse": Warehouse(spark, options.warehouse)} if stores else {}
-    _show(job(spark, options.data, **target), options.output)
+    target = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
+    if target and options.job in WAREHOUSE_REPORTS:
+        _show(run_report(target["warehouse"], options.job), options.output)
+    elif target and "warehouse" not in inspect.signature(job).parameters:
+        raise UsageError(f"{options.job} neither reads nor writes a warehouse")
+    elif not options.data:
+        raise UsageError(f"{options.job} needs --data")
+    else:
+        _show(job(spark, options.data, **target), options.output)
 
 
 def _jobs() -> int:
@@ -167,10 +210,16 @@ def _parser() -> ArgumentParser:
     crawl = command("crawl", _crawl, "--data", "--connections")
     crawl.add_argument("api_url", help="such as https://portal.example/api/3/action")
     crawl.add_argument("datasets", nargs="+", metavar="dataset_id")
+    crawl.add_argument("--retry", action="store_true", help="only retry the last crawl's failures")
+    crawl.add_argument("--all-files", action="store_true", help="download beside record pages too")
 
     command("crawl-endpoints", _crawl_endpoints, "--data", "--connections").add_argument("base_url")
     command("refresh", _refresh, "--data", "--warehouse", "--strict", "--run-id")
 
+    endpoints = command("refresh-endpoints", _refresh_endpoints, "--data", "--warehouse")
+    endpoints.add_argument("--fallbacks", help="folder under which the fallback paths lie")
+    command("apply-changes", _apply_changes, "--warehouse").add_argument("changes")
+
     load_awards = command("load-awards", _load_awards, "--warehouse")
     load_awards.add_argument("csv")
     load_awards.add_argument("--delimiter", default=",")
@@ -190,10 +239,13 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--property", action="append", default=[], metavar="NAME=VALUE")
 
     command("sql", _sql, "--warehouse", "--output").add_argument("query")
+    command("tables", _tables, "--warehouse", "--output")
+    command("where", _where, "--warehouse").add_argument("name", help="such as landing.portal")
 
-    run = command("run", _run, "--data", "--output")
+    run = command("run", _run, "--output")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job", help="see the jobs command")
-    run.add_argument("--warehouse", help="where the job stores tables; by default a scratch folder")
+    for option in ("--data", "--warehouse"):
+        run.add_argument(option, help=_OPTIONS[option]["help"])
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMING_JOBS)

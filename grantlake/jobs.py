@@ -2,7 +2,18 @@
 
 from grantlake.entities import people, spellings
 from grantlake.learning import amounts, forecast, programmes, segments
-from grantlake.plans import build, export, extract, load, merge, refresh, statistics
+from grantlake.plans import (
+    build,
+    export,
+    extract,
+    load,
+    merge,
+    recrawl,
+    refresh,
+    report,
+    seeds,
+    statistics,
+)
 from grantlake.quality import audit, cells, landed_files, portals, record_ids, repairs, star_keys
 from grantlake.reports import funding, periods, restatements, scholarships, sketches, star
 from grantlake.sources import (
@@ -23,9 +34,15 @@ BATCH_JOBS = {
         refresh.medallion_refresh,
         extract.portal_extract,
         extract.source_fallback,
+        seeds.portal_seed_files,
+        recrawl.portal_recrawl,
+        report.portal_warehouse_report,
         statistics.endpoint_extract,
+        statistics.endpoint_refresh,
+        statistics.enrolment_gold,
         load.bronze_load,
         load.bronze_reload,
+        load.bronze_seed_tables,
         load.portal_bronze_load,
         build.warehouse_build,
         build.raw_awards,
@@ -35,6 +52,7 @@ BATCH_JOBS = {
         build.dim_institutions,
         build.dim_calendar,
         merge.awards_merge,
+        merge.incremental_gold,
         merge.award_history,
         export.csv_sink,
         export.fact_text_export,

@@ -1,54 +1,71 @@
 """Crawling live portals into a data folder that all other jobs can read.
 
 Every answer, good or bad, is appended to the folder's tables, and what is left to do is always
-worked out from them. So a crawl that was stopped is resumed by simply running it again. What
-is complete is never fetched twice; to get a portal's new content, crawl into a new folder.
+worked out from them. So a crawl that was stopped is resumed by simply running it again, and within
+one crawl nothing that succeeded is fetched twice. `crawl_portal` starts afresh once one has ended.
 """
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions import charsets
-from grantlake.functions.http import is_error
+from grantlake.operators.joins import without_keys
 from grantlake.operators.ranks import expand_numbered
-from grantlake.session import BULKY_ROWS, materialize
+from grantlake.session import BULKY_ROWS, materialize, stash
 from grantlake.sources import catalogs
-from grantlake.sources.pages import scan_pages
+from grantlake.sources.crawls import Crawls
+from grantlake.sources.endpoints import answers
+from grantlake.sources.envelopes import ACCEPTED
+from grantlake.sources.pages import follow_pages, latest_pages, page_summaries
 from grantlake.sources.payloads import classified, latest_payloads
-from grantlake.sources.tables import conform, empty_table, read_table, table_path
+from grantlake.sources.tables import conform, empty_table, table_path
 from grantlake.sources.web import API_TIMEOUT_SECONDS, FILE_TIMEOUT_SECONDS, Client
 from grantlake.storage import Folder
 
+# Spark's increasing ids leave this many bits for the rows of one task.
+_ID_BITS_PER_TASK = 33
+
 
 @dataclass(frozen=True)
 class Crawler:
     """Fetches what the tables in ``data_dir`` still lack.
 
-    A resource's pages are split into tasks of ``pages_per_task``. Answers are saved after about
-    every ``tasks_per_save`` tasks, which bounds what a stop can lose.
+    Answers are saved whenever each connection has had about ``tasks_per_save`` tasks, which bounds
+    what a stop can lose. A task is one request or, while a resource's total is unknown, up to
+    ``pages_per_task``. Without ``all_files``, a file is downloaded only if its datastore is empty.
     """
 
     spark: SparkSession
     data_dir: str
     client: Client = field(default_factory=Client)
-    pages_per_task: int = 50
-    tasks_per_save: int = 50_000
+    all_files: bool = True
+    pages_per_task: int = 8
+    tasks_per_save: int = 6
 
     def crawl_catalogs(self, datasets: DataFrame, api_url: str) -> DataFrame:
-        """Ask a CKAN API anew for each ``dataset_id``'s resources; return all logged responses."""
+        """Ask a CKAN API for each ``dataset_id`` that it hasn't listed; return all responses."""
+        listed = catalogs.current_listings(self._logged("catalog_responses"))
+        due = datasets.join(listed.where(F.col("verdict") == ACCEPTED), "dataset_id", "left_anti")
         url = F.concat(F.lit(f"{api_url}/package_show?id="), F.url_encode("dataset_id"))
-        for tasks in self._in_portions(datasets.select("dataset_id", url.alias("url")).distinct()):
-            self._log("catalog_responses", self.client.fetch_urls(tasks, API_TIMEOUT_SECONDS))
+        tasks = due.select("dataset_id", url.alias("url")).distinct()
+        self._fetch("catalog_responses", tasks, self._by_url(API_TIMEOUT_SECONDS))
         return self._logged("catalog_responses")
 
     def crawl_resources(self, catalog_responses: DataFrame, api_url: str) -> DataFrame:
         """Fetch the pages and files of all listed tabular resources, and report on each."""
         listed = catalogs.resources(catalogs.current_listings(catalog_responses))
         resources = materialize(catalogs.with_slugs(listed).where("tabular"))
-        pages = self.crawl_pages(resources, api_url).select(
+        progress = self.crawl_pages(resources, api_url)
+        if not self.all_files:
+            in_use = progress.where((F.col("state") != "complete") | (F.col("next_offset") > 0))
+            paged = in_use.select("resource_id", F.lit(True).alias("active"))
+            resources = without_keys(resources, paged)
+        pages = progress.select(
             F.lit("pages").alias("kind"),
             F.col("resource_id").alias("source"),
             "state",
@@ -65,13 +82,15 @@ class Crawler:
     def crawl_pages(self, resources: DataFrame, api_url: str) -> DataFrame:
         """Fetch pages until every active resource is complete or has failed in this crawl."""
         active = resources.where("active").select("resource_id").dropna().distinct()
-        progress = self._page_progress(active)
+        known = materialize(latest_pages(page_summaries(self._logged("datastore_pages"))))
+        progress = _page_progress(active, known)
         # Earlier failures get one more try; failures of this crawl wait for the next.
         due = progress.where(F.col("state") != "complete")
         while not due.isEmpty():
-            for tasks in self._in_portions(self._page_ranges(due)):
-                self._log("datastore_pages", self.client.fetch_pages(tasks, api_url))
-            progress = self._page_progress(active)
+            fetch = partial(self.client.fetch_pages, api_url=api_url)
+            new = self._fetch("datastore_pages", self._page_ranges(due, known), fetch)
+            known = materialize(latest_pages(known.union(page_summaries(new))))
+            progress = _page_progress(active, known)
             due = progress.where(F.col("state") == "missing")
         return progress
 
@@ -80,72 +99,95 @@ class Crawler:
         urls = resources.where(F.col("url") != "").groupBy("url")
         urls = urls.agg(F.min("encoding").alias("encoding"))
         due = urls.join(self._downloads().where("usable"), "url", "left_anti")
-        for tasks in self._in_portions(due):
-            self._log("file_payloads", self.client.fetch_urls(tasks, FILE_TIMEOUT_SECONDS))
+        self._fetch("file_payloads", due, self._by_url(FILE_TIMEOUT_SECONDS))
         return self._downloads().join(urls, "url", "left_semi")
 
     def crawl_endpoints(self, requests: DataFrame, base_url: str) -> DataFrame:
-        """Request each ``path`` of a statistics API that has only failed so far, or is new."""
-        answered = self._logged("endpoint_responses").where(~is_error(F.col("status")))
-        due = requests.select("path").subtract(answered.select("path").distinct())
-        url = F.concat(F.lit(f"{base_url}/"), "path")
-        for tasks in self._in_portions(due.withColumn("url", url)):
-            self._log("endpoint_responses", self.client.fetch_urls(tasks, API_TIMEOUT_SECONDS))
+        """Request each ``path`` of a statistics API that has no valid answer yet."""
+        answered = answers(self._logged("endpoint_responses")).where(F.isnotnull("records"))
+        due = requests.select("path").subtract(answered.select("path"))
+        tasks = due.withColumn("url", F.concat(F.lit(f"{base_url}/"), "path"))
+        self._fetch("endpoint_responses", tasks, self._by_url(API_TIMEOUT_SECONDS))
         return self._logged("endpoint_responses")
 
-    def _page_progress(self, active: DataFrame) -> DataFrame:
-        if not self._has("datastore_pages"):
-            fresh = {"state": "missing", "pages": 0, "total": None, "next_offset": 0}
-            return active.withColumns({name: F.lit(value) for name, value in fresh.items()})
-        states = scan_pages(self._logged("datastore_pages")).resources
-        progress = active.join(states, "resource_id", "left")
-        return materialize(progress.fillna({"state": "missing", "pages": 0, "next_offset": 0}))
+    def crawl_sources(self, sources: DataFrame) -> DataFrame:
+        """Download the ``list_url`` of each configured endpoint, as `crawl_files` does."""
+        return self.crawl_files(sources.select("list_url", F.lit("utf-8")).toDF("url", "encoding"))
 
-    def _page_ranges(self, due: DataFrame) -> DataFrame:
-        """Split what remains of each resource into ranges of whole pages of the size seen so far.
+    def _page_ranges(self, due: DataFrame, known: DataFrame) -> DataFrame:
+        """Split what remains of each resource into pages of the size seen so far, less those known.
 
-        Without a total there is nothing to split, so one task goes on, twice as far each time.
+        Without a total there is nothing to split, so one task goes on from where the last ended.
         """
-        offset, total = F.col("next_offset"), F.col("total").cast("bigint")
-        width = F.ceil(F.try_divide(offset, F.col("pages"))) * self.pages_per_task
+        offset, total = F.col("next_offset"), F.col("total")
+        width = F.ceil(F.try_divide(offset, F.col("pages")))
         count = F.coalesce(F.ceil((total - offset) / width), F.lit(1))
         start = offset + F.zeroifnull((F.col("range_no") - 1) * width)
-        return expand_numbered(due, F.lit(0), count, "range_no").select(
+        ranges = expand_numbered(due, F.lit(0), count, "range_no").select(
             "resource_id",
             start.alias("start"),
             F.when(total.isNotNull(), F.least(start + width, total)).alias("stop"),
-            F.when(total.isNotNull(), width)
-            .otherwise(F.greatest("pages", F.lit(self.pages_per_task)))
-            .alias("max_pages"),
+            F.lit(self.pages_per_task).alias("max_pages"),
         )
+        fetched = known.where("accepted").withColumnRenamed("page_offset", "start")
+        return ranges.join(fetched, ["resource_id", "start"], "left_anti")
 
     def _downloads(self) -> DataFrame:
         return latest_payloads(classified(self._logged("file_payloads")).drop("content"))
 
-    def _in_portions(self, tasks: DataFrame) -> list[DataFrame]:
-        tasks = materialize(tasks)
-        portions = math.ceil(tasks.count() / self.tasks_per_save)
-        portion = F.pmod(F.xxhash64(*tasks.columns), F.lit(portions))
-        return [tasks.where(portion == number) for number in range(portions)]
-
-    def _has(self, table: str) -> bool:
-        return Folder(self.spark, table_path(self.data_dir, table)).count("*.parquet") > 0
+    def _by_url(self, timeout: float) -> Callable[[DataFrame], DataFrame]:
+        return partial(self.client.fetch_urls, timeout=timeout)
 
     def _logged(self, table: str) -> DataFrame:
-        if self._has(table):
-            return read_table(self.spark, self.data_dir, table)
-        return empty_table(self.spark, table)
-
-    def _log(self, table: str, answers: DataFrame) -> None:
-        """Append answers under ids above all earlier ones."""
-        logged = self._logged(table)
+        """Read a table, creating it first, so that other jobs find it even if it stays empty."""
+        path = table_path(self.data_dir, table)
+        if not Folder(self.spark, path).count("*.parquet"):
+            empty_table(self.spark, table).write.mode("append").parquet(path)
+        return conform(self.spark.read.parquet(path), table)
+
+    def _fetch(
+        self, table: str, tasks: DataFrame, fetch: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Log the answers to tasks a portion at a time, under ids above all earlier ones.
+
+        Returns the new rows.
+        """
+        logged, tasks = self._logged(table), materialize(tasks)
         id_column = logged.columns[0]
         last_id = logged.agg(F.zeroifnull(F.max(id_column))).first()[0]
-        numbered = answers.withColumns(
-            {id_column: F.monotonically_increasing_id() + last_id + 1, "body": _body()}
-        )
-        writer = conform(numbered, table).write.options(**BULKY_ROWS)
-        writer.mode("append").parquet(table_path(self.data_dir, table))
+        portions = math.ceil(tasks.count() / (self.tasks_per_save * self.client.connections))
+        dealt = tasks.withColumn("portion", F.pmod(F.xxhash64(*tasks.columns), F.lit(portions or 1)))
+        # In this order, Parquet's statistics find a portion without reading the others.
+        queue = stash(dealt.orderBy("portion"))
+        for portion in range(portions):
+            first_id = last_id + 1 + (portion * self.client.connections << _ID_BITS_PER_TASK)
+            numbered = fetch(queue.where(F.col("portion") == portion)).withColumns(
+                {id_column: F.monotonically_increasing_id() + first_id, "body": _body()}
+            )
+            writer = conform(numbered, table).write.options(**BULKY_ROWS)
+            writer.mode("append").parquet(table_path(self.data_dir, table))
+        return self._logged(table).where(F.col(id_column) > last_id)
+
+
+def crawl_portal(
+    crawler: Crawler, datasets: DataFrame, api_url: str, retry: bool = False
+) -> DataFrame:
+    """Add a crawl of these datasets to the `Crawls` in the crawler's folder, or finish a stopped one.
+
+    With ``retry``, only try again what failed in the last finished crawl.
+    """
+    crawls = Crawls(crawler.spark, crawler.data_dir)
+    finished = crawls.last_finished() if retry else None
+    crawler = replace(crawler, data_dir=finished or crawls.upcoming())
+    report = crawler.crawl_resources(crawler.crawl_catalogs(datasets, api_url), api_url)
+    if not finished:
+        crawls.finish()
+    return report
+
+
+def _page_progress(active: DataFrame, summaries: DataFrame) -> DataFrame:
+    progress = active.join(follow_pages(summaries).resources, "resource_id", "left")
+    return materialize(progress.fillna({"state": "missing", "pages": 0, "next_offset": 0}))
 
 
 def _body() -> Column:

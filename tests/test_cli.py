@@ -39,5 +39,12 @@ def test_layers_are_built_tested_and_queried(spark, tmp_path):
 
 def test_a_job_runs_by_name(spark, tmp_path, capsys):
     data = write_tables(tmp_path, award_records=[("1", "twenty")])
-    assert main(["run", "cast_rejects", "--data", data, "--warehouse", str(tmp_path)]) == 0
+    assert main(["run", "cast_rejects", "--data", data]) == 0
     assert "twenty" in capsys.readouterr().out
+
+
+def test_a_warehouse_that_a_job_cannot_use_is_an_error(spark, tmp_path):
+    options = ["--data", write_tables(tmp_path), "--warehouse", str(tmp_path / "unbuilt")]
+    assert main(["run", "cast_rejects", *options]) == 1
+    assert main(["run", "star_report", *options]) == 1
+    assert main(["run", "star_report"]) == 1

@@ -8,8 +8,13 @@ import urllib.response
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark.errors import PythonException
 
-from grantlake.plans.crawl import Crawler
+from grantlake.cli import main
+from grantlake.plans.crawl import Crawler, crawl_portal
+from grantlake.plans.refresh import AWARDS_SLUG
+from grantlake.sources.pages import union_pages
+from grantlake.sources.tables import AWARD_COLUMNS
 from grantlake.sources.web import Answer, Client, http_get
 from tests.support.plain_portal import paged_records
 from tests.support.tables import assert_rows, frame, read_rows
@@ -43,7 +48,7 @@ def portal(outage):
 
 def test_a_crawl_resumes_with_what_is_still_missing(spark, tmp_path):
     folder = str(tmp_path)
-    broken = Crawler(spark, folder, portal(outage=True), pages_per_task=2, tasks_per_save=3)
+    broken = Crawler(spark, folder, portal(outage=True), pages_per_task=2, tasks_per_save=1)
     catalogs = broken.crawl_catalogs(frame(spark, "dataset_id string", [("a b&c",)]), API)
     others = [("pages", "uncounted", "complete", 20, None), ("pages", "empty", "complete", 0, None)]
     file = ("file", "https://portal.example/a.csv")
@@ -62,7 +67,80 @@ def test_a_crawl_resumes_with_what_is_still_missing(spark, tmp_path):
     }
     logged = read_rows(folder, "datastore_pages")
     assert len({row["response_id"] for row in logged}) == len(logged)
-    assert sum(row["page_offset"] == 0 for row in logged) == len(SIZES)
+    answered = [(row["resource_id"], row["page_offset"]) for row in logged if row["status"] == 200]
+    assert len(set(answered)) == len(answered)
+
+
+def test_a_stop_loses_few_downloads_with_default_settings(spark, tmp_path):
+    requests = tmp_path / "requests"
+
+    def get(url, timeout):
+        with requests.open("ab") as log:
+            log.write(b".")
+            log.flush()
+            if log.tell() == 190:
+                raise RuntimeError("made-up stop")
+        return Answer(200, "text/csv", b"a")
+
+    crawler = Crawler(spark, str(tmp_path), Client(get))
+    resources = frame(spark, "url string, encoding string", [(f"u{n}", None) for n in range(200)])
+    with pytest.raises(PythonException, match="made-up stop"):
+        crawler.crawl_files(resources)
+    assert crawler.crawl_files(resources).where("usable").count() == 200
+    assert requests.stat().st_size <= 200 + 64
+
+
+def awards_portal(paged, holder, stop=False):
+    """Serve two made-up awards, as pages of one record or as a file."""
+    awards = [dict(zip(AWARD_COLUMNS, (n, "2020", "X", "X", "p", "7", holder, "5", "2020-01-31"))) for n in "12"]
+    resource = {"id": "r", "name": AWARDS_SLUG, "url": "https://portal.example/a.json", "datastore_active": paged}
+
+    def get(url, timeout):
+        query = dict(parse_qsl(urlsplit(url).query))
+        if not query:
+            assert not paged, "the file is only a fallback"
+            return Answer(200, None, json.dumps(awards).encode())
+        if stop and query.get("offset") == "1":
+            raise RuntimeError("made-up stop")
+        records = awards[int(query.get("offset", 0)) :][:1]
+        result = {"resources": [resource], "records": records, "total": len(awards)}
+        return Answer(200, None, json.dumps({"success": True, "result": result}).encode())
+
+    return Client(get, connections=2)
+
+
+def crawl(spark, folder, client):
+    datasets = frame(spark, "dataset_id string", [("d",)])
+    crawl_portal(Crawler(spark, str(folder), client, all_files=False), datasets, API)
+
+
+@pytest.mark.parametrize("paged", [True, False], ids=["pages", "files"])
+def test_from_a_crawl_to_reports_on_the_warehouse(spark, tmp_path, capsys, paged):
+    def run(*arguments):
+        assert main([*arguments, "--warehouse", str(tmp_path / "warehouse")]) == 0
+
+    crawl(spark, tmp_path / "data", awards_portal(paged, "Ana"))
+    run("refresh", "--data", str(tmp_path / "data"))
+    for name in ("star_report", "cohort_retention"):
+        run("run", name, "--output", str(tmp_path / f"{name}.parquet"))
+    assert [*read_rows(tmp_path, "star_report")[0].values()] == [2020, "Tri 1º", "P", 2, 1, 10.0]
+    assert len(read_rows(tmp_path, "cohort_retention")) == 1
+
+    capsys.readouterr()
+    run("where", "gold.bolsistas")
+    assert_rows(spark.read.parquet(capsys.readouterr().out.strip()), [("7", "Ana")])
+
+
+def test_a_new_crawl_replaces_the_last_one_only_when_it_has_finished(spark, tmp_path):
+    def holders():
+        return union_pages(spark, str(tmp_path)).where("column_name = 'bolsista'").select("cell")
+
+    crawl(spark, tmp_path, awards_portal(True, "Ana"))
+    with pytest.raises(PythonException, match="made-up stop"):
+        crawl(spark, tmp_path, awards_portal(True, "Bia", stop=True))
+    assert_rows(holders(), [("Ana",)] * 2)
+    crawl(spark, tmp_path, awards_portal(True, "Bia"))
+    assert_rows(holders(), [("Bia",)] * 2)
 
 
 def test_only_passing_failures_are_retried_and_successes_are_not_asked_again(spark, tmp_path):
@@ -71,13 +149,13 @@ def test_only_passing_failures_are_retried_and_successes_are_not_asked_again(spa
     def get(url, timeout):
         seen.append(url)
         status = 404 if url.endswith("gone") else [None, 429, 200][seen.count(url) - 1]
-        return Answer(status, None, str(seen.count(url)).encode())
+        return Answer(status, None, b"[" if url.endswith("cut") else b"[%d]" % seen.count(url))
 
     crawler = Crawler(spark, str(tmp_path), Client(get, connections=2, first_pause_seconds=0))
-    requests = frame(spark, "path string", [("flaky",), ("gone",), ("flaky",)])
+    requests = frame(spark, "path string", [("flaky",), ("gone",), ("cut",), ("flaky",)])
     crawler.crawl_endpoints(requests, API)
     responses = crawler.crawl_endpoints(requests, API).select("path", "status", "body")
-    assert_rows(responses, [("flaky", 200, "3"), ("gone", 404, "1"), ("gone", 404, "1")])
+    assert_rows(responses, [("flaky", 200, "[3]"), *[("gone", 404, "[1]"), ("cut", 200, "[")] * 2])
 
 
 @pytest.mark.parametrize(
