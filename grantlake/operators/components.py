@@ -6,6 +6,7 @@ only logarithmically many steps (Bögeholz, Brand and Todor, "In-database connec
 analysis"). Each task first resolves the links that it holds, which collapses hubs at once.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +20,18 @@ from grantlake.session import materialize
 _LINKS_PER_CHUNK = 1_000_000
 
 
-def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+def with_components(
+    nodes: DataFrame, node: str, links: DataFrame, links_per_task: int = _LINKS_PER_CHUNK
+) -> DataFrame:
     """Add ``component`` to ``nodes``: one member's id, shared by all connected nodes.
 
     ``nodes`` has one row per value of the ``node`` column. ``links`` has the columns ``a`` and
     ``b``; their direction and repeats don't matter. The result is checkpointed.
     """
     merges = [_merge_step(links, 0)]
-    while not (unsettled := merges[-1].where(F.size("roots") > 1)).isEmpty():
-        links = unsettled.select(F.explode("roots").alias("a"), F.col("target").alias("b"))
-        merges.append(_merge_step(links, len(merges)))
+    while count := (links := _links_between_roots(merges[-1])).count():
+        # Full chunks settle the most, so the tasks get fewer as the graph shrinks.
+        merges.append(_merge_step(links.coalesce(math.ceil(count / links_per_task)), len(merges)))
 
     final = _composed([merge.drop("roots") for merge in merges]).toDF(node, "component")
     return materialize(
@@ -53,7 +56,6 @@ def _merge_step(links: DataFrame, step: int) -> DataFrame:
     return materialize(
         links.where(F.col("a") != F.col("b"))
         .select("a", "b")
-        .distinct()
         # A fixed order gives a retried task the same chunks as its first attempt.
         .sortWithinPartitions("a", "b")
         .select("*", *hashes)
@@ -66,6 +68,11 @@ def _merge_step(links: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _links_between_roots(merge: DataFrame) -> DataFrame:
+    unsettled = merge.where(F.size("roots") > 1)
+    return unsettled.select(F.explode("roots").alias("a"), F.col("target").alias("b"))
+
+
 def _composed(merges: list[DataFrame]) -> DataFrame:
     """Follow the merges from the last and smallest one back to the original nodes."""
     final = merges[-1]

@@ -87,12 +87,13 @@ def test_a_large_count_is_expanded_by_all_tasks(spark):
     assert largest_task_share(numbered) < 0.5
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("links_per_task", [40, 10_000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, links_per_task):
     links = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(200, 1200)] + [(1300, None)]
     nodes = range(1310)
-    found = with_components(
-        frame(spark, "id int", [(n,) for n in nodes]), "id", frame(spark, "a int, b int", links)
-    )
+    scattered = frame(spark, "a int, b int", links).repartition(5, "b")
+    ids = frame(spark, "id int", [(n,) for n in nodes])
+    found = with_components(ids, "id", scattered, links_per_task)
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("id"))).drop("component")
     assert_rows(groups, [(sorted(group),) for group in components(nodes, links)])
 
