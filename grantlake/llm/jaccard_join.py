@@ -62,51 +62,47 @@ def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     so null, empty and blank texts are copies of each other. Repeated rows are copies too, and a
     null id loses to any other. No rows give no rows.
     """
-    rows = _classified(docs, similarity).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return rows.select(
+    return _classified(docs, similarity).select(
         "identity.doc_id",
-        F.col("leader.doc_id").alias("class_id"),
+        F.col("leader.identity.doc_id").alias("class_id"),
         "n_links",
-        ((F.col("identity") == F.col("leader")) & (F.col("row") == 1)).alias("kept"),
+        (F.col("row") == F.col("leader.row")).alias("kept"),
     )
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the one row of each class that `link_similar` keeps, with all its columns."""
-    followers = _classified(docs, similarity).where(F.col("identity") != F.col("leader"))
+    followers = _classified(docs, similarity).where(F.col("identity") != F.col("leader.identity"))
     leaders = with_identity(docs).join(stash(followers.select("identity")), "identity", "left_anti")
     return leaders.dropDuplicates(["identity"]).select("document.*")
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each distinct ``identity`` its number of ``rows``, its ``leader`` and ``n_links``."""
-    signed = stash(sign_documents(docs, similarity.ngram_words, similarity.banding, similarity.seed))
-    seniority = F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity")
+    """Give each numbered ``row`` its ``identity``, the ``leader`` of its class and ``n_links``."""
+    signed = sign_documents(docs, similarity.ngram_words, similarity.banding, similarity.seed)
+    signed = stash(signed.withColumn("row", F.monotonically_increasing_id()))
+    seniority = F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity", "row")
     nodes = stash(
-        signed.groupBy("digest", "ngrams")
-        .agg(
+        signed.groupBy("digest", "ngrams").agg(
             F.min(seniority).alias("senior"),
             F.count("*").alias("copies"),
             F.first("buckets").alias("buckets"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    ).withColumn("node", F.col("senior.row"))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
     tiles = _tiles(docs, nodes, similarity).groupBy("bucket", "left", "right")
     linked = stash(tiles.applyInArrow(verify, "a bigint, b bigint, links bigint"))
-
-    members = stash(signed.groupBy("identity", "digest").agg(F.count("*").alias("rows")))
-    return lookup(members, _classes(nodes, linked), ["digest"])
+    return lookup(signed.select("row", "identity", "digest"), _classes(nodes, linked), ["digest"])
 
 
 def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each node's text to the tiles that its slices of its shared buckets belong to."""
     banded = nodes.select("node", "ngrams", F.explode("buckets").alias("bucket"))
     places = (
-        lookup(banded.drop("ngrams"), stash(_shared_buckets(banded, similarity)), ["bucket"])
+        lookup(banded.drop("ngrams"), _shared_buckets(banded, similarity), ["bucket"])
         .where(F.col("slices").isNotNull())
         .groupBy("node")
         .agg(F.collect_list(F.struct("bucket", "slices")).alias("places"))
@@ -114,7 +110,7 @@ def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     candidates = nodes.select("node", "senior.identity", "copies", "buckets").join(places, "node")
     return (
         docs.select(identity(), whole_text())
-        .join(stash(candidates), "identity")
+        .join(candidates, "identity")
         .dropDuplicates(["identity"])
         .select("node", "copies", "buckets", "text", F.inline("places"))
         .withColumn("slice", F.pmod(F.xxhash64("node", "bucket"), "slices"))
@@ -144,7 +140,7 @@ def _shared_buckets(banded: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Give each linked node ``a`` a connected node ``b``, and the rows that it ``links`` to here."""
+    """Give each linked node ``a`` a connected node ``b``, and its ``links`` in this tile."""
     left = np.flatnonzero(tile["slice"].to_numpy() == tile["left"][0].as_py())
     right = np.flatnonzero(tile["slice"].to_numpy() == tile["right"][0].as_py())
     buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
@@ -161,8 +157,7 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
     roots = nodes[lowest_connected(a, b, len(tile))]
-    linked = links > 0
-    return pa.table({"a": nodes[linked], "b": roots[linked], "links": links[linked].astype(np.int64)})
+    return pa.table({"a": nodes, "b": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram_words: int) -> np.ndarray:
@@ -194,5 +189,5 @@ def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
         "node", "digest", "senior", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
     )
     connected = with_components(counted, "node", linked)
-    leaders = connected.groupBy("component").agg(F.min("senior")["identity"].alias("leader"))
+    leaders = connected.groupBy("component").agg(F.min("senior").alias("leader"))
     return lookup(connected, leaders, ["component"]).select("digest", "leader", "n_links")
