@@ -27,14 +27,18 @@ _CLOSED_BY = {
 # The words by which tags, classes, ids and roles commonly name the parts of a page.
 PART_NAMES = {
     "article": "article main content post entry story prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar",
+    "menu": "nav navbar navigation topnav subnav menu mainmenu menubar breadcrumb breadcrumbs "
+    "crumbs pagination pager toolbar",
     "header": "header masthead topbar branding logo",
-    "footer": "footer foot contentinfo colophon copyright legal",
-    "sidebar": "aside sidebar side complementary widget related recommended popular share social",
-    "notice": "notice cookie cookies consent gdpr alert dialog modal popup disclaimer",
-    "advert": "ad ads advert advertisement advertising sponsor sponsored promo banner",
+    "footer": "footer foot contentinfo colophon copyright legal imprint",
+    "sidebar": "aside sidebar side rail complementary widget widgets related recommended popular "
+    "trending share sharing social",
+    "notice": "notice notification cookie cookies cookiebar consent gdpr alert dialog modal popup "
+    "overlay disclaimer",
+    "advert": "ad ads adv advert adverts advertisement advertising adbox adslot sponsor sponsored "
+    "promo promotion banner",
     "form": "form button label newsletter subscribe signup login search",
-    "comments": "comment comments reply replies respond responses discussion",
+    "comments": "comment comments commentlist reply replies respond responses discussion feedback",
 }
 _PART_OF_NAME = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -82,7 +86,8 @@ def block_features(blocks: list[Block]) -> list[tuple[frozenset[str], tuple[str,
         prose[block.element.container] += len(block.text) * (1 - block.link_share)
     total, richest = sum(prose.values()) or 1, max(prose, key=prose.get, default=None)
     headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1"]
-    headed = {blocks[place].element.container for place in headlines}
+    headline = max(reversed(headlines), key=lambda at: _weight(blocks[at].element), default=None)
+    headed = None if headline is None else blocks[headline].element.container
 
     def describe(place: int, block: Block) -> tuple[str, ...]:
         text, container = block.text, block.element.container
@@ -94,13 +99,18 @@ def block_features(blocks: list[Block]) -> list[tuple[frozenset[str], tuple[str,
             f"copyright={'©' in text}",
             f"share={int(5 * prose[container] / total)}",
             f"richest={container is richest}",
-            f"headed={container in headed if headlines else None}",
-            f"above_headline={place < headlines[0] if headlines else None}",
+            f"headed={container is headed if headlines else None}",
+            f"above_headline={place < headline if headlines else None}",
         )
 
     return [(block.element.ancestry, describe(place, block)) for place, block in enumerate(blocks)]
 
 
+def _weight(heading: Element) -> tuple[bool, int]:
+    """Rank a heading as the article's own, rather than the name of the site."""
+    return "part=article" in heading.ancestry, heading.container.prose
+
+
 def _trace_ancestry(elements: list[Element]) -> None:
     """Give each element the tags and page parts of all its ancestors, and its container."""
     for element in reversed(elements[1:]):
@@ -180,7 +190,11 @@ class _BlockReader(HTMLParser):
         if given:
             names += _NAME.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
         parts = frozenset(filter(None, map(_PART_OF_NAME.get, map(str.lower, names))))
-        self._current = Element(tag, self._current, parts, shown, holds_article=tag in ("h1", "main"))
+        if len(parts) > 1:
+            # A "main-menu" is a menu, and "post-comments" are comments.
+            parts -= {"article"}
+        self._current = Element(tag, self._current, parts, shown)
+        self._current.holds_article = tag in ("h1", "main")
         self.elements.append(self._current)
         self._open[tag] += 1
 

@@ -23,7 +23,7 @@ from grantlake.llm.page_labels import marks_its_article, self_labelled
 
 _MAX_TRAINING_PAGE_BYTES = 200_000
 
-# This is laid out for training too, so that a crawl in which no page marks its article gets a model.
+# This is laid out for training too, so that even a crawl without marked articles gets a model.
 _PLACEHOLDER_PAGE = "<article>" + "".join(f"<p>{'Some text. ' * n}" for n in (20, 6, 45, 2, 30, 12))
 
 
@@ -73,7 +73,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = leaf_blocks(html)
             texts = [block.text for block in blocks]
             matches = SequenceMatcher(None, texts, main_text.split("\n"), autojunk=False)
-            main = {a + step for a, _, size in matches.get_matching_blocks() for step in range(size)}
+            main = {a + n for a, _, size in matches.get_matching_blocks() for n in range(size)}
             chain = [
                 {"features": " ".join([*sorted(ancestry), *own]), "label": place in main}
                 for place, (ancestry, own) in enumerate(block_features(blocks))

@@ -2,7 +2,7 @@
 
 A page that marks its article with ``<article>`` or ``<main>`` labels itself. But a model trained on
 those alone would learn nothing but these tags. So each such article is also set into other layouts,
-amid other furniture, whose parts are marked by tags, by class names, or not at all.
+amid other furniture, whose parts are marked by tags, class names, table cells or not at all.
 """
 
 import random
@@ -32,7 +32,7 @@ def marks_its_article() -> Column:
 
 
 def self_labelled(pages: DataFrame, layouts: int = 3) -> DataFrame:
-    """Give ``html`` and ``main_text`` for pages that mark their article, in 1 + ``layouts`` forms."""
+    """Give the ``html`` and ``main_text`` of marked pages, and of more ``layouts`` of each."""
     marked = pages.where(marks_its_article()).select("html")
     return marked.mapInArrow(partial(_label, layouts), "html string, main_text string")
 
@@ -60,7 +60,7 @@ class _Layout:
         self._dice = dice
         self._article = article[: dice.choice([2, 3, 5, 8, 12, 25])]
         self._words = " ".join(article).split()
-        self._marking = dice.choice(["tags", "names", "names", "mixed", "none"])
+        self._marking = dice.choice(["tags", "names", "names", "mixed", "none", "cells"])
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, list[str]]:
@@ -94,7 +94,8 @@ class _Layout:
                 return self._main(self._dice.choice(["h2", "h3", "h4"]), self._phrase(1, 8))
             case 3 | 4:
                 tag = self._dice.choice(["ul", "ol"])
-                return f"<{tag}>{self._several(lambda: self._main('li', self._line(1, 20)))}</{tag}>"
+                items = self._several(lambda: self._main("li", self._line(1, 20)))
+                return f"<{tag}>{items}</{tag}>"
             case 5:
                 return f"<blockquote>{self._main('p', self._line(5, 40))}</blockquote>"
             case 6:
@@ -122,7 +123,8 @@ class _Layout:
         return self._part("menu", self._links())
 
     def _header(self) -> str:
-        return self._part("header", self._text(1, 6) + self._some(self._menu, self._links))
+        site = f"<h1>{escape(self._phrase(1, 5))}</h1>" if self._chance(0.4) else self._text(1, 12)
+        return self._part("header", site + self._some(self._menu, self._links))
 
     def _footer(self) -> str:
         notice = self._text(2, 25, self._dice.choice(["&copy; ", ""]))
@@ -154,6 +156,8 @@ class _Layout:
         marking = self._marking
         if marking == "mixed":
             marking = self._dice.choice(["tags", "names", "none"])
+        if marking == "cells":
+            return f"<table><tr><td>{content}</td></tr></table>"
         if marking == "tags" and part in _SEMANTIC_TAGS:
             tag = self._dice.choice(_SEMANTIC_TAGS[part])
             return f"<{tag}>{content}</{tag}>"
@@ -178,7 +182,7 @@ class _Layout:
         return f"<button>{escape(self._phrase(1, 2))}</button>"
 
     def _text(self, shortest: int, longest: int, opening: str = "") -> str:
-        form = self._dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>"])
+        form = self._dice.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{} "])
         return form.format(opening + escape(self._line(shortest, longest)))
 
     def _line(self, shortest: int, longest: int) -> str:

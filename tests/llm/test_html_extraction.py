@@ -30,6 +30,8 @@ LAYOUTS = [
     <div>&copy; The Harbour Post</div>""",
     f"""<form action="/page"><div>{LINKS}</div><div>{STORY}</div></form>
     <form><p>Get our letter every week.</p><label>Mail</label><button>Send</button></form>""",
+    f"""<div id="masthead"><h1>The Harbour Post</h1></div><div class="main-menu">{LINKS}</div>
+    <div class="post">{STORY}</div><div class="post-comments"><p>{REMARK}</p></div>""",
     STORY,
 ]
 
@@ -71,7 +73,8 @@ def test_viterbi_and_expectations_match_all_labellings():
 
         chances, pairs = expectations(scores, transitions, list(np.arange(1, length)[:, None]))
         assert chances == pytest.approx(shares @ labellings)
-        assert pairs[0, 1] == pytest.approx(shares @ [[*pairwise(y)].count((0, 1)) for y in labellings])
+        turns = [list(pairwise(y)).count((0, 1)) for y in labellings]
+        assert pairs[0, 1] == pytest.approx(shares @ turns)
 
 
 def test_unseen_layouts_give_only_the_article(spark, model):
@@ -81,7 +84,7 @@ def test_unseen_layouts_give_only_the_article(spark, model):
 
 def test_odd_and_very_long_pages(spark, model):
     long_page = f"<article>{STORY}{f'<p>{REMARK}' * 5000}</article>"
-    rows = [(None, None, None), (1, "u", ""), (1, "u", ""), (2, "u", "<div><img>"), (3, "u", long_page)]
+    rows = [(None, None, None), *[(1, "u", "")] * 2, (2, "u", "<div><img>"), (3, "u", long_page)]
     texts = ["", "", "", "", "\n".join([MAIN_TEXT, *[REMARK] * 5000])]
     expected = [(*row[:2], text) for row, text in zip(rows, texts)]
     assert_rows(extract_main_text(pages(spark, rows), model), expected)
