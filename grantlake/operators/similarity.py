@@ -71,21 +71,29 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """List each set's rarest members, as many as a similar set could fail to have, plus one.
 
-    ``rest`` is the most the set can share with another if this is their rarest common member.
+    ``rest`` is the most the set can share with another if this is their rarest common member. Of
+    members that exactly the same sets hold, only one is listed, since the others would pair the
+    same sets again. So two near copies meet once, however many members they share.
     """
     members = sets.select(
         "set_id",
         F.size("members").cast("bigint").alias("size"),
         F.explode("members").alias("member"),
     )
-    # A set came as one row, which bounds this window.
+    holders = members.groupBy("member").agg(
+        F.count("*").alias("count"), F.bit_xor(F.xxhash64("set_id")).alias("holders")
+    )
+    # A set came as one row, which bounds these windows.
+    rarest_alike = F.max("rest").over(Window.partitionBy("set_id", "count", "holders"))
     common_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "member")
     return materialize(
-        lookup(members, members.groupBy("member").count(), ["member"])
+        lookup(members, holders, ["member"])
         # A member of only one set matches nothing, and would come last in this order anyway.
         .where(F.col("count") > 1)
         .withColumn("rest", F.row_number().over(common_first).cast("bigint"))
         .where(_at_least(F.col("rest"), threshold, F.col("size")))
+        .withColumn("stands_in", F.col("rest") == rarest_alike)
+        .where("stands_in")
     )
 
 
