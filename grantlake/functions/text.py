@@ -11,6 +11,9 @@ FALLBACK_NAME = "recurso"
 
 _WORD_BREAK = "\0 "
 
+# The letters whose title case, which ``initcap`` gives, is not their upper case.
+_TITLE_CASE_DIGRAPHS = "ǅǈǋǲ"
+
 
 def trimmed(text: Column | str) -> Column:
     """Strip spaces, tabs and line breaks from both ends."""
@@ -55,7 +58,9 @@ def title_case(text: Column | str) -> Column:
     """
     broken = F.regexp_replace(text, r"[^\p{L}\p{Nd} ]", f"$0{_WORD_BREAK}")
     general = F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
-    only_spaces = F.regexp_like(text, F.lit(r"\A[\p{L}\p{Nd} ]*+\z"))
+    for digraph in _TITLE_CASE_DIGRAPHS:
+        general = F.replace(general, F.lit(digraph), F.lit(digraph.upper()))
+    only_spaces = F.regexp_like(text, F.lit(r"\A[\p{L}\p{Nd} &&[^Ǆ-ǌǱ-ǳ]]*+\z"))
     return F.when(only_spaces, F.initcap(text)).otherwise(general)
 
 

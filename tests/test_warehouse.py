@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from grantlake.functions.text import title_case
 from grantlake.models import gold
 from grantlake.models.silver import typed_awards
 from grantlake.plans import build, merge
@@ -57,6 +58,11 @@ def test_dimensions_of_a_worked_example(spark):
     assert days[1][7:] == ("Bim 6º", "Tri 4º", "Sem 2º", "2020-12-31", "2020-12", "2020-12")
 
 
+def test_words_start_in_upper_case_even_with_a_digraph(spark):
+    names = frame(spark, "name string", [("ǆa aǄ",), ("x-ǳ",)])
+    assert_rows(names.select(title_case("name")), [("Ǆa Aǆ",), ("X-Ǳ",)])
+
+
 def test_a_failed_write_leaves_all_old_tables(spark, warehouse):
     warehouse.publish_all({"gold.a": spark.range(2), "gold.b": spark.range(3)})
     with pytest.raises(TASK_FAILURE, match="made-up failure"):
