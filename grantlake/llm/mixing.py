@@ -19,7 +19,7 @@ from grantlake.llm.documents import WORD, identity, uniform, whole_text, with_id
 from grantlake.operators.ordered import scan_in_order, total_before
 from grantlake.session import shuffle_partitions, stash
 
-# Expected copies are summed as integers with this many bits of fraction, which is exact in any order.
+# Expected copies are summed as integers with this many bits of fraction: exact in any order.
 _FRACTION_BITS = 24
 _SALTS_PER_PARTITION = 8
 

@@ -36,7 +36,7 @@ class Ledger:
         self._folder = VersionedFolder(spark, path)
 
     def entries(self) -> DataFrame:
-        """Give one row per scan of a ``blob``: the ``rules`` that read it, and their ``findings``."""
+        """Give a row per scan of a ``blob``, with the ``rules`` used and their ``findings``."""
         schema = from_arrow_schema(_ENTRY)
         locations = [version.location for version in self._folder.live()]
         if not locations:

@@ -15,7 +15,7 @@ def ngram_set(text):
 
 
 def plain_classes(rows):
-    """Compare all pairs. Give each row, by seniority, its class's first row number and its links."""
+    """Compare all pairs. Give the rows by seniority, their classes' first rows and their links."""
     rows = sorted(rows, key=seniority)
     sets = [ngram_set(row[1]) for row in rows]
     first, links = list(range(len(rows))), [0] * len(rows)

@@ -33,7 +33,8 @@ def test_codewords_differ_in_half_their_bits(languages):
 def test_held_out_texts_are_identified(spark, model):
     rows = [(n, spoken(n % 9, f"new {n}"), "misleading") for n in range(270)]
     predicted = model.identify(documents(spark, rows)).collect()
-    assert np.mean([r.lang_pred == f"l{r.doc_id % 9}" and not r.ambiguous for r in predicted]) > 0.98
+    right = [row.lang_pred == f"l{row.doc_id % 9}" and not row.ambiguous for row in predicted]
+    assert np.mean(right) > 0.98
 
 
 def test_wrong_bits_are_corrected_and_a_midpoint_is_a_tie(model):

@@ -6,7 +6,7 @@ import pytest
 
 from grantlake.llm.mixing import Recipe, mix_sources, plan_mix, repeating_weights
 from tests.llm.corpus import documents, odd_rows, prose, whole, words_of
-from tests.support.tables import assert_rows, frame, tuples
+from tests.support.tables import assert_rows, frame
 
 SOURCES = ["hot"] * 6 + ["a", "B", "é", "z", "￿", "😀", None]
 
@@ -60,7 +60,7 @@ def test_sources_without_weight_or_words_get_nothing_and_the_rest_fill_up(spark)
     docs = documents(spark, [(1, "a b", "en", "x"), (2, "c d", "en", "y"), (3, None, "en", "z")])
     weights = frame(spark, "source string, weight double", [("x", 1.0), ("z", 1.0), ("gone", 9.0)])
     plan = plan_mix(docs, weights, Recipe(budget=5, max_repeats=3))
-    assert sorted(tuples(plan.select("doc_id", "target", "copies"))) == [(1, 6, 3), (2, 0, 0), (3, 0, 0)]
+    assert_rows(plan.select("doc_id", "target", "copies"), [(1, 6.0, 3), (2, 0.0, 0), (3, 0.0, 0)])
 
 
 def test_no_rows_give_no_rows(spark):

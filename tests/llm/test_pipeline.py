@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from grantlake.crosscheck import duckdb_sql
 from grantlake.llm import queries
 from grantlake.llm.sentence_pieces import PieceTokenizer
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support.tables import assert_rows, read_rows, tuples
+from tests.support.tables import assert_matches_sql, assert_rows, read_rows, tuples
 
 
 def run_on(spark, folder, rows):
@@ -21,7 +22,7 @@ def run_on(spark, folder, rows):
 
 def test_junk_and_copies_go_and_every_clean_document_is_tokenised(spark, tmp_path):
     clean = {n: prose(n, 200) for n in range(60)}
-    planted = {100: "too short", 101: clean[1].replace(" ", "\n"), 102: clean[2] + " more", 103: None}
+    planted = {100: "too short", 101: clean[1].replace(" ", "\n"), 102: f"{clean[2]} x", 103: None}
     rows = [(n, text, "en", "only") for n, text in (clean | planted).items()]
     encoded = run_on(spark, tmp_path, rows + rows[:5])
     decoded = PieceTokenizer(spark, queries.PIECE_MODEL).decode(encoded)
@@ -37,6 +38,11 @@ def test_odd_corpora_pass_through_all_stages(spark, tmp_path, rows):
     assert all(row.n_tokens == len(row.ids) > 10 for row in encoded)
 
 
+def test_exact_copies_match_their_sql(spark, sample_dir):
+    copies = queries.exact_copies(spark, sample_dir)
+    assert_matches_sql(copies, duckdb_sql("exact_copies"), sample_dir)
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     held_out = queries.predicted_languages(spark, sample_dir).where("held_out").collect()

@@ -15,7 +15,7 @@ def plain_measures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
+    repeated = len({n + k for n, one in enumerate(windows) if counts[one] > 1 for k in range(5)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     letters, duplicates = sum(map(len, words)), len(lines) - len(set(lines))

@@ -53,7 +53,8 @@ def test_written_shards_are_in_key_order(spark, partitions, tmp_path):
     docs = documents(spark, [(n * 37 % 200, prose(n)) for n in range(200)])
     write_shards(shard_documents(docs, 2, F.col("doc_id")), str(tmp_path / "shards"))
     parts = [pq.read_table(part) for part in sorted(tmp_path.glob("shards/shard=*/*.parquet"))]
-    assert [doc["doc_id"] for part in parts for doc in part["document"].to_pylist()] == [*range(200)]
+    ids = [doc["doc_id"] for part in parts for doc in part["document"].to_pylist()]
+    assert ids == list(range(200))
 
 
 def test_no_rows_give_no_rows(spark):
