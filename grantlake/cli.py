@@ -69,7 +69,7 @@ def _crawl(spark: SparkSession, options: Namespace) -> None:
 def _crawl_endpoints(spark: SparkSession, options: Namespace) -> None:
     """Fetch the configured endpoint templates and sources of a statistics API."""
     if Crawls(spark, options.data).last_finished():
-        raise UsageError(f"{options.data} holds a portal's crawls; give the API a folder of its own")
+        raise UsageError(f"{options.data} holds a portal's crawls; give the API its own folder")
     crawler = Crawler(spark, options.data, Client(connections=options.connections))
     if Folder(spark, table_path(options.data, "endpoint_sources")).exists():
         crawler.crawl_sources(read_table(spark, options.data, "endpoint_sources"))

@@ -27,7 +27,9 @@ def flat_records(text: Column | str) -> Column:
 
 def _page_records(bodies: pa.Array) -> pa.Array:
     def cells(record) -> dict | None:
-        return {key: _cell(one) for key, one in record.items()} if isinstance(record, dict) else None
+        if not isinstance(record, dict):
+            return None
+        return {key: _cell(value) for key, value in record.items()}
 
     def records(body: str | None) -> list:
         match parse(body):

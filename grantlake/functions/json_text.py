@@ -1,6 +1,6 @@
 """Reading and writing JSON exactly, whatever its size or depth, inside tasks.
 
-Spark's parsers rewrite ``1.50`` as ``1.5``, and take long strings, long numbers and deep nesting for
+Spark's parsers rewrite ``1.50`` as ``1.5``, and take long strings or numbers and deep nesting for
 syntax errors. Python's has only a depth limit, beyond which an explicit stack takes over.
 """
 

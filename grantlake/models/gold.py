@@ -135,7 +135,7 @@ class Star:
         return lookup_all(self.fact, [*dimensions, (days, ["data_disponibilizacao"])])
 
     def stacked(self) -> DataFrame:
-        """Give all rows of all four tables, by ``relation``, with only the calendar's day and year."""
+        """Give the rows of all four tables by ``relation``; of the calendar, day and year."""
         tables = {
             "fato_bolsa": self.fact,
             "bolsistas": self.holders,

@@ -156,7 +156,7 @@ class Crawler:
         id_column = logged.columns[0]
         last_id = logged.agg(F.zeroifnull(F.max(id_column))).first()[0]
         portions = math.ceil(tasks.count() / (self.tasks_per_save * self.client.connections))
-        dealt = tasks.withColumn("portion", F.pmod(F.xxhash64(*tasks.columns), F.lit(portions or 1)))
+        dealt = tasks.withColumn("portion", F.pmod(F.hash(*tasks.columns), F.lit(portions or 1)))
         # In this order, Parquet's statistics find a portion without reading the others.
         queue = stash(dealt.orderBy("portion"))
         for portion in range(portions):
@@ -172,7 +172,7 @@ class Crawler:
 def crawl_portal(
     crawler: Crawler, datasets: DataFrame, api_url: str, retry: bool = False
 ) -> DataFrame:
-    """Add a crawl of these datasets to the `Crawls` in the crawler's folder, or finish a stopped one.
+    """Add a crawl of these datasets to the folder's `Crawls`, or finish one that was stopped.
 
     With ``retry``, only try again what failed in the last finished crawl.
     """

@@ -92,7 +92,8 @@ def render(
     """Turn stored outcomes into pieces to land, by ``status``, ``slug`` and ``dataset``."""
     output = F.struct("status", "slug", F.col("dataset_id").alias("dataset")).alias("output")
     paged = written.where(F.col("route") == "datastore")
-    placed = _placed_pages(paged.select(output, paged.source.alias("resource_id")), scan, part_bytes)
+    paged = paged.select(output, F.col("source").alias("resource_id"))
+    placed = _placed_pages(paged, scan, part_bytes)
     from_pages = with_records(placed, pages).withColumn(
         "lines", landing.record_lines(F.col("records"), F.col("header"))
     )

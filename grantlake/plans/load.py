@@ -22,7 +22,7 @@ def full_refresh(tables: LandedTables, files: DataFrame) -> None:
 
 
 def full_refresh_from_parts(tables: LandedTables, parts: DataFrame) -> None:
-    """Like `full_refresh`, where a slug's files are not versions but one table, in ``part`` order."""
+    """Like `full_refresh`, where a slug's files together are one table, in ``part`` order."""
     chunks = _stored_chunks(parts.select("slug", "part", "file_id", "content"))
     profiled = bronze.profiles(chunks, "slug").withColumn("file_id", F.lit(None).cast("bigint"))
     schemas = stash(_new_schemas(profiled))
@@ -69,7 +69,7 @@ def bronze_load(
 def bronze_seed_tables(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Make every landed file a typed bronze table that SQL can query, and return all their cells."""
+    """Make every landed file a typed bronze table that SQL can query, and return all cells."""
     tables = LandedTables(warehouse or Warehouse.scratch(spark))
     full_refresh(tables, read_table(spark, data_dir, "landed_files"))
     return tables.cells()

@@ -33,7 +33,7 @@ def deliver_seeds(
     target: str,
     part_bytes: int = landing.PART_BYTES,
 ) -> DataFrame:
-    """Replace the delivery at ``target``, and give each ``dataset_id`` and ``slug`` its ``path``."""
+    """Replace the delivery at ``target``, and report the ``path`` of each dataset and slug."""
     _, scan, outcomes = plan_extraction(catalog_responses, pages, payloads)
     written = outcomes.where("written")
     folder, draft = Folder(pages.sparkSession, target), f"version-{uuid.uuid4().hex[:12]}"

@@ -1,4 +1,4 @@
-"""A statistics API from its answers to the warehouse: landed CSV per endpoint name, bronze, gold."""
+"""A statistics API from its answers to the warehouse: CSV per endpoint name, bronze and gold."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

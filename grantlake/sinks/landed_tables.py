@@ -2,7 +2,7 @@
 
 One load is one version of a relation of schemas, which has a row for every table. The rows that
 the load converted lie inside that version, so a single commit switches schemas and rows together.
-Each schema names the load that holds its rows, and so a reload leaves all other tables' files alone.
+Each schema names the load that holds its rows, so a reload leaves all other tables' files alone.
 """
 
 import re

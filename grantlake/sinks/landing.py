@@ -45,7 +45,9 @@ def output_path(folders: Sequence[str], suffix: str = "") -> Column:
     return F.concat_ws("/", *levels)
 
 
-def write_outputs(pieces: DataFrame, location: str, folders: Sequence[str], suffix: str = "") -> None:
+def write_outputs(
+    pieces: DataFrame, location: str, folders: Sequence[str], suffix: str = ""
+) -> None:
     """Write each output under the folders that its columns name, the last ending in ``suffix``.
 
     A piece has rendered ``lines``, their ``position`` within a ``part``, and its output's

@@ -61,12 +61,14 @@ def extract_answers(catalogs, pages, downloads):
 
 
 def endpoint_requests(data_dir):
-    return [row for row in run_sql(duckdb_sql("endpoint_fanout"), data_dir).to_pylist() if row["name"]]
+    requests = run_sql(duckdb_sql("endpoint_fanout"), data_dir).to_pylist()
+    return [request for request in requests if request["name"]]
 
 
 def endpoint_bodies(data_dir):
     """Give the latest body of each name and path whose latest status is no error."""
-    latest = files.latest(read_rows(data_dir, "endpoint_responses"), "path", "fetched_at", "response_id")
+    responses = read_rows(data_dir, "endpoint_responses")
+    latest = files.latest(responses, "path", "fetched_at", "response_id")
     good = {path: row["body"] for path, row in latest.items() if (row["status"] or 400) < 400}
     wanted = {(request["name"], request["path"]) for request in endpoint_requests(data_dir)}
     return {(name, path): good[path] for name, path in wanted if path in good}

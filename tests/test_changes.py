@@ -11,7 +11,7 @@ from tests.support.tables import assert_rows, frame, moment, run_sql, tuples, wr
 
 def award(record, scholarship, holder, day):
     """Make up an award."""
-    return (record, "2020", f"sigla {holder}", None, "p", scholarship, holder, "5", f"2020-01-{day}")
+    return (record, "2020", f"at {holder}", None, "p", scholarship, holder, "5", f"2020-01-{day}")
 
 
 def change(change_id, minute, content, withdrawn=None):

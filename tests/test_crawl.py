@@ -92,8 +92,9 @@ def test_a_stop_loses_few_downloads_with_default_settings(spark, tmp_path):
 
 def awards_portal(paged, holder, stop=False):
     """Serve two made-up awards, as pages of one record or as a file."""
-    awards = [dict(zip(AWARD_COLUMNS, (n, "2020", "X", "X", "p", "7", holder, "5", "2020-01-31"))) for n in "12"]
-    resource = {"id": "r", "name": AWARDS_SLUG, "url": "https://portal.example/a.json", "datastore_active": paged}
+    cells = ("2020", "X", "X", "p", "7", holder, "5", "2020-01-31")
+    awards = [dict(zip(AWARD_COLUMNS, (record, *cells))) for record in "12"]
+    resource = {"id": "r", "name": AWARDS_SLUG, "url": f"{API}/a.json", "datastore_active": paged}
 
     def get(url, timeout):
         query = dict(parse_qsl(urlsplit(url).query))

@@ -149,7 +149,7 @@ def test_json_of_any_depth_gives_its_leaves_and_the_later_of_two_counts(spark):
 
 def test_deep_json_is_judged_like_shallow_json():
     rng = random.Random(0)
-    pieces = ["[", "]", "{", "}", ",", ":", '"k"', '"k":', "1.0", "null", " ", "[]", '{"k":[2]}', "x"]
+    pieces = [*"[]{},: x", '"k"', '"k":', "1.0", "null", "[]", '{"k":[2]}']
     deep = "[" * 12_000 + "]" * 12_000
     for _ in range(150):
         ending = "".join(rng.choices(pieces, k=rng.randrange(5))) + rng.choice(["]", "]]", "}]"])

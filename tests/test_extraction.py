@@ -52,6 +52,10 @@ def assert_landed(folder, header, rows):
     assert [row for _, part in parts for row in part] == written
 
 
+def missing_to_none(cell):
+    return None if plain_files.is_missing(cell) else cell
+
+
 def envelope(**result):
     return json.dumps({"success": True, "result": result})
 
@@ -109,12 +113,16 @@ def test_each_run_of_a_recrawl_sees_only_its_own_answers(spark, data_dir, wareho
     expected, contents = {}, {}
     for runs in plain_files.grouped(responses, "dataset_id", "fetched_at", "response_id").values():
         for run, end in zip(runs, [later["fetched_at"] for later in runs[1:]] + [datetime.max]):
-            seen = ([a for a in log if run["fetched_at"] <= a["fetched_at"] < end] for log in (pages, payloads))
+            seen = (
+                [answer for answer in log if run["fetched_at"] <= answer["fetched_at"] < end]
+                for log in (pages, payloads)
+            )
             outcomes, tables = plain_portal.extract_answers([run], *seen)
             contents |= tables
             for dataset, _, slug, outcome, row_count, written in outcomes:
                 if written:
-                    expected[dataset, slug] = run["response_id"], outcome, row_count, run != runs[-1]
+                    stale = run is not runs[-1]
+                    expected[dataset, slug] = run["response_id"], outcome, row_count, stale
 
     listed = recrawl.portal_recrawl(spark, data_dir, warehouse)
     assert_rows(listed, [(*file, *facts) for file, facts in expected.items()])
@@ -127,9 +135,10 @@ def test_a_later_recrawl_replaces_what_it_obtains_and_keeps_the_rest(spark, ware
         body = envelope(records=[{"crawl": number}] * number, total=number)
         tables = {
             "catalog_responses": [listing(number, *names, minute=number)],
-            "datastore_pages": [(n, name, 0, moment(number), 200, body) for n, name in enumerate(names)],
+            "datastore_pages": [(ord(name), name, 0, moment(number), 200, body) for name in names],
         }
-        return recrawl.portal_recrawl(spark, write_tables(tmp_path / str(number), **tables), warehouse)
+        data = write_tables(tmp_path / str(number), **tables)
+        return recrawl.portal_recrawl(spark, data, warehouse)
 
     crawl(1, "a", "b")
     expected = [("d", "a", 1, "datastore", 1, True), ("d", "b", 3, "datastore", 3, False)]
@@ -149,7 +158,7 @@ def test_refresh_builds_the_star_from_complete_datasets(data_dir, refreshed, tmp
     outcomes, tables = plain_portal.extract(data_dir)
     failed = {dataset for dataset, _, _, outcome, *_ in outcomes if outcome == "failed"}
     awards = [
-        [None if plain_files.is_missing(c := row[header.index(name)]) else c for name in AWARD_COLUMNS]
+        [missing_to_none(row[header.index(name)]) for name in AWARD_COLUMNS]
         for (dataset, slug), (header, rows) in tables.items()
         if slug == refresh.AWARDS_SLUG and dataset not in failed and {*AWARD_COLUMNS} <= {*header}
         for row in rows
@@ -169,11 +178,12 @@ def test_awards_on_a_huge_page_reach_gold(spark, tmp_path):
     assert_rows(report.portal_warehouse_report(spark, data), [(None, None, None, 1, 0, 5.0)])
 
 
-def test_a_large_source_lands_in_the_same_parts_whatever_the_parallelism(spark, partitions, tmp_path):
+def test_a_large_source_lands_in_the_same_parts_on_any_cluster(spark, partitions, tmp_path):
     bodies = [envelope(records=[{"n": n, "ab"[n // 50]: "x"}], total=100) for n in range(100)]
+    logged = [(-n, "big", n, moment(), 200, body) for n, body in enumerate(bodies)]
     portal = (
         frame(spark, "catalog_responses", [listing(1, "big")]),
-        frame(spark, "datastore_pages", [(-n, "big", n, moment(), 200, b) for n, b in enumerate(bodies)]),
+        frame(spark, "datastore_pages", logged),
         frame(spark, "file_payloads", []),
     )
     folder, deliveries = f"{tmp_path}/current/dataset=d/slug=big.csv", []
@@ -185,7 +195,8 @@ def test_a_large_source_lands_in_the_same_parts_whatever_the_parallelism(spark,
 
     assert deliveries[0] == deliveries[1] and len(deliveries[0]) >= 7
     assert max(len(rows) for _, rows in deliveries[0]) * len(bodies[0]) <= 1000
-    assert_landed(folder, ["n", "a", "b"], [[str(n), "x" * (n < 50), "x" * (n >= 50)] for n in range(100)])
+    rows = [[str(n), "x" * (n < 50), "x" * (n >= 50)] for n in range(100)]
+    assert_landed(folder, ["n", "a", "b"], rows)
     assert read_csv(spark, folder).where("b = 'x'").count() == 50
     numbers = seeds.delivered_cells(delivery, str(tmp_path)).where("column_name = 'n'")
     assert_rows(numbers.select("row_no", "cell"), [(n + 1, str(n)) for n in range(100)])

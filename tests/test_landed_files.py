@@ -115,7 +115,8 @@ def test_a_table_in_parts_takes_the_types_that_fit_them_all(spark, tables):
 
 
 def test_bronze_seed_tables(spark, data_dir, versions):
-    readers = (int, float, date.fromisoformat, datetime.fromisoformat, lambda v: v.lower() == "true")
+    readers = [int, float, date.fromisoformat, datetime.fromisoformat]
+    readers.append(lambda flag: flag.lower() == "true")
     expected = []
     for slug, files in versions.items():
         header, rows = csv_table(files[-1]["content"])
@@ -169,12 +170,14 @@ def test_endpoint_refresh(spark, data_dir):
     documents = [(name, body) for (name, _), body in plain_portal.endpoint_bodies(data_dir).items()]
     for source in run_sql(duckdb_sql("endpoint_fallback"), data_dir).to_pylist():
         if source["name"] and source["payload_id"] is not None:
-            documents.append((source["name"], plain_files.decode(contents[source["payload_id"]], "utf-8")))
+            text = plain_files.decode(contents[source["payload_id"]], "utf-8")
+            documents.append((source["name"], text))
     records = defaultdict(list)
     for name, text in documents:
         records[name] += plain_files.json_records(text) or []
-    described = column_descriptions({name: plain_files.record_table(own) for name, own in records.items()})
-    assert_rows(statistics.endpoint_refresh(spark, data_dir), [(row[0], *row[2:]) for row in described])
+    tables = {name: plain_files.record_table(own) for name, own in records.items()}
+    expected = [(name, *facts) for name, _, *facts in column_descriptions(tables)]
+    assert_rows(statistics.endpoint_refresh(spark, data_dir), expected)
 
 
 def test_fallbacks_are_read_from_real_files(spark, tmp_path):
@@ -182,7 +185,11 @@ def test_fallbacks_are_read_from_real_files(spark, tmp_path):
     (tmp_path / "local files" / "mock" / "a é.json").write_text('[{"n": 1}, {"n": 2}]')
     data = write_tables(
         tmp_path / "data",
-        endpoint_sources=[(1, "A", "dead", "./mock/a é.json"), (2, "A", "live", "mock/a é.json"), (3, "B", None, "live")],
+        endpoint_sources=[
+            (1, "A", "dead", "./mock/a é.json"),
+            (2, "A", "live", "mock/a é.json"),
+            (3, "B", None, "live"),
+        ],
         file_payloads=[(1, "live", moment(), 200, None, None, b'{"n": 10}')],
     )
     described = statistics.endpoint_refresh(spark, data, fallback_dir=str(tmp_path / "local files"))

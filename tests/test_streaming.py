@@ -106,7 +106,8 @@ def test_the_ledger_is_compacted_and_read_by_bucket(spark, tmp_path):
     assert len(VersionedFolder(spark, str(tmp_path)).live()) == 1
 
     # Files without the key are corrupted on purpose, so that reading one would fail.
-    others = [f for f in tmp_path.rglob("*.parquet") if "a" not in pq.read_table(f)["key"].to_pylist()]
+    files = tmp_path.rglob("*.parquet")
+    others = [file for file in files if "a" not in pq.read_table(file)["key"].to_pylist()]
     for file in others:
         file.write_text("made-up damage")
     found = ledger.rows_of(frame(spark, "key string", [("a",)]), str(tmp_path))

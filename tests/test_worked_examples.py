@@ -44,7 +44,11 @@ def test_award_history(spark, tmp_path):
     history = merge.award_history(spark, write_tables(tmp_path, award_changes=changes * 2))
     assert_rows(
         history.select("version_no", "bolsista", "valid_from", "valid_to"),
-        [(1, "Ana", moment(1), moment(3)), (2, "Bia", moment(3), moment(4)), (3, "Bia", moment(5), None)],
+        [
+            (1, "Ana", moment(1), moment(3)),
+            (2, "Bia", moment(3), moment(4)),
+            (3, "Bia", moment(5), None),
+        ],
     )
 
 
@@ -116,7 +120,7 @@ def test_enrolment_and_coverage_of_a_small_api(spark, tmp_path):
             (3, "nation", "all", True),
             (4, "broken", "m/{municipio}"),
         ],
-        endpoint_responses=[(n, path, moment(), 200, bodies[path]) for n, path in enumerate(bodies)],
+        endpoint_responses=[(n, at, moment(), 200, bodies[at]) for n, at in enumerate(bodies)],
     )
     assert_rows(
         statistics.enrolment_gold(spark, data),
