@@ -51,7 +51,7 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link the documents whose sets of five-word n-grams have a Jaccard similarity of 0.8 or more."""
+    """Link the documents whose five-word n-grams have a Jaccard similarity of 0.8 or more."""
     return link_similar(read_documents(spark, data_dir))
 
 
@@ -80,14 +80,20 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trip_digests(read_documents(spark, data_dir))
 
 
-def round_trip_digests(docs: DataFrame) -> DataFrame:
-    """Give each row its number of tokens, and the digests of its ids and of their decoded text."""
-    tokenizer = PieceTokenizer(docs.sparkSession, PIECE_MODEL)
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+def round_trip_digests(docs: DataFrame, *outputs: str) -> DataFrame:
+    """Give each row its number of tokens, and the digests of its ids and of their decoded text.
+
+    ``outputs`` can name the ``ids`` and the ``text``, to get them as well.
+    """
+    # Going through JSON spells the ids without making a string of each.
+    spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
+    decoded = PieceTokenizer(docs.sparkSession, PIECE_MODEL).round_trip(docs)
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
+        *outputs,
     )
 
 
@@ -116,7 +122,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: Ledger | None = None) -> DataFrame:
-    """Find the secrets in every document. Pass the ``ledger`` of earlier runs to skip their work."""
+    """Find the secrets in every document. Pass an earlier run's ``ledger`` to skip its work."""
     ledger = ledger or Ledger(spark, scratch_path(spark, "ledger"))
     scanned = scan_secrets(read_documents(spark, data_dir), ledger)
     base_kinds = [rule.kind for rule in BASE_RULES]

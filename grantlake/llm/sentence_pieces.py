@@ -14,7 +14,8 @@ texts are read twice, for the questions and for the codes, which is cheaper than
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -44,6 +45,8 @@ _END_OF_IDS = -1
 _ITEMS_PER_BATCH = 200_000
 _MAX_TABLE_BYTES = 256 << 20
 _ENTRY_OVERHEAD_BYTES = 160
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _LAYOUTS = "block string, doc_ids array<bigint>, counts binary, codes binary, buckets binary"
 
 
@@ -64,6 +67,18 @@ class PieceTokenizer:
         A null text is empty, and has only the end id. Document ids may be null or repeated: every
         row gets its own result. No rows give no rows.
         """
+        return self._encode(docs, add_eos, iter, _ENCODED)
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Give each row its ``doc_id``, its ``ids`` and their ``text``; empty for null ids."""
+        rows = encoded.select(document_id(), encoded["ids"].cast("array<int>"))
+        return rows.mapInArrow(partial(_decode, self._model), _DECODED)
+
+    def round_trip(self, docs: DataFrame, add_eos: bool = True) -> DataFrame:
+        """Give the result of `encode` and then `decode`, with one Python worker per task."""
+        return self._encode(docs, add_eos, partial(_decode, self._model), _DECODED)
+
+    def _encode(self, docs: DataFrame, add_eos: bool, finish: Callable, schema: str) -> DataFrame:
         buckets, ending = shuffle_partitions(docs.sparkSession), self._eos_id if add_eos else None
         cutter = _BlockCutter(self._model, self._block_bytes, buckets)
         # A fixed order gives both readings, and any retried task, the same blocks.
@@ -75,17 +90,10 @@ class PieceTokenizer:
         )
 
         def join(layout: pa.Table, answered: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(list(_put_in_position(layout, answered, ending)))
+            return pa.Table.from_batches(list(finish(_put_in_position(layout, answered, ending))))
 
         layouts = texts.mapInArrow(cutter.layouts, _LAYOUTS)
-        by_block = layouts.groupBy("block").cogroup(answers.groupBy("block"))
-        return by_block.applyInArrow(join, "doc_id bigint, ids array<int>")
-
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Give each row its ``doc_id``, its ``ids`` and their ``text``; empty for null ids."""
-        rows = encoded.select(document_id(), encoded["ids"].cast("array<int>"))
-        schema = "doc_id bigint, ids array<int>, text string"
-        return rows.mapInArrow(partial(_decode, self._model), schema)
+        return layouts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
 
 
 class ChunkTable:
@@ -105,7 +113,7 @@ class ChunkTable:
             self._ids, self._bytes = {}, 0
         if new := [chunk for chunk in chunks if chunk not in self._ids]:
             for chunk, ids in zip(new, self._segmenter.encode(new, num_threads=1)):
-                self._ids[chunk] = np.array([*ids, _END_OF_IDS], np.int32).tobytes()
+                self._ids[chunk] = array("i", [*ids, _END_OF_IDS]).tobytes()
                 self._bytes += _ENTRY_OVERHEAD_BYTES + len(chunk) + 4 * len(ids)
         return np.frombuffer(b"".join(map(self._ids.get, chunks)), np.int32)
 
@@ -167,7 +175,8 @@ class _BlockCutter:
             yield self._block(number, *zip(*parts))
 
     def _block(self, number: int, doc_ids: Iterable, counts: Iterable, chunks: Iterable) -> _Block:
-        coded = pa.concat_arrays(chunks).dictionary_encode()
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        pa.default_memory_pool().release_unused()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
         # With the chunks' digest in its name, a block can't be given answers to other questions.
@@ -243,15 +252,15 @@ def _decode(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         for first, last in runs_of(lengths, _ITEMS_PER_BATCH):
             rows = batch.slice(first, last - first)
             cuts = offsets_of(lengths[first:last])[1:-1]
-            texts = [decode(ids.tolist()) for ids in np.split(rows["ids"].flatten().to_numpy(), cuts)]
+            texts = map(decode, np.split(rows["ids"].flatten().to_numpy(), cuts))
             yield rows.append_column("text", pa.array(texts, pa.string()))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers. Their high bytes, which vary little, are put together first."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    """Compress numbers from -1 up. Their high bytes, which are mostly 0, are put together first."""
+    return zstandard.compress((numbers + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    return np.frombuffer(planes.T.tobytes(), "<i4") - 1

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 from pathlib import Path
@@ -5,7 +6,7 @@ from pathlib import Path
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from grantlake.llm.queries import PIECE_MODEL
+from grantlake.llm.queries import PIECE_MODEL, round_trip_digests
 from grantlake.llm.sentence_pieces import ChunkTable, PieceTokenizer
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.tables import assert_rows, tuples
@@ -18,14 +19,15 @@ def model():
 
 def corpus():
     dice = random.Random(5)
-    pieces = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", "\t", "the", "é", "😀", "<s>", "</s>", "▂", ";"]
+    pieces = [*"  ▁\n\r\té😀▂;", "  ", " " * 19, "the", "<s>", "</s>"]
     fuzzed = ["".join(dice.choices(pieces, k=n % 30)) for n in range(500)]
     return list(enumerate(fuzzed + [prose(n) for n in range(50)])) + odd_rows()
 
 
 @pytest.mark.parametrize("block_bytes", [1, 1 << 24])
 def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_bytes):
-    library, tokenizer = SentencePieceProcessor(model_proto=model), PieceTokenizer(spark, PIECE_MODEL, block_bytes)
+    library = SentencePieceProcessor(model_proto=model)
+    tokenizer = PieceTokenizer(spark, PIECE_MODEL, block_bytes)
     # Long enough that a partition has several blocks.
     rows = corpus() + [(-n, prose(n, 200_000)) for n in (1, 2)] * (block_bytes == 1)
     encoded = [(row[0], library.encode(row[1] or "", add_eos=True)) for row in rows]
@@ -33,6 +35,18 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_bytes):
     assert_rows(tokenizer.decode(tokenizer.encode(documents(spark, rows))), expected)
 
 
+def test_digests_of_a_round_trip(spark, model):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    library, expected = SentencePieceProcessor(model_proto=model), []
+    for doc_id, text, *_ in corpus():
+        ids = library.encode(text or "", add_eos=True)
+        spelled = " ".join(map(str, ids))
+        expected.append((doc_id, len(ids), digest(spelled), digest(library.decode(ids))))
+    assert_rows(round_trip_digests(documents(spark, corpus())), expected)
+
+
 def test_the_table_holds_each_chunk_once(model):
     table, chunks = ChunkTable(model), [word.encode() for word in ("▁the", "▁", "▁▁cat\n")]
     first = table.look_up(chunks).tolist()
