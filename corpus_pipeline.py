@@ -12,8 +12,7 @@ from grantlake.llm.exact_dedup import drop_copies
 from grantlake.llm.jaccard_join import drop_similar
 from grantlake.llm.mixing import mix_sources, repeating_weights
 from grantlake.llm.quality_rules import drop_low_quality
-from grantlake.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_documents
-from grantlake.llm.sentence_pieces import PieceTokenizer
+from grantlake.llm.queries import SOURCE_WEIGHTS, read_documents, round_trip_digests
 from grantlake.session import stash
 
 
@@ -38,9 +37,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its ``doc_id``, ``n_tokens`` and ``ids``, the last an end id."""
-    encoded = PieceTokenizer(spark, PIECE_MODEL).encode(docs)
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """Give every row of the mix its ``ids``, with digests of them and of what they decode to."""
+    return round_trip_digests(docs, "ids")
 
 
 STAGES = [
