@@ -25,6 +25,7 @@ _PARSERS = {
     "timestamp": casts.to_moment,
     "boolean": casts.to_flag,
 }
+_SQL_TYPES = dict(zip(_PARSERS, ("bigint", "double", "date", "timestamp_ntz", "boolean")))
 TYPES = (*_PARSERS, "text")
 
 _BITS = {name: 1 << index for index, name in enumerate(TYPES)}
@@ -232,6 +233,7 @@ def _matched_positions(header: Column, names: Column) -> Column:
 
 
 def _converted_cell(cell: Column, data_type: Column) -> Column:
-    typed = (F.when(data_type == kind, parse(cell)).alias(kind) for kind, parse in _PARSERS.items())
+    """Convert a cell that is known to fit its type or be missing, so its form needs no check."""
+    typed = (F.when(data_type == t, cell.try_cast(sql)).alias(t) for t, sql in _SQL_TYPES.items())
     text = F.when(data_type.isin("text", "number"), missing_to_null(cell))
     return F.struct(*typed, text.alias("text"))

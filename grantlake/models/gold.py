@@ -1,6 +1,6 @@
 """The gold layer: a fact of awards with holder, institution and calendar dimensions."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -148,4 +148,5 @@ class Star:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """Derive the star from a data folder's awards. Each table reads only its own columns."""
-    return Star.of(read_silver(spark, data_dir, spread=True))
+    titled = institutions(read_silver(spark, data_dir, spread=True))
+    return replace(Star.of(read_silver(spark, data_dir)), institutions=titled)

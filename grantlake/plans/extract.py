@@ -13,6 +13,8 @@ One pass reduces every page and download to a few numbers. Routes, outcomes, hea
 all settled on those. Only then are the bodies that will be written fetched, rendered and landed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,18 +93,20 @@ def render(
 ) -> DataFrame:
     """Turn stored outcomes into pieces to land, by ``status``, ``slug`` and ``dataset``."""
     output = F.struct("status", "slug", F.col("dataset_id").alias("dataset")).alias("output")
-    paged = written.where(F.col("route") == "datastore")
-    paged = paged.select(output, F.col("source").alias("resource_id"))
-    placed = _placed_pages(paged, scan, part_bytes)
-    from_pages = with_records(placed, pages).withColumn(
-        "lines", landing.record_lines(F.col("records"), F.col("header"))
-    )
-    files = written.where(F.col("route") == "file").select(output, "payload_id")
-    from_files = download_lines(lookup(files, payloads, ["payload_id"]), "output").withColumns(
-        {"parts": F.lit(1), "part": F.lit(0), "position": F.lit(0)}
-    )
-    piece = ["output.*", *landing.PIECE]
-    return from_pages.select(piece).union(from_files.select(piece))
+
+    def from_pages() -> DataFrame:
+        paged = written.where(F.col("route") == "datastore")
+        outputs = paged.select(output, F.col("source").alias("resource_id"))
+        parsed = with_records(_placed_pages(outputs, scan, part_bytes), pages)
+        return parsed.withColumn("lines", landing.record_lines(F.col("records"), F.col("header")))
+
+    def from_files() -> DataFrame:
+        outputs = written.where(F.col("route") == "file").select(output, "payload_id")
+        lines = download_lines(lookup(outputs, payloads, ["payload_id"]), "output")
+        return lines.withColumns({"parts": F.lit(1), "part": F.lit(0), "position": F.lit(0)})
+
+    both = side_by_side(pages.sparkSession, [from_pages, from_files])
+    return reduce(DataFrame.union, (pieces.select("output.*", *landing.PIECE) for pieces in both))
 
 
 def extract(

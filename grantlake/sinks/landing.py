@@ -48,7 +48,13 @@ def output_path(folders: Sequence[str], suffix: str = "") -> Column:
 def write_outputs(
     pieces: DataFrame, location: str, folders: Sequence[str], suffix: str = ""
 ) -> None:
-    """Write each output under the folders that its columns name, the last ending in ``suffix``.
+    """Write each output under the folders that its columns name, the last ending in ``suffix``."""
+    parts = assembled_parts(pieces.withColumns(_names(folders, suffix)), folders)
+    parts.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(location)
+
+
+def assembled_parts(pieces: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Give the text of every part, in the order and in the task that it is to be written in.
 
     A piece has rendered ``lines``, their ``position`` within a ``part``, and its output's
     ``header`` and number of ``parts``. The lines are shuffled once.
@@ -58,16 +64,13 @@ def write_outputs(
     stagger = F.pmod(F.xxhash64(*folders), F.lit(tasks))
     task = F.floor((F.col("part") * tasks + stagger) / F.col("parts")).cast("int")
     lines = F.flatten(F.sort_array(F.collect_list(F.struct("position", "lines")))["lines"])
-    (
-        pieces.withColumns({**_names(folders, suffix), "task": task})
+    return (
+        pieces.withColumn("task", task)
         .repartitionById(tasks, "task")
         .groupBy("task", *folders, "part", "header")
         .agg(lines.alias("lines"))
         .sortWithinPartitions(*folders, "part")
         .select(*folders, F.concat_ws("\n", csv.line(F.col("header")), "lines"))
-        .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", 1)
-        .text(location)
     )
 
 

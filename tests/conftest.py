@@ -1,6 +1,7 @@
 """A local Spark session, and the data folders that jobs are checked on."""
 
 import os
+import sys
 
 import pytest
 
@@ -15,6 +16,9 @@ EMPTY = "empty"
 # Tiny queries end before the optimising compiler or a large, parallel collector would pay off.
 LIGHT_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn128m"
 
+# Without its native library, Hadoop starts a chmod process for every local file that it creates.
+QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -42,7 +46,7 @@ def spark():
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": LIGHT_JVM,
+            "spark.driver.extraJavaOptions": f"{LIGHT_JVM} {QUICK_PROCESSES}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

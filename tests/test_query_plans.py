@@ -1,11 +1,15 @@
 """The physical plans have the shape that large data needs."""
 
+import re
+
 import pytest
 
 from grantlake.models import gold
 from grantlake.models.silver import read_releases, read_silver
+from grantlake.plans import extract
 from grantlake.quality.audit import outliers, stratified_sample
 from grantlake.reports.funding import top_institutions
+from grantlake.sinks.landing import assembled_parts
 from grantlake.sources import csv_payloads, pages, payloads
 from grantlake.sources.tables import read_table
 
@@ -53,6 +57,15 @@ def test_a_page_is_parsed_once_even_under_a_filter(spark, sample_dir, plan):
     assert plan(summaries.where("accepted AND total > 0")).count("ArrowEvalPython") == 1
 
 
+def test_an_extraction_shuffles_page_content_twice(spark, data_dir, capsys):
+    catalogs, *answers = extract.read_portal(spark, data_dir)
+    _, scan, outcomes = extract.plan_extraction(catalogs, *answers)
+    pieces = extract.render(outcomes.where("written"), scan, *answers)
+    assembled_parts(pieces, ["dataset", "slug"]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(body|records|lines)#", names)) for names in shuffled) == 2
+
+
 def test_mixed_csv_is_read_without_a_shuffle_or_python(spark, sample_dir, plan):
     files = csv_payloads.csv_files(read_table(spark, sample_dir, "file_payloads"))
     text = plan(csv_payloads.text_cells(files))
