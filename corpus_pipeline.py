@@ -6,7 +6,6 @@ and repeated rows is said at its operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantlake.llm.exact_dedup import drop_copies
 from grantlake.llm.jaccard_join import drop_similar
