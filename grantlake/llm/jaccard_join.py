@@ -3,8 +3,9 @@
 1. Documents with equal sets become one node, so that copies cost nothing further.
 2. Nodes are shuffled on their MinHash bands. Buckets with one member go, and so do those that
    repeat the members of an earlier band's bucket.
-3. Each remaining bucket gets its members' texts. A large one is cut into slices, and every two
-   slices form a tile of bounded size, which any task can take.
+3. Each remaining bucket gets its members' texts. A crowded one is thinned to a few proxies; see
+   `crowds`. If it is still large it is cut into slices, and every two slices form a tile of
+   bounded size, which any task can take.
 4. A tile verifies the pairs that share no earlier band, on their full sets of real n-grams. So
    every candidate pair is verified exactly once, however large its bucket is.
 5. A tile reports one row per linked node, never its pairs: how many links it has, and one node
@@ -17,10 +18,11 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.batches import Words
+from grantlake.llm.crowds import find_twins, links_of_twins
 from grantlake.llm.documents import identity, whole_text, with_identity
 from grantlake.llm.minhash import BAND_HASH_BITS, Banding, sign_documents
 from grantlake.operators.components import lowest_connected, with_components
@@ -28,6 +30,8 @@ from grantlake.operators.joins import lookup
 from grantlake.session import stash
 
 _NGRAMS_PER_PRODUCT = 4096
+_NODE = ("node", "copies", "ngrams", "fingerprint", "buckets")
+_LINKED = "a bigint, b bigint, links bigint, crowd_links bigint"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,7 @@ class Similarity:
 
     ``recall`` is the chance of finding a pair that lies exactly at the ``threshold``; more similar
     pairs are found more surely. The slice sizes bound a tile's memory and never change the result.
+    A bucket with more than ``crowd_documents`` different texts is thinned, at the same recall.
     """
 
     ngram_words: int = 5
@@ -43,6 +48,7 @@ class Similarity:
     recall: float = 0.9999
     max_hashes: int = 192
     seed: int = 0
+    crowd_documents: int = 512
     slice_documents: int = 512
     slice_ngrams: int = 400_000
 
@@ -83,40 +89,73 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = stash(signed.withColumn("row", F.monotonically_increasing_id()))
     seniority = F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity", "row")
     nodes = stash(
-        signed.groupBy("digest", "ngrams").agg(
+        signed.groupBy("digest", "fingerprint", "ngrams").agg(
             F.min(seniority).alias("senior"),
             F.count("*").alias("copies"),
             F.first("buckets").alias("buckets"),
         )
     ).withColumn("node", F.col("senior.row"))
 
+    candidates = stash(_candidates(docs, nodes, similarity), bulky=True)
+    classes = _classes(nodes, _links(candidates, similarity))
+    return lookup(signed.select("row", "identity", "digest"), classes, ["digest"])
+
+
+def _candidates(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the nodes that share a bucket their ``places`` and their ``text``."""
+    banded = nodes.select("node", "ngrams", F.explode("buckets").alias("bucket"))
+    described = nodes.select("senior.identity", *_NODE).join(_places(banded, similarity), "node")
+    texts = docs.select(identity(), whole_text())
+    return texts.join(described, "identity").dropDuplicates(["identity"]).drop("identity")
+
+
+def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give rows of a node ``a``, a connected node ``b``, and some of the ``links`` of ``a``."""
+
+    def is_crowded(place: Column) -> Column:
+        return place["members"] > similarity.crowd_documents
+
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
-    tiles = _tiles(docs, nodes, similarity).groupBy("bucket", "left", "right")
-    linked = stash(tiles.applyInArrow(verify, "a bigint, b bigint, links bigint"))
-    return lookup(signed.select("row", "identity", "digest"), _classes(nodes, linked), ["digest"])
+    marked = candidates.withColumn("crowded", F.exists("places", is_crowded))
+    crowd, others = marked.where("crowded"), marked.where(~F.col("crowded"))
+    twins = stash(find_twins(crowd, similarity.ngram_words, similarity.threshold))
+
+    # A crowded bucket keeps only its proxies. In its other buckets, a text still meets outsiders.
+    proxies = crowd.join(twins.where(F.col("stands_for") > 0), "node", "left_semi")
+    thinned = proxies.select("node", "ngrams", F.inline(F.filter("places", is_crowded)))
+    thinned = _places(stash(thinned.select("node", "ngrams", "bucket")), similarity)
+    roles = twins.join(thinned.withColumnRenamed("places", "thinned"), "node", "left")
+    roomy = F.filter("places", lambda place: ~is_crowded(place))
+    reseated = crowd.join(roles, "node", "left").withColumn(
+        "places", F.concat(roomy, F.coalesce("thinned", F.array()))
+    )
+    tiles = _tiles(others.unionByName(reseated, allowMissingColumns=True))
+    linked = stash(tiles.groupBy("bucket", "left", "right").applyInArrow(verify, _LINKED))
+    return linked.drop("crowd_links").union(stash(links_of_twins(twins, linked)))
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each node's text to the tiles that its slices of its shared buckets belong to."""
-    banded = nodes.select("node", "ngrams", F.explode("buckets").alias("bucket"))
-    places = (
-        lookup(banded.drop("ngrams"), _shared_buckets(banded, similarity), ["bucket"])
-        .where(F.col("slices").isNotNull())
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "slices")).alias("places"))
-    )
-    candidates = nodes.select("node", "senior.identity", "copies", "buckets").join(places, "node")
+def _tiles(seated: DataFrame) -> DataFrame:
+    """Send each node's text to the tiles that its slices of its ``places`` belong to."""
+    stands_for = F.zeroifnull("stands_for").alias("stands_for")
     return (
-        docs.select(identity(), whole_text())
-        .join(candidates, "identity")
-        .dropDuplicates(["identity"])
-        .select("node", "copies", "buckets", "text", F.inline("places"))
+        seated.select("node", "copies", "crowded", stands_for, "buckets", "text", "places")
+        .select("*", F.inline("places"))
         .withColumn("slice", F.pmod(F.xxhash64("node", "bucket"), "slices"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")})
-        .drop("slices", "other")
+        .drop("places", "members", "slices", "other")
+    )
+
+
+def _places(banded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each node its `_shared_buckets`, of which it has at most one per band."""
+    return (
+        lookup(banded.drop("ngrams"), _shared_buckets(banded, similarity), ["bucket"])
+        .where(F.col("slices").isNotNull())
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("bucket", "members", "slices")).alias("places"))
     )
 
 
@@ -135,17 +174,23 @@ def _shared_buckets(banded: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("members") > 1)
         .groupBy("members", "ngrams", "membership")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.least(F.ceil(needed), "members").alias("slices"))
+        .select("bucket", "members", F.least(F.ceil(needed), "members").alias("slices"))
     )
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Give each linked node ``a`` a connected node ``b``, and its ``links`` in this tile."""
+    """Give each linked node ``a`` a connected node ``b``, and its ``links`` in this tile.
+
+    Two texts of the crowd are compared only if both are proxies, which counts as ``crowd_links``.
+    """
     left = np.flatnonzero(tile["slice"].to_numpy() == tile["left"][0].as_py())
     right = np.flatnonzero(tile["slice"].to_numpy() == tile["right"][0].as_py())
     buckets = tile["buckets"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     earlier = buckets[:, : tile["bucket"][0].as_py() >> BAND_HASH_BITS]
     pairs = ~(earlier[left, None] == earlier[None, right]).any(axis=2)
+    crowded, stands_for = tile["crowded"].to_numpy(), tile["stands_for"].to_numpy()
+    proxies = np.outer(stands_for[left] > 0, stands_for[right] > 0)
+    pairs &= proxies | ~np.outer(crowded[left], crowded[right])
     if tile["left"][0] == tile["right"][0]:
         pairs = np.triu(pairs, 1)
     if pairs.any():
@@ -154,10 +199,17 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     in_left, in_right = np.nonzero(pairs)
     a, b = left[in_left], right[in_right]
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
+
+    def partners(rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        ends = np.stack([a[chosen], b[chosen]])
+        return np.bincount(ends.ravel(), rows[ends[::-1].ravel()], len(tile)).astype(np.int64)
+
+    nodes, in_crowd = tile["node"].to_numpy(), crowded[a] & crowded[b]
+    links = partners(tile["copies"].to_numpy(), ~in_crowd)
+    crowd_links = partners(stands_for, in_crowd)
     roots = nodes[lowest_connected(a, b, len(tile))]
-    return pa.table({"a": nodes, "b": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    linked = pa.table({"a": nodes, "b": roots, "links": links, "crowd_links": crowd_links})
+    return linked.filter(links + crowd_links > 0)
 
 
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram_words: int) -> np.ndarray:

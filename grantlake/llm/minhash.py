@@ -20,7 +20,7 @@ _MAX_BANDS = 1 << (63 - BAND_HASH_BITS)
 _NGRAMS_PER_STEP = 512
 _SIGNED = (
     "identity struct<doc_id: bigint, content: bigint>, "
-    "digest binary, ngrams bigint, buckets array<bigint>"
+    "digest binary, fingerprint bigint, ngrams bigint, buckets array<bigint>"
 )
 
 
@@ -51,26 +51,35 @@ class Banding:
 
 
 def sign_documents(docs: DataFrame, ngram_words: int, banding: Banding, seed: int) -> DataFrame:
-    """Give each row its ``identity``, and its n-gram set's ``digest``, size and ``buckets``."""
+    """Give each row its ``identity``, and its n-gram set's ``digest``, size and ``buckets``.
+
+    The ``fingerprint`` is the XOR of the set's hashes, so members can be taken out of it again.
+    """
     shape = (3, banding.bands, banding.rows)
     constants = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64)
     sign = partial(_sign, ngram_words, constants | np.uint64(1))
     return docs.select(identity(), whole_text()).mapInArrow(sign, _SIGNED)
 
 
+def ngram_sets(texts: pa.Array, ngram_words: int) -> list[np.ndarray]:
+    """Give each text the distinct 64-bit hashes of its n-grams, in ascending order."""
+    words = Words.of(texts)
+    columns, counts = words.ngrams(words.hashes(), ngram_words)
+    return list(map(_distinct, np.split(combined_hash(columns), offsets_of(counts)[1:-1])))
+
+
 def _sign(
     ngram_words: int, constants: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     factors, shifts = constants[:2].astype(np.uint32).reshape(2, -1)
     for batch in text_slices(batches):
-        words = Words.of(batch["text"])
-        columns, counts = words.ngrams(words.hashes(), ngram_words)
-        sets = list(map(_distinct, np.split(combined_hash(columns), offsets_of(counts)[1:-1])))
+        sets = ngram_sets(batch["text"], ngram_words)
         signatures = np.stack([_minima(members, factors, shifts) for members in sets])
         yield pa.record_batch(
             {
                 "identity": batch["identity"],
                 "digest": [xxhash.xxh3_128_digest(members) for members in sets],
+                "fingerprint": np.array(list(map(np.bitwise_xor.reduce, sets))).view(np.int64),
                 "ngrams": list(map(len, sets)),
                 "buckets": list(_buckets(signatures, constants[2])),
             }

@@ -3,8 +3,9 @@ from itertools import combinations
 
 import pytest
 
+from grantlake.llm.crowds import find_twins
 from grantlake.llm.jaccard_join import Similarity, drop_similar, link_similar
-from grantlake.llm.minhash import Banding
+from grantlake.llm.minhash import Banding, sign_documents
 from tests.llm.corpus import documents, odd_rows, prose, seniority, whole, words_of
 from tests.support.tables import assert_rows
 
@@ -53,6 +54,43 @@ def test_classes_and_links_match_all_pairs_however_buckets_are_cut(spark, slice_
     assert_rows(link_similar(documents(spark, corpus()), similarity), expected)
 
 
+def templated_corpus():
+    """Forms that are filled in with unique words, beside copies and texts that cite them."""
+
+    def filled(form, length, *blanks):
+        words = prose(form, length).split()
+        for place, word in blanks:
+            words[place] = word
+        return " ".join(words)
+
+    similar_twins = [filled("form", 90, (20 * (n % 3), f"a{n}")) for n in range(45)]
+    # Twins of a short form are not similar to each other. Only the blank form links them.
+    linked_twins = [filled("short", 55, (25, f"b{n}")) for n in range(40)] + [prose("short", 55)]
+    lone_twins = [filled("lone", 55, (25, f"c{n}")) for n in range(40)]
+    outsiders = [f"{text} {prose(n, 8 + n)}" for n, text in enumerate(similar_twins[:16])]
+    texts = [*similar_twins, *similar_twins[:7], *linked_twins, *lone_twins, *lone_twins[:2]]
+    return list(enumerate(texts + outsiders, start=1000))
+
+
+@pytest.mark.parametrize("crowd_documents", [1, 6, 25])
+def test_thinning_crowded_buckets_changes_no_link(spark, crowd_documents):
+    given = corpus() + templated_corpus()
+    rows, first, links = plain_classes(given)
+    expected = [(row[0], rows[first[n]][0], links[n], first[n] == n) for n, row in enumerate(rows)]
+    similarity = Similarity(crowd_documents=crowd_documents, slice_documents=16)
+    assert_rows(link_similar(documents(spark, given), similarity), expected)
+
+
+def test_a_template_and_a_common_passage_leave_one_text_to_compare(spark):
+    forms = [(n, f"{prose('form')} number{n}") for n in range(300)]
+    citing = [(n, f"{prose('passage')} {prose(n, 40)}") for n in range(300, 600)]
+    docs = documents(spark, forms + citing).select("doc_id", "text")
+    signed = sign_documents(docs, 5, Similarity().banding, seed=0)
+    nodes = signed.selectExpr("identity.doc_id AS node", "1 AS copies", "ngrams", "fingerprint")
+    twins = find_twins(nodes.join(docs.toDF("node", "text"), "node"), 5, 0.8)
+    assert_rows(twins, [(n, 0, 300 * (n == 0), 299) for n in range(300)])
+
+
 def test_one_document_of_each_class_stays(spark):
     rows, first, _ = plain_classes(corpus())
     assert_rows(drop_similar(documents(spark, corpus())), whole(rows[n] for n in set(first)))
