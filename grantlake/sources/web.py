@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantlake.functions.json_text import parse
+from grantlake.sources.connections import KeepAliveHandler
 from grantlake.sources.pages import page_extent
 
 PAGE_SIZE = 10_000
@@ -24,6 +25,9 @@ FILE_TIMEOUT_SECONDS = 300
 
 _ANSWER_COLUMNS = "fetched_at timestamp_ntz, status int, content_type string, content binary"
 
+# Each worker process has its own, and keeps its connections from task to task.
+_OPENER = urllib.request.build_opener(KeepAliveHandler)
+
 
 class Answer(NamedTuple):
     """A server's answer. The status is None if there was none."""
@@ -39,7 +43,7 @@ def http_get(url: str, timeout: float) -> Answer:
         return Answer(400)
     try:
         encoded = urllib.parse.quote(url, safe="%/:?#[]@!$&'()*+,;=")
-        with urllib.request.urlopen(encoded, timeout=timeout) as response:
+        with _OPENER.open(encoded, timeout=timeout) as response:
             return Answer(response.status, response.headers.get("Content-Type"), response.read())
     except urllib.error.HTTPError as refusal:
         with refusal:
