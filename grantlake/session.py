@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,7 +15,14 @@ T = TypeVar("T")
 # Parquet buffers at least a hundred rows before it looks at their size, too many if rows are files.
 BULKY_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
 
+# Without its native library, Hadoop starts a chmod process for every local file that it creates.
+_QUICK_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
+# Spark lists a landing zone with one task per folder, unless this says otherwise.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _DEFAULTS = {
+    "spark.driver.defaultJavaOptions": _QUICK_PROCESSES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,7 +39,10 @@ def build_session(
     builder = SparkSession.builder.appName("grantlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and _LISTING_TASKS not in spark.conf.getAll:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
