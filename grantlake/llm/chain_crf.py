@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _STEPS = 80
-_LEARNING_RATE = 0.7
+_LEARNING_RATE = 1.4
 _PENALTY = 1.0
 
 Chain = Sequence[tuple[Collection[str], bool]]
@@ -35,13 +35,14 @@ class ChainCrf:
         columns = np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places)))[1:-1]
 
         parameters, squares = np.zeros(4 + len(names)), 1e-8
-        for _ in range(_STEPS):
+        # Steps of a constant size would circle the optimum without settling on it.
+        for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
             scores = np.bincount(owner, parameters[4:][feature], len(items))
             chances, pairs = expectations(scores, parameters[:4].reshape(2, 2), columns)
             excess = np.bincount(feature, (chances - labels)[owner], len(names))
             gradient = np.concatenate([pairs.ravel() - seen_pairs, excess]) + _PENALTY * parameters
             squares = 0.9 * squares + gradient**2
-            parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
+            parameters -= rate * gradient / np.sqrt(squares)
         return cls(dict(zip(names, parameters[4:].tolist())), parameters[:4].reshape(2, 2).tolist())
 
     def score(self, features: Collection[str]) -> float:

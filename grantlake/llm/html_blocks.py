@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Elements that begin a new block, that have no content, and whose content is never shown as text.
@@ -12,7 +13,10 @@ _BLOCK_TAGS = frozenset(
     "nav ol p pre section summary table td th tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSHOWN_TAGS = frozenset("iframe noscript script select style svg template textarea title".split())
+_UNSHOWN_TAGS = frozenset(
+    "audio canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
+)
 
 # The open elements that a start tag closes, since their own end tags may be left out.
 _CLOSED_BY = {
@@ -24,7 +28,7 @@ _CLOSED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# The words by which tags, classes, ids and roles commonly name the parts of a page.
+# The words by which tags and attributes commonly name the parts of a page.
 PART_NAMES = {
     "article": "article main content post entry story prose",
     "menu": "nav navbar navigation topnav subnav menu mainmenu menubar breadcrumb breadcrumbs "
@@ -36,14 +40,21 @@ PART_NAMES = {
     "notice": "notice notification cookie cookies cookiebar consent gdpr alert dialog modal popup "
     "overlay disclaimer",
     "advert": "ad ads adv advert adverts advertisement advertising adbox adslot sponsor sponsored "
-    "promo promotion banner",
+    "promo promotion banner adsbygoogle",
     "form": "form button label newsletter subscribe signup login search",
-    "comments": "comment comments commentlist reply replies respond responses discussion feedback",
+    "comments": "comment comments commentlist reply replies respond responses discussion feedback "
+    "disqus",
 }
 _PART_OF_NAME = {name: part for part, names in PART_NAMES.items() for name in names.split()}
+_FURNITURE = frozenset(f"part={part}" for part in PART_NAMES if part != "article")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CONTAINER_TAGS = frozenset("article aside div footer form header main nav section td".split())
+_ARTICLE_TAGS = ("article", "main")
+
+# Named furniture weighs at most this many characters, or a long discussion would dwarf its article.
+_FURNITURE_PROSE = 100
 
 
 @dataclass(eq=False, slots=True)
@@ -54,6 +65,7 @@ class Element:
     parent: "Element | None"
     parts: frozenset[str] = frozenset()
     shown: bool = True
+    first_block: int = 0
     prose: int = 0
     blocks: int = 0
     holds_article: bool = False
@@ -83,11 +95,16 @@ def block_features(blocks: list[Block]) -> list[tuple[frozenset[str], tuple[str,
     """Describe each block by its ancestors, and by its own text and place on the page."""
     prose = Counter()
     for block in blocks:
-        prose[block.element.container] += len(block.text) * (1 - block.link_share)
+        if not _in_furniture(block.element):
+            prose[block.element.container] += len(block.text) * (1 - block.link_share)
     total, richest = sum(prose.values()) or 1, max(prose, key=prose.get, default=None)
     headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1"]
     headline = max(reversed(headlines), key=lambda at: _weight(blocks[at].element), default=None)
     headed = None if headline is None else blocks[headline].element.container
+    has_subtree = headed is not None and headed.parent is not None
+    subtree = range(headed.first_block, headed.first_block + headed.blocks) if has_subtree else ()
+    marked = [in_marked_article(block.element) for block in blocks]
+    has_marked = marked[headline] if headlines else any(marked)
 
     def describe(place: int, block: Block) -> tuple[str, ...]:
         text, container = block.text, block.element.container
@@ -100,12 +117,24 @@ def block_features(blocks: list[Block]) -> list[tuple[frozenset[str], tuple[str,
             f"share={int(5 * prose[container] / total)}",
             f"richest={container is richest}",
             f"headed={container is headed if headlines else None}",
+            f"under_headline={place in subtree if subtree else None}",
+            f"marked={marked[place] if has_marked else None}",
+            f"furniture={_in_furniture(block.element)}",
             f"above_headline={place < headline if headlines else None}",
         )
 
     return [(block.element.ancestry, describe(place, block)) for place, block in enumerate(blocks)]
 
 
+def in_marked_article(element: Element) -> bool:
+    """Tell whether the markup puts an element inside an article, and inside no furniture."""
+    return "part=article" in element.ancestry and not _in_furniture(element)
+
+
+def _in_furniture(element: Element) -> bool:
+    return not _FURNITURE.isdisjoint(element.ancestry)
+
+
 def _weight(heading: Element) -> tuple[bool, int]:
     """Rank a heading as the article's own, rather than the name of the site."""
     return "part=article" in heading.ancestry, heading.container.prose
@@ -114,7 +143,8 @@ def _weight(heading: Element) -> tuple[bool, int]:
 def _trace_ancestry(elements: list[Element]) -> None:
     """Give each element the tags and page parts of all its ancestors, and its container."""
     for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
+        aside = element.parts - {"article"} and not element.holds_article
+        element.parent.prose += min(element.prose, _FURNITURE_PROSE) if aside else element.prose
         element.parent.blocks += element.blocks
         element.parent.holds_article |= element.holds_article
     root = elements[0].container = elements[0]
@@ -125,7 +155,8 @@ def _trace_ancestry(elements: list[Element]) -> None:
             element.container = element
         # What wraps the whole article is no sidebar or form, even if it is named after one.
         if element.holds_article and 2 * element.prose > root.prose:
-            names = {f"part={part}" for part in element.parts & {"article"}}
+            is_article = "article" in element.parts or element.tag in _ARTICLE_TAGS
+            names = {"part=article"} if is_article else set()
         else:
             names = {f"part={part}" for part in element.parts}
             if element.tag in _BLOCK_TAGS:
@@ -133,6 +164,19 @@ def _trace_ancestry(elements: list[Element]) -> None:
         element.ancestry |= names
 
 
+@lru_cache(maxsize=1 << 12)
+def _named_parts(names: str) -> frozenset[str]:
+    """Tell which parts of a page the words of an element's tag and attributes name."""
+    parts = frozenset(filter(None, map(_PART_OF_NAME.get, map(str.lower, _NAME.findall(names)))))
+    # A "main-menu" is a menu, and "post-comments" are comments.
+    return parts - {"article"} if len(parts) > 1 else parts
+
+
+def _is_block(tag: str) -> bool:
+    """Tell a block element, which a custom one is if it is named like ``<comment-list>``."""
+    return tag in _BLOCK_TAGS or ("-" in tag and bool(_named_parts(tag)))
+
+
 class _BlockReader(HTMLParser):
     """Gathers blocks from markup in any state of repair."""
 
@@ -142,40 +186,51 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._current = self.elements[0]
         self._open = Counter()
-        self._in_link = False
+        self._link_parent: Element | None = None
         self._pieces: list[str] = []
-        self._owner: Element | None = None
-        self._link_length = 0
+        self._owner, self._owned = self._current, 0
+        self._link_length = self._longest_in_article = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS:
+        given = {name: value or "" for name, value in attrs}
+        if is_block := _is_block(tag):
             self._end_block()
+            if self._open["p"] and self._current.shown:
+                self._close("p")
             while self._current.tag == "p" or self._current.tag in _CLOSED_BY.get(tag, ()):
                 self._close(self._current.tag)
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._link_parent = self._current if "href" in given else None
         elif tag == "br":
             self._pieces.append(" ")
         if tag in _VOID_TAGS or tag in ("html", "body"):
             return
-        given = {name: value or "" for name, value in attrs}
         hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", ""))
-        if tag in _BLOCK_TAGS or tag in _UNSHOWN_TAGS or hidden or self._open[tag]:
-            self._begin(tag, given, self._current.shown and not hidden and tag not in _UNSHOWN_TAGS)
+        shown = not hidden and tag not in _UNSHOWN_TAGS
+        parts = _named_parts(" ".join([tag, *filter(None, map(given.get, _NAMING_ATTRIBUTES))]))
+        if tag == "article" and not self._open[tag]:
+            self._longest_in_article = 0
+        elif tag == "article" and self._longest_in_article > _FURNITURE_PROSE:
+            # The HTML standard has comments marked up as inner articles, below the outer's text.
+            parts = frozenset({"comments"})
+        if is_block or parts - {"article"} or not shown or self._open[tag]:
+            self._begin(tag, parts, shown and self._current.shown)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if _is_block(tag):
             self._end_block()
         elif tag == "a":
-            self._in_link = False
+            self._link_parent = None
         if self._open[tag]:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if self._current.shown:
             self._pieces.append(data)
-            self._owner = self._current
-            self._link_length += len(data) * self._in_link
+            self._link_length += len(data) if self._link_parent else 0
+            # A block belongs to the element with its longest piece, not to a badge at its end.
+            if (length := len(data.strip())) > self._owned:
+                self._owner, self._owned = self._current, length
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do, where the base class may raise an error."""
@@ -185,15 +240,8 @@ class _BlockReader(HTMLParser):
         super().close()
         self._end_block()
 
-    def _begin(self, tag: str, given: dict[str, str], shown: bool) -> None:
-        names = [tag]
-        if given:
-            names += _NAME.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
-        parts = frozenset(filter(None, map(_PART_OF_NAME.get, map(str.lower, names))))
-        if len(parts) > 1:
-            # A "main-menu" is a menu, and "post-comments" are comments.
-            parts -= {"article"}
-        self._current = Element(tag, self._current, parts, shown)
+    def _begin(self, tag: str, parts: frozenset[str], shown: bool) -> None:
+        self._current = Element(tag, self._current, parts, shown, len(self.blocks))
         self._current.holds_article = tag in ("h1", "main")
         self.elements.append(self._current)
         self._open[tag] += 1
@@ -202,6 +250,8 @@ class _BlockReader(HTMLParser):
         """Close the innermost open element of this tag, and all that is open inside it."""
         closed = None
         while closed != tag:
+            if self._current is self._link_parent:
+                self._link_parent = None
             closed, self._current = self._current.tag, self._current.parent
             self._open[closed] -= 1
 
@@ -213,4 +263,5 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, linked / len(text), self._owner))
             self._owner.prose += len(text) - linked
             self._owner.blocks += 1
-        self._pieces, self._link_length = [], 0
+            self._longest_in_article = max(self._longest_in_article, len(text))
+        self._pieces, self._link_length, self._owned = [], 0, 0

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.html_blocks import PART_NAMES, leaf_blocks
+from grantlake.llm.html_blocks import PART_NAMES, in_marked_article, leaf_blocks
 
-_FURNITURE = frozenset(f"part={part}" for part in PART_NAMES if part != "article")
 _SEMANTIC_TAGS = {
     "article": ("article", "main"),
     "menu": ("nav",),
@@ -40,12 +39,7 @@ def self_labelled(pages: DataFrame, layouts: int = 3) -> DataFrame:
 def _label(layouts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for html in batch["html"].to_pylist():
-            article = [
-                block.text
-                for block in leaf_blocks(html)
-                if "part=article" in block.element.ancestry
-                and _FURNITURE.isdisjoint(block.element.ancestry)
-            ]
+            article = [one.text for one in leaf_blocks(html) if in_marked_article(one.element)]
             if article:
                 dice = random.Random(html)
                 forms = [(html, article), *(_Layout(article, dice).page() for _ in range(layouts))]
@@ -58,7 +52,9 @@ class _Layout:
 
     def __init__(self, article: list[str], dice: random.Random):
         self._dice = dice
-        self._article = article[: dice.choice([2, 3, 5, 8, 12, 25])]
+        self._article = article[: dice.choice([1, 2, 3, 5, 8, 12, 25])]
+        if self._chance(0.1):
+            self._article = [" ".join(text.split()[: dice.randint(1, 6)]) for text in article[:2]]
         self._words = " ".join(article).split()
         self._marking = dice.choice(["tags", "names", "names", "mixed", "none", "cells"])
         self._main_text: list[str] = []
@@ -78,7 +74,9 @@ class _Layout:
         if self._chance(0.1):
             headline, self._main_text = "", []
         paragraph = self._dice.choice(["p"] * 5 + ["div"])
-        body = "".join(self._main(paragraph, text) + self._insert() for text in self._article)
+        texts = [self._main(paragraph, text) + self._insert() for text in self._article]
+        group = self._dice.choice(["{}"] * 4 + ["<div>{}</div>", "<section>{}</section>"])
+        body = "".join(group.format("".join(texts[n : n + 3])) for n in range(0, len(texts), 3))
         if self._chance(0.3):
             body = self._dice.choice([self._part("article", body), f"<section>{body}</section>"])
         if self._marking in ("tags", "names") and self._chance(0.3):
@@ -150,7 +148,8 @@ class _Layout:
         def comment() -> str:
             return item.format(self._some(partial(self._text, 1, 4)) + self._text(3, 90))
 
-        return self._part("comments", self._some(self._heading) + self._several(comment))
+        comments = "".join(self._several(comment) for _ in range(self._dice.choice([1, 1, 3])))
+        return self._part("comments", self._some(self._heading) + comments)
 
     def _part(self, part: str, content: str) -> str:
         marking = self._marking
@@ -162,7 +161,7 @@ class _Layout:
             tag = self._dice.choice(_SEMANTIC_TAGS[part])
             return f"<{tag}>{content}</{tag}>"
         name = "" if marking == "none" else self._dice.choice(PART_NAMES[part].split())
-        tag = self._dice.choice(["div", "div", "div", "section"])
+        tag = self._dice.choice(["div", "div", "div", "span" if part == "advert" else "section"])
         return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _links(self) -> str:

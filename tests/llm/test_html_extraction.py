@@ -17,6 +17,7 @@ STORY = f"<h1>{HEADLINE}</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS
 MAIN_TEXT = "\n".join([HEADLINE, *PARAGRAPHS])
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/w">Weather</a></ul>'
 REMARK = prose("remark", 80) + "."
+REMARKS = f"<p>{REMARK}</p>" * 8
 
 LAYOUTS = [
     f"""<header><h2>The Harbour Post</h2><nav>{LINKS}</nav></header><main><article>{STORY}
@@ -33,6 +34,19 @@ LAYOUTS = [
     f"""<div id="masthead"><h1>The Harbour Post</h1></div><div class="main-menu">{LINKS}</div>
     <div class="post">{STORY}</div><div class="post-comments"><p>{REMARK}</p></div>""",
     STORY,
+    # Wrappers that are named after furniture, above a discussion much longer than the article.
+    f'<article class="post tag-social has-comments">{STORY}</article><div id=comments>{REMARKS}',
+    f'<div class="with-sidebar"><article>{STORY}</article></div><div id=comments>{REMARKS}',
+    # Furniture that is marked in other ways than by a block's class or id, or not at all.
+    f'<article>{STORY}<span class="ad">Buy boats now, and save a lot.</span></article>',
+    f"<article>{STORY}</article><comment-list>{REMARKS}</comment-list>",
+    f'<main>{STORY}<section aria-label="Comments">{REMARKS}</section></main>',
+    f'<main>{STORY}<div itemprop="comment"><p>{REMARK}</p></div></main><footer>Imprint</footer>',
+    f"<article>{STORY}{f'<article><p>{REMARK}</p></article>' * 3}</article>",
+    f"<div><p>{REMARK}</p></div><article>{STORY}</article><div>{REMARKS}</div>",
+    # A link that is never closed, and a body in unnamed groups.
+    f'<div><a href="/">Home</div><div>{STORY}</div><footer>Imprint</footer>',
+    "<div><h1>{}</h1><div><p>{}<p>{}</div><div><p>{}<p>{}<p>{}</div>".format(HEADLINE, *PARAGRAPHS),
 ]
 
 
@@ -53,9 +67,11 @@ def model(spark, sample_dir):
         ("<div>a<p>b</div>c</span></li>", ["a", "b", "c"]),
         ("a<span hidden>b<span>c</span>d</span>e<p style='display: none'>f</p>", ["ae"]),
         ("<![odd]>a < b", ["a < b"]),
+        ("a <video>Cannot play this.</video>b", ["a b"]),
+        ("<p>a <span class=share>b</span> c<ad-slot>d</ad-slot>", ["a b c", "d"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
