@@ -1,15 +1,31 @@
 """Keeping HTTP connections open, so that a task's many requests to a host share one handshake."""
 
 import io
+from functools import cached_property
 from http.client import HTTPConnection, HTTPSConnection
 from ssl import SSLError
 from urllib.parse import urlsplit
-from urllib.request import BaseHandler, Request
+from urllib.request import BaseHandler, OpenerDirector, Request, build_opener
 from urllib.response import addinfourl
 
 _MAX_IDLE_HOSTS = 8
 
 
+class Opener:
+    """Opens URLs over kept connections. A copy that is sent to a task starts without any."""
+
+    def __reduce__(self):
+        return Opener, ()
+
+    def open(self, url: str, timeout: float) -> addinfourl:
+        """Request a URL as ``urlopen`` does."""
+        return self._director.open(url, timeout=timeout)
+
+    @cached_property
+    def _director(self) -> OpenerDirector:
+        return build_opener(KeepAliveHandler)
+
+
 class KeepAliveHandler(BaseHandler):
     """Stands in for urllib's HTTP handlers, which close the connection after every request.
 

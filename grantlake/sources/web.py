@@ -3,7 +3,6 @@
 import time
 import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantlake.functions.json_text import parse
-from grantlake.sources.connections import KeepAliveHandler
+from grantlake.sources.connections import Opener
 from grantlake.sources.pages import page_extent
 
 PAGE_SIZE = 10_000
@@ -25,8 +24,7 @@ FILE_TIMEOUT_SECONDS = 300
 
 _ANSWER_COLUMNS = "fetched_at timestamp_ntz, status int, content_type string, content binary"
 
-# Each worker process has its own, and keeps its connections from task to task.
-_OPENER = urllib.request.build_opener(KeepAliveHandler)
+_OPENER = Opener()
 
 
 class Answer(NamedTuple):

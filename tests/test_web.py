@@ -1,13 +1,13 @@
 """The HTTP client against made-up responses, played by an object that stands for the socket."""
 
 import io
-import urllib.request
 from http.client import HTTPConnection, HTTPSConnection
 
 import pytest
+from pyspark import cloudpickle
 
 from grantlake.sources import web
-from grantlake.sources.connections import KeepAliveHandler
+from grantlake.sources.connections import Opener
 from grantlake.sources.web import Answer, http_get
 
 HEADS = {
@@ -57,8 +57,8 @@ def wires(monkeypatch):
 
     monkeypatch.setattr(HTTPConnection, "connect", connect)
     monkeypatch.setattr(HTTPSConnection, "connect", connect)
-    direct = urllib.request.ProxyHandler({})
-    monkeypatch.setattr(web, "_OPENER", urllib.request.build_opener(direct, KeepAliveHandler))
+    monkeypatch.setenv("no_proxy", "*")
+    monkeypatch.setattr(web, "_OPENER", Opener())
     return opened
 
 
@@ -92,6 +92,11 @@ def test_a_connection_that_ended_is_replaced(wires, path):
     assert [wire.closed for wire in wires] == [True, False]
 
 
+def test_a_client_with_open_connections_can_be_sent_to_a_task(wires):
+    answer = http_get("https://a.example/a", 1)
+    assert cloudpickle.loads(cloudpickle.dumps(http_get))("https://a.example/a", 1) == answer
+
+
 def test_only_the_latest_hosts_stay_connected(wires):
     for number in range(20):
         http_get(f"https://{number}.example/", 1)
