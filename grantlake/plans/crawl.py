@@ -6,15 +6,16 @@ one crawl nothing that succeeded is fetched twice. `crawl_portal` starts afresh
 """
 
 import math
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions import charsets
-from grantlake.operators.joins import without_keys
+from grantlake.operators.joins import with_keys, without_keys
 from grantlake.operators.ranks import expand_numbered
 from grantlake.session import BULKY_ROWS, materialize, stash
 from grantlake.sources import catalogs
@@ -30,14 +31,21 @@ from grantlake.storage import Folder
 # Spark's increasing ids leave this many bits for the rows of one task.
 _ID_BITS_PER_TASK = 33
 
+# A task's pages are saved together, so tasks stop growing here. The next one goes on from there.
+_MOST_PAGES_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class Crawler:
     """Fetches what the tables in ``data_dir`` still lack.
 
-    Answers are saved whenever each connection has had about ``tasks_per_save`` tasks, which bounds
-    what a stop can lose. A task is one request or, while a resource's total is unknown, up to
-    ``pages_per_task``. Without ``all_files``, a file is downloaded only if its datastore is empty.
+    At first, answers are saved whenever each connection has had about ``tasks_per_save`` tasks.
+    Every save is a Spark job, so later ones hold up to half as much as is saved already, as long as
+    that takes about ``seconds_per_save`` at most. This bounds what a stop can lose.
+
+    A task is one request or, while a resource's total is unknown, up to ``pages_per_task`` or half
+    as many pages as the resource has had. Without ``all_files``, a file is downloaded only if its
+    datastore is empty.
     """
 
     spark: SparkSession
@@ -46,6 +54,7 @@ class Crawler:
     all_files: bool = True
     pages_per_task: int = 8
     tasks_per_save: int = 6
+    seconds_per_save: float = 30.0
 
     def crawl_catalogs(self, datasets: DataFrame, api_url: str) -> DataFrame:
         """Ask a CKAN API for each ``dataset_id`` that it hasn't listed; return all responses."""
@@ -86,13 +95,17 @@ class Crawler:
         progress = _page_progress(active, known)
         # Earlier failures get one more try; failures of this crawl wait for the next.
         due = progress.where(F.col("state") != "complete")
+        settled = [progress.where(F.col("state") == "complete")]
         while not due.isEmpty():
             fetch = partial(self.client.fetch_pages, api_url=api_url)
             new = self._fetch("datastore_pages", self._page_ranges(due, known), fetch)
-            known = materialize(latest_pages(known.union(page_summaries(new))))
-            progress = _page_progress(active, known)
+            unsettled = due.select("resource_id")
+            summaries = with_keys(known, unsettled).union(page_summaries(new))
+            known = stash(latest_pages(summaries))
+            progress = _page_progress(unsettled, known)
             due = progress.where(F.col("state") == "missing")
-        return progress
+            settled.append(progress.where(F.col("state") != "missing"))
+        return stash(reduce(DataFrame.union, settled))
 
     def crawl_files(self, resources: DataFrame) -> DataFrame:
         """Download each listed URL that has no usable download yet; return the latest ones."""
@@ -123,11 +136,12 @@ class Crawler:
         width = F.ceil(F.try_divide(offset, F.col("pages")))
         count = F.coalesce(F.ceil((total - offset) / width), F.lit(1))
         start = offset + F.zeroifnull((F.col("range_no") - 1) * width)
+        grown = F.least(F.floor(F.col("pages") / 2), F.lit(_MOST_PAGES_PER_TASK))
         ranges = expand_numbered(due, F.lit(0), count, "range_no").select(
             "resource_id",
             start.alias("start"),
             F.when(total.isNotNull(), F.least(start + width, total)).alias("stop"),
-            F.lit(self.pages_per_task).alias("max_pages"),
+            F.greatest(F.lit(self.pages_per_task), grown).alias("max_pages"),
         )
         fetched = known.where("accepted").withColumnRenamed("page_offset", "start")
         return ranges.join(fetched, ["resource_id", "start"], "left_anti")
@@ -159,9 +173,9 @@ class Crawler:
         dealt = tasks.withColumn("portion", F.pmod(F.hash(*tasks.columns), F.lit(portions or 1)))
         # In this order, Parquet's statistics find a portion without reading the others.
         queue = stash(dealt.orderBy("portion"))
-        for portion in range(portions):
-            first_id = last_id + 1 + (portion * self.client.connections << _ID_BITS_PER_TASK)
-            numbered = fetch(queue.where(F.col("portion") == portion)).withColumns(
+        for save, (first, last) in enumerate(paced_spans(portions, self.seconds_per_save)):
+            first_id = last_id + 1 + (save * self.client.connections << _ID_BITS_PER_TASK)
+            numbered = fetch(queue.where(F.col("portion").between(first, last))).withColumns(
                 {id_column: F.monotonically_increasing_id() + first_id, "body": _body()}
             )
             writer = conform(numbered, table).write.options(**BULKY_ROWS)
@@ -185,9 +199,26 @@ def crawl_portal(
     return report
 
 
+def paced_spans(
+    count: int, seconds: float, clock: Callable[[], float] = time.monotonic
+) -> Iterator[tuple[int, int]]:
+    """Cut the numbers below ``count`` into growing spans, and yield the first and last of each.
+
+    A span is at most half as long as all before it, and at most what the caller would get through
+    in ``seconds`` at the pace of the last one. It always holds a number.
+    """
+    done, length = 0, 1
+    while done < count:
+        began = clock()
+        yield done, min(done + length, count) - 1
+        took, done = clock() - began, done + length
+        affordable = int(length * seconds / took) if took else count
+        length = max(1, min(done // 2, affordable))
+
+
 def _page_progress(active: DataFrame, summaries: DataFrame) -> DataFrame:
     progress = active.join(follow_pages(summaries).resources, "resource_id", "left")
-    return materialize(progress.fillna({"state": "missing", "pages": 0, "next_offset": 0}))
+    return stash(progress.fillna({"state": "missing", "pages": 0, "next_offset": 0}))
 
 
 def _body() -> Column:

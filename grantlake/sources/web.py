@@ -23,6 +23,8 @@ API_TIMEOUT_SECONDS = 120
 FILE_TIMEOUT_SECONDS = 300
 
 _ANSWER_COLUMNS = "fetched_at timestamp_ntz, status int, content_type string, content binary"
+_BATCH_BYTES = 1 << 20
+_BATCH_ANSWERS = 1000
 
 _OPENER = Opener()
 
@@ -78,11 +80,18 @@ class Client:
         arrow_schema = to_arrow_schema(schema)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # One answer per batch, so that a task never holds more than one download.
+            # Only small answers share a batch, so a task never holds two large downloads.
+            rows, size = [], 0
             for batch in batches:
                 for task in batch.to_pylist():
                     for answer in answers(task):
-                        yield pa.RecordBatch.from_pylist([task | answer], arrow_schema)
+                        rows.append(task | answer)
+                        size += len(answer["content"] or b"")
+                        if size >= _BATCH_BYTES or len(rows) >= _BATCH_ANSWERS:
+                            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                            rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         return tasks.repartition(self.connections, *tasks.columns).mapInArrow(fetch, schema)
 

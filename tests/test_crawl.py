@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from grantlake.cli import main
-from grantlake.plans.crawl import Crawler, crawl_portal
+from grantlake.plans.crawl import Crawler, crawl_portal, paced_spans
 from grantlake.plans.refresh import AWARDS_SLUG
 from grantlake.sources.pages import union_pages
 from grantlake.sources.tables import AWARD_COLUMNS
@@ -86,6 +86,29 @@ def test_a_stop_loses_few_downloads_with_default_settings(spark, tmp_path):
     assert requests.stat().st_size <= 200 + 64
 
 
+def test_a_long_crawl_needs_few_saves(spark, tmp_path):
+    urls = [f"u{n}" for n in range(3000)]
+    client = Client(lambda url, timeout: Answer(200, "text/csv", url.encode()))
+    resources = frame(spark, "url string, encoding string", [(url, None) for url in urls])
+    Crawler(spark, str(tmp_path), client).crawl_files(resources)
+
+    logged = read_rows(tmp_path, "file_payloads")
+    assert sorted((row["url"], row["content"]) for row in logged) == [
+        (url, url.encode()) for url in sorted(urls)
+    ]
+    assert len({row["payload_id"] for row in logged}) == len(urls)
+    assert len(list(tmp_path.glob("file_payloads.parquet/part-00000-*"))) <= 20
+
+
+def test_saves_stop_growing_when_servers_are_slow():
+    now, lengths = 0, []
+    for first, last in paced_spans(100, seconds=30, clock=lambda: now):
+        assert first == sum(lengths)
+        lengths.append(last - first + 1)
+        now += 10 * lengths[-1]
+    assert sum(lengths) == 100 and max(lengths) == 3
+
+
 def awards_portal(paged, holder, stop=False):
     """Serve two made-up awards, as pages of one record or as a file."""
     cells = ("2020", "X", "X", "p", "7", holder, "5", "2020-01-31")
