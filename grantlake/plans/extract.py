@@ -140,13 +140,13 @@ def extract(
 def extracted_files(spark: SparkSession, path: str, slug: str) -> DataFrame:
     """Read the ``content`` of one slug's files from all completely extracted datasets."""
     location = VersionedFolder(spark, path).current().location
-    return landing.read_parts(spark, f"{location}/files/status=complete/slug={slug}")
+    return landing.read_parts(spark, f"{location}/files", under=f"status=complete/slug={slug}")
 
 
 def extracted_parts(spark: SparkSession, path: str) -> DataFrame:
     """Read all complete datasets as landed files, whose ``slug`` is ``<dataset>/<resource>``."""
     location = VersionedFolder(spark, path).current().location
-    parts = landing.read_parts(spark, f"{location}/files/status=complete", levels=2)
+    parts = landing.read_parts(spark, f"{location}/files", levels=2, under="status=complete")
     return parts.withColumn("slug", F.regexp_replace("output", "slug=(.*)/dataset=(.*)", "$2/$1"))
 
 

@@ -61,9 +61,8 @@ def delivered_cells(delivery: DataFrame, target: str) -> DataFrame:
     starts = stash(landed.with_rows_before(counts, "output").join(outputs, "output"))
 
     every_column = F.transform("header", lambda _, index: index)
-    rows = landed.picked_rows(
-        parts.join(starts, ["output", "part"]), every_column, *starts.columns, "header"
-    )
+    placed = landing.join_parts(parts, starts, ["output", "part"])
+    rows = landed.picked_rows(placed, every_column, *starts.columns, "header")
     return rows.select(
         "dataset_id",
         "slug",

@@ -106,7 +106,7 @@ def endpoint_refresh(
     )
     parts = landing.read_parts(spark, warehouse.versions(STATISTICS_LANDING).current().location)
     tables = LandedTables(warehouse, ENDPOINT_SCHEMAS)
-    full_refresh_from_parts(tables, parts.join(stash(names), "output"))
+    full_refresh_from_parts(tables, landing.join_parts(parts, stash(names), ["output"]))
     return tables.describe().drop("column_no").withColumnRenamed("slug", "name")
 
 

@@ -3,10 +3,13 @@
 An output is a folder of parts whose name order is the order of its records. Every part is a
 complete CSV file of moderate size, so a huge source is written by many tasks and read back by many.
 How a source is cut depends on nothing but the source. Spark's CSV writer has one header for all its
-files, so parts go through the text writer and end in ``.txt``.
+files, so parts are written as text and end in ``.txt``.
+
+On a mounted file system, tasks write and read the parts themselves, and the table ``_parts`` beside
+the outputs lists them. On any other, Spark's text writer and reader do it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from grantlake.functions import csv
 from grantlake.functions.text import slugify
 from grantlake.operators.records import cells
 from grantlake.session import shuffle_partitions
+from grantlake.sinks import mounted_files
 from grantlake.storage import Folder
 
 PART_BYTES = 32 * 1024 * 1024
@@ -22,6 +26,8 @@ PART_BYTES = 32 * 1024 * 1024
 # What `write_outputs` needs of each piece of an output, beside the output's folders.
 PIECE = ("header", "parts", "part", "position", "lines")
 
+_LISTING = "_parts"
+
 
 def record_lines(records: Column, header: Column) -> Column:
     """Render an array of records as lines under ``header``."""
@@ -41,8 +47,7 @@ def folder_name(name: Column) -> Column:
 
 def output_path(folders: Sequence[str], suffix: str = "") -> Column:
     """Give the path at which `write_outputs` puts a row's output, below its location."""
-    levels = (F.concat(F.lit(f"{key}="), name) for key, name in _names(folders, suffix).items())
-    return F.concat_ws("/", *levels)
+    return _path(_names(folders, suffix))
 
 
 def write_outputs(
@@ -50,11 +55,23 @@ def write_outputs(
 ) -> None:
     """Write each output under the folders that its columns name, the last ending in ``suffix``."""
     parts = assembled_parts(pieces.withColumns(_names(folders, suffix)), folders)
-    parts.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(location)
+    target = Folder(pieces.sparkSession, location)
+    if target.exists():
+        raise FileExistsError(f"{location} exists already")
+    if root := target.mounted_path():
+        folder = _path({key: F.col(key) for key in folders})
+        files = parts.select(
+            F.format_string("%s/part-%08d.txt", folder, "part").alias("path"),
+            F.concat("content", F.lit("\n")).alias("content"),
+        )
+        mounted_files.write_files(files, root).write.parquet(f"{location}/{_LISTING}")
+    else:
+        writer = parts.drop("part").write.partitionBy(*folders)
+        writer.option("maxRecordsPerFile", 1).text(location)
 
 
 def assembled_parts(pieces: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Give the text of every part, in the order and in the task that it is to be written in.
+    """Give the ``content`` of every ``part``, in the order and the task it is to be written in.
 
     A piece has rendered ``lines``, their ``position`` within a ``part``, and its output's
     ``header`` and number of ``parts``. The lines are shuffled once.
@@ -64,36 +81,50 @@ def assembled_parts(pieces: DataFrame, folders: Sequence[str]) -> DataFrame:
     stagger = F.pmod(F.xxhash64(*folders), F.lit(tasks))
     task = F.floor((F.col("part") * tasks + stagger) / F.col("parts")).cast("int")
     lines = F.flatten(F.sort_array(F.collect_list(F.struct("position", "lines")))["lines"])
+    content = F.concat_ws("\n", csv.line(F.col("header")), "lines").alias("content")
     return (
         pieces.withColumn("task", task)
         .repartitionById(tasks, "task")
         .groupBy("task", *folders, "part", "header")
         .agg(lines.alias("lines"))
         .sortWithinPartitions(*folders, "part")
-        .select(*folders, F.concat_ws("\n", csv.line(F.col("header")), "lines"))
+        .select(*folders, "part", content)
     )
 
 
-def read_parts(spark: SparkSession, location: str, levels: int = 1) -> DataFrame:
-    """Read all parts under a folder, or none if it is absent.
+def read_parts(spark: SparkSession, location: str, levels: int = 1, under: str = "") -> DataFrame:
+    """Read the parts written to ``location``, or only those ``under`` one of its folders, if any.
 
     Each has its ``content``, a ``file_id``, its file name as ``part``, and as ``output`` its last
-    ``levels`` folders, which is what `output_path` gives.
+    ``levels`` folders, which is what `output_path` gives. Join them with `join_parts`.
     """
-    if Folder(spark, location).exists():
-        files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-        files = files.select("_metadata.file_path", "value")
+    folder = Folder(spark, location)
+    if not folder.exists(under):
+        files = spark.range(0).select(F.lit("").alias("path"), F.lit("").alias("content"))
+    elif (root := folder.mounted_path()) and folder.exists(_LISTING):
+        paths = spark.read.schema(mounted_files.PATHS).parquet(f"{location}/{_LISTING}")
+        wanted = paths.where(F.col("path").startswith(f"{under}/")) if under else paths
+        files = mounted_files.read_files(wanted, root)
     else:
-        files = spark.range(0).select(F.lit("").alias("file_path"), F.lit("").alias("value"))
-    ending = rf"((?:[^/]*/){{{levels - 1}}}[^/]*)/([^/]*)\z"
+        files = spark.read.text(f"{location}/{under}", wholetext=True, recursiveFileLookup=True)
+        files = files.select("_metadata.file_path", "value").toDF("path", "content")
     return files.select(
-        F.regexp_extract("file_path", f"/{ending}", 1).alias("output"),
-        F.regexp_extract("file_path", f"/{ending}", 2).alias("part"),
-        F.xxhash64("file_path").alias("file_id"),
-        F.col("value").alias("content"),
+        F.substring_index(F.substring_index("path", "/", -levels - 1), "/", levels).alias("output"),
+        F.substring_index("path", "/", -1).alias("part"),
+        F.xxhash64("path").alias("file_id"),
+        "content",
     )
 
 
+def join_parts(parts: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join `read_parts` to ``facts`` about them, without ever broadcasting their contents."""
+    return parts.join(facts.hint("merge"), list(keys))
+
+
+def _path(names: Mapping[str, Column]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{key}="), name) for key, name in names.items()))
+
+
 def _names(folders: Sequence[str], suffix: str) -> dict[str, Column]:
     names = {key: folder_name(F.col(key)) for key in folders}
     return names | {folders[-1]: F.concat(names[folders[-1]], F.lit(suffix))}

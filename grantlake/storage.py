@@ -21,6 +21,11 @@ class Folder:
         """Give the absolute path with its scheme, which means the same in every process."""
         return self._files.makeQualified(self._resolve()).toString()
 
+    def mounted_path(self) -> str | None:
+        """Give the operating system's path, unless the folder is on HDFS or an object store."""
+        uri = self._files.makeQualified(self._resolve()).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         """Tell whether the folder, or the named entry in it, exists."""
         return self._files.exists(self._resolve(name))
