@@ -1,6 +1,6 @@
 """JSON records as text cells, with every number spelt as in its document."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,6 +10,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from grantlake.functions.json_text import compact, parse
 
 _RECORDS = ArrayType(MapType(StringType(), StringType()))
+_ARROW_RECORDS = pa.list_(pa.map_(pa.string(), pa.string()))
+
+# Parsed JSON takes many times the memory of its text, so only about this much is parsed at a time.
+_CHARACTERS_AT_A_TIME = 1 << 18
 
 
 def page_records(body: Column | str) -> Column:
@@ -25,7 +29,7 @@ def flat_records(text: Column | str) -> Column:
     return F.arrow_udf(_flat_records, _RECORDS)(text)
 
 
-def _page_records(bodies: pa.Array) -> pa.Array:
+def _page_records(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
     def cells(record) -> dict | None:
         if not isinstance(record, dict):
             return None
@@ -37,10 +41,10 @@ def _page_records(bodies: pa.Array) -> pa.Array:
                 return list(map(cells, found))
         return []
 
-    return _to_arrow([records(body) for body in bodies.to_pylist()])
+    return _converted(bodies, records)
 
 
-def _flat_records(texts: pa.Array) -> pa.Array:
+def _flat_records(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     def records(text: str | None) -> list | None:
         match parse(text):
             case list(found):
@@ -49,11 +53,22 @@ def _flat_records(texts: pa.Array) -> pa.Array:
                 return [dict(_leaves(one))]
         return None
 
-    return _to_arrow([records(text) for text in texts.to_pylist()])
-
-
-def _to_arrow(documents: list) -> pa.Array:
-    return pa.array(documents, pa.list_(pa.map_(pa.string(), pa.string())))
+    return _converted(texts, records)
+
+
+def _converted(
+    batches: Iterator[pa.Array], records: Callable[[str | None], list | None]
+) -> Iterator[pa.Array]:
+    """Give every document's records in order, handing them on a few whole documents at a time."""
+    for batch in batches:
+        documents, characters = [], 0
+        for number, document in enumerate(batch, 1):
+            text = document.as_py()
+            documents.append(records(text))
+            characters += len(text or "")
+            if characters >= _CHARACTERS_AT_A_TIME or number == len(batch):
+                yield pa.array(documents, _ARROW_RECORDS)
+                documents, characters = [], 0
 
 
 def _leaves(record: dict) -> Iterator[tuple[str, str | None]]:
