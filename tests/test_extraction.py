@@ -234,3 +234,14 @@ def test_envelopes_follow_the_json_standard(spark):
         cases[f'{{"success": true, "result": {{"a": {value},}}}}'] = "bad_json"
     responses = frame(spark, "case string, body string, status int", [(c, c, 200) for c in cases])
     assert_rows(envelopes.open_envelopes(responses).select("case", "verdict"), cases.items())
+
+
+def assert_read_through_the_listing(parts, files):
+    assert not [path for path in parts.inputFiles() if "/_parts/" not in path]
+    assert_rows(parts.select("content"), [(file.read_bytes().decode(),) for file in files])
+
+
+def test_a_refresh_finds_the_awards_without_walking_the_datasets(spark, refreshed):
+    path, slug = refreshed[0].path(extract.PORTAL_LANDING), refresh.AWARDS_SLUG
+    files = current_folder(spark, path).glob(f"files/status=complete/slug={slug}/*/part-*")
+    assert_read_through_the_listing(extract.extracted_files(spark, path, slug), files)

@@ -12,7 +12,7 @@ CONTENTS = [(f"name={name}", f"é\n{name}\n") for name in NAMES]
 
 
 def land(spark, location):
-    pieces = frame(spark, PIECES, [(name, ["é"], 1, 0, 0, [name]) for name in NAMES])
+    pieces = spark.createDataFrame([(name, ["é"], 1, 0, 0, [name]) for name in NAMES], PIECES)
     landing.write_outputs(pieces, location, ["name"])
     return landing.read_parts(spark, location)
 
