@@ -245,3 +245,22 @@ def test_a_refresh_finds_the_awards_without_walking_the_datasets(spark, refreshe
     path, slug = refreshed[0].path(extract.PORTAL_LANDING), refresh.AWARDS_SLUG
     files = current_folder(spark, path).glob(f"files/status=complete/slug={slug}/*/part-*")
     assert_read_through_the_listing(extract.extracted_files(spark, path, slug), files)
+
+
+def assert_holds_only_listed_parts(spark, folder):
+    files = [file for file in folder.glob("*=*/**/*") if file.is_file()]
+    listed = spark.read.parquet(f"{folder}/_parts")
+    assert_rows(listed, [(str(file.relative_to(folder)),) for file in files])
+
+
+def portal_with_one_award(folder):
+    award = dict.fromkeys(AWARD_COLUMNS) | {"valortotalprevisto": 5}
+    page = (1, refresh.AWARDS_SLUG, 0, moment(), 200, envelope(records=[award], total=1))
+    catalog = listing(1, refresh.AWARDS_SLUG)
+    return write_tables(folder, catalog_responses=[catalog], datastore_pages=[page])
+
+
+def test_a_recrawl_creates_one_file_per_part(spark, warehouse, tmp_path):
+    recrawl.portal_recrawl(spark, portal_with_one_award(tmp_path), warehouse)
+    folder = current_folder(spark, warehouse.path(recrawl.RECRAWL_LANDING))
+    assert_holds_only_listed_parts(spark, folder / "files")
