@@ -264,3 +264,9 @@ def test_a_recrawl_creates_one_file_per_part(spark, warehouse, tmp_path):
     recrawl.portal_recrawl(spark, portal_with_one_award(tmp_path), warehouse)
     folder = current_folder(spark, warehouse.path(recrawl.RECRAWL_LANDING))
     assert_holds_only_listed_parts(spark, folder / "files")
+
+
+def test_a_load_finds_all_resources_without_walking_their_folders(spark, refreshed):
+    path = refreshed[0].path(extract.PORTAL_LANDING)
+    files = current_folder(spark, path).glob("files/status=complete/*/*/part-*")
+    assert_read_through_the_listing(extract.extracted_parts(spark, path), files)
