@@ -270,3 +270,14 @@ def test_a_load_finds_all_resources_without_walking_their_folders(spark, refresh
     path = refreshed[0].path(extract.PORTAL_LANDING)
     files = current_folder(spark, path).glob("files/status=complete/*/*/part-*")
     assert_read_through_the_listing(extract.extracted_parts(spark, path), files)
+
+
+def test_a_report_counts_only_the_parts_that_the_extraction_listed(spark, monkeypatch, tmp_path):
+    def extract_and_leave_a_copy(spark, data_dir, warehouse):
+        extract.portal_extract(spark, data_dir, warehouse)
+        (part,) = current_folder(spark, warehouse.path(extract.PORTAL_LANDING)).rglob("part-*.txt")
+        part.with_name("copy.txt").write_bytes(part.read_bytes())
+
+    monkeypatch.setattr(refresh, "portal_extract", extract_and_leave_a_copy)
+    totals = report.portal_warehouse_report(spark, portal_with_one_award(tmp_path))
+    assert_rows(totals, [(None, None, None, 1, 0, 5.0)])
