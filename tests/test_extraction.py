@@ -281,3 +281,8 @@ def test_a_report_counts_only_the_parts_that_the_extraction_listed(spark, monkey
     monkeypatch.setattr(refresh, "portal_extract", extract_and_leave_a_copy)
     totals = report.portal_warehouse_report(spark, portal_with_one_award(tmp_path))
     assert_rows(totals, [(None, None, None, 1, 0, 5.0)])
+
+
+def test_an_extraction_creates_one_file_per_part(spark, refreshed):
+    folder = current_folder(spark, refreshed[0].path(extract.PORTAL_LANDING))
+    assert_holds_only_listed_parts(spark, folder / "files")
