@@ -286,3 +286,12 @@ def test_a_report_counts_only_the_parts_that_the_extraction_listed(spark, monkey
 def test_an_extraction_creates_one_file_per_part(spark, refreshed):
     folder = current_folder(spark, refreshed[0].path(extract.PORTAL_LANDING))
     assert_holds_only_listed_parts(spark, folder / "files")
+
+
+def test_endpoints_land_as_one_file_per_part(spark, tmp_path):
+    responses = frame(spark, "endpoint_responses", [(1, "p", moment(), 200, '{"a": 1}')])
+    requests = frame(spark, "name string, path string", [("one", "p"), ("../Two", "p")])
+    statistics.extract_endpoints(requests, responses, str(tmp_path))
+    folder = current_folder(spark, tmp_path)
+    assert_holds_only_listed_parts(spark, folder)
+    assert_rows(landing.read_parts(spark, str(folder)).select("content"), [("a\n1\n",)] * 2)
