@@ -113,6 +113,13 @@ def line(cells: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(cells, written), ",", ""), r"\A\z", '""')
 
 
+def comma_separated(record: Column, delimiter: Column) -> Column:
+    """Give the `line` of a record's `fields`, splitting it only if quoting is involved."""
+    quoting = record.contains('"') | (~delimiter.eqNullSafe(",") & record.contains(","))
+    plain = F.replace(record, F.coalesce(delimiter, F.lit(",")), F.lit(","))
+    return F.when(quoting, line(fields(record, delimiter))).otherwise(plain)
+
+
 def _pattern(template: str, delimiter: Column) -> Column:
     return F.replace(F.lit(template), F.lit("<delimiter>"), _escaped(delimiter))
 

@@ -1,16 +1,21 @@
 """JSON records as text cells, with every number spelt as in its document."""
 
-from collections.abc import Callable, Iterator
+import csv
+from collections.abc import Callable, Iterable, Iterator
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from grantlake.functions.json_text import compact, parse
 
 _RECORDS = ArrayType(MapType(StringType(), StringType()))
 _ARROW_RECORDS = pa.list_(pa.map_(pa.string(), pa.string()))
+_TEXTS = pa.list_(pa.string())
+_TABLE = pa.struct({"header": _TEXTS, "lines": _TEXTS})
 
 # Parsed JSON takes many times the memory of its text, so only about this much is parsed at a time.
 _CHARACTERS_AT_A_TIME = 1 << 18
@@ -29,61 +34,106 @@ def flat_records(text: Column | str) -> Column:
     return F.arrow_udf(_flat_records, _RECORDS)(text)
 
 
-def _page_records(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def cells(record) -> dict | None:
-        if not isinstance(record, dict):
-            return None
-        return {key: _cell(value) for key, value in record.items()}
+def page_lines(body: Column | str, header: Column | str) -> Column:
+    """Give the `page_records` as CSV lines under ``header``, without a map for each."""
+    return F.arrow_udf(_page_lines, from_arrow_type(_TEXTS))(body, header)
+
 
-    def records(body: str | None) -> list:
-        match parse(body):
-            case {"result": {"records": list(found)}}:
-                return list(map(cells, found))
-        return []
+def flat_table(text: Column | str) -> Column:
+    """Give the `flat_records` as a ``header``, in order of first appearance, and CSV ``lines``."""
+    return F.arrow_udf(_flat_tables, from_arrow_type(_TABLE))(text)
+
+
+def _page_records(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def cells(record: dict | None) -> dict | None:
+        return record and {key: _cell(value) for key, value in record.items()}
 
-    return _converted(bodies, records)
+    return _converted(zip(bodies), lambda body: list(map(cells, _paged(body))), _ARROW_RECORDS)
 
 
 def _flat_records(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    def records(text: str | None) -> list | None:
-        match parse(text):
-            case list(found):
-                return [dict(_leaves(one)) if isinstance(one, dict) else None for one in found]
-            case dict(one):
-                return [dict(_leaves(one))]
-        return None
+    return _converted(zip(texts), _flattened, _ARROW_RECORDS)
+
+
+def _page_lines(pages: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    return _converted(pages, lambda body, header: _lines(_paged(body), header.as_py()), _TEXTS)
+
+
+def _flat_tables(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def table(text: str | None) -> tuple | None:
+        if (records := _flattened(text)) is None:
+            return None
+        header = list({name: None for record in records for name in record or ()})
+        return header, _lines(records, header)
 
-    return _converted(texts, records)
+    return _converted(zip(texts), table, _TABLE)
 
 
 def _converted(
-    batches: Iterator[pa.Array], records: Callable[[str | None], list | None]
+    batches: Iterable[tuple[pa.Array, ...]], convert: Callable, result_type: pa.DataType
 ) -> Iterator[pa.Array]:
-    """Give every document's records in order, handing them on a few whole documents at a time."""
-    for batch in batches:
-        documents, characters = [], 0
-        for number, document in enumerate(batch, 1):
+    """Convert every document in order, handing on the results a few whole documents at a time.
+
+    The documents are a batch's first column. ``convert`` gets any others as Arrow scalars.
+    """
+    for documents, *others in batches:
+        results, characters = [], 0
+        for document, *arguments in zip(documents, *others):
             text = document.as_py()
-            documents.append(records(text))
+            results.append(convert(text, *arguments))
             characters += len(text or "")
-            if characters >= _CHARACTERS_AT_A_TIME or number == len(batch):
-                yield pa.array(documents, _ARROW_RECORDS)
-                documents, characters = [], 0
+            if characters >= _CHARACTERS_AT_A_TIME:
+                yield pa.array(results, result_type)
+                results, characters = [], 0
+        if results:
+            yield pa.array(results, result_type)
+
+
+def _paged(body: str | None) -> list[dict | None]:
+    match parse(body):
+        case {"result": {"records": list(found)}}:
+            return [one if isinstance(one, dict) else None for one in found]
+    return []
+
+
+def _elements(text: str | None) -> list | None:
+    document = parse(text)
+    if isinstance(document, dict):
+        return [document]
+    return document if isinstance(document, list) else None
+
+
+def _flattened(text: str | None) -> list[dict | None] | None:
+    elements = _elements(text)
+    return elements and [_leaves(one) if isinstance(one, dict) else None for one in elements]
+
+
+def _lines(records: list[dict | None], header: list[str]) -> list[str]:
+    written = []
+    # The writer quotes CR and LF only as long as its own line ending has both.
+    writer = csv.writer(SimpleNamespace(write=written.append), lineterminator="\r\n")
+    for record in records:
+        values = map((record or {}).get, header)
+        writer.writerow([one if isinstance(one, str) else _cell(one) for one in values] or [""])
+    return [line.removesuffix("\r\n") for line in written]
 
 
-def _leaves(record: dict) -> Iterator[tuple[str, str | None]]:
-    path, unread = [], [iter(record.items())]
+def _leaves(record: dict) -> dict[str, str | None]:
+    leaves, path, unread = {}, [], [iter(record.items())]
     while unread:
         for key, value in unread[-1]:
             if isinstance(value, dict):
                 path.append(key)
                 unread.append(iter(value.items()))
                 break
-            yield ".".join([*path, key]), _cell(value)
+            leaves[".".join([*path, key]) if path else key] = _cell(value)
         else:
             unread.pop()
             del path[-1:]
+    return leaves
 
 
 def _cell(value) -> str | None:
-    return value if value is None or isinstance(value, str) else compact(value)
+    if value is None or isinstance(value, str):
+        return value
+    return str(value).lower() if isinstance(value, bool) else compact(value)

@@ -26,7 +26,7 @@ from grantlake.sinks.warehouse import Warehouse
 from grantlake.sources import catalogs
 from grantlake.sources.downloads import download_lines, download_summaries
 from grantlake.sources.envelopes import ACCEPTED
-from grantlake.sources.pages import PAGE_KEY, PageScan, page_layouts, scan_pages, with_records
+from grantlake.sources.pages import PAGE_KEY, PageScan, page_layouts, scan_pages, with_lines
 from grantlake.sources.payloads import latest_payloads
 from grantlake.sources.tables import PORTAL_TABLES, read_table
 
@@ -97,8 +97,7 @@ def render(
     def from_pages() -> DataFrame:
         paged = written.where(F.col("route") == "datastore")
         outputs = paged.select(output, F.col("source").alias("resource_id"))
-        parsed = with_records(_placed_pages(outputs, scan, part_bytes), pages)
-        return parsed.withColumn("lines", landing.record_lines(F.col("records"), F.col("header")))
+        return with_lines(_placed_pages(outputs, scan, part_bytes), pages)
 
     def from_files() -> DataFrame:
         outputs = written.where(F.col("route") == "file").select(output, "payload_id")

@@ -4,40 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions import csv
-from grantlake.operators.records import column_names
+from grantlake.functions.json_records import flat_records, flat_table
 from grantlake.operators.rows import with_computed
-from grantlake.sinks.landing import record_lines
 from grantlake.sources.csv_payloads import csv_files
-from grantlake.sources.json_payloads import json_files
+from grantlake.sources.json_payloads import json_texts
 
 _DOWNLOAD = ("url", "fetched_at", "payload_id")
 
 
 def download_summaries(payloads: DataFrame) -> DataFrame:
     """Reduce each download to its number of ``file_records``, null if it cannot be read."""
-    counted = [
-        tables.select(*_DOWNLOAD, F.size("records").cast("bigint").alias("file_records"))
-        for tables in (_csv_tables(payloads), _json_tables(payloads))
-    ]
-    everything = counted[0].union(counted[1]).union(payloads.select(*_DOWNLOAD, F.lit(None)))
+    counted = F.array_size(flat_records("text")).cast("bigint").alias("file_records")
+    from_json = json_texts(payloads).select(*_DOWNLOAD, counted)
+    from_csv = _csv_tables(payloads).select(*_DOWNLOAD, F.size("records"))
+    everything = from_json.union(from_csv).union(payloads.select(*_DOWNLOAD, F.lit(None)))
     return everything.groupBy(*_DOWNLOAD).agg(F.max("file_records").alias("file_records"))
 
 
 def download_lines(payloads: DataFrame, *keep: str) -> DataFrame:
     """Give each readable download's ``header`` and its records as comma-separated ``lines``."""
-    delimiter, header = F.col("delimiter"), F.col("header")
-    from_csv = _csv_tables(payloads).withColumn(
-        "lines", F.transform("records", lambda record: csv.line(csv.fields(record, delimiter)))
-    )
-    named = with_computed(_json_tables(payloads), header=column_names(F.col("records")))
-    from_json = named.withColumn("lines", record_lines(F.col("records"), header))
-    return from_csv.select(*keep, header, "lines").union(from_json.select(*keep, header, "lines"))
+    lines = F.transform("records", lambda record: csv.comma_separated(record, F.col("delimiter")))
+    from_csv = _csv_tables(payloads).select(*keep, "header", lines.alias("lines"))
+    tables = with_computed(json_texts(payloads), table=flat_table("text"))
+    return from_csv.union(tables.where(F.isnotnull("table.lines")).select(*keep, "table.*"))
 
 
 def _csv_tables(payloads: DataFrame) -> DataFrame:
     kept = csv.fitting_records(F.col("text"), F.col("delimiter"), F.size("header"))
     return csv_files(payloads).where(F.size("header") > 0).withColumn("records", kept)
-
-
-def _json_tables(payloads: DataFrame) -> DataFrame:
-    return json_files(payloads).where(F.isnotnull("records"))

@@ -10,11 +10,15 @@ from grantlake.sources.payloads import classified
 from grantlake.sources.tables import read_table
 
 
+def json_texts(payloads: DataFrame) -> DataFrame:
+    """Keep the JSON downloads, adding their ``text``."""
+    files = classified(payloads).where(F.col("file_format") == "json")
+    return files.withColumn("text", charsets.decode(F.col("content"), F.lit("utf-8")))
+
+
 def json_files(payloads: DataFrame) -> DataFrame:
     """Keep the JSON downloads, adding their ``records``: null unless a valid array or object."""
-    files = classified(payloads).where(F.col("file_format") == "json")
-    text = charsets.decode(F.col("content"), F.lit("utf-8"))
-    return with_computed(files, records=flat_records(text))
+    return with_computed(json_texts(payloads), records=flat_records("text")).drop("text")
 
 
 def leaf_cells(files: DataFrame) -> DataFrame:

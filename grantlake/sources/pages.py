@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.functions.json_records import page_records
+from grantlake.functions.json_records import page_lines, page_records
 from grantlake.functions.json_text import as_integer
 from grantlake.operators.chains import reached_positions
 from grantlake.operators.joins import lookup
@@ -96,9 +96,13 @@ def page_layouts(scan: PageScan) -> DataFrame:
 
 def with_records(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     """Add to each stored row the ``records`` of the page that its ``response_id`` names."""
-    bodies = first_per_key(pages, ["response_id"], "page_offset").select("response_id", "body")
-    joined = lookup(wanted, bodies, ["response_id"])
-    return joined.withColumn("records", page_records("body")).drop("body")
+    return _with_bodies(wanted, pages).withColumn("records", page_records("body")).drop("body")
+
+
+def with_lines(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like `with_records`, but add the records as CSV ``lines`` under the row's ``header``."""
+    lines = page_lines("body", "header")
+    return _with_bodies(wanted, pages).withColumn("lines", lines).drop("body")
 
 
 def record_cells(pages: DataFrame) -> DataFrame:
@@ -128,6 +132,11 @@ def union_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_cells(read_table(spark, data_dir, "datastore_pages"))
 
 
+def _with_bodies(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    bodies = first_per_key(pages, ["response_id"], "page_offset").select("response_id", "body")
+    return lookup(wanted, bodies, ["response_id"])
+
+
 def _with_chain_mark(summaries: DataFrame) -> DataFrame:
     """Mark as ``chained`` the pages that a reader who ignored totals would come to."""
     links = summaries.where(F.col("record_count") > 0).select(
