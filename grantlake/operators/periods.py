@@ -1,24 +1,59 @@
-"""Joining periods to the events of their key that fall inside them, without trying other pairs.
+"""Joining periods to the events of their key that fall inside them, without trying all pairs.
 
-A key's events are numbered in order, by one scan that also tells each period which numbers it
-spans. What remains is an equi-join on key and number, which spreads even a hot key.
+Where a key has few periods, each event is simply compared with them. Any other key's events are
+numbered in order, by one scan that also tells each period which numbers it spans. What remains is
+an equi-join on key and number, which spreads even a hot key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import lookup
+from grantlake.operators.joins import lookup, with_keys, without_keys
 from grantlake.operators.ordered import scan_in_order, total_before
 from grantlake.operators.ranks import expand_numbered
-from grantlake.session import stash
+from grantlake.operators.rows import latest_per_key
+from grantlake.session import side_by_side, stash
 
+FEW_PERIODS = 256
 
-def events_in_periods(periods: DataFrame, events: DataFrame, last_only: bool = False) -> DataFrame:
+_EVENT = ("key", "event", "time")
+
+
+def events_in_periods(
+    periods: DataFrame, events: DataFrame, last_only: bool = False, few_periods: int = FEW_PERIODS
+) -> DataFrame:
     """Give ``key``, ``period`` and ``event`` for all events of each period, or only for its last.
 
     ``periods`` has a ``key``, a ``period`` id, a ``start`` and an exclusive ``end``. ``events`` has
-    a ``key``, an ``event`` id that breaks ties, and a ``time``. Repeated rows count once.
+    a ``key``, an ``event`` id that breaks ties, and a ``time``; its other columns follow in the
+    result. Repeated rows count once. ``few_periods`` decides how pairs are found, never which.
     """
+
+    def store_periods() -> tuple[DataFrame, DataFrame]:
+        bounds = F.min(_ordered("start"))["at"], F.max(_ordered("end"))["at"]
+        merged = periods.groupBy("key", "period").agg(*bounds)
+        stored = stash(merged.toDF("key", "period", "start", "end"))
+        counts = stored.groupBy("key").count()
+        return stored, stash(counts.where(F.col("count") > few_periods).select("key"))
+
+    stores = [store_periods, lambda: stash(events.dropDuplicates(list(_EVENT)))]
+    (spans, crowded), logged = side_by_side(events.sparkSession, stores)
+    if crowded.isEmpty():
+        return _compared(spans, logged, last_only)
+    found = stash(_numbered(with_keys(spans, crowded), with_keys(logged, crowded), last_only))
+    described = lookup(found, logged.drop("time"), ["key", "event"])
+    return _compared(without_keys(spans, crowded), logged, last_only).unionByName(described)
+
+
+def _compared(periods: DataFrame, events: DataFrame, last_only: bool) -> DataFrame:
+    inside = (_ordered("start") <= _ordered("time")) & (_ordered("time") < _ordered("end"))
+    pairs = lookup(events, periods, ["key"]).where(inside)
+    if last_only:
+        pairs = latest_per_key(pairs, ["key", "period"], "time", "event")
+    return pairs.select("key", "period", "event", *events.drop(*_EVENT).columns)
+
+
+def _numbered(periods: DataFrame, events: DataFrame, last_only: bool) -> DataFrame:
     bounds = periods.select("key", F.explode(F.array("start", "end")), F.lit(0), "period")
     marks = bounds.union(events.select("key", "time", F.lit(1), "event"))
     numbered = stash(
@@ -40,3 +75,8 @@ def events_in_periods(periods: DataFrame, events: DataFrame, last_only: bool = F
         "key", (F.col("earlier") + 1).alias("number"), F.col("id").alias("event")
     )
     return lookup(wanted, by_number, ["key", "number"]).select("key", "period", "event")
+
+
+def _ordered(time: str) -> Column:
+    """Wrap a time so that null compares as it sorts, before all others."""
+    return F.struct(F.col(time).alias("at"))

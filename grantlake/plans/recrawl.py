@@ -129,11 +129,11 @@ def _seen(
     resources: DataFrame, summaries: DataFrame, key: str, answer: str, last_only: bool = False
 ) -> DataFrame:
     """Repeat each summary for every run that sees it, under that run's own ``key``."""
-    summaries = stash(summaries.dropDuplicates([answer]))
     periods = resources.select(F.col(key).alias("key"), "period", "start", "end")
-    events = summaries.select(key, answer, "fetched_at").toDF("key", "event", "time")
-    sightings = events_in_periods(periods, events, last_only).select("period", "event")
-    seen = lookup(stash(sightings.toDF("period", answer)), summaries, [answer])
+    answers = summaries.dropDuplicates([answer]).withColumn("time", F.col("fetched_at"))
+    events = answers.withColumnsRenamed({key: "key", answer: "event"})
+    sightings = events_in_periods(periods, events, last_only)
+    seen = sightings.withColumnsRenamed({"key": key, "event": answer})
     return seen.withColumn(key, _of_run(key)).drop("period")
 
 
