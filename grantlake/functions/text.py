@@ -32,7 +32,10 @@ def is_blank(text: Column | str) -> Column:
 
 def is_missing(text: Column | str) -> Column:
     """Tell whether a cell is null, blank or the word ``null`` in any case."""
-    return F.isnull(text) | has_form(text, "(?i:null)?")
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
+    # Most cells are ruled out by their first byte, which is far cheaper than a match.
+    possible = (text < "!") | text.startswith("n") | text.startswith("N")
+    return F.isnull(text) | (possible & has_form(text, "(?i:null)?"))
 
 
 def missing_to_null(text: Column) -> Column:

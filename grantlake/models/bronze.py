@@ -27,6 +27,8 @@ _PARSERS = {
 }
 TYPES = (*_PARSERS, "text")
 
+_STORED_AS = dict(zip(_PARSERS, ("bigint", "double", "date", "timestamp_ntz", "boolean")))
+
 _BITS = {name: 1 << index for index, name in enumerate(TYPES)}
 _ANY_TYPE = sum(_BITS.values())
 
@@ -91,7 +93,7 @@ def converted_rows(chunks: DataFrame, loads: DataFrame) -> DataFrame:
 
     Rows are numbered after ``rows_before``. The file that created a table is read by position, and
     any other by column name. Every cell is a struct with a field per type. A number keeps its text
-    too, as a double cannot hold all digits.
+    too, as a double cannot hold all digits. The chunks' ``fits`` must allow the columns' types.
     """
     wanted = loads.select(
         "file_id",
@@ -110,7 +112,8 @@ def converted_rows(chunks: DataFrame, loads: DataFrame) -> DataFrame:
     rows = with_computed(chosen, picks=picks, types=F.col("columns.data_type")).select(
         "*", F.posexplode("rows").alias("index", "row")
     )
-    cells = F.zip_with("picks", "types", lambda at, kind: _converted_cell(F.get("row", at), kind))
+    values = F.transform("picks", lambda at: F.get("row", at))
+    cells = F.zip_with(values, "types", _converted_cell)
     row_no = F.col("rows_before").cast("bigint") + F.col("chunk_start") + F.col("index") + 1
     return rows.select("slug", row_no.alias("row_no"), cells.alias("cells"))
 
@@ -232,6 +235,17 @@ def _matched_positions(header: Column, names: Column) -> Column:
 
 
 def _converted_cell(cell: Column, data_type: Column) -> Column:
-    typed = (F.when(data_type == kind, parse(cell)).alias(kind) for kind, parse in _PARSERS.items())
-    text = F.when(data_type.isin("text", "number"), missing_to_null(cell))
-    return F.struct(*typed, text.alias("text"))
+    """Cast a cell whose form was checked when it was profiled, without checking it again."""
+
+    def holding(*kinds: str) -> Column:
+        fields = (
+            (cell if kind in kinds else F.lit(None)).try_cast(_STORED_AS.get(kind, "string"))
+            for kind in TYPES
+        )
+        return F.struct(*(field.alias(kind) for field, kind in zip(fields, TYPES)))
+
+    converted = F.when(is_missing(cell), holding())
+    for kind in _PARSERS:
+        kept = (kind, "text") if kind == "number" else (kind,)
+        converted = converted.when(data_type == kind, holding(*kept))
+    return converted.otherwise(holding("text"))
