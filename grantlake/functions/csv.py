@@ -49,8 +49,10 @@ def fitting_records(text: Column, delimiter: Column, width: Column) -> Column:
     """Give the data records that have at most ``width`` fields."""
     pattern = F.replace(_pattern(_TOO_LONG, delimiter), F.lit("<width>"), width.cast("string"))
 
+    # Unlike regexp_like, regexp_instr compiles a computed pattern only when it changes.
     def without(too_long: Column) -> Column:
-        return F.filter(data_records(text, delimiter), lambda one: ~F.regexp_like(one, too_long))
+        records = data_records(text, delimiter)
+        return F.filter(records, lambda record: F.regexp_instr(record, too_long) == 0)
 
     return let(pattern, without)
 
