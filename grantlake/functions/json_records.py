@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, LongType, MapType, StringType
 
 from grantlake.functions.json_text import compact, parse
 
@@ -34,6 +34,11 @@ def flat_records(text: Column | str) -> Column:
     return F.arrow_udf(_flat_records, _RECORDS)(text)
 
 
+def record_count(text: Column | str) -> Column:
+    """Count the `flat_records` of a document without flattening them."""
+    return F.arrow_udf(_record_counts, LongType())(text)
+
+
 def page_lines(body: Column | str, header: Column | str) -> Column:
     """Give the `page_records` as CSV lines under ``header``, without a map for each."""
     return F.arrow_udf(_page_lines, from_arrow_type(_TEXTS))(body, header)
@@ -55,6 +60,14 @@ def _flat_records(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     return _converted(zip(texts), _flattened, _ARROW_RECORDS)
 
 
+def _record_counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count(text: str | None) -> int | None:
+        elements = _elements(text)
+        return None if elements is None else len(elements)
+
+    return _converted(zip(texts), count, pa.int64())
+
+
 def _page_lines(pages: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     return _converted(pages, lambda body, header: _lines(_paged(body), header.as_py()), _TEXTS)
 

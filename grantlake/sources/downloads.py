@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions import csv
-from grantlake.functions.json_records import flat_records, flat_table
+from grantlake.functions.json_records import flat_table, record_count
 from grantlake.operators.rows import with_computed
 from grantlake.sources.csv_payloads import csv_files
 from grantlake.sources.json_payloads import json_texts
@@ -14,8 +14,7 @@ _DOWNLOAD = ("url", "fetched_at", "payload_id")
 
 def download_summaries(payloads: DataFrame) -> DataFrame:
     """Reduce each download to its number of ``file_records``, null if it cannot be read."""
-    counted = F.array_size(flat_records("text")).cast("bigint").alias("file_records")
-    from_json = json_texts(payloads).select(*_DOWNLOAD, counted)
+    from_json = json_texts(payloads).select(*_DOWNLOAD, record_count("text").alias("file_records"))
     from_csv = _csv_tables(payloads).select(*_DOWNLOAD, F.size("records"))
     everything = from_json.union(from_csv).union(payloads.select(*_DOWNLOAD, F.lit(None)))
     return everything.groupBy(*_DOWNLOAD).agg(F.max("file_records").alias("file_records"))
