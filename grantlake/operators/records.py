@@ -22,11 +22,17 @@ def layouts(batches: DataFrame) -> DataFrame:
     Of each batch this needs only the ``source``, a ``position`` in it, the ``names`` of its keys,
     its ``row_count`` and its ``bytes``. The header has the names in order of first appearance.
     """
+    # Most batches of a source have the same names, which are then taken apart only once.
+    alike = batches.groupBy("source", "names").agg(
+        F.min("position").alias("position"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("bytes").alias("bytes"),
+    )
     # A batch's sizes travel with its first name, so that one pass counts them once.
     is_first = F.zeroifnull("index") == 0
     seen = F.when(F.isnotnull("name"), F.struct("first_seen", "name"))
     return (
-        batches.select("*", F.posexplode_outer("names").alias("index", "name"))
+        alike.select("*", F.posexplode_outer("names").alias("index", "name"))
         .groupBy("source", "name")
         .agg(
             F.min(F.struct("position", "index")).alias("first_seen"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from grantlake.functions import charsets
 from grantlake.functions.json_records import flat_records
 from grantlake.models.enrolment import enrolment
-from grantlake.operators.joins import lookup
+from grantlake.operators.joins import lookup, lookup_all
 from grantlake.operators.records import column_names, layouts
 from grantlake.plans.load import full_refresh_from_parts
 from grantlake.session import stash
@@ -32,12 +32,12 @@ def land_documents(
     outlines = lookup(uses, documents.drop("records"), ["document"]).where(F.isnotnull("row_count"))
     outlines = stash(outlines.withColumnRenamed("name", "source"))
     shapes = stash(layouts(outlines))
-    placed = (
-        lookup(outlines.select("source", "position", "document"), shapes, ["source"])
+    details = [(shapes, ["source"]), (documents.select("document", "records"), ["document"])]
+    pieces = (
+        lookup_all(outlines.select("source", "position", "document"), details)
         .withColumn("parts", landing.part_count(F.col("source_bytes"), part_bytes))
         .withColumn("part", F.pmod(F.xxhash64("position"), "parts"))
     )
-    pieces = lookup(stash(placed), documents.select("document", "records"), ["document"])
     lines = landing.record_lines(F.col("records"), F.col("header"))
 
     headers = shapes.select(F.col("source").alias("name"), "header")
